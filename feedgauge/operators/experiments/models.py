@@ -1,0 +1,172 @@
+"""Statistical models of likes per view."""
+
+from __future__ import annotations
+
+from itertools import combinations, product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedgauge.functions.distributions import log_binomial, log_gamma
+from feedgauge.functions.measures import likes_and_views, totals
+from feedgauge.operators.experiments.users import outcome_cells
+from feedgauge.operators.stats.likelihood import Fit, Model, maximize
+from feedgauge.session import materialize
+
+# A profile as numbers. Unknown and implausible values fall back to the base level, 0.
+PROFILE_TERMS = {
+    "ios": "if(os = 'iOS', 1, 0)",
+    "gender": "if(gender = 1, 1, 0)",
+    "age": "if(age BETWEEN 10 AND 100, (age - 30) / 10, 0)",
+}
+
+PRIOR_CTR_RANGE = (0.001, 0.999)
+PRIOR_STRENGTH_RANGE = (0.1, 10_000.0)
+
+# Where the mixture fit starts, in logits: rates around the mean CTR, and the high group's weight.
+_RATE_OFFSETS = (-6, -3, -2, -1.4, -0.9, -0.55, -0.3, -0.1, 0, 0.1, 0.3, 0.55, 0.9, 1.4, 2, 3, 6)
+_WEIGHT_LOGITS = (-5, -3, -1.3, 0, 1.3, 3, 5)
+_LOGIT_LIMIT = 30.0
+
+_BINOMIAL_OUTCOME = "views > 0 AND likes <= views"
+
+
+def fit_ctr_prior(users: DataFrame) -> DataFrame:
+    """Per arm, the beta-binomial `prior_ctr` and strength `alpha` of greatest likelihood.
+
+    `alpha` is the smoothing strength that the arm's own spread of CTR calls for.
+    """
+    cells, arms = _binomial_cells(users)
+    a = "exp(theta[1]) / (1 + exp(-theta[0]))"
+    b = "exp(theta[1]) / (1 + exp(theta[0]))"
+    log_beta_ratio = (
+        (log_gamma(f"likes + {a}") - log_gamma(a))
+        + (log_gamma(f"views - likes + {b}") - log_gamma(b))
+        - (log_gamma("views + exp(theta[1])") - log_gamma("exp(theta[1])"))
+    )
+    lower, upper = np.column_stack([_logit(PRIOR_CTR_RANGE), np.log(PRIOR_STRENGTH_RANGE)])
+    likelihood = F.col("users") * (F.col("log_binomial") + log_beta_ratio)
+    model = Model(likelihood, lower, upper, spacing=1e-2)
+    grid = np.array([list(product(*np.linspace(lower, upper, 12).T))])
+    fits = maximize(cells, "exp_group", model, dict.fromkeys(arms, grid))
+    rows = [
+        {
+            "exp_group": arm,
+            "users": arms[arm]["users"],
+            "prior_ctr": np.clip(_chance(fit.theta[0]), *PRIOR_CTR_RANGE),
+            "alpha": np.clip(np.exp(fit.theta[1]), *PRIOR_STRENGTH_RANGE),
+            "log_likelihood": fit.log_likelihood,
+        }
+        for arm, fit in fits.items()
+    ]
+    estimates = dict.fromkeys(["prior_ctr", "alpha", "log_likelihood"], pa.float64())
+    schema = pa.schema({"exp_group": pa.int32(), "users": pa.int64(), **estimates})
+    return users.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def fit_ctr_mixture(users: DataFrame, arm: int) -> DataFrame:
+    """Fit a low and a high binomial CTR group to an arm, and give each user's `p_high`.
+
+    The likelihood has local peaks, so searches start from even and from lopsided mixtures.
+    `users` is read twice and should be materialized.
+    """
+    members = users.where(f"exp_group = {arm} AND {_BINOMIAL_OUTCOME}")
+    cells, arms = _binomial_cells(members)
+    low, high = _joint_log_chances("theta")
+    either = f"greatest({low}, {high}) + log1p(exp(-abs({high} - {low})))"
+    model = Model(
+        F.expr(f"users * (log_binomial + {either})"),
+        lower=[-_LOGIT_LIMIT] * 3,
+        upper=[_LOGIT_LIMIT] * 3,
+        tolerance=1e-7,
+    )
+    grids = {key: _mixture_grid(summary["mean_ctr"]) for key, summary in arms.items()}
+    fit = maximize(cells, "exp_group", model, grids).get(arm, Fit(np.zeros(3), 0.0))
+    first, second, weight = map(float, fit.theta)
+    theta = [first, second, weight] if first <= second else [second, first, -weight]
+    estimates = dict(zip(["ctr_low", "ctr_high", "weight_high"], map(_chance, theta)))
+    return members.withColumn("theta", F.lit(theta)).select(
+        "user_id",
+        "likes",
+        "views",
+        F.expr(f"1 / (1 + exp({low} - {high})) AS p_high"),
+        *(F.lit(estimate).alias(name) for name, estimate in estimates.items()),
+        F.lit(fit.log_likelihood).alias("log_likelihood"),
+    )
+
+
+def fit_like_rates(events: DataFrame, treatment: int, penalty: float = 1.0) -> DataFrame:
+    """Poisson regression of likes per view on profile, treatment and their interactions.
+
+    Returns each `term` with its `rate_ratio`. A ridge penalty makes the optimum unique. Profiles
+    without views are left out. Spark reduces the events to one row per combination of terms, of
+    which there are at most 2 * 2 * 2 * 91 whatever the size of the log.
+    """
+    cells = events.groupBy("exp_group", "gender", "age", "os").agg(*likes_and_views())
+    terms = [f"{expression} AS {name}" for name, expression in PROFILE_TERMS.items()]
+    design = (
+        cells.where("views > 0")
+        .selectExpr(f"int(exp_group = {treatment}) AS treated", *terms, "likes", "views")
+        .groupBy("treated", *PROFILE_TERMS)
+        .agg(*totals(["likes", "views"]))
+    )
+    table = np.array(sorted(design.collect()), dtype=float).reshape(-1, len(design.columns))
+    treated, profile, likes, views = table[:, :1], table[:, 1:-2], table[:, -2], table[:, -1]
+    base = np.hstack([np.ones_like(treated), profile])
+    coefficients = _ridge_poisson(np.hstack([base, treated * base]), likes, views, penalty)
+    names = ["intercept", *PROFILE_TERMS, "treated", *(f"treated_{name}" for name in PROFILE_TERMS)]
+    ratios = pa.table({"term": names, "rate_ratio": np.exp(coefficients)})
+    return events.sparkSession.createDataFrame(ratios)
+
+
+def _binomial_cells(users: DataFrame) -> tuple[DataFrame, dict[int, dict]]:
+    """The materialized outcomes that a binomial can give, and each arm's size and mean CTR."""
+    cells = outcome_cells(users.where(_BINOMIAL_OUTCOME))
+    cells = materialize(cells.withColumn("log_binomial", log_binomial("views", "likes")))
+    arms = cells.groupBy("exp_group").agg(
+        F.expr("sum(users) AS users"),
+        F.expr("sum(users * likes / views) / sum(users) AS mean_ctr"),
+    )
+    return cells, {row.exp_group: row.asDict() for row in arms.collect()}
+
+
+def _joint_log_chances(theta: str) -> tuple[str, str]:
+    """ln P(group) P(likes | group), less the binomial coefficient, for logits (low, high, weight)."""
+    low, high = (
+        f"(likes * {theta}[{i}] - views * log1p(exp({theta}[{i}])) - log1p(exp({sign}{theta}[2])))"
+        for i, sign in enumerate("+-")
+    )
+    return low, high
+
+
+def _mixture_grid(mean_ctr: float) -> np.ndarray:
+    rates = _logit(np.clip(mean_ctr, 1e-6, 1 - 1e-6)) + np.array(_RATE_OFFSETS)
+    pairs = list(combinations(rates, 2))
+    return np.array([[(low, high, weight) for low, high in pairs] for weight in _WEIGHT_LOGITS])
+
+
+def _ridge_poisson(
+    terms: np.ndarray, counts: np.ndarray, exposure: np.ndarray, penalty: float
+) -> np.ndarray:
+    """Newton's method. No step changes a log rate by more than 1, which keeps it from diverging."""
+    coefficients = np.zeros(terms.shape[1])
+    for _ in range(200):
+        expected = exposure * np.exp(terms @ coefficients)
+        gradient = terms.T @ (counts - expected) - penalty * coefficients
+        curvature = (terms.T * expected) @ terms + penalty * np.eye(len(coefficients))
+        step = np.linalg.solve(curvature, gradient)
+        reach = np.abs(terms @ step).max(initial=0.0)
+        coefficients += step / max(1.0, reach)
+        if reach < 1e-8:
+            return coefficients
+    raise RuntimeError("the rate model did not converge")
+
+
+def _logit(chance: float | tuple[float, ...]) -> np.ndarray:
+    return np.log(chance) - np.log1p(-np.asarray(chance))
+
+
+def _chance(logit: float) -> float:
+    return float(1 / (1 + np.exp(-logit)))
