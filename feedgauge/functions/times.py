@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,10 +17,9 @@ def utc_date(time: Column | str = "event_time") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
-def day_start(day: Column | str | date, days_later: int = 0) -> Column:
+def day_start(day: Column | str, days_later: int = 0) -> Column:
     """The instant at which a UTC date, or a later one, begins."""
-    number = F.unix_date(F.lit(day) if isinstance(day, date) else day).cast("long")
-    return F.timestamp_seconds((number + days_later) * DAY_SECONDS)
+    return F.timestamp_seconds((F.unix_date(day).cast("long") + days_later) * DAY_SECONDS)
 
 
 def slot_start(time: Column | str = "event_time", width: timedelta = SLOT) -> Column:

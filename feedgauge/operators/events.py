@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import ctr, totals
-from feedgauge.functions.times import day_start
 from feedgauge.periods import Period, clock_time, yesterday
 
 EVENT_COUNTS = ("feed_rows", "likes", "views", "message_rows", "messages_sent")
@@ -17,10 +16,10 @@ EVENT_COUNTS = ("feed_rows", "likes", "views", "message_rows", "messages_sent")
 
 def during(events: DataFrame, period: Period) -> DataFrame:
     """The events of a period, as a range that reaches the scan and prunes date partitions."""
-    time = F.col("event_time")
-    inside = (time >= day_start(period.first)) & (time < day_start(period.last, days_later=1))
+    start, end = f"{period.first} 00:00:00Z", f"{period.last} 23:59:59.999999Z"
+    inside = f"event_time BETWEEN TIMESTAMP'{start}' AND TIMESTAMP'{end}'"
     if "event_date" in events.columns:
-        inside &= F.col("event_date").between(period.first, period.last)
+        inside += f" AND event_date BETWEEN DATE'{period.first}' AND DATE'{period.last}'"
     return events.where(inside)
 
 

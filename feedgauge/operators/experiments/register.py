@@ -22,13 +22,15 @@ class Register:
     """The table of experiments, each with its own arms and dates. A null end means running."""
 
     def __init__(self, experiments: DataFrame) -> None:
-        self._entries = experiments.selectExpr(
+        entries = experiments.selectExpr(
             "experiment_id",
             "control_group AS control",
             "treatment_group AS treatment",
             "start_date",
             f"coalesce(end_date, DATE'{date.max}') AS end_date",
         )
+        # Spark would infer this filter for one side of a self-join only, and then scan the feed twice.
+        self._entries = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in _KEYS))
         overview = self._entries.selectExpr("count(*)", "min(start_date)", "max(end_date)")
         self.size, first, last = overview.first()
         self.span = Period(first or date.max, last or date.max)
