@@ -24,10 +24,10 @@ from feedgauge.operators.experiments.resampling import (
 from feedgauge.operators.experiments.study import SMOOTHING, Pair, Study
 from feedgauge.operators.experiments.users import BUCKETS, arm_summary, bucket_ctr
 from feedgauge.operators.reshape import by_metric, for_each
-from feedgauge.operators.stats.histograms import histogram
+from feedgauge.operators.stats.histograms import estimated_auto_bins, histogram
 from feedgauge.operators.stats.two_sample import mann_whitney, welch_ttest
 from feedgauge.periods import Period
-from feedgauge.session import materialize
+from feedgauge.session import concurrently, materialize
 from feedgauge.sources.inputs import read_feed
 from feedgauge.sources.outputs import ARM_SIZES, BOOTSTRAP_REPLICATES, HISTOGRAMS
 from feedgauge.sources.warehouse import Layout, Output, Warehouse
@@ -79,21 +79,29 @@ def ab_test_job(
     """
     study = Study.of_feed(read_feed(spark, data_dir), period, [pair]).with_ratio_metrics(alpha)
     users = study.materialized().units
+    analysis = _Analysis(spark, output, "ab", period, [pair])
+    differences = bootstrap_differences(users, [pair], replicates, seed)
+    bootstrap, bucketed, _ = concurrently(
+        spark,
+        lambda: materialize(differences.where(f"replicate != {OBSERVED}")),
+        lambda: materialize(bucket_ctr(users, buckets)),
+        lambda: analysis.store(ARM_SIZES, arm_summary(users)),
+    )
     values = by_metric(users, ["exp_group"], ["ctr", "smoothed_ctr"]).unionByName(
-        by_metric(materialize(bucket_ctr(users, buckets)), ["exp_group"], ["bucket_ctr"])
+        by_metric(bucketed, ["exp_group"], ["bucket_ctr"])
     )
-    differences = bootstrap_differences(users, [pair], replicates, seed)
-    bootstrap = materialize(differences.where(f"replicate != {OBSERVED}"))
     resampled = bootstrap.selectExpr(
-        """stack(3, control, 'bootstrap_ctr', ctr_control, treatment, 'bootstrap_ctr', ctr_treatment,
+        """stack(3, control, 'bootstrap_ctr', ctr_control,
+                    treatment, 'bootstrap_ctr', ctr_treatment,
                     NULL, 'bootstrap_diff', diff) AS (exp_group, metric, value)"""
     )
-
-    analysis = _Analysis(spark, output, "ab", period, [pair])
-    analysis.store(ARM_SIZES, arm_summary(users))
-    analysis.store(BOOTSTRAP_REPLICATES, bootstrap)
-    analysis.store_histograms(_of_pair([values, resampled], pair))
-    return _five_tests(values, study.comparisons, pair)
+    tests, *_ = concurrently(
+        spark,
+        lambda: _five_tests(values, study.comparisons, pair),
+        lambda: analysis.store(BOOTSTRAP_REPLICATES, bootstrap),
+        lambda: analysis.store_histograms(_of_pair([values, resampled], pair)),
+    )
+    return tests
 
 
 def linearized_likes_job(
@@ -133,7 +141,7 @@ class _Analysis:
         counts = histogram(
             values.withColumn("range_of", own_range),
             "value",
-            F.expr(f"map({listed})[metric]"),
+            F.coalesce(F.expr(f"map({listed})[metric]"), estimated_auto_bins()),
             by=["control", "treatment", "metric", "range_of"],
             split=["exp_group"],
         )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.export_lines import FIELDS, parse_lines
-from feedgauge.session import materialize
+from feedgauge.session import concurrently, materialize
 from feedgauge.sources.inputs import read_table
 from feedgauge.sources.outputs import INGESTED_LOGS, QUARANTINE
 from feedgauge.sources.warehouse import Output, Warehouse
@@ -30,10 +32,14 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     parsed = parse_lines(lines.dropDuplicates(["line_id"]))
     stamps = {"event_date": utc_date(), "arrived_at": F.current_timestamp()}
     parsed = materialize(parsed.withColumns(stamps))
-    for log_name, layout in INGESTED_LOGS.items():
-        good = parsed.where(f"status = 'ok' AND log_name = '{log_name}'")
-        warehouse.table(layout).insert_missing(good, ["line_id"])
-    warehouse.table(QUARANTINE).insert_missing(parsed.where("status != 'ok'"), ["line_id"])
+    routes = [(QUARANTINE, "status != 'ok'")] + [
+        (layout, f"status = 'ok' AND log_name = '{log}'") for log, layout in INGESTED_LOGS.items()
+    ]
+    writes = [
+        partial(warehouse.table(layout).insert_missing, parsed.where(condition), ["line_id"])
+        for layout, condition in routes
+    ]
+    concurrently(warehouse.spark, *writes)
 
 
 def stored_lines(warehouse: Warehouse) -> DataFrame:

@@ -107,6 +107,19 @@ def detectable_effect(study: Study, value: str = "ctr") -> DataFrame:
     )
 
 
+def sequential_test(study: Study, value: str = "ctr", effect_scale: float = 0.01) -> DataFrame:
+    """Beside each `date`'s plain `p_value`, a `sequential_p_value` that allows for looking daily.
+
+    This is the mixture sequential probability ratio test (Johari et al., 2017) on a day-by-day
+    study. It is most sensitive to effects of about `effect_scale`.
+    """
+    variance, prior = "nullif(se * se, 0)", f"pow({effect_scale}, 2)"
+    evidence = f"t * t * {prior} / ({variance} + {prior}) / 2 - log1p({prior} / {variance}) / 2"
+    pair = ", ".join(key for key in study.keys if key != "date")
+    best = f"max({evidence}) OVER (PARTITION BY {pair} ORDER BY date)"
+    return study.welch(value).selectExpr("*", f"exp(-greatest({best}, 0)) AS sequential_p_value")
+
+
 def segment_effects(
     events: DataFrame, pair: Pair, dimensions: Sequence[str] = DIMENSIONS
 ) -> DataFrame:

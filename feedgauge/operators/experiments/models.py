@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgauge.functions.distributions import log_binomial, log_gamma
@@ -28,9 +30,11 @@ PRIOR_STRENGTH_RANGE = (0.1, 10_000.0)
 # Where the mixture fit starts, in logits: rates around the mean CTR, and the high group's weight.
 _RATE_OFFSETS = (-6, -3, -2, -1.4, -0.9, -0.55, -0.3, -0.1, 0, 0.1, 0.3, 0.55, 0.9, 1.4, 2, 3, 6)
 _WEIGHT_LOGITS = (-5, -3, -1.3, 0, 1.3, 3, 5)
+_MINORITY_LOGIT = 7
 _LOGIT_LIMIT = 30.0
 
 _BINOMIAL_OUTCOME = "views > 0 AND likes <= views"
+_MISSES = "views - likes AS misses"
 
 
 def fit_ctr_prior(users: DataFrame) -> DataFrame:
@@ -39,22 +43,16 @@ def fit_ctr_prior(users: DataFrame) -> DataFrame:
     `alpha` is the smoothing strength that the arm's own spread of CTR calls for.
     """
     cells, arms = _binomial_cells(users)
-    a = "exp(theta[1]) / (1 + exp(-theta[0]))"
-    b = "exp(theta[1]) / (1 + exp(theta[0]))"
-    log_beta_ratio = (
-        (log_gamma(f"likes + {a}") - log_gamma(a))
-        + (log_gamma(f"views - likes + {b}") - log_gamma(b))
-        - (log_gamma("views + exp(theta[1])") - log_gamma("exp(theta[1])"))
-    )
+    log_beta = log_gamma("likes + c[0]") + log_gamma("misses + c[1]") - log_gamma("views + c[2]")
+    likelihood = F.col("users") * (log_beta + F.expr("log_binomial - c[3]"))
     lower, upper = np.column_stack([_logit(PRIOR_CTR_RANGE), np.log(PRIOR_STRENGTH_RANGE)])
-    likelihood = F.col("users") * (F.col("log_binomial") + log_beta_ratio)
-    model = Model(likelihood, lower, upper, spacing=1e-2)
+    model = Model(likelihood, _beta_coefficients, lower, upper, spacing=1e-2)
     grid = np.array([list(product(*np.linspace(lower, upper, 12).T))])
     fits = maximize(cells, "exp_group", model, dict.fromkeys(arms, grid))
     rows = [
         {
             "exp_group": arm,
-            "users": arms[arm]["users"],
+            "users": arms[arm].users,
             "prior_ctr": np.clip(_chance(fit.theta[0]), *PRIOR_CTR_RANGE),
             "alpha": np.clip(np.exp(fit.theta[1]), *PRIOR_STRENGTH_RANGE),
             "log_likelihood": fit.log_likelihood,
@@ -74,20 +72,23 @@ def fit_ctr_mixture(users: DataFrame, arm: int) -> DataFrame:
     """
     members = users.where(f"exp_group = {arm} AND {_BINOMIAL_OUTCOME}")
     cells, arms = _binomial_cells(members)
-    low, high = _joint_log_chances("theta")
+    # ln P(group) + ln P(likes | group), less the binomial coefficient.
+    low, high = "(c[0] + likes * c[1] + misses * c[2])", "(c[3] + likes * c[4] + misses * c[5])"
     either = f"greatest({low}, {high}) + log1p(exp(-abs({high} - {low})))"
     model = Model(
         F.expr(f"users * (log_binomial + {either})"),
+        _mixture_coefficients,
         lower=[-_LOGIT_LIMIT] * 3,
         upper=[_LOGIT_LIMIT] * 3,
         tolerance=1e-7,
     )
-    grids = {key: _mixture_grid(summary["mean_ctr"]) for key, summary in arms.items()}
+    grids = {key: _mixture_grid(seen.mean_ctr, seen.pooled_ctr) for key, seen in arms.items()}
     fit = maximize(cells, "exp_group", model, grids).get(arm, Fit(np.zeros(3), 0.0))
     first, second, weight = map(float, fit.theta)
     theta = [first, second, weight] if first <= second else [second, first, -weight]
     estimates = dict(zip(["ctr_low", "ctr_high", "weight_high"], map(_chance, theta)))
-    return members.withColumn("theta", F.lit(theta)).select(
+    fitted = members.selectExpr("*", _MISSES).withColumn("c", F.lit(_mixture_coefficients(*theta)))
+    return fitted.select(
         "user_id",
         "likes",
         "views",
@@ -121,30 +122,38 @@ def fit_like_rates(events: DataFrame, treatment: int, penalty: float = 1.0) -> D
     return events.sparkSession.createDataFrame(ratios)
 
 
-def _binomial_cells(users: DataFrame) -> tuple[DataFrame, dict[int, dict]]:
-    """The materialized outcomes that a binomial can give, and each arm's size and mean CTR."""
-    cells = outcome_cells(users.where(_BINOMIAL_OUTCOME))
+def _binomial_cells(users: DataFrame) -> tuple[DataFrame, dict[int, Row]]:
+    """The materialized outcomes that a binomial can give, and each arm's size and CTR."""
+    cells = outcome_cells(users.where(_BINOMIAL_OUTCOME)).selectExpr("*", _MISSES)
     cells = materialize(cells.withColumn("log_binomial", log_binomial("views", "likes")))
     arms = cells.groupBy("exp_group").agg(
         F.expr("sum(users) AS users"),
         F.expr("sum(users * likes / views) / sum(users) AS mean_ctr"),
+        F.expr("sum(users * likes) / sum(users * views) AS pooled_ctr"),
     )
-    return cells, {row.exp_group: row.asDict() for row in arms.collect()}
+    return cells, {row.exp_group: row for row in arms.collect()}
 
 
-def _joint_log_chances(theta: str) -> tuple[str, str]:
-    """ln P(group) P(likes | group), less the binomial coefficient, for logits (low, high, weight)."""
-    low, high = (
-        f"(likes * {theta}[{i}] - views * log1p(exp({theta}[{i}])) - log1p(exp({sign}{theta}[2])))"
-        for i, sign in enumerate("+-")
-    )
-    return low, high
+def _beta_coefficients(prior_logit: float, log_alpha: float) -> list[float]:
+    """The beta distribution's two shapes, their sum, and the log of its normalizer."""
+    alpha = math.exp(log_alpha)
+    a, b = alpha * _chance(prior_logit), alpha * _chance(-prior_logit)
+    return [a, b, alpha, math.lgamma(a) + math.lgamma(b) - math.lgamma(alpha)]
+
+
+def _mixture_coefficients(low: float, high: float, weight: float) -> list[float]:
+    """From logits: for each group, the log chance of being in it, of a like and of a miss."""
+    return [-math.log1p(math.exp(-logit)) for logit in (-weight, low, -low, weight, high, -high)]
 
 
-def _mixture_grid(mean_ctr: float) -> np.ndarray:
-    rates = _logit(np.clip(mean_ctr, 1e-6, 1 - 1e-6)) + np.array(_RATE_OFFSETS)
-    pairs = list(combinations(rates, 2))
-    return np.array([[(low, high, weight) for low, high in pairs] for weight in _WEIGHT_LOGITS])
+def _mixture_grid(mean_ctr: float, pooled_ctr: float) -> np.ndarray:
+    mean, pooled = _logit(np.clip([mean_ctr, pooled_ctr], 1e-6, 1 - 1e-6))
+    pairs = list(combinations(mean + np.array(_RATE_OFFSETS), 2))
+    searches = [[(low, high, weight) for low, high in pairs] for weight in _WEIGHT_LOGITS]
+    # Two more searches start from the best single rate, with a tiny minority below or above it.
+    distances = np.geomspace(0.05, 10, len(pairs))
+    searches += [[(pooled + side * d, pooled, _MINORITY_LOGIT) for d in distances] for side in (-1, 1)]
+    return np.array(searches)
 
 
 def _ridge_poisson(
@@ -164,9 +173,9 @@ def _ridge_poisson(
     raise RuntimeError("the rate model did not converge")
 
 
-def _logit(chance: float | tuple[float, ...]) -> np.ndarray:
+def _logit(chance: Sequence[float]) -> np.ndarray:
     return np.log(chance) - np.log1p(-np.asarray(chance))
 
 
 def _chance(logit: float) -> float:
-    return float(1 / (1 + np.exp(-logit)))
+    return 1 / (1 + math.exp(-logit))

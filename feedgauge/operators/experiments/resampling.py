@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.operators.experiments.study import Pair, Study
@@ -62,14 +62,14 @@ def subsample_tests(
     """
     eligible = users.where(F.col("exp_group").isin(list(pair)) & F.col(value).isNotNull())
     placed = numbered(eligible.select("exp_group", "user_id", value), ["exp_group", "user_id"])
-    extents = placed.groupBy("exp_group").agg(F.min("position"), F.count("*")).collect()
-    spans = {arm: (first, count) for arm, first, count in extents}
-    population = sum(count for _, count in spans.values())
+    sizes = dict(placed.groupBy("exp_group").count().collect())
+    spans = [(sum(sizes[a] for a in sizes if a < arm), sizes.get(arm, 0)) for arm in pair]
+    population = broadcast_within(placed.select("position", value), sum(sizes.values()))
 
-    numbers = _replicate_numbers(users.sparkSession, replicates)
-    drawn = _draw_positions(numbers, [spans.get(arm, (0, 0)) for arm in pair], size, seed)
-    samples = drawn.join(broadcast_within(placed.select("position", value), population), "position")
-    return welch_ttest(samples, value, 0, 1, by=["replicate"], group="side", groups=numbers)
+    numbers = users.sparkSession.range(1, replicates + 1).selectExpr("int(id) AS replicate")
+    samples = _draw_positions(numbers, spans, size, seed).join(population, "position")
+    undrawn = None if sizes else numbers
+    return welch_ttest(samples, value, 0, 1, by=["replicate"], group="side", groups=undrawn)
 
 
 def false_positive_rate(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
@@ -164,10 +164,6 @@ def rerandomization_test(
     )
 
 
-def _replicate_numbers(spark: SparkSession, replicates: int) -> DataFrame:
-    return spark.range(1, replicates + 1).selectExpr("int(id) AS replicate")
-
-
 def _draw_positions(
     numbers: DataFrame, spans: Sequence[tuple[int, int]], size: int, seed: int
 ) -> DataFrame:

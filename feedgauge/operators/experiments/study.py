@@ -71,6 +71,15 @@ class Study:
         dated = standing.withColumn("date", F.explode("date")).withColumn("ctr", ctr())
         return cls.of_units(dated, pairs)._repeated("date", period.dates())
 
+    @classmethod
+    def by_exposure_age(cls, feed: DataFrame, period: Period, pairs: Sequence[Pair]) -> Study:
+        """One comparison per pair and `day_offset`, the days since a user's first event in the arm."""
+        events = experiment_events(feed, period, pairs)
+        daily = user_ctr(events, by=["exp_group", utc_date().alias("date")])
+        first = "min(date) OVER (PARTITION BY exp_group, user_id)"
+        aged = daily.selectExpr("*", f"datediff(date, {first}) AS day_offset")
+        return cls.of_units(aged, pairs)._repeated("day_offset", range(len(period.dates())))
+
     @property
     def keys(self) -> list[str]:
         """The columns that identify a comparison."""

@@ -76,7 +76,7 @@ def _merges(edges: DataFrame, hubs: Sequence[int], max_size: int) -> DataFrame:
     nodes that pick each other thus meet, along with all who picked either of them. Applicants are
     admitted closest first while there is room; the others try again in the next pass.
     """
-    picks = (
+    picks = materialize(
         edges.selectExpr(
             "stack(2, low, low_size, high, high, high_size, low) AS (node, size, pick)",
             "messages / sqrt(low_size * high_size) AS closeness",

@@ -19,6 +19,8 @@ from feedgauge.operators.graph.contacts import conversations
 from feedgauge.operators.joins import broadcast_within, frequent_keys, salted_join
 from feedgauge.session import materialize, materialize_measured
 
+LINKS_IN_MEMORY = 2_000_000
+
 
 def contact_components(messages: DataFrame) -> DataFrame:
     """Each user with a two-way contact: their `contacts`, `component_id` and `component_size`.
@@ -47,7 +49,7 @@ def _stars(edges: DataFrame) -> tuple[DataFrame, list[int]]:
     # Merging before the first shuffle leaves a hub at most one link per task.
     links = _merge_within_tasks(edges)
     while True:
-        merged = _merge_within_tasks(links.repartition("child"))
+        merged = _merge_within_tasks(links.repartition("child").sortWithinPartitions("child"))
         links, measured = materialize_measured(merged, hubs=frequent_keys("parent"))
         unsettled, pending = materialize_measured(_unsettled(links), nodes=F.count("*"))
         if not pending["nodes"]:
@@ -70,13 +72,13 @@ def _unsettled(links: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    """Replace each task's links by stars that connect the same nodes, like a map-side combine."""
+    """Replace each task's links by stars that connect the same nodes, like a map-side combine.
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [np.stack([batch["child"], batch["parent"]]) for batch in batches]
-        if not chunks:
-            return
-        nodes, ends = np.unique(np.hstack(chunks), return_inverse=True)
+    A task works through its links in chunks of bounded size, cut between one child and the next.
+    """
+
+    def stars(chunk: np.ndarray) -> list[pa.RecordBatch]:
+        nodes, ends = np.unique(chunk, return_inverse=True)
         ends, root = ends.reshape(2, -1), np.arange(len(nodes))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -85,6 +87,17 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         moved = nodes[root] != nodes
-        yield from pa.table({"child": nodes[moved], "parent": nodes[root][moved]}).to_batches(2**16)
+        return pa.table({"child": nodes[moved], "parent": nodes[root][moved]}).to_batches(2**16)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty((2, 0), dtype=np.int64)]
+        for batch in batches:
+            block = np.stack([batch["child"], batch["parent"]])
+            if sum(part.shape[1] for part in held) >= LINKS_IN_MEMORY:
+                head, block = np.hsplit(block, [np.argmax(block[0] != block[0, 0])])
+                yield from stars(np.hstack([*held, head]))
+                held = []
+            held.append(block)
+        yield from stars(np.hstack(held))
 
     return links.mapInArrow(merge, "child bigint, parent bigint")

@@ -54,22 +54,37 @@ def _arrivals(events: DataFrame) -> DataFrame:
     """Per slot and `visible_from` poll: the rows, and the users, that appear in it then."""
     known_at = F.greatest("arrived_at", "event_time")
     timed = events.withColumns({"ts": slot_start(), "visible_from": slot_start(known_at) + SLOT})
-    per_user = timed.groupBy("ts", "user_id", "visible_from").agg(*totals(EVENT_COUNTS))
-    debuts = [
-        f"int(user_id IS NOT NULL AND visible_from = min(if({rows} > 0, visible_from, NULL))"
-        f" OVER (PARTITION BY ts, user_id)) AS {users}"
-        for rows, users in (("feed_rows", "users_feed"), ("message_rows", "users_msg"))
-    ]
-    in_time = per_user.where(F.col("visible_from") < day_start(utc_date("ts"), days_later=2))
-    return in_time.selectExpr("*", *debuts).groupBy("ts", "visible_from").agg(*totals(_COUNTS))
+    # One pass gives each user's first poll per log and, in the rows with a poll, its counts.
+    grouped = (
+        timed.where(F.col("visible_from") < _out_of_view())
+        .withColumn("poll", F.col("visible_from"))
+        .groupingSets([["ts", "user_id"], ["ts", "poll"]], "ts", "user_id", "poll")
+        .agg(
+            F.expr("min(if(feed_rows > 0, visible_from, NULL)) AS feed_debut"),
+            F.expr("min(if(message_rows > 0, visible_from, NULL)) AS message_debut"),
+            *totals(EVENT_COUNTS),
+        )
+    )
+    changes = grouped.selectExpr(
+        "ts",
+        """stack(2, nvl(poll, feed_debut), int(user_id IS NOT NULL), 0,
+                    if(poll IS NULL, message_debut, NULL), 0, int(user_id IS NOT NULL))
+           AS (visible_from, users_feed, users_msg)""",
+        *(f"if(poll IS NULL, 0, {name}) AS {name}" for name in EVENT_COUNTS),
+    )
+    dated = changes.where("visible_from IS NOT NULL")
+    return dated.groupBy("ts", "visible_from").agg(*totals(_COUNTS))
+
+
+def _out_of_view() -> Column:
+    """The first poll that no longer reads a slot."""
+    return day_start(utc_date("ts"), days_later=2)
 
 
 def _slots_per_poll(arrivals: DataFrame) -> DataFrame:
     """Every slot as each of the at most 192 polls that read it saw it."""
     so_far = Window.partitionBy("ts").orderBy("visible_from")
-    superseded = F.coalesce(
-        F.lead("visible_from").over(so_far), day_start(utc_date("ts"), days_later=2)
-    )
+    superseded = F.coalesce(F.lead("visible_from").over(so_far), _out_of_view())
     polls = F.sequence(
         F.unix_seconds("visible_from"), F.unix_seconds(superseded) - 1, F.lit(SLOT.seconds)
     )

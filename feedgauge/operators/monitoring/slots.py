@@ -8,8 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import ctr, likes_and_views, totals
+from feedgauge.functions.measures import ctr
 from feedgauge.functions.times import SLOT, slot_start, time_label, utc_date
+from feedgauge.operators.distinct_users import cell_totals, profile_cells
 from feedgauge.operators.events import combined_events, in_both_logs, since_yesterday, traffic
 from feedgauge.operators.reshape import DIMENSIONS, SEGMENT, by_metric, by_segment
 from feedgauge.periods import clock_time
@@ -57,14 +58,7 @@ def slot_series(slots: DataFrame) -> DataFrame:
 
 def segment_series(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The feed's metrics in long form for every segment, in the slots where it has rows."""
-    per_user = (
-        feed.where("event_time IS NOT NULL")
-        .groupBy(slot_start().alias("ts"), "user_id", *dimensions)
-        .agg(*likes_and_views())
-    )
-    slots = (
-        by_segment(per_user, dimensions)
-        .groupBy(*SEGMENT, "ts")
-        .agg(F.expr("count(DISTINCT user_id) AS users_feed"), *totals(["likes", "views"]))
-    )
+    timed = feed.where("event_time IS NOT NULL").withColumn("ts", slot_start())
+    cells = by_segment(profile_cells(timed, "ts", dimensions), dimensions)
+    slots = cells.groupBy(*SEGMENT, "ts").agg(*cell_totals("users_feed"))
     return by_metric(slots.withColumn("ctr", ctr()), [*SEGMENT, "ts"], FEED_SLOT_METRICS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import broadcast_within, null_safe_join
@@ -27,7 +27,7 @@ def running_sum(
     """
     ranged, ranges = _in_sorted_ranges(rows, [*by, *order])
     inside = Window.partitionBy(_RANGE, *by).orderBy(*order)
-    summed = ranged.withColumns(_sums(value, inside))
+    summed = _one_per_task(ranged, ranges).withColumns(_sums(value, inside))
     if ranges > 1:
         parts = ranged.groupBy(_RANGE, *by).agg(F.sum(value).alias("part"))
         carried = (
@@ -50,7 +50,7 @@ def running_min(
     """Add `least`, the minimum of `value` over a group's rows up to this one and its ties."""
     ranged, ranges = _in_sorted_ranges(rows, [*by, *order])
     inside = Window.partitionBy(_RANGE, *by).orderBy(*order)
-    least = ranged.withColumn("least", F.min(value).over(inside))
+    least = _one_per_task(ranged, ranges).withColumn("least", F.min(value).over(inside))
     if ranges > 1:
         earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
@@ -77,7 +77,12 @@ def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[D
     return ranged, (measured["last"] or 0) + 1
 
 
-def _sums(value: str, ordered: Window) -> dict[str, Column]:
+def _one_per_task(ranged: DataFrame, ranges: int) -> DataFrame:
+    """Partition by range number. Hashing it would put several ranges in some tasks."""
+    return ranged.repartitionById(max(ranges, 2), _RANGE)
+
+
+def _sums(value: str, ordered: WindowSpec) -> dict[str, Column]:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {

@@ -35,6 +35,30 @@ def audience_overlap(days: DataFrame) -> DataFrame:
     )
 
 
+def weekly_growth(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each week's `active` users as `new_users`, `retained` or `resurrected`, and those `churned`.
+
+    Weeks begin on Monday. Churned users were active in the week before but not in this one.
+    """
+    events = attributed(combined_events(feed, messages))
+    in_order = "OVER (PARTITION BY user_id ORDER BY week)"
+    visits = events.select("user_id", F.trunc(utc_date(), "week").alias("week")).distinct()
+    spaced = visits.selectExpr(
+        "week",
+        f"datediff(week, lag(week) {in_order}) AS since_last",
+        f"datediff(lead(week) {in_order}, week) AS until_next",
+    )
+    states = spaced.selectExpr(
+        """stack(2, week, CASE WHEN since_last IS NULL THEN 'new_users'
+                               WHEN since_last = 7 THEN 'retained' ELSE 'resurrected' END,
+                    week + 7, if(until_next = 7, NULL, 'churned')) AS (week, state)"""
+    )
+    names = ("new_users", "retained", "resurrected", "churned")
+    counts = [F.expr(f"count_if(state = '{name}') AS {name}") for name in names]
+    active = F.expr("count_if(state != 'churned') AS active")
+    return states.groupBy("week").agg(active, *counts).where("active > 0")
+
+
 def rolling_active_users(days: DataFrame, window_days: int = 7) -> DataFrame:
     """Daily and trailing active users of the `feed`, the `message` log and the whole `app`.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import broadcast_within, null_safe_join
 from feedgauge.operators.ordering import running_sum
-from feedgauge.operators.stats.quantiles import interpolated_quantile, value_counts
-from feedgauge.session import materialize, materialize_measured
+from feedgauge.operators.stats.quantiles import interpolated_quantile, value_counts, with_values
+from feedgauge.session import materialize_measured
 
 # A value this close below an edge, in bin widths, is on the edge but for floating-point error.
 _EDGE_TOLERANCE = 1e-9
@@ -32,17 +32,18 @@ def histogram(
     the maximum. Within a group, the `split` series are counted apart on those shared edges. A
     constant group has one bin.
 
-    `bins` is a number, `"auto"` for the finer of Sturges' and the Freedman-Diaconis rule, or an
-    expression over the `by` columns that gives each group's number, null meaning auto.
+    `bins` is a number, `"auto"` for the finer of Sturges' and the Freedman-Diaconis rule on exact
+    quartiles, or an expression per `by` group, such as `estimated_auto_bins()`. Unless it is
+    `"auto"`, `rows` is read twice and should be materialized.
     """
-    counts = value_counts(rows, value, [*by, *split])
-    if isinstance(bins, int):
-        if bins < 1:
-            raise ValueError(f"a histogram needs at least one bin, not {bins}")
-        counts, wanted = materialize(counts), F.lit(bins)
+    if isinstance(bins, int) and bins < 1:
+        raise ValueError(f"a histogram needs at least one bin, not {bins}")
+    if isinstance(bins, str):
+        counts = running_sum(value_counts(rows, value, [*by, *split]), "n", ["value"], by)
+        wanted = _auto_bins(interpolated_quantile(0.75) - interpolated_quantile(0.25))
     else:
-        counts = running_sum(counts, "n", ["value"], by)
-        wanted = F.coalesce(bins, _auto_bins()) if isinstance(bins, Column) else _auto_bins()
+        counts = with_values(rows, value).selectExpr(*by, *split, f"{value} AS value", "1 AS n")
+        wanted = F.lit(bins)
 
     axes = counts.groupBy(*by).agg(
         F.expr("double(min(value)) AS origin"),
@@ -69,10 +70,15 @@ def histogram(
     )
 
 
-def _auto_bins() -> Column:
+def estimated_auto_bins() -> Column:
+    """The `"auto"` rule on estimated quartiles: close enough for a chart, and it needs no sort."""
+    quartiles = F.percentile_approx("value", [0.25, 0.75])
+    return _auto_bins(quartiles[1] - quartiles[0])
+
+
+def _auto_bins(iqr: Column) -> Column:
     # The bit length of n - 1 is log2(n) rounded up, free of floating-point error.
     sturges = F.expr("length(bin(sum(n) - 1)) + 1")
-    iqr = interpolated_quantile(0.75) - interpolated_quantile(0.25)
     freedman_diaconis = F.try_divide(F.expr("(max(value) - min(value)) * cbrt(sum(n))"), 2 * iqr)
     return F.greatest(sturges, F.ceil(freedman_diaconis))
 

@@ -1,15 +1,15 @@
 """Maximum likelihood for models with a few parameters, over rows that stay on the cluster.
 
-A model is one column expression: a row's log-likelihood at the parameter array `theta`. Each
-pass is a single Spark aggregation that sums it at a batch of trial points, and only those sums
-come back. A batch holds several step lengths for every search, each with the neighbours that
-give its gradient and curvature, so a Newton step and its line search cost one pass together.
+A model is one column expression, a row's log-likelihood. Each pass is a single Spark aggregation
+that sums it at a batch of trial points, and only those sums come back. A batch holds several step
+lengths for every search, each with the neighbours that give its gradient and curvature, so a
+Newton step and its line search cost one pass together.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -24,14 +24,16 @@ _MAX_PASSES = 200
 
 @dataclass(frozen=True)
 class Model:
-    """A row's log-likelihood in terms of `theta`, and the box in which to maximize its sum.
+    """A row's log-likelihood, and the box of parameters in which to maximize its sum.
 
-    Parameters should be on a scale where a step of 1 is large, such as logits. `spacing` is the
-    distance of the finite differences. A search ends when it can gain less than `tolerance`,
-    relative to the log-likelihood.
+    The expression reads the array column `c`, which `coefficients` makes from the parameters once
+    per trial point. Parameters should be on a scale where a step of 1 is large, such as logits.
+    `spacing` is the distance of the finite differences. A search ends when it can gain less than
+    `tolerance`, relative to the log-likelihood.
     """
 
     log_likelihood: Column
+    coefficients: Callable[..., Sequence[float]]
     lower: Sequence[float]
     upper: Sequence[float]
     spacing: float = 1e-3
@@ -50,9 +52,9 @@ def log_likelihoods(
     rows: DataFrame, group: str, model: Model, points: Mapping[int, np.ndarray]
 ) -> dict[int, np.ndarray]:
     """Each group's total log-likelihood at each of its points, in one pass."""
-    listed = json.dumps({str(key): batch.tolist() for key, batch in points.items()})
-    trials = F.from_json(F.lit(listed), "map<string, array<array<double>>>")
-    own_trials = F.posexplode(trials[F.expr(f"string({group})")]).alias("trial", "theta")
+    listed = {key: [model.coefficients(*point) for point in batch] for key, batch in points.items()}
+    trials = F.from_json(F.lit(json.dumps(listed)), "map<string, array<array<double>>>")
+    own_trials = F.posexplode(trials[F.expr(f"string({group})")]).alias("trial", "c")
     sums = rows.select("*", own_trials).groupBy(group, "trial").agg(F.sum(model.log_likelihood))
     values = {key: np.zeros(len(batch)) for key, batch in points.items()}
     for key, trial, value in sums.collect():
@@ -118,7 +120,7 @@ class _Search:
             self._step, self._gain = self._newton_step(*self._derivatives(around[top]))
         else:
             self._step, self._gain = self._step / 100, self._gain / 100
-        self.done = self._gain <= self._model.tolerance * abs(self.best.log_likelihood)
+        self.done = self._gain <= self._model.tolerance * max(abs(self.best.log_likelihood), 0.01)
         reached = self.best.theta + np.outer(_STEP_LENGTHS, self._step)
         self._proposals = np.clip(reached, self._model.lower, self._model.upper)
 

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from feedgauge.operators.ordering import running_sum
 
 
+def with_values(rows: DataFrame, value: str) -> DataFrame:
+    """The rows in which a column is neither null nor NaN."""
+    return rows.where(f"{value} IS NOT NULL AND NOT isnan({value})")
+
+
 def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct values, as `value`, with their counts `n`; without null and NaN."""
-    present = rows.where(f"{value} IS NOT NULL AND NOT isnan({value})")
-    return present.groupBy(*by, F.expr(f"{value} AS value")).agg(F.expr("count(*) AS n"))
+    """Each group's distinct values, as `value`, with their counts `n`."""
+    distinct = with_values(rows, value).groupBy(*by, F.expr(f"{value} AS value"))
+    return distinct.agg(F.expr("count(*) AS n"))
 
 
 def percentiles(

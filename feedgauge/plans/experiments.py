@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import AA_PAIR, AA_WEEK, AB_ARMS, AB_PAIR, AB_PAIRS, AB_WEEK, REPORT_DAY
 from feedgauge.operators.events import during, in_arms
-from feedgauge.operators.experiments import effects, health, users
+from feedgauge.operators.experiments import effects, health, sessions, users
 from feedgauge.operators.experiments.register import Register
 from feedgauge.operators.experiments.study import SMOOTHING, Pair, Study, experiment_events
 from feedgauge.operators.reshape import SEGMENT
 from feedgauge.operators.stats.histograms import histogram
 from feedgauge.periods import Period
+from feedgauge.session import materialize
 from feedgauge.sources.inputs import read_feed, read_logs, read_table
 
 PRE_PERIOD_DAYS = 7
@@ -98,7 +99,7 @@ def smoothed_ctr_histogram(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK, pair: Pair = AB_PAIR, bins: int = 50
 ) -> DataFrame:
     """Smoothed CTR in equal bins, empty ones included, each arm on its own range."""
-    smoothed = smoothed_ctr(spark, data_dir, period, pair)
+    smoothed = materialize(smoothed_ctr(spark, data_dir, period, pair))
     counts = histogram(smoothed, "smoothed_ctr", bins, by=["exp_group"], keep_empty=True)
     return counts.selectExpr("exp_group", "int(bin) AS bin", "lo", "hi", "n")
 
@@ -155,6 +156,26 @@ def cumulative_daily_test(
     return tests.select("date", "metric", *_SIZES, "mean_diff", *_WELCH)
 
 
+def sequential_ctr_test(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = AB_WEEK,
+    pairs: Sequence[Pair] = AB_PAIRS,
+    effect_scale: float = 0.01,
+) -> DataFrame:
+    """Each day's CTR test with a p-value that allows stopping as soon as it is significant."""
+    study = Study.day_by_day(read_feed(spark, data_dir), period, pairs)
+    tests = effects.sequential_test(study, "ctr", effect_scale)
+    return tests.select(*study.keys, *_SIZES, "mean_diff", "p_value", "sequential_p_value")
+
+
+def novelty_effects(
+    spark: SparkSession, data_dir: str, period: Period = AB_WEEK, pairs: Sequence[Pair] = AB_PAIRS
+) -> DataFrame:
+    """The change in pooled CTR by days since first exposure, to tell whether it wears off."""
+    return effects.pooled_ctr_test(Study.by_exposure_age(read_feed(spark, data_dir), period, pairs))
+
+
 def detectable_effect(
     spark: SparkSession, data_dir: str, period: Period = AA_WEEK, pair: Pair = AA_PAIR
 ) -> DataFrame:
@@ -226,6 +247,15 @@ def messenger_guardrail_test(
     return tests.select("metric", *_SIZES, *_MEANS, *_WELCH)
 
 
+def session_guardrail_test(
+    spark: SparkSession, data_dir: str, period: Period = AB_WEEK, pairs: Sequence[Pair] = AB_PAIRS
+) -> DataFrame:
+    """Whether a treatment changes how often users open the feed and how long they stay."""
+    units = sessions.user_sessions(experiment_events(read_feed(spark, data_dir), period, pairs))
+    study = Study.of_units(units, pairs).per_metric(sessions.SESSION_METRICS)
+    return study.welch().select(*study.keys, *_SIZES, *_MEANS, *_WELCH)
+
+
 def cross_arm_messages(spark: SparkSession, data_dir: str, period: Period = AB_WEEK) -> DataFrame:
     """How much the arms write to each other, a sign that a treatment may spill over."""
     feed, messages = read_logs(spark, data_dir)

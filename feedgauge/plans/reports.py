@@ -51,6 +51,11 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.audience_overlap(audience.active_days(*read_logs(spark, data_dir)))
 
 
+def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the weekly audience changes: its new, retained, resurrected and churned users."""
+    return audience.weekly_growth(*read_logs(spark, data_dir))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily and trailing seven-day users of the feed, the messenger and the whole app."""
     return audience.rolling_active_users(audience.active_days(*read_logs(spark, data_dir)))

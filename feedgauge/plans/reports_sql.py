@@ -79,6 +79,19 @@ SELECT date, count(*) FILTER (used = ['feed']) AS feed_only,
        count(*) FILTER (is_new) AS new_users
 FROM users GROUP BY date"""
 
+WEEKLY_GROWTH = f"""
+WITH {VISITS},
+weeks AS (SELECT DISTINCT user_id, date_trunc('week', date)::DATE AS week FROM visits),
+counts AS (
+    SELECT week, count(*) AS active,
+           count(*) FILTER (week = (SELECT min(week) FROM weeks WHERE user_id = now.user_id))
+               AS new_users,
+           count(*) FILTER ((user_id, week - 7) IN (SELECT (user_id, week) FROM weeks)) AS retained
+    FROM weeks AS now GROUP BY week)
+SELECT *, active - new_users - retained AS resurrected,
+       (SELECT count(*) FROM weeks WHERE week = counts.week - 7) - retained AS churned
+FROM counts"""
+
 ROLLING_ACTIVE_USERS = f"""
 WITH {VISITS}, active AS (FROM visits UNION SELECT 'app', user_id, date FROM visits)
 SELECT days.feature, days.date, count(*) FILTER (active.date = days.date) AS dau,

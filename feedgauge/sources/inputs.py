@@ -6,6 +6,7 @@ by `event_date`, the UTC date of `event_time`; time filters then skip the other
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.sources.schemas import INPUT_TABLES, ddl, require_columns
@@ -26,7 +27,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first, including files that land later."""
-    read_table(spark, data_dir, name)
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        # A folder in which no file has landed yet has nothing to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

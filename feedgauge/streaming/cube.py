@@ -12,20 +12,24 @@ after a failure, it computes the same increment and overwrites it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import totals
+from feedgauge.functions.times import utc_date
 from feedgauge.operators.cube.activity import (
+    FEED_MEASURES,
     MEASURES,
     credited_to_profiles,
-    daily_pairs,
     feed_measures,
     message_counts,
 )
-from feedgauge.operators.cube.profiles import PROFILE, sender_profiles
+from feedgauge.operators.cube.profiles import PROFILE
 from feedgauge.operators.cube.rollup import CUBE_KEY, dimension_cube
-from feedgauge.operators.joins import broadcast_within, null_safe_join
+from feedgauge.operators.joins import null_safe_join
 from feedgauge.session import materialize_measured
 from feedgauge.sources.outputs import (
     CUBE,
@@ -45,36 +49,37 @@ def stream_cube(
 ) -> DataFrame:
     """Keep the cube table current from both event streams, and return it."""
     feed, messages = pace.read_logs(spark, data_dir)
-    events = feed.withColumn("in_feed", F.lit(True)).unionByName(
-        messages.withColumn("in_feed", F.lit(False)), allowMissingColumns=True
+    sent = messages.withColumns({"event_date": utc_date(), "messages": F.lit(1)})
+    # The cube needs no feed users, so from here on the rows with a user are the messages.
+    events = (
+        sent.where("user_id IS NOT NULL")
+        .select(*_PAIR, *PROFILE, "messages")
+        .unionByName(feed_measures(feed).drop("user_id"), allowMissingColumns=True)
     )
     warehouse = Warehouse.at(spark, output)
-
-    def absorb(batch: DataFrame, number: int) -> None:
-        CubeBatch(warehouse, number).absorb(batch.where("in_feed"), batch.where("NOT in_feed"))
-
-    pace.run(events, absorb, warehouse.checkpoint("cube"))
+    checkpoint = warehouse.checkpoint("cube")
+    pace.run(events, lambda batch, number: _Batch(warehouse, number).absorb(batch), checkpoint)
     return warehouse.table(CUBE).read()
 
 
-class CubeBatch:
+class _Batch:
     """The work of one numbered micro-batch."""
 
     def __init__(self, warehouse: Warehouse, number: int) -> None:
         self._warehouse = warehouse
         self._number = number
 
-    def absorb(self, feed: DataFrame, messages: DataFrame) -> None:
+    def absorb(self, events: DataFrame) -> None:
         """Record the events' increment, and rewrite the days of the cube that it changes."""
-        counts = self._record(MESSAGE_INCREMENTS, self._new_counts(messages))
-        fresh, size = self._new_profiles(messages)
-        known = self._earlier(SEEN_PROFILES).unionByName(fresh)
-        owners = broadcast_within(fresh.select("user_id"), size)
-        backlog = self._earlier(MESSAGE_INCREMENTS).join(owners, "user_id", "left_semi")
+        summed = events.groupBy(*_PAIR, *PROFILE).agg(*totals([*FEED_MEASURES, "messages"]))
+        summed, touched = materialize_measured(summed, dates=F.collect_set("event_date"))
+        sent = summed.where("user_id IS NOT NULL")
+        counts = self._record(MESSAGE_INCREMENTS, self._new_counts(sent, touched["dates"]))
+        fresh = self._record(SEEN_PROFILES, self._new_profiles(sent))
         activity = (
-            credited_to_profiles(counts, known)
-            .unionByName(credited_to_profiles(backlog, fresh))
-            .unionByName(feed_measures(feed), allowMissingColumns=True)
+            credited_to_profiles(counts, self._earlier(SEEN_PROFILES).unionByName(fresh))
+            .unionByName(credited_to_profiles(self._earlier(MESSAGE_INCREMENTS), fresh))
+            .unionByName(summed.where("user_id IS NULL"), allowMissingColumns=True)
         )
         increment = self._record(CUBE_INCREMENTS, dimension_cube(activity))
         days = (
@@ -87,26 +92,21 @@ class CubeBatch:
         )
         self._warehouse.table(CUBE).replace_partitions(days)
 
-    def _new_counts(self, messages: DataFrame) -> DataFrame:
+    def _new_counts(self, sent: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Per user and day: the batch's messages, and the partners not seen that day before."""
-        pairs, touched = materialize_measured(
-            daily_pairs(messages), dates=F.collect_set("event_date")
-        )
-        seen = self._earlier(SEEN_PAIRS).where(F.col("event_date").isin(touched["dates"]))
-        unseen = self._record(SEEN_PAIRS, pairs.join(seen, _PAIR, "left_anti"))
-        flagged = pairs.withColumn("is_new", F.lit(False)).unionByName(
-            unseen.withColumns({"messages": F.lit(0), "is_new": F.lit(True)})
+        pairs = sent.dropna(subset=_PAIR).select(*_PAIR, "messages")
+        seen = self._earlier(SEEN_PAIRS).where(F.col("event_date").isin(dates))
+        unseen = pairs.select(*_PAIR).distinct().join(seen, _PAIR, "left_anti")
+        unseen = self._record(SEEN_PAIRS, unseen.hint("rebalance", "event_date"))
+        flagged = pairs.selectExpr("*", "false AS is_new").unionByName(
+            unseen.selectExpr("*", "0 AS messages", "true AS is_new")
         )
         return message_counts(flagged, new_partner="is_new")
 
-    def _new_profiles(self, messages: DataFrame) -> tuple[DataFrame, int]:
-        """The sender profiles first seen in this batch, and their number."""
-        key = ["user_id", *PROFILE]
-        unseen = null_safe_join(
-            sender_profiles(messages), self._earlier(SEEN_PROFILES), key, "left_anti"
-        )
-        fresh = self._record(SEEN_PROFILES, unseen)
-        return fresh, fresh.count()
+    def _new_profiles(self, sent: DataFrame) -> DataFrame:
+        """The sender profiles first seen in this batch."""
+        profiles = sent.select("user_id", *PROFILE).distinct()
+        return null_safe_join(profiles, self._earlier(SEEN_PROFILES), profiles.columns, "left_anti")
 
     def _earlier(self, layout: Layout) -> DataFrame:
         return self._warehouse.table(layout).read().where(f"batch < {self._number}").drop("batch")

@@ -7,6 +7,7 @@ import pytest
 
 from feedgauge.defaults import AB_WEEK
 from feedgauge.operators.experiments import effects, health
+from feedgauge.operators.experiments.sessions import user_sessions
 from feedgauge.operators.experiments.study import Study
 from feedgauge.operators.experiments.users import user_ctr
 from tests.compare import only, tuples
@@ -84,6 +85,25 @@ def test_messages_count_from_the_instant_of_exposure(tables):
     assert tuples(units) == [(1, 1, 3, 1, 2), (1, 2, 0, 0, 0)]
 
 
+def test_a_pause_of_half_an_hour_ends_a_session(tables):
+    times = ["10:20", "10:20", "10:49:59", "11:10", "11:40", "23:59"]
+    found = user_sessions(tables.feed([event(1, f"2022-09-22 {time}") for time in times]))
+    assert tuples(found) == [(1, 1, 3, 50.0, 2.0)]
+
+
+def test_looking_daily_fools_the_plain_test_but_not_the_sequential_one(spark):
+    """200 experiments without an effect, each gaining 30 users per arm on each of 12 days."""
+    keys = ["experiment", "0 AS control", "1 AS treatment"]
+    users = spark.range(0, 200 * 12 * 60, numPartitions=4).selectExpr(
+        "id div 720 AS experiment", "id div 60 % 12 AS joined", "id % 2 AS exp_group", "randn(1) AS x"
+    )
+    units = users.selectExpr(*keys, "exp_group", "x", "explode(sequence(joined, 11)) AS date")
+    study = Study(units, units.drop("exp_group", "x").distinct(), 200 * 12)
+    tests = effects.sequential_test(study, "x", effect_scale=0.3).toArrow().to_pandas()
+    ever_significant = (tests.groupby("experiment").min() <= 0.05).mean()
+    assert ever_significant.sequential_p_value <= 0.05 < 0.12 < ever_significant.p_value
+
+
 def test_a_return_in_any_arm_counts_as_retention(tables):
     feed = [event(1, "2022-09-27"), event(2, "2022-09-27"), event(1, "2022-09-29", exp_group=None)]
     found = health.retention(tables.feed(feed), AB_WEEK, [1], until=date(2022, 9, 29))

@@ -24,7 +24,9 @@ def test_only_two_way_messages_between_different_users_link(tables):
     assert found == [(0, 1, 0, 3), (5, 2, 0, 3), (2**62, 1, 0, 3)]
 
 
-def test_components_of_a_long_chain_a_hub_and_random_links(tables):
+def test_components_of_a_long_chain_a_hub_and_random_links(tables, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    monkeypatch.setattr("feedgauge.operators.graph.components.LINKS_IN_MEMORY", 120)
     draws = random.Random(12)
     pairs = list(pairwise(draws.sample(range(-1000, 1000), 2000)))
     pairs += [(9999, spoke) for spoke in range(2000, 3500)]

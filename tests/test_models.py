@@ -7,7 +7,7 @@ import pytest
 
 from feedgauge.defaults import AB_WEEK
 from feedgauge.operators.experiments import models, uplift
-from tests.compare import records, tuples
+from tests.compare import only, records, tuples
 from tests.tables import event, message
 
 log_gamma = np.vectorize(math.lgamma)
@@ -104,6 +104,12 @@ def test_mixture_fit_reaches_the_global_maximum(tables, rates, shares):
     assert fit["log_likelihood"] >= best_mixture(likes, views) * (1 + 2e-6)
 
 
+@pytest.mark.parametrize("likes", [0, 7])
+def test_a_mixture_that_fits_perfectly_converges(tables, likes):
+    fit = only(models.fit_ctr_mixture(tables.users([(2, likes, 7)]), 2))
+    assert fit["log_likelihood"] == pytest.approx(0, abs=1e-8)
+
+
 def test_rate_model_is_the_penalized_optimum(tables):
     draws = np.random.default_rng(10)
     feed, terms, likes, views = [], [], [], []

@@ -16,6 +16,7 @@ ONE_PASS = [
     "smoothed_ctr",
     "linearized_likes",
     "cumulative_daily_test",
+    "novelty_effects",
     "experiment_scorecard",
     "pooled_ctr_delta_test",
     "cross_arm_messages",

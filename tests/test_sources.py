@@ -41,6 +41,11 @@ def test_missing_and_mistyped_columns_are_named(spark, tables, output, read):
         read(spark, output, "feed_actions")
 
 
+def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path):
+    (tmp_path / "export_lines.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), "export_lines").isStreaming
+
+
 def test_a_new_table_is_empty_and_typed(spark, table, output, rows):
     assert table.read().dtypes == list(COLUMNS.items()) and table.read().count() == 0
     with pytest.raises(SchemaError):
