@@ -38,6 +38,7 @@ _TIME = {"type": clock_time, "metavar": "TIME"}
 _PAIR = {"type": arm_pair, "metavar": "CONTROL,TREATMENT"}
 _OPTION_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     str: {},
     str | None: {},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import CHECK_TIME, ON_CALL
 from feedgauge.functions.times import slot_label
-from feedgauge.operators.monitoring.alerts import judge, latest_alerts
+from feedgauge.operators.monitoring.alerts import latest_alerts, slot_verdicts
 from feedgauge.operators.monitoring.bands import HISTORY_SLOTS, IQR_FACTOR, iqr_bands
 from feedgauge.operators.monitoring.slots import recent_slots, slot_series
 from feedgauge.session import materialize, materialize_measured
@@ -27,14 +27,14 @@ def anomaly_alert_job(
     factor: float = IQR_FACTOR,
     history: int = HISTORY_SLOTS,
 ) -> DataFrame:
-    """Judge the newest closed slot of the six metrics, publish their alerts and return the verdicts.
+    """Check the six metrics' newest closed slot, publish its alerts and return the verdicts.
 
     An alert is stored under its slot and metric, beside the series and band for its chart. So
     neither a retry nor a later check that finds no newer slot publishes it a second time.
     """
     series = slot_series(materialize(recent_slots(*read_logs(spark, data_dir), clock)))
     verdicts, found = materialize_measured(
-        latest_alerts(judge(series, factor=factor, history=history), mention),
+        latest_alerts(slot_verdicts(series, factor=factor, history=history), mention),
         alerting=F.expr("collect_list(if(is_alert = 1, metric, NULL))"),
         slot=slot_label(F.max("ts")),
     )

@@ -119,7 +119,9 @@ def linearized_likes_job(
     study = users.materialized().per_metric(["ctr", "linearized_likes"], keep=["control_ctr"])
     _Analysis(spark, output, "linearized", period, pairs).store_histograms(study.units)
     tests = study.welch(also=[F.expr("max(control_ctr) AS control_ctr")])
-    return tests.select(*study.keys, "control_ctr", "n_control", "n_treatment", "t", "dof", "p_value")
+    return tests.select(
+        *study.keys, "control_ctr", "n_control", "n_treatment", "t", "dof", "p_value"
+    )
 
 
 class _Analysis:

@@ -35,8 +35,8 @@ def feed_report_job(
     text = F.when(F.col("date") == day, feed_report_text()).alias("text")
     label = weekday_label("date").alias("label")
     week = materialize(kpis.select("date", label, "dau", "likes", "views", "ctr", text))
-    charts = chart_series(week, FEED_CHARTS, day)
-    _publish(Warehouse.at(spark, output), "feed_report", day, charts, week.where("text IS NOT NULL"))
+    charts, message = chart_series(week, FEED_CHARTS, day), week.where("text IS NOT NULL")
+    _publish(Warehouse.at(spark, output), "feed_report", day, charts, message)
     return week
 
 

@@ -15,7 +15,10 @@ from feedgauge.functions.measures import likes_and_views, totals
 
 
 def profile_cells(feed: DataFrame, bucket: str, dimensions: Sequence[str]) -> DataFrame:
-    """Feed events folded per `bucket` and profile, in a form that `cell_totals` can roll up."""
+    """Feed events folded per `bucket` and profile, in a form that `cell_totals` can roll up.
+
+    The window sees one row per profile of a user, however many events the user has.
+    """
     per_user = feed.groupBy(bucket, "user_id", *dimensions).agg(*likes_and_views())
     several = f"count(*) OVER (PARTITION BY {bucket}, user_id) > 1"
     return (

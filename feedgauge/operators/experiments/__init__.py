@@ -1 +1 @@
-"""A/A and A/B analysis of the feed. An arm is one `exp_group` code; the unit is a user in an arm."""
+"""A/A and A/B analysis. An arm is one `exp_group` code; the unit is a user in an arm."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_date
@@ -56,10 +56,11 @@ def retention(feed: DataFrame, period: Period, arms: Sequence[int], until: date)
         .groupBy("exp_group", "cohort_date", F.expr("datediff(date, cohort_date) AS day_offset"))
         .count()
     )
+    later_days = f"sequence(1, datediff(DATE'{until}', cohort_date))"
     return (
         present.groupBy("exp_group", "cohort_date")
         .agg(F.expr("map_from_entries(collect_list(struct(day_offset, count))) AS present"))
-        .selectExpr("*", f"explode(sequence(1, datediff(DATE'{until}', cohort_date))) AS day_offset")
+        .selectExpr("*", f"explode({later_days}) AS day_offset")
         .selectExpr(
             "exp_group",
             "cohort_date",
@@ -104,4 +105,5 @@ def cross_arm_messages(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("sender_group", "receiver_group")
         .agg(F.expr("sum(messages) AS messages"), F.expr("count(*) AS pairs"))
     )
-    return flows.selectExpr("*", "messages / sum(messages) OVER (PARTITION BY sender_group) AS share")
+    share = F.expr("messages / sum(messages) OVER (PARTITION BY sender_group)")
+    return flows.withColumn("share", share)

@@ -152,7 +152,8 @@ def _mixture_grid(mean_ctr: float, pooled_ctr: float) -> np.ndarray:
     searches = [[(low, high, weight) for low, high in pairs] for weight in _WEIGHT_LOGITS]
     # Two more searches start from the best single rate, with a tiny minority below or above it.
     distances = np.geomspace(0.05, 10, len(pairs))
-    searches += [[(pooled + side * d, pooled, _MINORITY_LOGIT) for d in distances] for side in (-1, 1)]
+    for minorities in (pooled - distances, pooled + distances):
+        searches.append([(minority, pooled, _MINORITY_LOGIT) for minority in minorities])
     return np.array(searches)
 
 

@@ -29,7 +29,7 @@ class Register:
             "start_date",
             f"coalesce(end_date, DATE'{date.max}') AS end_date",
         )
-        # Spark would infer this filter for one side of a self-join only, and then scan the feed twice.
+        # Left to infer this filter, Spark adds it to one side of a self-join and so scans twice.
         self._entries = entries.where(" AND ".join(f"{key} IS NOT NULL" for key in _KEYS))
         overview = self._entries.selectExpr("count(*)", "min(start_date)", "max(end_date)")
         self.size, first, last = overview.first()

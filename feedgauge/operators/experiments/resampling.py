@@ -81,7 +81,9 @@ def false_positive_rate(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
 
 
-def poisson_bootstrap(users: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+def poisson_bootstrap(
+    users: DataFrame, replicates: int = REPLICATES, seed: int = SEED
+) -> DataFrame:
     """Each arm's pooled `ctr` per `replicate`, with an independent Poisson(1) weight per user.
 
     Replicate `OBSERVED` is unweighted. The weights of m users with the same likes and views sum to
@@ -113,7 +115,7 @@ def bootstrap_differences(
 
 
 def bootstrap_interval(differences: DataFrame, level: float = 0.95) -> DataFrame:
-    """Per pair: the observed `diff`, its percentile interval, and the share of replicates below 0."""
+    """Per pair: the observed `diff`, its percentile interval and the replicates' share below 0."""
     resampled = f"FILTER (WHERE replicate != {OBSERVED})"
     tail = (1 - level) / 2
     return differences.groupBy("control", "treatment").agg(

@@ -73,7 +73,7 @@ class Study:
 
     @classmethod
     def by_exposure_age(cls, feed: DataFrame, period: Period, pairs: Sequence[Pair]) -> Study:
-        """One comparison per pair and `day_offset`, the days since a user's first event in the arm."""
+        """One comparison per pair and `day_offset`, the days since a user entered the arm."""
         events = experiment_events(feed, period, pairs)
         daily = user_ctr(events, by=["exp_group", utc_date().alias("date")])
         first = "min(date) OVER (PARTITION BY exp_group, user_id)"

@@ -58,7 +58,7 @@ def _field_text(name: str) -> str:
 
 
 def _typed(name: str) -> str:
-    """The field's value, or null. Spark's casts accept more than the format does, hence the patterns."""
+    """The field's value, or null. The patterns are needed because Spark's casts are lenient."""
     text, kind = f"{name}_text", _TYPES[name]
     if kind == "string":
         return text

@@ -49,7 +49,7 @@ def cluster_split(
 
 
 def contact_groups(messages: DataFrame, max_size: int, passes: int) -> DataFrame:
-    """Every user with the `node` of their group: at most `max_size` users who write to each other."""
+    """Every user with the `node` of their group of at most `max_size` contacts."""
     users = both_ends(messages).where("user_id IS NOT NULL").select("user_id").distinct()
     members = users.selectExpr("user_id", "user_id AS node")
     edges = conversations(messages).selectExpr(

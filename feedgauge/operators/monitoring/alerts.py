@@ -23,7 +23,7 @@ RISE_MARKER = "❎❎❎"
 FALL_MARKER = "❌❌❌"
 
 
-def judge(
+def slot_verdicts(
     series: DataFrame,
     by: Sequence[str] = ("metric",),
     factor: float = IQR_FACTOR,

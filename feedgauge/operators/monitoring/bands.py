@@ -29,8 +29,8 @@ def iqr_bands(
     """Add `q25`, `q75`, `iqr` and two smoothed bands to every row of each `by` series.
 
     `low` and `up` average raw bounds on both sides of a slot, which suits a chart. `low_asof` and
-    `up_asof` look only back: they are what the slot was judged by when it was the newest, and
-    equal the others in the newest row. An average needs two bounds.
+    `up_asof` look only back: they are what the slot was checked against when it was the newest,
+    and equal the others in the newest row. An average needs two bounds.
     """
 
     def smoothed(bound: str, ahead: int) -> str:
@@ -83,13 +83,12 @@ def rule_bands(series: DataFrame, rules: DataFrame) -> DataFrame:
         total = f"aggregate(known.raw_{bound}, 0D, (total, x) -> total + x)"
         return _bound(f"{total} / size(known)", "size(known)")
 
-    return recent.withColumn("known", F.expr(known)).selectExpr(
-        "rule_id", *series.columns, *(f"{smoothed(bound)} AS {bound}_asof" for bound in ("low", "up"))
-    )
+    band = [f"{smoothed(bound)} AS {bound}_asof" for bound in ("low", "up")]
+    return recent.withColumn("known", F.expr(known)).selectExpr("rule_id", *series.columns, *band)
 
 
 def with_verdicts(bands: DataFrame) -> DataFrame:
-    """Judge each slot by its backward-looking band, which becomes `low` and `up`.
+    """Compare each slot with its backward-looking band, which becomes `low` and `up`.
 
     Adds `is_high`, `is_low` and `is_alert`; all are false without a value or bounds.
     """

@@ -35,7 +35,8 @@ def _audit(log: DataFrame, log_name: str, unusable: str) -> DataFrame:
         "missed_load": F.unix_micros(arrived) >= load_time,
     }
     events = log.groupBy(*(name for name in log.columns if name != "arrived_at")).agg(
-        F.expr("count(*) AS copies"), *(F.count_if(test).alias(name) for name, test in timing.items())
+        F.expr("count(*) AS copies"),
+        *(F.count_if(test).alias(name) for name, test in timing.items()),
     )
     faults = {
         "no_user": "user_id IS NULL",

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import totals
 from feedgauge.functions.times import SLOT, day_start, slot_start, utc_date
 from feedgauge.operators.events import EVENT_COUNTS, combined_events, during, in_both_logs
-from feedgauge.operators.monitoring.alerts import judge
+from feedgauge.operators.monitoring.alerts import slot_verdicts
 from feedgauge.operators.monitoring.bands import HISTORY_SLOTS, IQR_FACTOR
 from feedgauge.operators.monitoring.slots import SLOT_METRICS
 from feedgauge.operators.reshape import by_metric
@@ -33,7 +33,7 @@ def replay_polls(
 ) -> DataFrame:
     """The alerts of every quarter-hourly check from `first_poll` through `last_poll`.
 
-    A check reads from yesterday's midnight and judges the newest slot that it sees in both logs.
+    A check reads from yesterday's midnight and tests the newest slot that it sees in both logs.
     """
     first_poll, last_poll = clock_time(first_poll), clock_time(last_poll)
     period = Period(yesterday(first_poll), last_poll.date())
@@ -46,7 +46,8 @@ def replay_polls(
         .where(F.col("recency") <= 1 + history // 2 + history)
     )
     series = by_metric(needed, ["poll_time", "ts"], SLOT_METRICS)
-    alerts = judge(series, ["poll_time", "metric"], factor, history).where("is_newest AND is_alert")
+    verdicts = slot_verdicts(series, ["poll_time", "metric"], factor, history)
+    alerts = verdicts.where("is_newest AND is_alert")
     return alerts.select("poll_time", "metric", "ts", "value", "low", "up")
 
 
@@ -54,26 +55,19 @@ def _arrivals(events: DataFrame) -> DataFrame:
     """Per slot and `visible_from` poll: the rows, and the users, that appear in it then."""
     known_at = F.greatest("arrived_at", "event_time")
     timed = events.withColumns({"ts": slot_start(), "visible_from": slot_start(known_at) + SLOT})
-    # One pass gives each user's first poll per log and, in the rows with a poll, its counts.
+    # One pass gives two kinds of rows: a user's first poll, and a poll's new events.
+    kinds = [["ts", "log_name", "user_id"], ["ts", "poll"]]
     grouped = (
         timed.where(F.col("visible_from") < _out_of_view())
         .withColumn("poll", F.col("visible_from"))
-        .groupingSets([["ts", "user_id"], ["ts", "poll"]], "ts", "user_id", "poll")
-        .agg(
-            F.expr("min(if(feed_rows > 0, visible_from, NULL)) AS feed_debut"),
-            F.expr("min(if(message_rows > 0, visible_from, NULL)) AS message_debut"),
-            *totals(EVENT_COUNTS),
-        )
+        .groupingSets(kinds, "ts", "log_name", "user_id", "poll")
+        .agg(F.expr("min(visible_from) AS visible_from"), *totals(EVENT_COUNTS))
     )
-    changes = grouped.selectExpr(
-        "ts",
-        """stack(2, nvl(poll, feed_debut), int(user_id IS NOT NULL), 0,
-                    if(poll IS NULL, message_debut, NULL), 0, int(user_id IS NOT NULL))
-           AS (visible_from, users_feed, users_msg)""",
-        *(f"if(poll IS NULL, 0, {name}) AS {name}" for name in EVENT_COUNTS),
+    return grouped.groupBy("ts", "visible_from").agg(
+        F.expr("count(user_id) FILTER (WHERE log_name = 'feed') AS users_feed"),
+        F.expr("count(user_id) FILTER (WHERE log_name = 'message') AS users_msg"),
+        *(F.expr(f"sum(if(poll IS NULL, 0, {name})) AS {name}") for name in EVENT_COUNTS),
     )
-    dated = changes.where("visible_from IS NOT NULL")
-    return dated.groupBy("ts", "visible_from").agg(*totals(_COUNTS))
 
 
 def _out_of_view() -> Column:

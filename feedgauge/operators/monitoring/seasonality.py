@@ -16,6 +16,11 @@ FORECAST_METRICS = ("views", "likes", "messages_sent")
 # A weekday's factor starts at 1 with the weight of this many events, so thin traffic moves it less.
 _WEEKDAY_PRIOR = 500
 
+_WHOLE = "ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SAME_TIME = f"OVER (PARTITION BY metric, time_of_day {_WHOLE})"
+_SAME_WEEKDAY = f"OVER (PARTITION BY metric, weekday {_WHOLE})"
+_NEARBY = "OVER (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)"
+
 
 def seasonal_comparison(series: DataFrame) -> DataFrame:
     """Each slot beside the same time a day ago, a week ago, and on average over that week."""
@@ -24,8 +29,8 @@ def seasonal_comparison(series: DataFrame) -> DataFrame:
         name: F.avg("value").over(same_time.rangeBetween(-far * DAY_SECONDS, -near * DAY_SECONDS))
         for name, far, near in (("day_ago", 1, 1), ("week_ago", 7, 7), ("baseline", 7, 1))
     }
-    compared = series.withColumns(earlier).withColumn("change", relative_change("value", "baseline"))
-    return compared.select("metric", "ts", "value", *earlier, "change")
+    change = relative_change("value", "baseline").alias("change")
+    return series.withColumns(earlier).select("metric", "ts", "value", *earlier, change)
 
 
 def forecast(
@@ -33,9 +38,7 @@ def forecast(
 ) -> DataFrame:
     """The `actual` and `predicted` count of every slot of a period, learned from the days before.
 
-    A prediction is the level of its time of day times the factor of its weekday. Surges and
-    outages in the training days are set aside first. A level leans on the neighbouring slots as
-    far as its distance from them could be noise, so a sharp peak that recurs every day survives.
+    A prediction is the level of its time of day times the factor of its weekday.
     """
     slots = _every_slot(feed, messages, Period(period.before(training_days).first, period.last))
     series = by_metric(slots, ["ts"], FORECAST_METRICS).withColumns(
@@ -45,38 +48,49 @@ def forecast(
             "known": F.when(F.col("ts") < midnight(period.first), F.col("value")),
         }
     )
-    whole = "ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    same_time = f"OVER (PARTITION BY metric, time_of_day {whole})"
-    same_weekday = f"OVER (PARTITION BY metric, weekday {whole})"
-    nearby = "OVER (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)"
+    # One shuffle, of 96 rows per metric and day, serves all the windows.
+    modelled = _with_weekday_factor(_with_level(_with_usual_values(series.repartition("metric"))))
+    return modelled.where("known IS NULL").selectExpr(
+        "metric", "ts", "bigint(value) AS actual", "greatest(level * factor, 0) AS predicted"
+    )
+
+
+def _with_usual_values(series: DataFrame) -> DataFrame:
+    """Add `usual`: the training value, unless it is a surge or an outage for its time of day."""
+    quartiles = f"percentile(known, array(0.25, 0.75)) {_SAME_TIME} AS q"
     fence = "3 * (q[1] - q[0] + sqrt(q[1] + 1))"
-    modelled = (
-        # One shuffle serves all the windows below.
-        series.repartition("metric")
-        .selectExpr("*", f"percentile(known, array(0.25, 0.75)) {same_time} AS q")
-        .selectExpr("*", f"if(known BETWEEN q[0] - {fence} AND q[1] + {fence}, known, NULL) AS usual")
-        .selectExpr(
-            "*",
-            f"avg(usual) {same_time} AS own",
-            f"var_samp(usual) {same_time} / count(usual) {same_time} AS noise",
-        )
-        .selectExpr("*", f"own - avg(own) {nearby} AS bump")
+    usual = f"if(known BETWEEN q[0] - {fence} AND q[1] + {fence}, known, NULL) AS usual"
+    return series.selectExpr("*", quartiles).selectExpr("*", usual)
+
+
+def _with_level(series: DataFrame) -> DataFrame:
+    """Add `level`, the mean at that time of day.
+
+    It leans on the neighbouring slots as far as its distance from them could be noise, so a sharp
+    peak that recurs every day survives.
+    """
+    noise = f"var_samp(usual) {_SAME_TIME} / count(usual) {_SAME_TIME} AS noise"
+    return (
+        series.selectExpr("*", f"avg(usual) {_SAME_TIME} AS own", noise)
+        .selectExpr("*", f"own - avg(own) {_NEARBY} AS bump")
         .selectExpr("*", "own - bump * least(try_divide(4 * noise, bump * bump), 1) AS level")
-        .selectExpr(
-            "*",
-            f"(sum(usual) {same_weekday} + {_WEEKDAY_PRIOR})"
-            f" / (sum(if(usual IS NULL, NULL, level)) {same_weekday} + {_WEEKDAY_PRIOR}) AS factor",
-        )
     )
-    return modelled.where("known IS NULL").selectExpr(
-        "metric", "ts", "bigint(value) AS actual", "greatest(level * nvl(factor, 1), 0) AS predicted"
+
+
+def _with_weekday_factor(series: DataFrame) -> DataFrame:
+    """Add `factor`, the weekday's usual traffic over what the levels alone predict."""
+    seen, expected = (
+        f"(coalesce(sum({value}) {_SAME_WEEKDAY}, 0) + {_WEEKDAY_PRIOR})"
+        for value in ("usual", "if(usual IS NULL, NULL, level)")
     )
+    return series.selectExpr("*", f"{seen} / {expected} AS factor")
 
 
 def _every_slot(feed: DataFrame, messages: DataFrame, period: Period) -> DataFrame:
     """`FORECAST_METRICS` for all slots of a period, zero in the empty ones."""
     start = int(midnight(period.first).timestamp())
-    seconds = feed.sparkSession.range(start, start + len(period.dates()) * DAY_SECONDS, SLOT_SECONDS)
+    stop = start + len(period.dates()) * DAY_SECONDS
+    seconds = feed.sparkSession.range(start, stop, SLOT_SECONDS)
     return (
         during(combined_events(feed, messages), period)
         .withColumn("ts", slot_start())

@@ -141,11 +141,12 @@ def change_by_segment(
             F.expr(f"sum(if(date < DATE'{day}', value, 0)) AS earlier"),
         )
     )
+    dates = len(baseline_days)
     overall = ", ".join(f"'{name}', {sum(row[name] for row in baseline_days)}D" for name in metrics)
     return segments.selectExpr(
         "metric",
         *SEGMENT,
         "value",
-        f"try_divide(earlier, {len(baseline_days)}) AS baseline",
-        f"try_divide(value * {len(baseline_days)} - earlier, map({overall})[metric]) AS contribution",
+        f"try_divide(earlier, {dates}) AS baseline",
+        f"try_divide(value * {dates} - earlier, map({overall})[metric]) AS contribution",
     )

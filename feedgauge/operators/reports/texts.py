@@ -33,8 +33,8 @@ def with_figure_texts(comparison: DataFrame) -> DataFrame:
     """Add `value_text`, `baseline_text` and `change_text` to a comparison with the baseline."""
 
     def figure(name: str) -> Column:
-        number = F.col(name)
-        return F.when(F.expr("metric = 'ctr'"), fixed(number, CTR_DECIMALS)).otherwise(fixed(number))
+        number, is_ratio = F.col(name), F.expr("metric = 'ctr'")
+        return F.when(is_ratio, fixed(number, CTR_DECIMALS)).otherwise(fixed(number))
 
     return comparison.withColumns(
         {

@@ -87,7 +87,8 @@ def _with_axes(counts: DataFrame, axes: DataFrame, by: Sequence[str]) -> DataFra
     """Hand every value its group's axis."""
     if not by:
         axis = axes.first()
-        return counts.withColumns({name: F.lit(axis[name]).cast(kind) for name, kind in axes.dtypes})
+        constants = {name: F.lit(axis[name]).cast(kind) for name, kind in axes.dtypes}
+        return counts.withColumns(constants)
     axes, measured = materialize_measured(axes, groups=F.count("*"))
     return null_safe_join(counts, broadcast_within(axes, measured["groups"]), by)
 

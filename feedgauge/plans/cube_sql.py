@@ -40,7 +40,8 @@ def activity(feed: str = "feed_actions", messages: str = "message_actions") -> s
 def rolled_up(rows: str) -> str:
     """The query that sums per-profile activity by each dimension."""
     sums = ", ".join(f"sum({name})::BIGINT AS {name}" for name in MEASURES)
-    return f"SELECT event_date, dimension, dimension_value, {sums} FROM {rows}, {SEGMENTS} GROUP BY ALL"
+    return f"""
+    SELECT event_date, dimension, dimension_value, {sums} FROM {rows}, {SEGMENTS} GROUP BY ALL"""
 
 
 USER_FEED_ACTIVITY = f"""
@@ -78,7 +79,8 @@ FROM feed_actions WHERE {KNOWN} GROUP BY event_time::DATE, CUBE (os, gender, age
 CUBE_RECONCILIATION = f"""
 WITH {activity()}, held AS (SELECT user_id, count(*) AS n FROM profiles GROUP BY user_id)
 SELECT event_date AS date, count(*) AS messages, sum(sender.n)::BIGINT AS cube_sent,
-       coalesce(sum(receiver.n), 0)::BIGINT AS cube_received, count(*) - count(receiver.n) AS dropped,
+       coalesce(sum(receiver.n), 0)::BIGINT AS cube_received,
+       count(*) - count(receiver.n) AS dropped,
        count(DISTINCT receiver_id) FILTER (receiver.n IS NULL) AS dropped_users,
        cube_sent - messages AS extra_sent, cube_received + dropped - messages AS extra_received
 FROM addressed

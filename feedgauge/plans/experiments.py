@@ -96,7 +96,11 @@ def metric_histograms_auto(
 
 
 def smoothed_ctr_histogram(
-    spark: SparkSession, data_dir: str, period: Period = AB_WEEK, pair: Pair = AB_PAIR, bins: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = AB_WEEK,
+    pair: Pair = AB_PAIR,
+    bins: int = 50,
 ) -> DataFrame:
     """Smoothed CTR in equal bins, empty ones included, each arm on its own range."""
     smoothed = materialize(smoothed_ctr(spark, data_dir, period, pair))
@@ -127,7 +131,7 @@ def capped_activity_test(
     pairs: Sequence[Pair] = AB_PAIRS,
     percent: int = 99,
 ) -> DataFrame:
-    """Tests of likes and views per user, capped so that one automated account cannot decide them."""
+    """Tests of likes and views per user, capped so that no automated account decides them."""
     enrolled = Study.of_feed(read_feed(spark, data_dir), period, pairs).materialized()
     study = enrolled.per_metric(["likes", "views"])
     return effects.capped_test(study, percent).selectExpr(

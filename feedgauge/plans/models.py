@@ -45,7 +45,11 @@ def user_uplift_scores(
 
 
 def uplift_calibration(
-    spark: SparkSession, data_dir: str, period: Period = AB_WEEK, pair: Pair = AB_PAIR, bands: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = AB_WEEK,
+    pair: Pair = AB_PAIR,
+    bands: int = 5,
 ) -> DataFrame:
     """Whether the uplift scores hold: predicted against observed effect, by band of score."""
     return uplift.uplift_by_band(user_uplift_scores(spark, data_dir, period, pair), pair, bands)

@@ -31,12 +31,13 @@ def alert_backtest(
     spark: SparkSession, data_dir: str, factor: float = IQR_FACTOR, history: int = HISTORY_SLOTS
 ) -> DataFrame:
     """How often the check would have fired, per day and metric."""
-    return alerts.backtest(alerts.judge(_series(spark, data_dir), factor=factor, history=history))
+    verdicts = alerts.slot_verdicts(_series(spark, data_dir), factor=factor, history=history)
+    return alerts.backtest(verdicts)
 
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts in consecutive slots grouped into incidents, so that a disturbance shows once."""
-    return alerts.incidents(alerts.judge(_series(spark, data_dir)))
+    return alerts.incidents(alerts.slot_verdicts(_series(spark, data_dir)))
 
 
 def alert_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +47,15 @@ def alert_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's alerts within every os, gender and age, for faults that hit one segment."""
-    series, key = slots.segment_series(read_feed(spark, data_dir)), [*SEGMENT, "metric"]
-    return alerts.judge(series, key).where("is_alert").select(*key, "ts", "value", "low", "up")
+    key = [*SEGMENT, "metric"]
+    verdicts = alerts.slot_verdicts(slots.segment_series(read_feed(spark, data_dir)), key)
+    return verdicts.where("is_alert").select(*key, "ts", "value", "low", "up")
 
 
 def alert_poll_replay(
     spark: SparkSession, data_dir: str, period: Period = REPLAYED_DAYS
 ) -> DataFrame:
-    """What each check from a period's first midnight to its last really reported, stalls included."""
+    """What each check of a period really reported, from the rows that had arrived by then."""
     polls = midnight(period.first), midnight(period.last + timedelta(days=1))
     return replay.replay_polls(*read_logs(spark, data_dir), *polls)
 

@@ -7,8 +7,8 @@ from feedgauge.plans.experiments_sql import COUNTS, SEGMENTS
 SLOT = "time_bucket(INTERVAL 15 MINUTES, event_time::TIMESTAMP)"
 ALERTING = "(value > up + 1e-9 OR value < low - 1e-9)"
 
-_FEED_METRICS = ["users_feed", "likes", "views", "ctr"]
-_METRICS = [*_FEED_METRICS, "users_msg", "messages_sent"]
+_FEED_METRICS = ("users_feed", "likes", "views", "ctr")
+_METRICS = (*_FEED_METRICS, "users_msg", "messages_sent")
 
 
 def slots(condition: str = "true", source: str = "", keys: str = "") -> str:
@@ -27,10 +27,12 @@ def slots(condition: str = "true", source: str = "", keys: str = "") -> str:
           FROM message_actions {rest}) USING ({keys} ts))"""
 
 
-def series(table: str, keys: str = "", metrics: list[str] = _METRICS) -> str:
+def series(table: str, keys: str = "", metrics: tuple[str, ...] = _METRICS) -> str:
     """A subquery with a slot table in long form."""
     values = ", ".join(metrics)
-    return f"(SELECT {keys} unnest({metrics}) AS metric, ts, unnest([{values}]) AS value FROM {table})"
+    return f"""(
+    SELECT {keys} unnest({list(metrics)}) AS metric, ts, unnest([{values}]) AS value
+    FROM {table})"""
 
 
 def _mean_bound(bound: str, window: str) -> str:
@@ -42,8 +44,9 @@ def bands(rows: str, by: str = "metric") -> str:
     """A subquery with the quartiles and both bands of long-form series."""
     order = f"PARTITION BY {by} ORDER BY ts"
     past = ", ".join(f"lag(value, {back}) OVER ({order})" for back in range(1, 6))
+    frame = f"{order} ROWS BETWEEN 2 PRECEDING AND"
     means = ", ".join(
-        f"{_mean_bound(raw, f'OVER ({order} ROWS BETWEEN 2 PRECEDING AND {end})')} AS {name}{suffix}"
+        f"{_mean_bound(raw, f'OVER ({frame} {end})')} AS {name}{suffix}"
         for suffix, end in (("", "2 FOLLOWING"), ("_asof", "CURRENT ROW"))
         for name, raw in (("low", "q25 - 3 * iqr"), ("up", "q75 + 3 * iqr"))
     )
@@ -121,7 +124,8 @@ WITH polls AS (
     FROM generate_series(TIMESTAMP '2022-09-13', TIMESTAMP '2022-10-03', INTERVAL 15 MINUTES)
          AS times(poll_time))
 SELECT poll_time, metric, ts, value, low, up
-FROM {verdicts(series(_POLLED, "poll_time,"), "poll_time, metric")} WHERE is_newest AND {ALERTING}"""
+FROM {verdicts(series(_POLLED, "poll_time,"), "poll_time, metric")}
+WHERE is_newest AND {ALERTING}"""
 
 SLOT_SEASONAL_COMPARISON = f"""
 WITH history AS {_HISTORY}
@@ -152,7 +156,8 @@ FROM silent GROUP BY log_name, run"""
 def _audit(log_name: str, own_columns: str, usable: str) -> str:
     return f"""
     SELECT '{log_name}' AS log_name, event_time::DATE AS date, count(*) AS n_rows,
-           count(*) - count(DISTINCT (user_id, event_time, gender, age, os, {own_columns})) AS repeated,
+           count(*) - count(DISTINCT (user_id, event_time, gender, age, os, {own_columns}))
+               AS repeated,
            count(*) - count(user_id) AS no_user, count(*) - count(*) FILTER ({usable}) AS unusable,
            count(*) FILTER (gender IS NULL OR age IS NULL OR os IS NULL) AS no_profile,
            count(*) FILTER (arrived_at > event_time + INTERVAL 15 MINUTES) AS late,

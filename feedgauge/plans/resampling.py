@@ -65,7 +65,7 @@ def bootstrap_difference_interval(
     replicates: int = REPLICATES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Each pair's change in pooled CTR, its bootstrap interval, and the chance that it is a loss."""
+    """Each pair's change in pooled CTR, its bootstrap interval, and the chance of a loss."""
     users = user_ctr(spark, data_dir, period, [arm for pair in pairs for arm in pair])
     differences = resampling.bootstrap_differences(users, pairs, replicates, seed)
     return resampling.bootstrap_interval(differences)

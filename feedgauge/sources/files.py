@@ -15,10 +15,11 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
+        """The sorted names of the folder's entries, without hidden ones."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def read_text(self, name: str) -> str | None:
         """The content of a file, or None if there is no such file."""

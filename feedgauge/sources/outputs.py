@@ -59,7 +59,9 @@ REPORT_CHARTS = Layout(
     },
     ["kind", "period"],
 )
-KPI_EXPORT = Layout("weekly_kpis", {**_KPIS, **_all("string", "label", "period")}, ["period"], "csv")
+KPI_EXPORT = Layout(
+    "weekly_kpis", {**_KPIS, **_all("string", "label", "period")}, ["period"], file_format="csv"
+)
 ALERT_CHARTS = Layout("alert_charts", {"period": "string", **_BAND}, ["period", "metric"])
 USER_SKETCHES = Layout("user_sketches", {**_DATE, **_SEGMENT, "sketch": "binary"}, ["date"])
 
@@ -109,7 +111,9 @@ SLOT_USERS = Layout(
     {"log_name": "string", "ts": "timestamp", **_all("bigint", "n_rows", "users"), **_DATE},
     ["date"],
 )
-ALERT_OUTBOX = Layout("alert_outbox", {**_BAND, **_all("string", "text", "status"), **_DATE}, ["date"])
+ALERT_OUTBOX = Layout(
+    "alert_outbox", {**_BAND, **_all("string", "text", "status"), **_DATE}, ["date"]
+)
 EXPERIMENT_TESTS = Layout(
     "experiment_tests",
     {

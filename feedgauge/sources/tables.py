@@ -65,7 +65,11 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, whether or not they are stored already."""
-        self._writer(rows).mode("append").save(self.path)
+        # Appends with the same attempt number share a work folder, and the next one would publish
+        # whatever a killed job had left there.
+        attempt = uuid.uuid4().int % 2**31
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in."""
@@ -106,7 +110,8 @@ class SnapshotTable:
 
     Each load writes a new Parquet snapshot and then a small record that points to it. Readers
     follow the newest record, so a load that stops halfway has no effect, and one that has a
-    record is not applied again. Loads must run one at a time.
+    record is not applied again. Loads must run one at a time. Only the newest snapshot is ever
+    read; expiring the older ones is left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -115,8 +120,7 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The rows after the last complete load; none before the first."""
-        records = self._records.names()
-        loads = [name for name in records if not name.startswith(".")]
+        loads = self._records.names()
         if not loads:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
@@ -125,8 +129,7 @@ class SnapshotTable:
 
     def applied_loads(self) -> list[str]:
         """The ids of all complete loads, oldest first."""
-        names = self._records.names()
-        return [unquote(name.partition("-")[2]) for name in names if not name.startswith(".")]
+        return [unquote(name.partition("-")[2]) for name in self._records.names()]
 
     def apply(self, load_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
         """Replace the rows by `merge(rows)`. Returns False if this load was applied before."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.defaults import ON_CALL
 from feedgauge.functions.times import utc_date
-from feedgauge.operators.monitoring.alerts import alert_text, judge
+from feedgauge.operators.monitoring.alerts import alert_text, slot_verdicts
 from feedgauge.operators.monitoring.bands import HISTORY_SLOTS, IQR_FACTOR
 from feedgauge.operators.monitoring.slots import slot_series
 from feedgauge.sources.outputs import ALERT_OUTBOX, SLOTS
@@ -25,7 +25,7 @@ def stream_alerts(
     factor: float = IQR_FACTOR,
     history: int = HISTORY_SLOTS,
 ) -> DataFrame:
-    """Judge each slot once a newer one exists, and return the alerts that stand.
+    """Check each slot once a newer one exists, and return the alerts that stand.
 
     The alert outbox has one row per slot and metric that ever alerted. Late rows correct its
     figures, or turn its `status` from `raised` to `withdrawn`. This stream also maintains the slot
@@ -37,11 +37,13 @@ def stream_alerts(
 
     def publish(batch: DataFrame, _: int) -> None:
         series = slot_series(keep_current(warehouse.table(SLOTS), batch))
-        alerts = judge(series, factor=factor, history=history).where("is_alert AND NOT is_newest")
+        verdicts = slot_verdicts(series, factor=factor, history=history)
+        alerts = verdicts.where("is_alert AND NOT is_newest")
         labels = {"text": alert_text(mention), "status": F.lit("raised"), "date": utc_date("ts")}
         raised = alerts.withColumns(labels).select(*outbox.columns)
         overturned = outbox.read().join(raised, ["metric", "ts"], "left_anti")
-        keep_current(outbox, raised.unionByName(overturned.withColumn("status", F.lit("withdrawn"))))
+        withdrawn = overturned.withColumn("status", F.lit("withdrawn"))
+        keep_current(outbox, raised.unionByName(withdrawn))
 
     pace.run(slots, publish, warehouse.checkpoint("alerts"), "complete")
     return outbox.read().where("status = 'raised'").select("metric", "ts", "value", "low", "up")

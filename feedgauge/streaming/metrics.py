@@ -18,8 +18,8 @@ from feedgauge.sources.outputs import DAILY_KPIS, SLOT_USERS, SLOTS
 from feedgauge.sources.warehouse import Output, Warehouse
 from feedgauge.streaming.runner import CATCH_UP, Pace, keep_current
 
-# A slot takes rows for up to two days. The third allows for early clocks and files out of order.
-SLOT_MEMORY = "3 days"
+# No check looks back beyond yesterday's midnight, so a slot takes rows until the next day ends.
+SLOT_LATE_DAYS = 1
 
 
 def stream_slot_metrics(
@@ -34,14 +34,19 @@ def stream_slot_metrics(
 
 
 def stream_daily_kpis(
-    spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    pace: Pace = CATCH_UP,
+    late_days: int | None = None,
 ) -> DataFrame:
     """Keep the table of daily key figures current, and return it.
 
-    A row counts however late it is, so the state store keeps one key per date, log and user.
+    By default a row counts however late it is, so the state keeps every date's users for good.
+    `late_days` closes a date that many days after its end, which bounds the state.
     """
     events = attributed(combined_events(*pace.read_logs(spark, data_dir)))
-    kpis = kpi_table(live_traffic(events, "date", utc_date()))
+    kpis = kpi_table(live_traffic(events, "date", utc_date(), late_days))
     warehouse = Warehouse.at(spark, output)
     table, checkpoint = warehouse.table(DAILY_KPIS), warehouse.checkpoint("daily_kpis")
     pace.run(kpis, lambda batch, _: keep_current(table, batch), checkpoint, "update")
@@ -68,41 +73,56 @@ def stream_slot_users_approx(
 
 
 def live_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The slot table of two event streams. Late rows correct their slot until the next day ends."""
+    """The slot table of two event streams, in which late rows correct their slot."""
     events = combined_events(feed, messages)
-    in_time = events.where(F.col("arrived_at") < day_start(utc_date(), days_later=2))
-    return slot_table(live_traffic(in_time, "ts", slot_start(), SLOT_MEMORY))
+    return slot_table(live_traffic(events, "ts", slot_start(), SLOT_LATE_DAYS))
 
 
 def live_traffic(
-    events: DataFrame, name: str, bucket: Column, memory: str | None = None
+    events: DataFrame, name: str, bucket: Column, late_days: int | None = None
 ) -> DataFrame:
     """The streaming form of `operators.events.traffic`, with the same exact user counts.
 
     Users are counted at their first sighting in a bucket, so the state has one small key per user
-    and no set that grows with the audience. With `memory`, sightings are forgotten that long after
-    they arrived, and files must come in arrival order to within that time. The watermark follows
-    `arrived_at` because one client with a wrong clock could push `event_time` years ahead.
+    and no set that grows with the audience. With `late_days`, rows that arrive more than that many
+    days after the end of their date are left out, and the keys of closed dates expire.
     """
     bucketed = events.withColumn(name, bucket)
-    key = [name, "feed_rows", "user_id"]
-    sightings = _thinned(bucketed.where("user_id IS NOT NULL"), key)
-    if memory:
-        first = sightings.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(key)
-    else:
-        first = sightings.dropDuplicates(key)
+    memory = None
+    if late_days is not None:
+        bucketed = bucketed.where(F.col("arrived_at") < day_start(utc_date(), 1 + late_days))
+        # The date itself, its late days, and one more for early clocks and files out of order.
+        memory = f"{late_days + 2} days"
     return (
-        first.selectExpr(name, "feed_rows AS users_feed", "1 - feed_rows AS users_msg")
+        _first_sightings(bucketed.where("user_id IS NOT NULL"), name, memory)
+        .selectExpr(name, "feed_rows AS users_feed", "1 - feed_rows AS users_msg")
         .unionByName(bucketed.select(name, *EVENT_COUNTS), allowMissingColumns=True)
         .groupBy(name)
         .agg(*totals(["users_feed", "users_msg", *EVENT_COUNTS]))
     )
 
 
+def _first_sightings(events: DataFrame, bucket: str, memory: str | None) -> DataFrame:
+    """One row per bucket, log and user. With `memory`, it is forgotten that long after arriving.
+
+    Each log's files must then come in arrival order to within that time. Watermarks follow
+    `arrived_at`, as one client with a wrong clock could push `event_time` years ahead. Each log has
+    its own, so that one whose delivery stalls is not overtaken by the other.
+    """
+    key = [bucket, "feed_rows", "user_id"]
+    if memory is None:
+        return _thinned(events, key).dropDuplicates(key)
+    feed, messages = (
+        _thinned(events.where(f"log_name = '{log}'"), key).withWatermark("arrived_at", memory)
+        for log in ("feed", "message")
+    )
+    return feed.unionByName(messages).dropDuplicatesWithinWatermark(key)
+
+
 def _thinned(events: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop repeats of a key inside each task's Arrow batches, keeping the latest `arrived_at`.
 
-    Streaming deduplication has no map-side step, so a hot account's rows would all meet in one task.
+    Streaming deduplication has no map-side step, so a hot account's rows would meet in one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,11 +99,12 @@ def awkward_rows(events: int = 4000, seed: int = 7) -> dict[str, list[dict]]:
         row = _awkward_event(pick, users[1:60])
         version = {**row, "change_id": pick([1, -1]) * number, "changed_at": row["arrived_at"]}
         changes += [version] * pick([0] * 20 + [1, 2])
+    lines = [row for number in range(600) for row in [_awkward_line(pick, number)] * pick([1, 2])]
     return {
         "feed_actions": feed,
         "message_actions": messages,
         "profile_changes": changes,
-        "export_lines": [row for n in range(600) for row in [_awkward_line(pick, n)] * pick([1, 2])],
+        "export_lines": lines,
         "experiments": _named("experiments", _EXPERIMENTS),
         "alert_rules": _named("alert_rules", _RULES),
     }

@@ -49,7 +49,7 @@ def test_an_arm_may_serve_several_comparisons_and_empty_ones_are_reported(tables
 def test_a_user_stays_in_the_running_totals_on_idle_days(tables):
     feed = tables.feed([event(5, "2022-09-24"), event(5, "2022-09-26", action="like")])
     units = Study.day_by_day(feed, AB_WEEK, [(1, 2)]).units
-    standing = [(day.day, likes, views) for day, likes, views in tuples(units, "date", "likes", "views")]
+    standing = tuples(units.selectExpr("day(date)", "likes", "views"))
     assert standing == [(24, 0, 1), (25, 0, 1), (26, 1, 1), (27, 1, 1)]
 
 
@@ -65,8 +65,8 @@ def test_a_covariate_reveals_an_effect_hidden_in_noise(tables):
     draws = np.random.default_rng(4)
     habit, arm = draws.normal(size=600), np.arange(600) % 2
     outcome = habit + 0.05 * arm + draws.normal(scale=0.1, size=600)
-    rows = tables.frame("exp_group int, y double, x double", list(zip(arm.tolist(), outcome, habit)))
-    study = Study.of_units(rows, [(0, 1)])
+    rows = list(zip(arm.tolist(), outcome, habit))
+    study = Study.of_units(tables.frame("exp_group int, y double, x double", rows), [(0, 1)])
     adjusted = only(effects.covariate_adjusted_test(study, "y", "x"))
     assert adjusted["theta"] == pytest.approx(np.polyfit(habit, outcome, 1)[0])
     assert adjusted["se"] < only(study.welch("y"))["se"] / 5
@@ -95,7 +95,10 @@ def test_looking_daily_fools_the_plain_test_but_not_the_sequential_one(spark):
     """200 experiments without an effect, each gaining 30 users per arm on each of 12 days."""
     keys = ["experiment", "0 AS control", "1 AS treatment"]
     users = spark.range(0, 200 * 12 * 60, numPartitions=4).selectExpr(
-        "id div 720 AS experiment", "id div 60 % 12 AS joined", "id % 2 AS exp_group", "randn(1) AS x"
+        "id div 720 AS experiment",
+        "id div 60 % 12 AS joined",
+        "id % 2 AS exp_group",
+        "randn(1) AS x",
     )
     units = users.selectExpr(*keys, "exp_group", "x", "explode(sequence(joined, 11)) AS date")
     study = Study(units, units.drop("exp_group", "x").distinct(), 200 * 12)

@@ -49,8 +49,8 @@ def test_buckets_are_standard_xxh64(tables, kind, width, buckets):
 
 
 def test_numbers_go_half_to_even_and_keep_their_sign(tables):
-    values = [2.5, 3.5, -2.5, 1234567.0, None]
-    assert evaluate(tables, "double", values, fixed(F.col("x"))) == ["2", "4", "-2", "1234567", "n/a"]
+    whole = evaluate(tables, "double", [2.5, 3.5, -2.5, 1234567.0, None], fixed(F.col("x")))
+    assert whole == ["2", "4", "-2", "1234567", "n/a"]
     shares = evaluate(tables, "double", [-0.031, 0.00125, -0.00001, 0.0], percent(F.col("x")))
     assert shares == ["-3.10%", "0.12%", "-0.00%", "0.00%"]
 

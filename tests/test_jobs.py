@@ -16,7 +16,7 @@ from feedgauge.plans.reports import feed_kpis_history
 from feedgauge.sources import outputs
 from feedgauge.sources.warehouse import Warehouse
 from tests.compare import assert_same, only, run_sql, tuples
-from tests.failures import Crash, crash_after, data_files
+from tests.failures import Crash, crash_after
 from tests.tables import event, message
 
 SCHEDULED_TABLES = (
@@ -128,7 +128,11 @@ def test_the_experiment_analysis_stores_sizes_replicates_and_histograms(spark, s
     assert stored(spark, output, outputs.BOOTSTRAP_REPLICATES).count() == 300
     found = histograms(spark, output)
     assert (found.pop("ctr")[0], found.pop("bootstrap_diff")[0]) == (with_ctr, 300)
-    assert found == {"smoothed_ctr": [users, 50], "bucket_ctr": [100, 20], "bootstrap_ctr": [600, 50]}
+    assert found == {
+        "smoothed_ctr": [users, 50],
+        "bucket_ctr": [100, 20],
+        "bootstrap_ctr": [600, 50],
+    }
 
 
 def test_ingest_survives_a_crash_and_adds_no_line_twice(spark, awkward_dir, output):

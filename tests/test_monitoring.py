@@ -44,7 +44,8 @@ def test_bands_equal_rolling_quantiles_in_pandas(tables, history):
 
 
 def test_a_spike_alerts_with_its_text(tables):
-    verdict = only(alerts.latest_alerts(alerts.judge(series(tables, views=[*STEADY, 40])), "@team"))
+    verdicts = alerts.slot_verdicts(series(tables, views=[*STEADY, 40]))
+    verdict = only(alerts.latest_alerts(verdicts, "@team"))
     assert (verdict["low"], verdict["up"]) == pytest.approx((25 / 3, 46 / 3))
     assert verdict["diff"] == pytest.approx(1 - 40 / 11)
     assert verdict["text"] == "❎❎❎ @team Metric views: current value 40.00, difference 263.64%"
@@ -60,7 +61,7 @@ def test_edge_cases_of_the_newest_slot(tables):
         hole_in_history=[*STEADY, None, 10, 99],
         no_value=[*STEADY, None],
     )
-    verdicts = alerts.latest_alerts(alerts.judge(cases))
+    verdicts = alerts.latest_alerts(alerts.slot_verdicts(cases))
     assert verdicts.count() == 6
     assert tuples(verdicts.where("is_alert != 0 OR text IS NOT NULL"), "text") == [
         ("❌❌❌ Metric flat_then_up: current value 1.00, difference n/a",)
@@ -70,7 +71,7 @@ def test_edge_cases_of_the_newest_slot(tables):
 def test_alerts_of_neighbouring_slots_form_one_incident(tables):
     calm = [5] * 8
     both = series(tables, likes=[*calm, 9, 5, *calm, 0], views=[*calm, 5, 9, *calm, 0])
-    assert tuples(alerts.incidents(alerts.judge(both))) == [
+    assert tuples(alerts.incidents(alerts.slot_verdicts(both))) == [
         (at(8), at(9), 2, 2, "likes,views"),
         (at(18), at(18), 1, 2, "likes,views"),
     ]
@@ -113,7 +114,8 @@ def errors(forecast, history):
 
 def test_forecast_learns_weekends_ignores_a_surge_and_never_sees_its_own_week(tables):
     draws, slot = np.random.default_rng(15), np.arange(21 * 96)
-    level = (12 + 8 * np.sin(slot * np.pi / 48) + 60 * (slot % 96 == 40)) * (1 + (slot // 96 % 7 > 4))
+    daily_peak, weekend = slot % 96 == 40, slot // 96 % 7 > 4
+    level = (12 + 8 * np.sin(slot * np.pi / 48) + 60 * daily_peak) * (1 + weekend)
     counts = draws.poisson(level) + 2000 * (slot == 300)
     first = midnight(FORECAST_WEEK.first) - timedelta(days=14)
     feed = [event(None, first + int(i) * SLOT) for i in np.repeat(slot, counts)]

@@ -56,10 +56,10 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, output, capsys, c
     assert_same(user_ctr(spark, output), user_ctr(spark, sample_dir))
 
 
-def test_a_side_is_broadcast_only_within_the_bound(spark, like_a_cluster, capsys):
-    left, right = spark.range(100), spark.range(5)
-    for bound, join in ((BROADCAST_ROWS, "BroadcastHashJoin"), (BROADCAST_ROWS + 1, "SortMergeJoin")):
-        assert join in final_plan(left.join(broadcast_within(right, bound), "id"), capsys)
+@pytest.mark.parametrize(("excess", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_within_the_bound(spark, like_a_cluster, capsys, excess, join):
+    side = broadcast_within(spark.range(5), BROADCAST_ROWS + excess)
+    assert join in final_plan(spark.range(100).join(side, "id"), capsys)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

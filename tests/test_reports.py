@@ -17,16 +17,18 @@ from tests.tables import event, message
 
 
 def test_midnight_opens_a_date_and_a_date_needs_both_logs(tables):
-    feed = [event(1, "2022-09-30 23:59:59.999999"), event(1, "2022-10-01"), event(None, "2022-10-01")]
-    sent = [message(2, None, "2022-10-01"), message(None, 1, "2022-09-30"), message(2, 1, None)]
+    before, midnight = "2022-09-30 23:59:59.999999", "2022-10-01"
+    feed = [event(1, before), event(1, midnight), event(None, midnight)]
+    sent = [message(2, None, midnight), message(None, 1, before), message(2, 1, None)]
     found = kpis.app_kpis(tables.feed(feed), tables.messages(sent))
     assert tuples(found) == [(date(2022, 10, 1), 1, 0, 1, 0.0, 1, 1)]
 
 
 def test_the_baseline_skips_missing_dates_and_null_values(tables):
     days = {1: 900.0, 2: 0.0, 3: 6.0, 5: None, 9: 6.0}
-    figures = tables.frame("date date, ctr double", [(date(2022, 9, d), x) for d, x in days.items()])
-    found = tuples(kpis.versus_baseline(figures, ["ctr"]), "date", "baseline", "baseline_days", "change")
+    rows = [(date(2022, 9, day), ctr) for day, ctr in days.items()]
+    compared = kpis.versus_baseline(tables.frame("date date, ctr double", rows), ["ctr"])
+    found = tuples(compared, "date", "baseline", "baseline_days", "change")
     assert found[0][1:] == (None, 0, None)
     assert found[-1][1:] == (3.0, 2, 1.0)
 
@@ -37,7 +39,8 @@ def test_app_report_text(tables):
         "date date, metric string, value double, baseline double, change double",
         [(day, "ctr", 0.2, 0.0, None), (day, "dau", 12.0, 12.5, -0.04)],
     )
-    assert only(texts.app_report_text(texts.with_figure_texts(comparison)))["text"].splitlines() == [
+    report = only(texts.app_report_text(texts.with_figure_texts(comparison)))
+    assert report["text"].splitlines() == [
         "App report for 01/10/2022",
         "Feed DAU: 12 (previous week's mean 12, change -4.00%)",
         "CTR: 0.2000 (previous week's mean 0.0000, change n/a)",

@@ -67,7 +67,8 @@ def test_bootstrap_interval(tables, outcomes):
 
 def test_subsamples_are_uniform_without_replacement(tables, like_a_cluster):
     likes = {1: [1, 2, 4, 8, 9], 2: [0, 3, 5, 7]}
-    users = tables.users([(arm, k, 10) for arm in likes for k in likes[arm]] + [(1, 5, 0), (3, 1, 1)])
+    ineligible = [(1, 5, 0), (3, 1, 1)]
+    users = tables.users([(arm, k, 10) for arm in likes for k in likes[arm]] + ineligible)
     tests = resampling.subsample_tests(users, PAIR, size=3)
     every_sample = product(*(combinations(likes[arm], 3) for arm in PAIR))
     assert largest_gap(column(tests, "t"), [welch_t(a, b) for a, b in every_sample]) < 0.02
@@ -90,12 +91,16 @@ def test_identical_arms_are_significant_one_time_in_twenty(tables):
 
 
 def test_rerandomization_matches_all_assignments(tables):
-    ctr = np.array([0, 0, 0.5, 0.2, 0.5, 0.5, 1, 0.9])
-    users = tables.users([(1 + i // 4, round(10 * x), 10) for i, x in enumerate(ctr)] + [(2, 3, 0)])
-    observed = ctr[4:].mean() - ctr[:4].mean()
+    likes = np.array([0, 0, 5, 2, 5, 5, 10, 9])
+    users = tables.users([(1 + i // 4, k, 10) for i, k in enumerate(likes)] + [(2, 3, 0)])
+
+    def difference(treated):
+        return (likes[treated].mean() - likes[~treated].mean()) / 10
+
+    observed = difference(np.arange(8) >= 4)
     extreme = [
-        coins.all() or not coins.any() or abs(ctr[coins].mean() - ctr[~coins].mean()) > observed - 1e-9
-        for coins in map(np.array, product([False, True], repeat=len(ctr)))
+        len(set(coins)) == 1 or abs(difference(np.array(coins))) > observed - 1e-9
+        for coins in product([False, True], repeat=8)
     ]
     test = only(resampling.rerandomization_test(users, PAIR))
     assert (test["n_control"], test["n_treatment"], test["diff"]) == (4, 4, pytest.approx(observed))

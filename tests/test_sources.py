@@ -61,6 +61,14 @@ def test_appending_repeats_rows_and_replacing_does_not(table, rows):
     assert tuples(table.read()) == [(MONDAY, "a"), (MONDAY, "a"), (TUESDAY, "b")]
 
 
+def test_the_leftovers_of_a_killed_append_are_not_published(table, output, rows):
+    # What a finished task leaves behind when its job dies before committing.
+    leftover = f"{output}/_temporary/0/task_202210010000_0001_m_000000"
+    rows((MONDAY, "a")).write.partitionBy("event_date").parquet(leftover)
+    table.insert_missing(rows((MONDAY, "a")), ["name"])
+    assert tuples(table.read()) == [(MONDAY, "a")]
+
+
 def test_unchanged_partitions_are_not_rewritten(table, output, rows):
     table.replace_changed_partitions(rows((MONDAY, None), (TUESDAY, "a"), (TUESDAY, "b")))
     monday = data_files(f"{output}/event_date={MONDAY}")
@@ -111,7 +119,8 @@ def test_a_retried_task_does_not_double_database_rows(spark, rows):
     with patch.object(Database, "_append", append_with_a_retry):
         database.replace_days(rows((TUESDAY, "new")), "names")
     assert retried
-    assert tuples(database.query(spark, "SELECT * FROM names")) == [(MONDAY, "kept"), (TUESDAY, "new")]
+    stored = database.query(spark, "SELECT * FROM names")
+    assert tuples(stored) == [(MONDAY, "kept"), (TUESDAY, "new")]
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):

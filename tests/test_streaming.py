@@ -94,7 +94,7 @@ def test_late_rows_correct_an_alert_and_then_withdraw_it(spark, tables, output):
     times = [datetime(2022, 10, 2) + slot * SLOT for slot in range(10)]
     delayed = event(1, times[8], arrived_at=times[9])
     data_dir = tables.land(
-        feed_actions=[event(1, time) for time in times for _ in range(1 if time == times[8] else 3)],
+        feed_actions=[event(1, time) for time in times + 2 * [*times[:8], times[9]]],
         message_actions=[message(1, 2, time) for time in times],
     )
     outbox = Warehouse(spark, output).table(ALERT_OUTBOX)
@@ -107,6 +107,27 @@ def test_late_rows_correct_an_alert_and_then_withdraw_it(spark, tables, output):
         tables.land(feed_actions=[delayed])
 
 
+def test_daily_figures_can_close_a_date(spark, tables, output):
+    day = datetime(2022, 10, 1)
+    arrivals = [day + timedelta(days=3, seconds=offset) for offset in (-1, 0)]
+    data_dir = tables.land(
+        feed_actions=[event(user, day, arrived_at=time) for user, time in enumerate(arrivals)],
+        message_actions=[message(1, 2, day)],
+    )
+    figures = stream_daily_kpis(spark, data_dir, output, late_days=2)
+    assert tuples(figures, "dau", "views") == [(1, 1)]
+
+
+def test_a_log_that_lags_behind_the_other_loses_nothing(spark, tables, output):
+    days = [datetime(2022, 9, day) for day in (1, 10, 20)]
+    for sender, day in enumerate(days):
+        data_dir = tables.land(
+            feed_actions=[event(1, day)], message_actions=[message(sender, 9, days[0])]
+        )
+    slots = stream_slot_metrics(spark, data_dir, output, Pace(files_per_batch=1))
+    assert tuples(slots, "ts", "users_msg") == [(days[0], 3)]
+
+
 def test_a_wrong_client_clock_does_not_make_later_rows_late(spark, tables, output):
     now = datetime(2022, 10, 2)
     from_the_future = event(9, now + timedelta(days=3000), arrived_at=now)
