@@ -77,7 +77,7 @@ def user_sketches_job(
     feed = read_feed(spark, data_dir)
     table = Warehouse.at(spark, output).table(USER_SKETCHES)
     sketches = daily_user_sketches(during(feed, period) if period else feed)
-    table.replace_partitions(sketches.hint("rebalance", "date"))
+    table.replace_partitions(table.one_file_each(sketches))
     return estimate_active_users(table.read())
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import time
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,7 @@ from feedgauge.jobs.reports import app_report_job, feed_report_job
 from feedgauge.periods import clock_time, yesterday
 from feedgauge.sources.warehouse import Output, Warehouse
 
-DAILY_JOBS = {job.__name__: job for job in (daily_cube_job, feed_report_job, app_report_job)}
-RECURRING_JOBS = {**DAILY_JOBS, anomaly_alert_job.__name__: anomaly_alert_job}
+RECURRING_JOBS = ("daily_cube_job", "feed_report_job", "app_report_job", "anomaly_alert_job")
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ def run_scheduled(
     job: str,
     clock: datetime | str,
     mention: str = ON_CALL,
+    profile_table: str | None = None,
     retries: int = 2,
     retry_seconds: float = 120,
 ) -> DataFrame:
@@ -43,16 +44,23 @@ def run_scheduled(
 
     Daily jobs work on the day before the clock time. The real clock is never read, and every write
     replaces the job's own partitions, so a retry leaves what an undisturbed run would have.
+    `mention` goes to the alerts and `profile_table` to the cube.
     """
     if job not in RECURRING_JOBS:
         raise ValueError(f"unknown job {job!r}; choose from {', '.join(RECURRING_JOBS)}")
     clock = clock_time(clock)
-    when = {"day": yesterday(clock)} if job in DAILY_JOBS else {"clock": clock, "mention": mention}
+    day = yesterday(clock)
+    run = {
+        "daily_cube_job": partial(daily_cube_job, day=day, profile_table=profile_table),
+        "feed_report_job": partial(feed_report_job, day=day),
+        "app_report_job": partial(app_report_job, day=day),
+        "anomaly_alert_job": partial(anomaly_alert_job, clock=clock, mention=mention),
+    }[job]
     warehouse = Warehouse.at(spark, output)
     failures = 0
     while True:
         try:
-            return RECURRING_JOBS[job](spark, data_dir, warehouse, **when)
+            return run(spark, data_dir, warehouse)
         except Exception as error:
             failures += 1
             if failures > retries:

@@ -1,4 +1,4 @@
-"""Statistical models of likes per view."""
+"""How CTR is spread over an arm's users, fitted by maximum likelihood."""
 
 from __future__ import annotations
 
@@ -12,18 +12,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgauge.functions.distributions import log_binomial, log_gamma
-from feedgauge.functions.measures import likes_and_views, totals
 from feedgauge.operators.experiments.users import outcome_cells
 from feedgauge.operators.stats.likelihood import Fit, Model, maximize
 from feedgauge.session import materialize
 
-# A profile as numbers. Unknown and implausible values fall back to the base level, 0.
-PROFILE_TERMS = {
-    "ios": "if(os = 'iOS', 1, 0)",
-    "gender": "if(gender = 1, 1, 0)",
-    "age": "if(age BETWEEN 10 AND 100, (age - 30) / 10, 0)",
-}
-
 PRIOR_CTR_RANGE = (0.001, 0.999)
 PRIOR_STRENGTH_RANGE = (0.1, 10_000.0)
 
@@ -98,30 +90,6 @@ def fit_ctr_mixture(users: DataFrame, arm: int) -> DataFrame:
     )
 
 
-def fit_like_rates(events: DataFrame, treatment: int, penalty: float = 1.0) -> DataFrame:
-    """Poisson regression of likes per view on profile, treatment and their interactions.
-
-    Returns each `term` with its `rate_ratio`. A ridge penalty makes the optimum unique. Profiles
-    without views are left out. Spark reduces the events to one row per combination of terms, of
-    which there are at most 2 * 2 * 2 * 91 whatever the size of the log.
-    """
-    cells = events.groupBy("exp_group", "gender", "age", "os").agg(*likes_and_views())
-    terms = [f"{expression} AS {name}" for name, expression in PROFILE_TERMS.items()]
-    design = (
-        cells.where("views > 0")
-        .selectExpr(f"int(exp_group = {treatment}) AS treated", *terms, "likes", "views")
-        .groupBy("treated", *PROFILE_TERMS)
-        .agg(*totals(["likes", "views"]))
-    )
-    table = np.array(sorted(design.collect()), dtype=float).reshape(-1, len(design.columns))
-    treated, profile, likes, views = table[:, :1], table[:, 1:-2], table[:, -2], table[:, -1]
-    base = np.hstack([np.ones_like(treated), profile])
-    coefficients = _ridge_poisson(np.hstack([base, treated * base]), likes, views, penalty)
-    names = ["intercept", *PROFILE_TERMS, "treated", *(f"treated_{name}" for name in PROFILE_TERMS)]
-    ratios = pa.table({"term": names, "rate_ratio": np.exp(coefficients)})
-    return events.sparkSession.createDataFrame(ratios)
-
-
 def _binomial_cells(users: DataFrame) -> tuple[DataFrame, dict[int, Row]]:
     """The materialized outcomes that a binomial can give, and each arm's size and CTR."""
     cells = outcome_cells(users.where(_BINOMIAL_OUTCOME)).selectExpr("*", _MISSES)
@@ -157,23 +125,6 @@ def _mixture_grid(mean_ctr: float, pooled_ctr: float) -> np.ndarray:
     return np.array(searches)
 
 
-def _ridge_poisson(
-    terms: np.ndarray, counts: np.ndarray, exposure: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Newton's method. No step changes a log rate by more than 1, which keeps it from diverging."""
-    coefficients = np.zeros(terms.shape[1])
-    for _ in range(200):
-        expected = exposure * np.exp(terms @ coefficients)
-        gradient = terms.T @ (counts - expected) - penalty * coefficients
-        curvature = (terms.T * expected) @ terms + penalty * np.eye(len(coefficients))
-        step = np.linalg.solve(curvature, gradient)
-        reach = np.abs(terms @ step).max(initial=0.0)
-        coefficients += step / max(1.0, reach)
-        if reach < 1e-8:
-            return coefficients
-    raise RuntimeError("the rate model did not converge")
-
-
 def _logit(chance: Sequence[float]) -> np.ndarray:
     return np.log(chance) - np.log1p(-np.asarray(chance))
 

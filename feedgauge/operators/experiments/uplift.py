@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import hash_bucket
 from feedgauge.functions.times import utc_date
-from feedgauge.operators.experiments.models import PROFILE_TERMS
+from feedgauge.operators.experiments.rate_model import PROFILE_TERMS
 from feedgauge.operators.experiments.study import SMOOTHING, Pair
 from feedgauge.operators.ordering import numbered
 from feedgauge.operators.stats.two_sample import SIDES, welch_ttest

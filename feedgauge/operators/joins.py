@@ -51,14 +51,14 @@ def salted_join(
 ) -> DataFrame:
     """Join `facts` to a `lookup` that has few rows per id, spreading the `hot` ids over all tasks.
 
-    A hot id's facts are salted with the partition they come from, which spreads even identical
-    rows, and its lookup rows are copied to every salt. `hot` affects balance, never the result.
-    `how` is `inner` or a left join.
+    A hot id's lookup rows are copied to every salt. Its facts are salted by their content and by
+    the partition they come from: that spreads even identical rows, yet a retried task salts them
+    the same way. `hot` affects balance, never the result. `how` is `inner` or `left`.
     """
     if not hot:
         return facts.join(lookup, key, how)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = f"if(`{key}` IN ({', '.join(str(int(value)) for value in hot)}), {salts}, 1)"
-    salted = facts.selectExpr("*", f"spark_partition_id() % {spread} AS {_SALT}")
+    salted = facts.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {spread}) AS {_SALT}")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {spread} - 1)) AS {_SALT}")
     return salted.join(copies, [key, _SALT], how).drop(_SALT)

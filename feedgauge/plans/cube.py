@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import REPORT_DAY
 from feedgauge.operators.cube import activity, rollup
-from feedgauge.operators.cube.profiles import sender_profiles
+from feedgauge.operators.cube.profiles import PROFILE, sender_profiles
 from feedgauge.operators.events import during
 from feedgauge.periods import Period
 from feedgauge.sources.inputs import read_feed, read_logs, read_messages, read_table
@@ -21,7 +21,8 @@ def user_feed_activity(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 
 def user_message_activity(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's messages and contacts per user, under every profile they have ever sent with."""
-    return _message_part(spark, data_dir, day).drop("event_date")
+    measures = ("messages_sent", "messages_received", "users_sent", "users_received")
+    return _message_part(spark, data_dir, day).select("user_id", *PROFILE, *measures)
 
 
 def user_activity(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import AB_ARMS, AB_PAIR, AB_WEEK
-from feedgauge.operators.experiments import models, uplift
+from feedgauge.operators.experiments import ctr_models, rate_model, uplift
 from feedgauge.operators.experiments.study import Pair, experiment_events
 from feedgauge.periods import Period
 from feedgauge.plans.experiments import user_ctr
@@ -19,14 +19,14 @@ def ctr_prior_fit(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK, arms: Sequence[int] = AB_ARMS
 ) -> DataFrame:
     """The smoothing prior and strength that each arm's data call for."""
-    return models.fit_ctr_prior(user_ctr(spark, data_dir, period, arms))
+    return ctr_models.fit_ctr_prior(user_ctr(spark, data_dir, period, arms))
 
 
 def ctr_mixture_fit(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK, arm: int = AB_PAIR[1]
 ) -> DataFrame:
     """A two-peaked arm as a low and a high CTR group, with each user's chance of being high."""
-    return models.fit_ctr_mixture(materialize(user_ctr(spark, data_dir, period, [arm])), arm)
+    return ctr_models.fit_ctr_mixture(materialize(user_ctr(spark, data_dir, period, [arm])), arm)
 
 
 def like_rate_model(
@@ -34,7 +34,7 @@ def like_rate_model(
 ) -> DataFrame:
     """How the treatment's effect on likes per view depends on os, gender and age together."""
     events = experiment_events(read_feed(spark, data_dir), period, [pair])
-    return models.fit_like_rates(events, treatment=pair[1])
+    return rate_model.fit_like_rates(events, treatment=pair[1])
 
 
 def user_uplift_scores(

@@ -1,7 +1,10 @@
 """Readers for the input tables.
 
-A table is `<data_dir>/<name>.parquet`: one file, or a folder of them. A log may be partitioned
-by `event_date`, the UTC date of `event_time`; time filters then skip the other partitions.
+A table is `<data_dir>/<name>.parquet`: one file, or a folder of them. With a `data_dir` of the
+form `catalog:<database>` it is the catalog's table or view `<database>.<name>` instead.
+
+A log may be partitioned by `event_date`, the UTC date of `event_time`; time filters then skip the
+other partitions.
 """
 
 from __future__ import annotations
@@ -11,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.sources.schemas import INPUT_TABLES, ddl, require_columns
 
+CATALOG_PREFIX = "catalog:"
 DATE_PARTITION = "event_date"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's declared columns, failing at once if one is missing or mistyped."""
-    declared = INPUT_TABLES[name]
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    declared, in_catalog = INPUT_TABLES[name], _catalog_name(data_dir, name)
+    if in_catalog:
+        stored = spark.table(in_catalog)
+    else:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(name, stored.schema, declared)
     partition = [DATE_PARTITION] if DATE_PARTITION in stored.columns else []
     return stored.selectExpr(*declared, *partition)
@@ -33,9 +40,12 @@ def stream_table(
         # A folder in which no file has landed yet has nothing to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("recursiveFileLookup", True)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if in_catalog := _catalog_name(data_dir, name):
+        return reader.table(in_catalog).selectExpr(*INPUT_TABLES[name])
+    reader = reader.schema(ddl(INPUT_TABLES[name])).option("recursiveFileLookup", True)
     # A stream rejects the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -53,3 +63,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feed log and the message log."""
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
+
+
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    location = str(data_dir)
+    if not location.startswith(CATALOG_PREFIX):
+        return None
+    return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"

@@ -137,4 +137,6 @@ MESSAGE_INCREMENTS = Layout(
 SEEN_PROFILES = Layout(
     "cube_stream/profiles", {"user_id": "bigint", **PROFILE, "batch": "bigint"}, ["batch"]
 )
-CUBE_INCREMENTS = Layout("cube_stream/increments", {**_CUBE, "batch": "bigint"}, ["batch"])
+CUBE_SO_FAR = Layout(
+    "cube_stream/totals", {**_CUBE, "changed": "boolean", "batch": "bigint"}, ["batch"]
+)

@@ -91,6 +91,10 @@ class PartitionedTable:
         # Rebalancing gives few files per partition, yet splits a partition that is large.
         self.append(rows.hint("rebalance", *self.partition_by))
 
+    def one_file_each(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows of small partitions so that each is one file, all written in parallel."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+
     def _in_partitions_of(self, touched: DataFrame, rows: DataFrame) -> DataFrame:
         """Filter `rows` by a literal list, one value per partition, that a scan can prune by."""
         column = self.partition_by[0]

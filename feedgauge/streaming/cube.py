@@ -30,10 +30,10 @@ from feedgauge.operators.cube.activity import (
 from feedgauge.operators.cube.profiles import PROFILE
 from feedgauge.operators.cube.rollup import CUBE_KEY, dimension_cube
 from feedgauge.operators.joins import null_safe_join
-from feedgauge.session import materialize_measured
+from feedgauge.session import concurrently, materialize_measured
 from feedgauge.sources.outputs import (
     CUBE,
-    CUBE_INCREMENTS,
+    CUBE_SO_FAR,
     MESSAGE_INCREMENTS,
     SEEN_PAIRS,
     SEEN_PROFILES,
@@ -74,23 +74,30 @@ class _Batch:
         summed = events.groupBy(*_PAIR, *PROFILE).agg(*totals([*FEED_MEASURES, "messages"]))
         summed, touched = materialize_measured(summed, dates=F.collect_set("event_date"))
         sent = summed.where("user_id IS NOT NULL")
-        counts = self._record(MESSAGE_INCREMENTS, self._new_counts(sent, touched["dates"]))
-        fresh = self._record(SEEN_PROFILES, self._new_profiles(sent))
+        counts, fresh = concurrently(
+            events.sparkSession,
+            lambda: self._record(MESSAGE_INCREMENTS, self._new_counts(sent, touched["dates"])),
+            lambda: self._record(SEEN_PROFILES, self._new_profiles(sent)),
+        )
         activity = (
             credited_to_profiles(counts, self._earlier(SEEN_PROFILES).unionByName(fresh))
             .unionByName(credited_to_profiles(self._earlier(MESSAGE_INCREMENTS), fresh))
             .unionByName(summed.where("user_id IS NULL"), allowMissingColumns=True)
         )
-        increment = self._record(CUBE_INCREMENTS, dimension_cube(activity))
-        days = (
-            self._earlier(CUBE_INCREMENTS)
-            .join(increment, "event_date", "left_semi")
-            .unionByName(increment)
+        cube = self._record(CUBE_SO_FAR, self._added_to_last_cube(dimension_cube(activity)))
+        table = self._warehouse.table(CUBE)
+        table.replace_partitions(table.one_file_each(cube.where("changed")))
+
+    def _added_to_last_cube(self, increment: DataFrame) -> DataFrame:
+        """The whole cube after this batch, with `changed` set on the days that it touched."""
+        last = self._warehouse.table(CUBE_SO_FAR).read().where(f"batch = {self._number - 1}")
+        return (
+            last.unionByName(increment, allowMissingColumns=True)
             .repartition("event_date")
             .groupBy(*CUBE_KEY)
-            .agg(*totals(MEASURES))
+            .agg(*totals(MEASURES), F.expr("any(batch IS NULL) AS touched"))
+            .selectExpr("*", "any(touched) OVER (PARTITION BY event_date) AS changed")
         )
-        self._warehouse.table(CUBE).replace_partitions(days)
 
     def _new_counts(self, sent: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Per user and day: the batch's messages, and the partners not seen that day before."""
@@ -98,10 +105,10 @@ class _Batch:
         seen = self._earlier(SEEN_PAIRS).where(F.col("event_date").isin(dates))
         unseen = pairs.select(*_PAIR).distinct().join(seen, _PAIR, "left_anti")
         unseen = self._record(SEEN_PAIRS, unseen.hint("rebalance", "event_date"))
-        flagged = pairs.selectExpr("*", "false AS is_new").unionByName(
-            unseen.selectExpr("*", "0 AS messages", "true AS is_new")
+        gains = pairs.selectExpr("*", "0 AS partners").unionByName(
+            unseen.selectExpr("*", "0 AS messages", "1 AS partners")
         )
-        return message_counts(flagged, new_partner="is_new")
+        return message_counts(gains)
 
     def _new_profiles(self, sent: DataFrame) -> DataFrame:
         """The sender profiles first seen in this batch."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +45,8 @@ def stream_daily_kpis(
     By default a row counts however late it is, so the state keeps every date's users for good.
     `late_days` closes a date that many days after its end, which bounds the state.
     """
-    events = attributed(combined_events(*pace.read_logs(spark, data_dir)))
-    kpis = kpi_table(live_traffic(events, "date", utc_date(), late_days))
+    feed, messages = map(attributed, pace.read_logs(spark, data_dir))
+    kpis = kpi_table(live_traffic(feed, messages, "date", utc_date(), late_days))
     warehouse = Warehouse.at(spark, output)
     table, checkpoint = warehouse.table(DAILY_KPIS), warehouse.checkpoint("daily_kpis")
     pace.run(kpis, lambda batch, _: keep_current(table, batch), checkpoint, "update")
@@ -74,12 +74,11 @@ def stream_slot_users_approx(
 
 def live_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The slot table of two event streams, in which late rows correct their slot."""
-    events = combined_events(feed, messages)
-    return slot_table(live_traffic(events, "ts", slot_start(), SLOT_LATE_DAYS))
+    return slot_table(live_traffic(feed, messages, "ts", slot_start(), SLOT_LATE_DAYS))
 
 
 def live_traffic(
-    events: DataFrame, name: str, bucket: Column, late_days: int | None = None
+    feed: DataFrame, messages: DataFrame, name: str, bucket: Column, late_days: int | None = None
 ) -> DataFrame:
     """The streaming form of `operators.events.traffic`, with the same exact user counts.
 
@@ -87,43 +86,45 @@ def live_traffic(
     and no set that grows with the audience. With `late_days`, rows that arrive more than that many
     days after the end of their date are left out, and the keys of closed dates expire.
     """
-    bucketed = events.withColumn(name, bucket)
-    memory = None
+    logs, memory = [log.withColumn(name, bucket) for log in (feed, messages)], None
     if late_days is not None:
-        bucketed = bucketed.where(F.col("arrived_at") < day_start(utc_date(), 1 + late_days))
+        in_time = F.col("arrived_at") < day_start(utc_date(), days_later=1 + late_days)
         # The date itself, its late days, and one more for early clocks and files out of order.
-        memory = f"{late_days + 2} days"
+        logs, memory = [log.where(in_time) for log in logs], f"{late_days + 2} days"
     return (
-        _first_sightings(bucketed.where("user_id IS NOT NULL"), name, memory)
-        .selectExpr(name, "feed_rows AS users_feed", "1 - feed_rows AS users_msg")
-        .unionByName(bucketed.select(name, *EVENT_COUNTS), allowMissingColumns=True)
+        _first_sightings(*logs, name, memory)
+        .selectExpr(name, "int(in_feed) AS users_feed", "int(NOT in_feed) AS users_msg")
+        .unionByName(combined_events(*logs).select(name, *EVENT_COUNTS), allowMissingColumns=True)
         .groupBy(name)
         .agg(*totals(["users_feed", "users_msg", *EVENT_COUNTS]))
     )
 
 
-def _first_sightings(events: DataFrame, bucket: str, memory: str | None) -> DataFrame:
+def _first_sightings(
+    feed: DataFrame, messages: DataFrame, bucket: str, memory: str | None
+) -> DataFrame:
     """One row per bucket, log and user. With `memory`, it is forgotten that long after arriving.
 
     Each log's files must then come in arrival order to within that time. Watermarks follow
     `arrived_at`, as one client with a wrong clock could push `event_time` years ahead. Each log has
     its own, so that one whose delivery stalls is not overtaken by the other.
     """
-    key = [bucket, "feed_rows", "user_id"]
-    if memory is None:
-        return _thinned(events, key).dropDuplicates(key)
-    feed, messages = (
-        _thinned(events.where(f"log_name = '{log}'"), key).withWatermark("arrived_at", memory)
-        for log in ("feed", "message")
-    )
-    return feed.unionByName(messages).dropDuplicatesWithinWatermark(key)
+
+    def sightings(log: DataFrame, in_feed: bool) -> DataFrame:
+        seen = _thinned(attributed(log), bucket).withColumn("in_feed", F.lit(in_feed))
+        return seen.withWatermark("arrived_at", memory) if memory else seen
+
+    both = sightings(feed, True).unionByName(sightings(messages, False))
+    key = [bucket, "in_feed", "user_id"]
+    return both.dropDuplicatesWithinWatermark(key) if memory else both.dropDuplicates(key)
 
 
-def _thinned(events: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop repeats of a key inside each task's Arrow batches, keeping the latest `arrived_at`.
+def _thinned(events: DataFrame, bucket: str) -> DataFrame:
+    """Keep one row per bucket and user of each Arrow batch, with the latest `arrived_at`.
 
     Streaming deduplication has no map-side step, so a hot account's rows would meet in one task.
     """
+    key = [bucket, "user_id"]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

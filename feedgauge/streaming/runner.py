@@ -14,13 +14,16 @@ from feedgauge.sources.tables import PartitionedTable
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-# Used unless the session says otherwise. RocksDB keeps per-user state off the heap, and no result
-# here waits for a watermark, so batches without data would have nothing to write.
+# Used unless the session says otherwise.
 _STREAM_DEFAULTS = {
+    # Per-user state lives off the heap, and a micro-batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result waits for a watermark, so a batch without data would have nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Larger Arrow batches drop more repeats before the shuffle.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "200000",
 }
 
 
@@ -70,7 +73,7 @@ def keep_current(table: PartitionedTable, rows: DataFrame) -> DataFrame:
 
     It is materialized first, because every further action on a micro-batch would run it again.
     """
-    result = materialize(rows.repartition(*table.partition_by))
+    result = materialize(table.one_file_each(rows))
     table.replace_changed_partitions(result)
     return result
 

@@ -74,8 +74,9 @@ class Tables:
         for name, rows in tables.items():
             folder = self._folder / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            number = len(list(folder.iterdir()))
-            pq.write_table(_arrow(INPUT_TABLES[name], rows), folder / f"part-{number}.parquet")
+            number, draft = len(list(folder.iterdir())), folder / ".draft"
+            pq.write_table(_arrow(INPUT_TABLES[name], rows), draft)
+            draft.rename(folder / f"part-{number}.parquet")
         return str(self._folder)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from feedgauge.defaults import AB_WEEK
-from feedgauge.operators.experiments import models, uplift
+from feedgauge.operators.experiments import ctr_models, rate_model, uplift
 from tests.compare import only, records, tuples
 from tests.tables import event, message
 
@@ -70,7 +70,8 @@ def test_prior_fit_reaches_the_maximum_inside_and_on_the_bounds(tables, like_a_c
     rates = [draws.beta(4, 16, 150), np.full(150, 0.3), draws.integers(0, 2, 150), np.zeros(150)]
     likes = [draws.binomial(views, rate) for rate in rates] + [views // 4]
     rows = [(arm, k, n) for arm, each in enumerate(likes) for k, n in zip(each, views)]
-    fits = records(models.fit_ctr_prior(tables.users([*rows, (0, 3, 2), (0, 0, 0), (9, 1, 0)])))
+    impossible = [(0, 3, 2), (0, 0, 0), (9, 1, 0)]
+    fits = records(ctr_models.fit_ctr_prior(tables.users(rows + impossible)))
     assert [(fit["exp_group"], fit["users"]) for fit in fits] == [(arm, 150) for arm in range(5)]
     for fit, each in zip(fits, likes):
         assert 0.001 <= fit["prior_ctr"] <= 0.999 and 0.1 <= fit["alpha"] <= 10_000
@@ -94,7 +95,7 @@ def test_mixture_fit_reaches_the_global_maximum(tables, rates, shares):
     views = np.append(draws.geometric(0.07, 399), 3000)
     likes = draws.binomial(views, draws.choice(rates, 400, p=shares))
     rows = [(2, k, n) for k, n in zip(likes, views)] + [(2, 5, 4), (2, 0, 0), (1, 1, 2)]
-    users = records(models.fit_ctr_mixture(tables.users(rows), 2))
+    users = records(ctr_models.fit_ctr_mixture(tables.users(rows), 2))
     fit = users[0]
     assert len(users) == 400 and fit["ctr_low"] <= fit["ctr_high"]
     low, high = joint_chances(likes, views, fit["ctr_low"], fit["ctr_high"], fit["weight_high"])
@@ -106,7 +107,7 @@ def test_mixture_fit_reaches_the_global_maximum(tables, rates, shares):
 
 @pytest.mark.parametrize("likes", [0, 7])
 def test_a_mixture_that_fits_perfectly_converges(tables, likes):
-    fit = only(models.fit_ctr_mixture(tables.users([(2, likes, 7)]), 2))
+    fit = only(ctr_models.fit_ctr_mixture(tables.users([(2, likes, 7)]), 2))
     assert fit["log_likelihood"] == pytest.approx(0, abs=1e-8)
 
 
@@ -124,7 +125,7 @@ def test_rate_model_is_the_penalized_optimum(tables):
         feed += [cell] * views[-1] + [{**cell, "action": "like"}] * likes[-1]
     feed += [event(1, "2022-09-22", os="never viewed", action="like")] * 50
 
-    ratios = dict(tuples(models.fit_like_rates(tables.feed(feed), treatment=2)))
+    ratios = dict(tuples(rate_model.fit_like_rates(tables.feed(feed), treatment=2)))
     names = ["intercept", "ios", "gender", "age", "treated"]
     coefficients = np.log([ratios[name] for name in names + [f"treated_{n}" for n in names[1:4]]])
     residuals = np.array(likes) - np.array(views) * np.exp(np.array(terms) @ coefficients)
@@ -132,9 +133,9 @@ def test_rate_model_is_the_penalized_optimum(tables):
 
 
 def test_models_of_no_data(tables):
-    assert models.fit_ctr_prior(tables.users([])).count() == 0
-    assert models.fit_ctr_mixture(tables.users([]), 2).count() == 0
-    assert tuples(models.fit_like_rates(tables.feed([]), 2), "rate_ratio") == [(1.0,)] * 8
+    assert ctr_models.fit_ctr_prior(tables.users([])).count() == 0
+    assert ctr_models.fit_ctr_mixture(tables.users([]), 2).count() == 0
+    assert tuples(rate_model.fit_like_rates(tables.feed([]), 2), "rate_ratio") == [(1.0,)] * 8
 
 
 def planted_experiment():

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from feedgauge.jobs import jobs_sql
 from feedgauge.jobs.database import publish_profile_counts
+from feedgauge.plans.reports import report_week
 from feedgauge.session import materialize, shared_folder
 from feedgauge.sources.database import Database
 from feedgauge.sources.inputs import read_table, stream_table
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.tables import PartitionedTable, SnapshotTable
+from feedgauge.streaming.metrics import stream_daily_kpis
 from tests.compare import assert_same, run_sql, tuples
 from tests.failures import Crash, data_files
-from tests.tables import event
+from tests.tables import event, message
 
 COLUMNS = {"event_date": "date", "name": "string"}
 MONDAY, TUESDAY = date(2022, 9, 26), date(2022, 9, 27)
@@ -41,6 +43,15 @@ def test_missing_and_mistyped_columns_are_named(spark, tables, output, read):
         read(spark, output, "feed_actions")
 
 
+def test_inputs_may_come_from_the_catalog(spark, tables, output):
+    spark.sql("CREATE DATABASE app")
+    tables.feed([event(1, "2022-09-26")]).write.saveAsTable("app.feed_actions")
+    tables.messages([message(1, 2, "2022-09-26")]).write.saveAsTable("app.message_actions")
+    expected = [(MONDAY, 1, 0, 1, 0.0, 1, 1)]
+    assert tuples(report_week(spark, "catalog:app")) == expected
+    assert tuples(stream_daily_kpis(spark, "catalog:app", output)) == expected
+
+
 def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path):
     (tmp_path / "export_lines.parquet").mkdir()
     assert stream_table(spark, str(tmp_path), "export_lines").isStreaming

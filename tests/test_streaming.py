@@ -1,6 +1,7 @@
 """Streams end with the batch result, however they are fed, stopped and restarted."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -107,6 +108,22 @@ def test_late_rows_correct_an_alert_and_then_withdraw_it(spark, tables, output):
         tables.land(feed_actions=[delayed])
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables, output):
+    data_dir = tables.land(feed_actions=[event(1, "2022-10-01")], message_actions=[])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_slot_users_approx, spark, data_dir, output, Pace("1 second"))
+        while not spark.streams.active and not running.done():
+            wait([running], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables.land(feed_actions=[event(2, "2022-10-01")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result(), "n_rows", "users") == [(2, 2)]
+
+
 def test_daily_figures_can_close_a_date(spark, tables, output):
     day = datetime(2022, 10, 1)
     arrivals = [day + timedelta(days=3, seconds=offset) for offset in (-1, 0)]
