@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.text import fixed, percent
 from feedgauge.functions.times import utc_date
-from feedgauge.operators.monitoring.bands import (
-    HISTORY_SLOTS,
-    IQR_FACTOR,
-    iqr_bands,
-    rule_bands,
-    with_verdicts,
-)
+from feedgauge.operators.monitoring.bands import HISTORY_SLOTS, IQR_FACTOR, iqr_bands, with_verdicts
 from feedgauge.operators.ordering import running_sum
 
 # The markers that open an alert: the metric rose since the slot before, or it did not.
@@ -70,9 +64,16 @@ def latest_alerts(verdicts: DataFrame, mention: str | None = None) -> DataFrame:
 
 def rule_alerts(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Every slot in which a rule alerts. Rules with unusable settings or metrics are skipped."""
-    alerts = with_verdicts(rule_bands(series, rules)).where("is_alert")
-    mentioned = alerts.join(rules.select("rule_id", "mention"), "rule_id")
-    return mentioned.select("rule_id", "ts", "metric", "mention", "value", "low", "up")
+    usable = rules.selectExpr(
+        "rule_id",
+        "metric",
+        "mention",
+        f"coalesce(iqr_factor, {IQR_FACTOR}) AS factor",
+        f"coalesce(history_slots, {HISTORY_SLOTS}) AS history",
+    ).where("history >= 1 AND abs(factor) < double('inf')")
+    bands = iqr_bands(series.join(usable, "metric"), ["rule_id"], "factor", "history")
+    alerts = with_verdicts(bands).where("is_alert")
+    return alerts.select("rule_id", "ts", "metric", "mention", "value", "low", "up")
 
 
 def backtest(verdicts: DataFrame) -> DataFrame:

@@ -9,9 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from feedgauge.operators.joins import broadcast_within
 
 IQR_FACTOR = 3.0
 HISTORY_SLOTS = 5
@@ -19,72 +16,54 @@ HISTORY_SLOTS = 5
 # Differences below this are floating-point noise: they raise no alert, and such a bound is 0.
 TOLERANCE = 1e-9
 
+# A frame of rows has one length for all series. So rows are placed on a scale whose unit is their
+# series' history, and frames are ranges on that scale. The nudge settles rows exactly on an end.
+_NUDGE = 1e-8
+_HISTORY_BEFORE = f"{1 + _NUDGE}D PRECEDING AND {_NUDGE}D PRECEDING"
+_HALF_BEFORE = f"{0.5 + _NUDGE}D PRECEDING AND CURRENT ROW"
+_HALF_AROUND = f"{0.5 + _NUDGE}D PRECEDING AND {0.5 - _NUDGE}D FOLLOWING"
+
 
 def iqr_bands(
     series: DataFrame,
     by: Sequence[str] = ("metric",),
-    factor: float = IQR_FACTOR,
-    history: int = HISTORY_SLOTS,
+    factor: float | str = IQR_FACTOR,
+    history: int | str = HISTORY_SLOTS,
 ) -> DataFrame:
     """Add `q25`, `q75`, `iqr` and two smoothed bands to every row of each `by` series.
 
     `low` and `up` average raw bounds on both sides of a slot, which suits a chart. `low_asof` and
     `up_asof` look only back: they are what the slot was checked against when it was the newest,
     and equal the others in the newest row. An average needs two bounds.
-    """
 
-    def smoothed(bound: str, ahead: int) -> str:
-        frame = _over(by, -(history // 2), ahead)
-        return _bound(f"avg(raw_{bound}) {frame}", f"count(raw_low) {frame}")
-
-    past = f"sort_array(collect_list(value) {_over(by, -history, -1)}) AS past"
-    earlier = series.selectExpr("*", past)
-    return _with_raw_bounds(earlier, str(history), f"double({factor})").selectExpr(
-        *series.columns,
-        "q25",
-        "q75",
-        "iqr",
-        *(f"{smoothed(bound, (history - 1) // 2)} AS {bound}" for bound in ("low", "up")),
-        *(f"{smoothed(bound, 0)} AS {bound}_asof" for bound in ("low", "up")),
-    )
+    `factor` and `history` are numbers, or the names of columns with each series' own setting.
+    """
+    each = f"PARTITION BY {', '.join(by)}"
 
+    def over(frame: str) -> str:
+        return f"OVER ({each} ORDER BY place RANGE BETWEEN {frame})"
 
-def rule_bands(series: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each rule's metric series with `low_asof` and `up_asof` under the rule's own settings.
+    def quantile(share: float) -> str:
+        position = f"(({history} - 1) * {share}D)"
+        below, above = f"past[floor({position})]", f"past[ceil({position})]"
+        return f"if(size(past) = {history}, {below} + {position} % 1 * ({above} - {below}), NULL)"
 
-    A window frame cannot vary by row. So windows collect as many slots as the longest rule needs
-    and each rule takes its own tail, which keeps this one plan for any number of rules.
-    """
-    usable = rules.selectExpr(
-        "rule_id",
-        "metric",
-        f"coalesce(iqr_factor, {IQR_FACTOR}) AS factor",
-        f"coalesce(history_slots, {HISTORY_SLOTS}) AS history",
-    ).where("history >= 1 AND abs(factor) < double('inf')")
-    count, longest = usable.selectExpr("count(*)", "coalesce(max(history), 1)").first()
-
-    # Values are wrapped in structs because collect_list would drop nulls and shift the others.
-    trail = f"collect_list(struct(value)) {_over(['metric'], -longest, -1)} AS trail"
-    earlier = (
-        series.selectExpr("*", trail)
-        .join(broadcast_within(usable, count), "metric")
-        .withColumn("past", F.expr(f"sort_array(array_compact({_tail('trail', 'history')}.value))"))
-    )
-    bounds = f"collect_list(struct(raw_low, raw_up)) {_over(['rule_id'], -(longest // 2), 0)}"
-    recent = _with_raw_bounds(earlier, "history", "factor").selectExpr(
-        "rule_id",
-        *series.columns,
-        "history",
-        f"{bounds} AS bounds",
+    def smoothed(raw: str, frame: str) -> str:
+        mean = f"avg({raw}) {over(frame)}"
+        return f"if(count(iqr) {over(frame)} < 2, NULL, if(abs({mean}) <= {TOLERANCE}, 0, {mean}))"
+
+    raw_bounds = {"low": f"q25 - {factor} * iqr", "up": f"q75 + {factor} * iqr"}
+    bounds = [
+        f"{smoothed(raw, frame)} AS {name}{suffix}"
+        for suffix, frame in (("", _HALF_AROUND), ("_asof", _HALF_BEFORE))
+        for name, raw in raw_bounds.items()
+    ]
+    return (
+        series.selectExpr("*", f"row_number() OVER ({each} ORDER BY ts) / {history} AS place")
+        .selectExpr("*", f"sort_array(collect_list(value) {over(_HISTORY_BEFORE)}) AS past")
+        .selectExpr("*", f"{quantile(0.25)} AS q25", f"{quantile(0.75)} AS q75", "q75 - q25 AS iqr")
+        .selectExpr(*series.columns, "q25", "q75", "iqr", *bounds)
     )
-    known = f"filter({_tail('bounds', 'history div 2 + 1')}, b -> b.raw_low IS NOT NULL)"
-
-    def smoothed(bound: str) -> str:
-        total = f"aggregate(known.raw_{bound}, 0D, (total, x) -> total + x)"
-        return _bound(f"{total} / size(known)", "size(known)")
-
-    band = [f"{smoothed(bound)} AS {bound}_asof" for bound in ("low", "up")]
-    return recent.withColumn("known", F.expr(known)).selectExpr("rule_id", *series.columns, *band)
 
 
 def with_verdicts(bands: DataFrame) -> DataFrame:
@@ -103,34 +82,3 @@ def with_verdicts(bands: DataFrame) -> DataFrame:
         f"{low} AS is_low",
         f"{high} OR {low} AS is_alert",
     )
-
-
-def _with_raw_bounds(rows: DataFrame, history: str, factor: str) -> DataFrame:
-    """Add quartiles and raw bounds from `past`, the sorted non-null values of the history."""
-
-    def quantile(share: float) -> str:
-        position = f"(({history} - 1) * {share}D)"
-        below, above = f"past[floor({position})]", f"past[ceil({position})]"
-        return f"if(size(past) = {history}, {below} + {position} % 1 * ({above} - {below}), NULL)"
-
-    return rows.selectExpr("*", f"{quantile(0.25)} AS q25", f"{quantile(0.75)} AS q75").selectExpr(
-        "*",
-        "q75 - q25 AS iqr",
-        f"q25 - {factor} * (q75 - q25) AS raw_low",
-        f"q75 + {factor} * (q75 - q25) AS raw_up",
-    )
-
-
-def _over(by: Sequence[str], first: int, last: int) -> str:
-    """A window over each series' rows from `first` to `last`, relative to the current one."""
-    start, end = (f"{abs(n)} {'PRECEDING' if n < 0 else 'FOLLOWING'}" for n in (first, last))
-    return f"OVER (PARTITION BY {', '.join(by)} ORDER BY ts ROWS BETWEEN {start} AND {end})"
-
-
-def _bound(mean: str, count: str) -> str:
-    return f"CASE WHEN {count} < 2 THEN NULL WHEN abs({mean}) <= {TOLERANCE} THEN 0 ELSE {mean} END"
-
-
-def _tail(array: str, length: str) -> str:
-    taken = f"int(least(size({array}), {length}))"
-    return f"slice({array}, size({array}) - {taken} + 1, {taken})"
