@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ def utc_date(time: Column | str = "event_time") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of `days`. They go as text, as PySpark cannot pass early years."""
+    return day.isin([listed.isoformat() for listed in days])
+
+
 def day_start(day: Column | str, days_later: int = 0) -> Column:
     """The instant at which a UTC date, or a later one, begins."""
     return F.timestamp_seconds((F.unix_date(day).cast("long") + days_later) * DAY_SECONDS)

@@ -30,8 +30,12 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     partitions that a delivery touches are searched for them. `arrived_at` is the time of storing.
     """
     parsed = parse_lines(lines.dropDuplicates(["line_id"]))
-    stamps = {"event_date": utc_date(), "arrived_at": F.current_timestamp()}
-    parsed = materialize(parsed.withColumns(stamps))
+    as_stored = {
+        "event_date": utc_date(),
+        "arrived_at": F.current_timestamp(),
+        "raw_line": F.expr("if(status = 'ok', NULL, raw_line)"),
+    }
+    parsed = materialize(parsed.withColumns(as_stored))
     routes = [(QUARANTINE, "status != 'ok'")] + [
         (layout, f"status = 'ok' AND log_name = '{log}'") for log, layout in INGESTED_LOGS.items()
     ]

@@ -97,9 +97,9 @@ class PartitionedTable:
 
     def _in_partitions_of(self, touched: DataFrame, rows: DataFrame) -> DataFrame:
         """Filter `rows` by a literal list, one value per partition, that a scan can prune by."""
-        column = self.partition_by[0]
+        column = F.col(self.partition_by[0]).cast("string")
         values = [row[0] for row in touched.select(column).distinct().collect()]
-        return rows.where(F.col(column).isin(values))
+        return rows.where(column.isin(values))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         require_columns(self.path, rows.schema, self.columns)

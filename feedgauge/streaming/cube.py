@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import totals
-from feedgauge.functions.times import utc_date
+from feedgauge.functions.times import is_among, utc_date
 from feedgauge.operators.cube.activity import (
     FEED_MEASURES,
     MEASURES,
@@ -102,7 +102,7 @@ class _Batch:
     def _new_counts(self, sent: DataFrame, dates: Sequence[date]) -> DataFrame:
         """Per user and day: the batch's messages, and the partners not seen that day before."""
         pairs = sent.dropna(subset=_PAIR).select(*_PAIR, "messages")
-        seen = self._earlier(SEEN_PAIRS).where(F.col("event_date").isin(dates))
+        seen = self._earlier(SEEN_PAIRS).where(is_among(F.col("event_date"), dates))
         unseen = pairs.select(*_PAIR).distinct().join(seen, _PAIR, "left_anti")
         unseen = self._record(SEEN_PAIRS, unseen.hint("rebalance", "event_date"))
         gains = pairs.selectExpr("*", "0 AS partners").unionByName(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.session import materialize
+from feedgauge.session import materialize, on_one_machine
 from feedgauge.sources.inputs import stream_table
 from feedgauge.sources.tables import PartitionedTable
 
@@ -57,7 +57,7 @@ class Pace:
         """Hand each micro-batch and its number to `sink`. After a failure the last one repeats."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).trigger(**trigger)
-        with _defaults(stream.sparkSession, _STREAM_DEFAULTS):
+        with _stream_defaults(stream.sparkSession):
             query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
@@ -79,8 +79,12 @@ def keep_current(table: PartitionedTable, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings while a stream starts; it keeps its own copy of them."""
+    settings = dict(_STREAM_DEFAULTS)
+    if on_one_machine(spark):
+        # Each partition opens a state store, and Spark's default of 200 swamps a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

@@ -12,6 +12,12 @@ from pyspark.sql import SparkSession
 from feedgauge import build_session
 from tests.tables import Tables, awkward_rows
 
+# These keep small data in many partitions and shuffle its joins, as happens to large data.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -43,9 +49,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def like_a_cluster(configure: Callable[[str, object], None]) -> None:
-    """Keep small data in many partitions and shuffle its joins, as happens to large data."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Apply `LIKE_A_CLUSTER` for one test."""
+    for key, value in LIKE_A_CLUSTER.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ import pytest
 
 from feedgauge.defaults import AB_WEEK
 from feedgauge.operators.experiments import ctr_models, rate_model, uplift
+from feedgauge.plans import models as plans
 from tests.compare import only, records, tuples
 from tests.tables import event, message
 
@@ -138,6 +139,16 @@ def test_models_of_no_data(tables):
     assert tuples(rate_model.fit_like_rates(tables.feed([]), 2), "rate_ratio") == [(1.0,)] * 8
 
 
+def test_the_models_agree_that_the_sample_treatment_divides_its_users(spark, sample_dir):
+    strengths = dict(tuples(plans.ctr_prior_fit(spark, sample_dir), "exp_group", "alpha"))
+    assert min(strengths, key=strengths.get) == 2
+    mixture = plans.ctr_mixture_fit(spark, sample_dir).first()
+    assert mixture.ctr_high > 2 * mixture.ctr_low and 0.2 < mixture.weight_high < 0.8
+    assert dict(tuples(plans.like_rate_model(spark, sample_dir)))["treated_ios"] > 1
+    lowest, *_, highest = records(plans.uplift_calibration(spark, sample_dir))
+    assert lowest["observed"] < 0 < highest["observed"]
+
+
 def planted_experiment():
     """A feed in which the treatment adds 0.15 to CTR on iOS and takes 0.1 from it elsewhere."""
     draws, feed = np.random.default_rng(11), []

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from feedgauge.jobs.reports import user_sketches_job
-from feedgauge.operators.reports import kpis, sketches, texts
+from feedgauge.operators.reports import audience, kpis, sketches, texts
 from feedgauge.periods import Period
 from feedgauge.sources.outputs import USER_SKETCHES
 from feedgauge.sources.warehouse import Warehouse
@@ -33,6 +33,17 @@ def test_the_baseline_skips_missing_dates_and_null_values(tables):
     assert found[-1][1:] == (3.0, 2, 1.0)
 
 
+def test_a_user_who_skips_a_week_churns_and_is_resurrected(tables):
+    feed = [event(1, f"2022-09-{day}") for day in (12, 18, 26)]
+    sent = [message(2, 3, f"2022-09-{day}") for day in (19, 26)]
+    growth = audience.weekly_growth(tables.feed(feed), tables.messages(sent))
+    assert tuples(growth, "week", "new_users", "retained", "resurrected", "churned") == [
+        (date(2022, 9, 12), 1, 0, 0, 0),
+        (date(2022, 9, 19), 1, 0, 0, 1),
+        (date(2022, 9, 26), 0, 1, 1, 0),
+    ]
+
+
 def test_app_report_text(tables):
     day = date(2022, 10, 1)
     comparison = tables.frame(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.operators.experiments import resampling
+from feedgauge.plans import resampling as plans
 from tests.compare import assert_same, only, records, tuples
 
 PAIR = (1, 2)
@@ -117,6 +118,21 @@ def test_a_sample_has_the_exact_size_by_either_method(tables, outcomes, configur
     assert_same(resampling.sample_per_arm(users, 100), sample)
 
 
+@pytest.mark.parametrize(
+    ("plan", "rows"),
+    [
+        (plans.arm_user_sample, 1000),
+        (plans.aa_pvalues, 10_000),
+        (plans.bootstrap_ctr_replicates, 10_000),
+        (plans.bootstrap_difference_interval, 2),
+        (plans.rerandomization_test, 1),
+    ],
+)
+def test_the_sample_tables_give_complete_results(spark, sample_dir, plan, rows):
+    result = plan(spark, sample_dir).toArrow()
+    assert result.num_rows == result.drop_null().num_rows == rows
+
+
 @pytest.mark.parametrize(
     "draw",
     [
