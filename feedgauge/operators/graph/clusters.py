@@ -17,6 +17,8 @@ from feedgauge.operators.joins import frequent_keys, salted_join
 from feedgauge.operators.ordering import running_sum
 from feedgauge.session import materialize, materialize_measured
 
+MIN_CLUSTERS_PER_ARM = 4
+
 
 def cluster_split(
     messages: DataFrame,
@@ -27,10 +29,14 @@ def cluster_split(
 ) -> DataFrame:
     """Every sender and receiver with their `cluster_id`, its `cluster_size` and its `exp_group`.
 
-    Clusters hold about `cluster_size` users, give or take half of that. Every run of as many
-    clusters as there are arms gives one to each arm, so the arms come out nearly equal.
+    Clusters hold about `cluster_size` users, give or take half of that, or fewer if the arms would
+    otherwise be short of clusters. Every run of as many clusters as there are arms gives one to
+    each arm, so the arms come out nearly equal.
     """
-    members = contact_groups(messages, max(1, cluster_size // 2), passes)
+    ids = both_ends(messages).where("user_id IS NOT NULL").select("user_id").distinct()
+    users, found = materialize_measured(ids, users=F.count("*"))
+    cluster_size = max(1, min(cluster_size, found["users"] // (MIN_CLUSTERS_PER_ARM * len(arms))))
+    members = _contact_groups(users, messages, max(1, cluster_size // 2), passes)
     groups = members.groupBy("node").agg(F.expr("count(*) AS size"))
     packed = running_sum(groups, "size", [F.xxhash64(F.lit(seed), "node"), "node"]).selectExpr(
         "node",
@@ -48,9 +54,8 @@ def cluster_split(
     return members.join(assigned, "node").drop("node")
 
 
-def contact_groups(messages: DataFrame, max_size: int, passes: int) -> DataFrame:
+def _contact_groups(users: DataFrame, messages: DataFrame, max_size: int, passes: int) -> DataFrame:
     """Every user with the `node` of their group of at most `max_size` contacts."""
-    users = both_ends(messages).where("user_id IS NOT NULL").select("user_id").distinct()
     members = users.selectExpr("user_id", "user_id AS node")
     edges = conversations(messages).selectExpr(
         "low", "high", "messages", "1L AS low_size", "1L AS high_size"

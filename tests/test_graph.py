@@ -64,6 +64,13 @@ def test_clusters_keep_circles_together_despite_a_help_desk(tables):
     assert_same(cluster_split(tables.messages(rows[::-1]), arms=[3, 5], cluster_size=40), split)
 
 
+def test_a_small_audience_still_fills_every_arm(tables):
+    couples = tables.messages([message(user, -user, None) for user in range(1, 25)])
+    split = cluster_split(couples, arms=[0, 1, 2], passes=1)
+    assert tuples(split.groupBy("exp_group").count()) == [(0, 16), (1, 16), (2, 16)]
+    assert split.selectExpr("abs(user_id)", "cluster_id").distinct().count() == 24
+
+
 def test_an_empty_log_has_no_components_or_clusters(tables):
     assert contact_components(tables.messages([])).count() == 0
     assert cluster_split(tables.messages([]), arms=[0, 1]).count() == 0
