@@ -16,11 +16,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Split skewed join partitions, also where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a task hold this many sketches before it falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keep materialized rows small, and only for as long as they are in use.
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spend less time on building plans and compiling their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

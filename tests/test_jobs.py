@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from feedgauge.jobs.alerts import anomaly_alert_job
 from feedgauge.jobs.ingest import export_ingest
 from feedgauge.jobs.reports import app_report_job, feed_report_job
 from feedgauge.plans.reports import feed_kpis_history
+from feedgauge.session import concurrently
 from feedgauge.sources import outputs
 from feedgauge.sources.warehouse import Warehouse
 from tests.compare import assert_same, only, run_sql, tuples
@@ -71,6 +73,13 @@ def test_retries_in_another_order_leave_the_same_outputs(spark, sample_dir, undi
         assert_same(stored(spark, output, layout), stored(spark, undisturbed, layout))
 
 
+def test_overlapping_jobs_leave_the_same_outputs(spark, sample_dir, undisturbed, output):
+    run = partial(schedule.run_scheduled, spark, sample_dir, output, clock=CHECK_TIME, retries=0)
+    concurrently(spark, *(partial(run, job) for job in schedule.RECURRING_JOBS))
+    for layout in SCHEDULED_TABLES:
+        assert_same(stored(spark, output, layout), stored(spark, undisturbed, layout))
+
+
 @pytest.mark.parametrize(("job", "clock"), [("cube", "2022-10-02"), ("daily_cube_job", "noonish")])
 def test_bad_arguments_are_rejected_before_any_write(spark, sample_dir, output, job, clock):
     with pytest.raises(ValueError):
