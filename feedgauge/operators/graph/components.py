@@ -29,7 +29,7 @@ def contact_components(messages: DataFrame) -> DataFrame:
     """
     mutual = conversations(messages).where("mutual")
     edges = materialize(mutual.selectExpr("high AS child", "low AS parent"))
-    stars, large = _stars(edges)
+    stars, large = component_stars(edges)
     members = (
         edges.selectExpr("stack(2, child, parent) AS user_id")
         .groupBy("user_id")
@@ -44,7 +44,7 @@ def contact_components(messages: DataFrame) -> DataFrame:
     return sized.select("user_id", "contacts", "component_id", "component_size")
 
 
-def _stars(edges: DataFrame) -> tuple[DataFrame, list[int]]:
+def component_stars(edges: DataFrame) -> tuple[DataFrame, list[int]]:
     """Link every node straight to the smallest of its component; also name the busiest parents."""
     # Merging before the first shuffle leaves a hub at most one link per task.
     links = _merge_within_tasks(edges)

@@ -70,6 +70,33 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
     return counted.drop("_one").withColumnRenamed("before", "position")
 
 
+def shuffled_running_sum(
+    rows: DataFrame, value: str, order: Sequence[str], by: Sequence[str], buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with `before`, as in `running_sum`, and a table of each group's `total`.
+
+    The first `order` column must be a uniform 64-bit hash. Its leading bits then cut every group
+    into `buckets` even ranges without sampling, so the rows are shuffled once and never stored.
+    They are read twice and must be the same both times.
+    """
+    tagged = rows.withColumn(_RANGE, hash_range(F.col(order[0]), buckets))
+    parts = tagged.groupBy(_RANGE, *by).agg(F.sum(value).alias("part"))
+    parts = parts.withColumns(_sums("part", Window.partitionBy(*by).orderBy(_RANGE)))
+    parts, measured = materialize_measured(parts, n=F.count("*"))
+    earlier = broadcast_within(parts.selectExpr(_RANGE, *by, "before AS _earlier"), measured["n"])
+    inside = _sums(value, Window.partitionBy(_RANGE, *by).orderBy(*order))["before"]
+    summed = null_safe_join(tagged.withColumn("before", inside), earlier, [_RANGE, *by])
+    return (
+        summed.select(*rows.columns, F.expr("before + _earlier AS before")),
+        parts.select(*by, "total").distinct(),
+    )
+
+
+def hash_range(hashed: Column, ranges: int) -> Column:
+    """Which of so many equal, ascending ranges a 64-bit hash lies in, counted from 0."""
+    return F.shiftright((F.shiftright(hashed, 32) + 2**31) * ranges, 32).cast("int")
+
+
 def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Tag rows with their range. Boundaries are sampled, so they are fixed by materializing."""
     tagged = rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
