@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.html_tree import HEADINGS, TEXT, Node, Shape, parse
+from feedgauge.llm.html_tree import PARAGRAPHS, TEXT, Node, Shape, parse
 from feedgauge.llm.steps import with_parts
 from feedgauge.llm.words import map_text, or_empty
 
@@ -31,7 +31,7 @@ MENU_LINK_SHARE = 0.7
 
 # Elements that hold running text, that are menus if full of links, and that surround an article;
 # and words in the classes, ids and roles of such surroundings.
-PROSE = HEADINGS | {TEXT, "p", "ul", "ol", "li", "dl", "blockquote", "pre", "figure", "table"}
+PROSE = PARAGRAPHS | {TEXT, "ul", "ol", "li", "dl", "blockquote", "pre", "figure", "table"}
 MENUS = frozenset({"div", "ol", "section", "ul"})
 SURROUNDINGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
 SURROUNDING_NAMES = re.compile(
@@ -160,7 +160,7 @@ class Wrapper:
 
     def article(self, node: Node) -> list[str]:
         """The blocks of the article, found by descending to where the host's content lies."""
-        regions = [child for child in node.children if child.tag not in PROSE]
+        regions = [child for child in node.children if _is_region(child)]
         if node.tag == "article" or not regions:
             return _blocks(node)
         whole = self._slots[node].content
@@ -179,7 +179,7 @@ class Wrapper:
         for child in node.children:
             if child is best:
                 blocks += self.article(child)
-            elif (child.tag in PROSE and not marked) or (untitled and _holds(child, "h1")):
+            elif not (marked or _is_region(child)) or (untitled and _holds(child, "h1")):
                 blocks += _blocks(child)
         return blocks
 
@@ -226,6 +226,11 @@ def _surrounds(node: Node, page_length: int, in_article: bool) -> bool:
     return not (_holds(node, "main", "h1") and 2 * _length(node) > page_length)
 
 
+def _is_region(node: Node) -> bool:
+    """Whether an element lays out the page. A table does if it holds paragraphs."""
+    return node.tag not in PROSE or (node.tag == "table" and _holds(node, *PARAGRAPHS))
+
+
 def _identity(root: Node) -> tuple[str, ...]:
     """A page's headlines and longest block, which its copies share whatever surrounds them."""
     headlines = [block for node in root.walk() if node.tag == "h1" for block in _blocks(node)]
