@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.arrays import window_hashes
 from feedgauge.llm.identifiers import all_spans
-from feedgauge.llm.steps import in_blocks, store, store_counted
+from feedgauge.llm.steps import in_blocks, store, store_measured
 from feedgauge.llm.words import ALPHANUMERIC, map_text, sliced, split_words
 
 DISCOVERED = "identifier"
 """The kind of the spans that no format proves."""
 
 PHRASE_BYTES = 64 << 20
+_SETTLED = 1e-3
 _CONTEXT_WORDS, _CONTEXT_CHARACTERS = 2, 80
 _MENTION = {
     "kind": pa.string(),
@@ -161,19 +162,21 @@ def _occurrences(docs: DataFrame, phrases: pa.Array) -> DataFrame:
 def _spread_trust(edges: DataFrame, trust: Trust) -> tuple[DataFrame, DataFrame]:
     """The reliable patterns, and the `credibility` of every unproven `value` that fills one.
 
-    Scores only rise, so each pass finds at least the values of the one before.
+    Scores only rise. They have settled when a pass finds no new value and hardly raises the rest.
     """
-    scored, known = edges.withColumn("credibility", F.lit(0.0)), 0
+    scored, known = edges.withColumn("credibility", F.lit(0.0)), {"count": 0, "sum": 0.0}
     while True:
         confidence = "sum(if(seed, 1, coalesce(credibility, 0))) / (count(*) + 1) AS confidence"
         patterns = scored.groupBy("side", "phrase").agg(F.expr(confidence))
         patterns = store(patterns.where(F.col("confidence") >= trust.confidence))
-        values, found = store_counted(
+        values, found = store_measured(
             edges.where("NOT seed")
             .join(patterns, ["side", "phrase"])
             .groupBy("value")
-            .agg(F.expr("-expm1(sum(log1p(-confidence))) AS credibility"))
+            .agg(F.expr("-expm1(sum(log1p(-confidence))) AS credibility")),
+            count=F.count("*"),
+            sum=F.expr("coalesce(sum(credibility), 0)"),
         )
-        if found == known:
+        if found["count"] == known["count"] and found["sum"] <= (1 + _SETTLED) * known["sum"]:
             return patterns, values
         scored, known = edges.join(values, "value", "left"), found
