@@ -1,12 +1,13 @@
 """Graph cluster randomization (Ugander et al., 2013): people who write to each other share an arm.
 
-Users are merged along their heaviest links into groups of bounded size, in a few passes over a
-graph that shrinks each time. Groups are then packed into clusters of similar size, and whole
-clusters are dealt out to the arms.
+Users are merged along their heaviest links into groups of bounded size, in passes over a graph that
+shrinks each time, until no two linked groups fit together. Groups are then packed into clusters of
+similar size, and whole clusters are dealt out to the arms.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,26 +18,27 @@ from feedgauge.operators.joins import frequent_keys, salted_join
 from feedgauge.operators.ordering import running_sum
 from feedgauge.session import materialize, materialize_measured
 
-MIN_CLUSTERS_PER_ARM = 4
-
 
 def cluster_split(
-    messages: DataFrame,
-    arms: Sequence[int],
-    cluster_size: int = 64,
-    passes: int = 3,
-    seed: int = 42,
+    messages: DataFrame, arms: Sequence[int], cluster_size: int | None = None, seed: int = 42
 ) -> DataFrame:
     """Every sender and receiver with their `cluster_id`, its `cluster_size` and its `exp_group`.
 
-    Clusters hold about `cluster_size` users, give or take half of that, or fewer if the arms would
-    otherwise be short of clusters. Every run of as many clusters as there are arms gives one to
-    each arm, so the arms come out nearly equal.
+    Clusters hold about `cluster_size` users, give or take half of that. A size that leaves an arm
+    without a cluster is refused. Every run of as many clusters as there are arms gives one to each
+    arm, so the arms come out nearly equal.
+
+    Larger clusters spill over less, and more clusters give a test more power. The default size,
+    about four times the cube root of an arm's users, lets both grow with the audience.
     """
     ids = both_ends(messages).where("user_id IS NOT NULL").select("user_id").distinct()
     users, found = materialize_measured(ids, users=F.count("*"))
-    cluster_size = max(1, min(cluster_size, found["users"] // (MIN_CLUSTERS_PER_ARM * len(arms))))
-    members = _contact_groups(users, messages, max(1, cluster_size // 2), passes)
+    per_arm = found["users"] // len(arms)
+    if cluster_size is None:
+        cluster_size = max(1, per_arm // max(1, math.ceil(per_arm ** (2 / 3) / 4)))
+    elif not 1 <= cluster_size <= per_arm:
+        raise ValueError(f"cannot cut {per_arm} users per arm into clusters of {cluster_size}")
+    members = _contact_groups(users, messages, max(1, cluster_size // 2))
     groups = members.groupBy("node").agg(F.expr("count(*) AS size"))
     packed = running_sum(groups, "size", [F.xxhash64(F.lit(seed), "node"), "node"]).selectExpr(
         "node",
@@ -54,24 +56,24 @@ def cluster_split(
     return members.join(assigned, "node").drop("node")
 
 
-def _contact_groups(users: DataFrame, messages: DataFrame, max_size: int, passes: int) -> DataFrame:
+def _contact_groups(users: DataFrame, messages: DataFrame, max_size: int) -> DataFrame:
     """Every user with the `node` of their group of at most `max_size` contacts."""
     members = users.selectExpr("user_id", "user_id AS node")
     edges = conversations(messages).selectExpr(
         "low", "high", "messages", "1L AS low_size", "1L AS high_size"
     )
-    for _ in range(passes):
+    while True:
         mergeable = edges.where(f"low_size + high_size <= {max_size}")
         edges, ends = materialize_measured(
-            mergeable, low=frequent_keys("low"), high=frequent_keys("high")
+            mergeable, low=frequent_keys("low"), high=frequent_keys("high"), count=F.count("*")
         )
+        if not ends["count"]:
+            return members
         hubs = ends["low"] + ends["high"]
         merges = materialize(_merges(edges, hubs, max_size))
-        members = members.join(merges, "node", "left").selectExpr(
-            "user_id", "coalesce(merged, node) AS node"
-        )
+        moved = members.join(merges, "node", "left")
+        members = materialize(moved.selectExpr("user_id", "coalesce(merged, node) AS node"))
         edges = _merged_edges(edges, merges, hubs)
-    return materialize(members)
 
 
 def _merges(edges: DataFrame, hubs: Sequence[int], max_size: int) -> DataFrame:

@@ -20,8 +20,8 @@ def contact_cluster_split(
     spark: SparkSession,
     data_dir: str,
     arms: Sequence[int] = AB_ARMS,
-    cluster_size: int = 64,
+    cluster_size: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """Users assigned to arms in clusters of similar size with little traffic between them."""
-    return clusters.cluster_split(read_messages(spark, data_dir), arms, cluster_size, seed=seed)
+    return clusters.cluster_split(read_messages(spark, data_dir), arms, cluster_size, seed)

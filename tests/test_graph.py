@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
+from feedgauge.operators.graph import clusters
 from feedgauge.operators.graph.clusters import cluster_split
 from feedgauge.operators.graph.components import contact_components
 from tests.compare import assert_same, records, tuples
@@ -66,11 +68,34 @@ def test_clusters_keep_circles_together_despite_a_help_desk(tables):
 
 def test_a_small_audience_still_fills_every_arm(tables):
     couples = tables.messages([message(user, -user, None) for user in range(1, 25)])
-    split = cluster_split(couples, arms=[0, 1, 2], passes=1)
+    split = cluster_split(couples, arms=[0, 1, 2])
     assert tuples(split.groupBy("exp_group").count()) == [(0, 16), (1, 16), (2, 16)]
     assert split.selectExpr("abs(user_id)", "cluster_id").distinct().count() == 24
 
 
+def test_a_named_cluster_size_is_honoured_or_refused(tables):
+    couples = tables.messages([message(user, -user, None) for user in range(1, 25)])
+    split = cluster_split(couples, arms=[0, 1], cluster_size=24)
+    assert tuples(split.select("exp_group", "cluster_size").distinct()) == [(0, 24), (1, 24)]
+    with pytest.raises(ValueError, match="24 users per arm"):
+        cluster_split(couples, arms=[0, 1], cluster_size=25)
+
+
+def test_merging_goes_on_for_as_many_passes_as_it_takes(tables):
+    # Chains of 64 in which couples write most, couples of couples less, and so on: no pass can do
+    # more than double a group.
+    rows = [
+        message(user - 1, user, None)
+        for user in range(256)
+        if user % 64
+        for _ in range(7 - (user & -user).bit_length())
+    ]
+    with patch.object(clusters, "_merges", wraps=clusters._merges) as passes:
+        split = cluster_split(tables.messages(rows), arms=[0, 1], cluster_size=128)
+    assert passes.call_count == 6
+    assert split.selectExpr("user_id div 64", "cluster_id").distinct().count() == 4
+
+
 def test_an_empty_log_has_no_components_or_clusters(tables):
     assert contact_components(tables.messages([])).count() == 0
     assert cluster_split(tables.messages([]), arms=[0, 1]).count() == 0
