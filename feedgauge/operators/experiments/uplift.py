@@ -73,7 +73,11 @@ def uplift_by_band(scores: DataFrame, pair: Pair, bands: int = 5) -> DataFrame:
 def _user_features(
     feed: DataFrame, messages: DataFrame, period: Period, pair: Pair, folds: int
 ) -> DataFrame:
-    """One row per user: `FEATURES`, and the outcome in the experiment with its weight."""
+    """One row per user: `FEATURES`, and the outcome in the experiment with its weight.
+
+    The profile is that of the user's first event in the experiment, which the treatment cannot
+    have changed yet. Users outside the experiment are scored on their latest profile.
+    """
     control, treatment = pair
     events = (
         feed.unionByName(messages.withColumn("is_message", F.lit(True)), allowMissingColumns=True)
@@ -87,8 +91,10 @@ def _user_features(
         )
     )
     arm = "if(enrolled, exp_group, NULL)"
+    terms = ", ".join(f"{term} AS {name}" for name, term in PROFILE_TERMS.items())
+    version = f"struct(event_time, {terms})"
     users = events.groupBy("user_id").agg(
-        *(F.expr(f"avg({term}) AS {name}") for name, term in PROFILE_TERMS.items()),
+        F.expr(f"coalesce(min({version}) FILTER (WHERE enrolled), max({version})) AS profile"),
         F.expr("count_if(earlier AND action = 'view') AS views_before"),
         F.expr("count_if(earlier AND action = 'like') AS likes_before"),
         F.expr("count_if(earlier AND is_message) AS messages_before"),
@@ -96,7 +102,7 @@ def _user_features(
         F.expr("count_if(enrolled AND action = 'view') AS views"),
         F.expr("count_if(enrolled AND action = 'like') AS likes"),
     )
-    return users.selectExpr(
+    return users.select("*", "profile.*").selectExpr(
         "user_id",
         "exp_group",
         "if(exp_group IS NULL, NULL, try_divide(likes, views)) AS ctr",

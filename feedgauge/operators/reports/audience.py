@@ -38,7 +38,8 @@ def audience_overlap(days: DataFrame) -> DataFrame:
 def weekly_growth(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each week's `active` users as `new_users`, `retained` or `resurrected`, and those `churned`.
 
-    Weeks begin on Monday. Churned users were active in the week before but not in this one.
+    Weeks begin on Monday. Churned users were active in the week before but not in this one. Every
+    week from the first with an event to the last is listed, even a silent one.
     """
     events = attributed(combined_events(feed, messages))
     in_order = "OVER (PARTITION BY user_id ORDER BY week)"
@@ -56,7 +57,12 @@ def weekly_growth(feed: DataFrame, messages: DataFrame) -> DataFrame:
     names = ("new_users", "retained", "resurrected", "churned")
     counts = [F.expr(f"count_if(state = '{name}') AS {name}") for name in names]
     active = F.expr("count_if(state != 'churned') AS active")
-    return states.groupBy("week").agg(active, *counts).where("active > 0")
+    weeks = states.groupBy("week").agg(active, *counts)
+    # The last row is the week after the logs end. It has no following week, and so drops out.
+    until_next = "sequence(week, lead(week) OVER (ORDER BY week) - 7, INTERVAL 7 DAYS) AS listed"
+    filled = weeks.selectExpr("*", until_next).withColumn("listed", F.explode("listed"))
+    figures = (f"if(listed = week, {name}, 0) AS {name}" for name in ("active", *names))
+    return filled.selectExpr("listed AS week", *figures)
 
 
 def rolling_active_users(days: DataFrame, window_days: int = 7) -> DataFrame:

@@ -82,12 +82,15 @@ FROM users GROUP BY date"""
 WEEKLY_GROWTH = f"""
 WITH {VISITS},
 weeks AS (SELECT DISTINCT user_id, date_trunc('week', date)::DATE AS week FROM visits),
+calendar AS (
+    SELECT unnest(generate_series(min(week), max(week), INTERVAL 7 DAYS))::DATE AS week FROM weeks),
 counts AS (
-    SELECT week, count(*) AS active,
+    SELECT week, count(user_id) AS active,
            count(*) FILTER (week = (SELECT min(week) FROM weeks WHERE user_id = now.user_id))
                AS new_users,
-           count(*) FILTER ((user_id, week - 7) IN (SELECT (user_id, week) FROM weeks)) AS retained
-    FROM weeks AS now GROUP BY week)
+           count(user_id) FILTER ((user_id, week - 7) IN (SELECT (user_id, week) FROM weeks))
+               AS retained
+    FROM calendar LEFT JOIN weeks AS now USING (week) GROUP BY week)
 SELECT *, active - new_users - retained AS resurrected,
        (SELECT count(*) FROM weeks WHERE week = counts.week - 7) - retained AS churned
 FROM counts"""

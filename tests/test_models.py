@@ -184,3 +184,18 @@ def test_a_score_ignores_the_users_own_outcome(tables):
     )
     assert after[2] == pytest.approx(before[2], abs=1e-9)
     assert after != pytest.approx(before, abs=1e-9)
+
+
+def test_profiles_after_first_exposure_do_not_change_the_uplift_model(tables):
+    feed, nobody = planted_experiment(), tables.messages([])
+    switches = [
+        event(user, day, exp_group=user % 3, action="share", os="iOS")
+        for user in range(1500)
+        for day in ("2022-09-25", "2022-09-30")
+        if user % 3
+    ]
+    before, after = (
+        dict(tuples(uplift.uplift_scores(log, nobody, AB_WEEK, (1, 2)), "user_id", "uplift"))
+        for log in (tables.feed(feed), tables.feed(feed + switches * 5))
+    )
+    assert after == pytest.approx(before, abs=1e-9)

@@ -112,3 +112,13 @@ def test_heavy_users_are_found_among_many_light_ones(tables, crowd):
     exact = Counter(row["user_id"] for row in feed)
     for user, estimate in tuples(found.where("role = 'reader'"), "user_id", "n_rows"):
         assert estimate == pytest.approx(exact[user], abs=0.001 * len(feed))
+
+
+def test_silent_weeks_show_their_churn_and_every_user_stays_or_churns(tables):
+    visits = [(1, "09-12"), (2, "09-18"), (1, "10-03"), (3, "10-04"), (1, "10-10")]
+    feed = tables.feed([event(user, f"2022-{day}") for user, day in visits])
+    weeks = records(audience.weekly_growth(feed, tables.messages([])))
+    assert [week["active"] for week in weeks] == [2, 0, 0, 2, 1]
+    assert [week["churned"] for week in weeks] == [0, 2, 0, 0, 1]
+    for before, week in zip(weeks, weeks[1:]):
+        assert before["active"] == week["retained"] + week["churned"]
