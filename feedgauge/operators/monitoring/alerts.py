@@ -71,7 +71,10 @@ def rule_alerts(series: DataFrame, rules: DataFrame) -> DataFrame:
         f"coalesce(iqr_factor, {IQR_FACTOR}) AS factor",
         f"coalesce(history_slots, {HISTORY_SLOTS}) AS history",
     ).where("history >= 1 AND abs(factor) < double('inf')")
-    bands = iqr_bands(series.join(usable, "metric"), ["rule_id"], "factor", "history")
+    # A rule that needs more history than there is can never alert, and would sort all of it.
+    measured = series.selectExpr("*", "count(*) OVER (PARTITION BY metric) AS slots")
+    ruled = measured.join(usable, "metric").where("history < slots")
+    bands = iqr_bands(ruled, ["rule_id"], "factor", "history")
     alerts = with_verdicts(bands).where("is_alert")
     return alerts.select("rule_id", "ts", "metric", "mention", "value", "low", "up")
 

@@ -56,7 +56,9 @@ def like_a_cluster(configure: Callable[[str, object], None]) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The folder of the sample tables."""
+    """The folder of the sample tables. Tests that need them are skipped where there are none."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """Slots, bands, alerts and forecasts."""
 
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -134,9 +135,24 @@ def test_forecast_learns_weekends_ignores_a_surge_and_never_sees_its_own_week(ta
     assert tuples(blind.drop("actual")) == tuples(forecast.drop("actual"))
 
 
-def test_forecast_of_the_sample_views_beats_the_time_of_day_mean(spark, sample_dir):
-    feed = pd.read_parquet(f"{sample_dir}/feed_actions.parquet").query("action == 'view'")
-    slot = (feed.event_time.dropna() - clock_time("2022-09-12")) // SLOT
-    views = pd.DataFrame(records(slot_forecast(spark, sample_dir).where("metric = 'views'")))
-    own, plain = errors(views, np.bincount(slot)[: 14 * 96])
-    assert own < plain
+def test_forecasts_of_the_sample_hold_against_the_time_of_day_mean(spark, sample_dir):
+    feed = pd.read_parquet(f"{sample_dir}/feed_actions.parquet")
+    messages = pd.read_parquet(f"{sample_dir}/message_actions.parquet")
+    forecast = pd.DataFrame(records(slot_forecast(spark, sample_dir)))
+    for metric, events, bound in (
+        ("views", feed[feed.action == "view"], 1),
+        ("likes", feed[feed.action == "like"], 1.1),
+        ("messages_sent", messages[messages.receiver_id.notna()], 1.1),
+    ):
+        slot = (events.event_time.dropna() - clock_time("2022-09-12")) // SLOT
+        own, plain = errors(forecast[forecast.metric == metric], np.bincount(slot)[: 14 * 96])
+        assert own < bound * plain, metric
+
+
+def test_a_rule_with_more_history_than_there_is_gets_no_band(tables):
+    series = tables.frame("metric string, ts timestamp, value double", [("views", START, 1.0)] * 9)
+    schema = "rule_id bigint, metric string, iqr_factor double, history_slots int, mention string"
+    rules = tables.frame(schema, [(1, "views", None, 5, None), (2, "views", None, 10**9, None)])
+    with patch.object(alerts, "iqr_bands", wraps=iqr_bands) as banded:
+        alerts.rule_alerts(series, rules)
+    assert tuples(banded.call_args.args[0].select("rule_id").distinct()) == [(1,)]
