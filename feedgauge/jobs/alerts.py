@@ -12,6 +12,7 @@ from feedgauge.functions.times import slot_label
 from feedgauge.operators.monitoring.alerts import latest_alerts, slot_verdicts
 from feedgauge.operators.monitoring.bands import HISTORY_SLOTS, IQR_FACTOR, iqr_bands
 from feedgauge.operators.monitoring.slots import recent_slots, slot_series
+from feedgauge.periods import Period, clock_time
 from feedgauge.session import materialize, materialize_measured
 from feedgauge.sources.inputs import read_logs
 from feedgauge.sources.outputs import ALERT_CHARTS, OUTBOX
@@ -32,7 +33,8 @@ def anomaly_alert_job(
     An alert is stored under its slot and metric, beside the series and band for its chart. So
     neither a retry nor a later check that finds no newer slot publishes it a second time.
     """
-    series = slot_series(materialize(recent_slots(*read_logs(spark, data_dir), clock)))
+    logs = read_logs(spark, data_dir, Period.ending(clock_time(clock).date(), 2))
+    series = slot_series(materialize(recent_slots(*logs, clock)))
     verdicts, found = materialize_measured(
         latest_alerts(slot_verdicts(series, factor=factor, history=history), mention),
         alerting=F.expr("collect_list(if(is_alert = 1, metric, NULL))"),

@@ -31,7 +31,8 @@ def feed_report_job(
 
     A day without events publishes no message.
     """
-    kpis = feed_kpis(during(read_feed(spark, data_dir), Period.ending(day, FEED_REPORT_DAYS)))
+    period = Period.ending(day, FEED_REPORT_DAYS)
+    kpis = feed_kpis(during(read_feed(spark, data_dir, period), period))
     text = F.when(F.col("date") == day, feed_report_text()).alias("text")
     label = weekday_label("date").alias("label")
     week = materialize(kpis.select("date", label, "dau", "likes", "views", "ctr", text))
@@ -74,7 +75,7 @@ def user_sketches_job(
 
     With a `period` only its days are sketched; the estimates still draw on every stored day.
     """
-    feed = read_feed(spark, data_dir)
+    feed = read_feed(spark, data_dir, period)
     table = Warehouse.at(spark, output).table(USER_SKETCHES)
     sketches = daily_user_sketches(during(feed, period) if period else feed)
     table.replace_partitions(table.one_file_each(sketches))

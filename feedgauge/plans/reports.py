@@ -18,7 +18,7 @@ APP_CHARTS = ("messages", "ctr", "likes", "views")
 def report_week(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The six daily figures of a report day and of the week before it."""
     period = Period.ending(day, kpis.BASELINE_DAYS + 1)
-    return kpis.app_kpis(*(during(log, period) for log in read_logs(spark, data_dir)))
+    return kpis.app_kpis(*(during(log, period) for log in read_logs(spark, data_dir, period)))
 
 
 def feed_kpis_history(spark: SparkSession, data_dir: str) -> DataFrame:

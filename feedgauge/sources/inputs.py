@@ -9,25 +9,46 @@ other partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.periods import Period
+from feedgauge.sources.footers import require_in_every_file
 from feedgauge.sources.schemas import INPUT_TABLES, ddl, require_columns
 
 CATALOG_PREFIX = "catalog:"
 DATE_PARTITION = "event_date"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's declared columns, failing at once if one is missing or mistyped."""
-    declared, in_catalog = INPUT_TABLES[name], _catalog_name(data_dir, name)
-    if in_catalog:
-        stored = spark.table(in_catalog)
-    else:
-        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    require_columns(name, stored.schema, declared)
-    partition = [DATE_PARTITION] if DATE_PARTITION in stored.columns else []
-    return stored.selectExpr(*declared, *partition)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, period: Period | None = None
+) -> DataFrame:
+    """Read a table's declared columns, failing at once if a file lacks or mistypes one.
+
+    A caller that needs only a `period` may say so. Date partitions outside it are then neither
+    checked nor read; other rows outside it are still the caller's to filter.
+    """
+    rows = _declared_columns(spark, data_dir, name)
+    if period and DATE_PARTITION in rows.columns:
+        rows = rows.where(f"{DATE_PARTITION} BETWEEN DATE'{period.first}' AND DATE'{period.last}'")
+    files = [] if _catalog_name(data_dir, name) else rows.inputFiles()
+    if len(files) > 1:
+        in_files = {
+            column: kind
+            for column, kind in INPUT_TABLES[name].items()
+            if f"/{column}=" not in files[0]
+        }
+        require_in_every_file(spark, [file for file in files if _in(period, file)], in_files)
+    return rows
+
+
+def check_landed_files(spark: SparkSession, files: Sequence[str]) -> None:
+    """Raise `SchemaError` if one of these files does not suit the input table that it lies in."""
+    for name, declared in INPUT_TABLES.items():
+        own = [file for file in files if f"/{name}.parquet/" in file]
+        require_in_every_file(spark, own, declared)
 
 
 def stream_table(
@@ -35,7 +56,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of its files, oldest first, including files that land later."""
     try:
-        read_table(spark, data_dir, name)
+        _declared_columns(spark, data_dir, name)
     except AnalysisException as error:
         # A folder in which no file has landed yet has nothing to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -50,19 +71,39 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The feed log: one row per view or like."""
-    return read_table(spark, data_dir, "feed_actions")
+    return read_table(spark, data_dir, "feed_actions", period)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The message log: one row per message, with the sender's profile."""
-    return read_table(spark, data_dir, "message_actions")
+    return read_table(spark, data_dir, "message_actions", period)
 
 
-def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_logs(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The feed log and the message log."""
-    return read_feed(spark, data_dir), read_messages(spark, data_dir)
+    return read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
+
+
+def _declared_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's declared columns, checked against the schema that Spark takes from one file."""
+    declared, in_catalog = INPUT_TABLES[name], _catalog_name(data_dir, name)
+    if in_catalog:
+        stored = spark.table(in_catalog)
+    else:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    require_columns(name, stored.schema, declared)
+    partition = [DATE_PARTITION] if DATE_PARTITION in stored.columns else []
+    return stored.selectExpr(*declared, *partition)
+
+
+def _in(period: Period | None, file: str) -> bool:
+    """Whether a file may hold rows of the period, to judge by its partition."""
+    day = file.partition(f"/{DATE_PARTITION}=")[2].partition("/")[0]
+    return not (period and day) or str(period.first) <= day <= str(period.last)
 
 
 def _catalog_name(data_dir: str, name: str) -> str | None:
