@@ -27,7 +27,8 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Store each line once, however often and however late it is delivered again.
 
     Copies of a line are identical and so belong in the same partition of the same table. Only the
-    partitions that a delivery touches are searched for them. `arrived_at` is the time of storing.
+    partitions and id ranges of a delivery are searched for them. `arrived_at` is the time of
+    storing.
     """
     parsed = parse_lines(lines.dropDuplicates(["line_id"]))
     as_stored = {
@@ -40,7 +41,7 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
         (layout, f"status = 'ok' AND log_name = '{log}'") for log, layout in INGESTED_LOGS.items()
     ]
     writes = [
-        partial(warehouse.table(layout).insert_missing, parsed.where(condition), ["line_id"])
+        partial(warehouse.table(layout).insert_missing, parsed.where(condition), "line_id")
         for layout, condition in routes
     ]
     concurrently(warehouse.spark, *writes)

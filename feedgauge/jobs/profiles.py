@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.operators.cube.profiles import current_profiles, merge_sender_profiles
+from feedgauge.operators.cube.profiles import current_profiles, sender_profiles
 from feedgauge.periods import clock_time
 from feedgauge.sources.inputs import read_messages, read_table
 from feedgauge.sources.outputs import CURRENT_PROFILES, SENDER_PROFILES
@@ -16,15 +16,15 @@ from feedgauge.sources.warehouse import Output, Warehouse
 
 def upsert_sender_profiles(messages: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Add a load of messages to the all-time sender profiles, once per `load_id`."""
-    table = warehouse.snapshot_table(SENDER_PROFILES)
-    table.apply(load_id, lambda stored: merge_sender_profiles(stored, messages))
+    table = warehouse.merged_table(SENDER_PROFILES)
+    table.apply(load_id, sender_profiles(messages))
     return table.read()
 
 
 def merge_current_profiles(changes: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Merge a load of profile versions into the user table. Loads may come in any order."""
-    table = warehouse.snapshot_table(CURRENT_PROFILES)
-    table.apply(load_id, lambda stored: current_profiles(stored.unionByName(changes)))
+    table = warehouse.merged_table(CURRENT_PROFILES)
+    table.apply(load_id, current_profiles(changes))
     return table.read()
 
 
@@ -37,7 +37,7 @@ def sender_profiles_job(
     is skipped or repeated.
     """
     warehouse, clock = Warehouse.at(spark, output), clock_time(clock)
-    table = warehouse.snapshot_table(SENDER_PROFILES)
+    table = warehouse.merged_table(SENDER_PROFILES)
     arrived = read_messages(spark, data_dir).where(F.col("arrived_at") < clock)
     if applied := table.applied_loads():
         since = clock_time(applied[-1])

@@ -43,6 +43,24 @@ def arm_moments(
     return samples.groupBy(*by).agg(*map(F.expr, aggregates), *also)
 
 
+def tallied_moments(
+    rows: DataFrame, value: str, count: str, *, by: Sequence[str], groups: DataFrame | None = None
+) -> DataFrame:
+    """The `arm_moments` of a tally, in which each row stands for `count` units with its value."""
+    aggregates = []
+    for side in SIDES:
+        x = f"x_{side}"
+        n, total = f"sum({count}) FILTER (WHERE {x} IS NOT NULL)", f"sum({count} * {x})"
+        squares = f"abs(sum({count} * {x} * {x}) - pow({total}, 2) / {n})"
+        aggregates += [
+            f"coalesce({n}, 0) AS n_{side}",
+            f"{total} / {n} AS mean_{side}",
+            f"try_divide({squares}, {n} - 1) * if(min({x}) = max({x}), 0, 1) AS var_{side}",
+        ]
+    samples = _samples(rows, value, *SIDES, "exp_group", groups)
+    return samples.groupBy(*by).agg(*map(F.expr, aggregates))
+
+
 def welch_ttest(
     rows: DataFrame,
     value: str,
@@ -62,6 +80,11 @@ def welch_ttest(
     moments = arm_moments(
         rows, value, control, treatment, by=by, group=group, groups=groups, also=also
     )
+    return welch_from_moments(moments)
+
+
+def welch_from_moments(moments: DataFrame) -> DataFrame:
+    """Add the columns of `welch_ttest` to a table of `arm_moments`."""
     a, b = (f"try_divide(var_{side}, n_{side})" for side in SIDES)
     spread = f"try_divide(pow({a}, 2), n_control - 1) + try_divide(pow({b}, 2), n_treatment - 1)"
     tested = moments.selectExpr(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from feedgauge.operators.cube.profiles import current_profiles, merge_sender_profiles
+from feedgauge.operators.events import EVENT_COUNTS
+from feedgauge.sources.deltas import summing
 from feedgauge.sources.schemas import INPUT_TABLES, PROFILE, Columns
 from feedgauge.sources.warehouse import Layout
 
@@ -35,8 +38,11 @@ SENDER_PROFILES = Layout(
         "messages": "bigint",
         **_all("timestamp", "first_seen", "last_seen"),
     },
+    merge=merge_sender_profiles,
+)
+CURRENT_PROFILES = Layout(
+    "current_profiles", INPUT_TABLES["profile_changes"], merge=current_profiles
 )
-CURRENT_PROFILES = Layout("current_profiles", INPUT_TABLES["profile_changes"])
 
 # Ingested logs. They have the names and columns of the inputs, so other jobs can read them.
 INGESTED_LOGS = {
@@ -45,6 +51,18 @@ INGESTED_LOGS = {
 }
 QUARANTINE = Layout("quarantine", {**INPUT_TABLES["export_lines"], "status": "string"}, ["status"])
 
+# The event store. Its two logs can serve as input too, with `<output>/events` as the folder.
+_DELIVERED = {"deliveries": "bigint", **_EVENT_DATE}
+_EITHER_LOG = {**INPUT_TABLES["feed_actions"], **INPUT_TABLES["message_actions"]}
+EVENT_STORE = {
+    name: Layout(f"events/{table}", {**columns, **_DELIVERED}, ["event_date"])
+    for name, table, columns in (
+        ("feed", "feed_actions", INPUT_TABLES["feed_actions"]),
+        ("message", "message_actions", INPUT_TABLES["message_actions"]),
+        ("quarantine", "quarantine", {**_all("string", "log_name", "status"), **_EITHER_LOG}),
+    )
+}
+
 # Reports and alerts. Each message is a partition of its own, so none can displace another.
 OUTBOX = Layout(
     "outbox", _all("string", "kind", "period", "metric", "text"), ["kind", "period", "metric"]
@@ -92,6 +110,31 @@ HISTOGRAMS = Layout(
     ["analysis"],
 )
 
+# The tests behind each registered experiment's decision, and fresh splits of the users.
+_TESTED = {
+    **_all("bigint", "experiment_id", "n_control", "n_treatment"),
+    "metric": "string",
+    "p_value": "double",
+}
+EXPERIMENT_SUMMARIES = Layout(
+    "experiment_summaries", {**_TESTED, "test": "string", "statistic": "double"}, ["experiment_id"]
+)
+LINEARIZATION_TESTS = Layout(
+    "linearization_tests",
+    {**_TESTED, **_all("double", "control_ctr", "t", "dof")},
+    ["experiment_id"],
+)
+ARM_ASSIGNMENTS = Layout(
+    "arm_assignments",
+    {
+        "user_id": "bigint",
+        **PROFILE,
+        **_all("int", "previous_group", "exp_group"),
+        "seed": "bigint",
+    },
+    ["seed"],
+)
+
 # Tables that streams keep current.
 DAILY_KPIS = Layout("daily_kpis", _KPIS, ["date"])
 SLOTS = Layout(
@@ -123,20 +166,41 @@ EXPERIMENT_TESTS = Layout(
     ["experiment_id"],
 )
 
-# What the cube stream has seen, under the number of the micro-batch that brought it.
+# What the streams remember. Tables that grow with the users are sorted by a hash bucket of the id.
+_TIME_BUCKET = {**_DATE, "ts": "timestamp"}
+_USER = {"bucket": "int", "user_id": "bigint"}
+_TRAFFIC_COUNTS = _all("bigint", "users_feed", "users_msg", *EVENT_COUNTS)
+_ARM_OUTCOME = {"experiment_id": "bigint", "exp_group": "int", **_all("bigint", "likes", "views")}
+
+SIGHTINGS = Layout(
+    "sightings", {**_TIME_BUCKET, "log_name": "string", "user_id": "bigint"}, ["date"]
+)
+TRAFFIC = Layout(
+    "traffic", {**_TIME_BUCKET, **_TRAFFIC_COUNTS}, ["date"], merge=summing(*_TRAFFIC_COUNTS)
+)
 SEEN_PAIRS = Layout(
-    "cube_stream/pairs",
-    {**_EVENT_DATE, **_all("bigint", "user_id", "receiver_id", "batch")},
-    ["event_date", "batch"],
+    "pairs", {**_EVENT_DATE, **_all("bigint", "user_id", "receiver_id")}, ["event_date"]
+)
+SEEN_PROFILES = Layout("profiles", {**_USER, **PROFILE}, sort_by=["bucket"])
+MESSAGE_COUNTS = Layout(
+    "message_counts",
+    {**_USER, **_EVENT_DATE, **_MESSAGE_MEASURES},
+    merge=summing(*_MESSAGE_MEASURES),
+    sort_by=["bucket"],
 )
-MESSAGE_INCREMENTS = Layout(
-    "cube_stream/message_counts",
-    {**_EVENT_DATE, **_MESSAGE_MEASURES, **_all("bigint", "user_id", "batch")},
-    ["batch"],
+CUBE_TOTALS = Layout(
+    "totals", _CUBE, ["event_date"], merge=summing("views", "likes", *_MESSAGE_MEASURES)
 )
-SEEN_PROFILES = Layout(
-    "cube_stream/profiles", {"user_id": "bigint", **PROFILE, "batch": "bigint"}, ["batch"]
+USER_TOTALS = Layout(
+    "users",
+    {**_USER, **_ARM_OUTCOME},
+    ["experiment_id"],
+    merge=summing("likes", "views"),
+    sort_by=["bucket"],
 )
-CUBE_SO_FAR = Layout(
-    "cube_stream/totals", {**_CUBE, "changed": "boolean", "batch": "bigint"}, ["batch"]
+OUTCOME_TALLIES = Layout(
+    "outcomes",
+    {**_ARM_OUTCOME, "users": "bigint"},
+    ["experiment_id"],
+    merge=lambda rows: summing("users")(rows).where("users != 0"),
 )

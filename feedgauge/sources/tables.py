@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from feedgauge.sources.files import Folder
 from feedgauge.sources.schemas import Columns, SchemaError, ddl, require_columns
 
 _SCHEMA_FILE = "_schema.ddl"
+_ID_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -79,17 +80,22 @@ class PartitionedTable:
     def replace_changed_partitions(self, rows: DataFrame) -> None:
         """Like `replace_partitions`, but leave alone partitions that gain no new row."""
         if self.partitions():
-            unseen = null_safe_join(rows, self.read(), list(self.columns), "left_anti")
+            stored = self._in_partitions_of(rows, self.read())
+            unseen = null_safe_join(rows, stored, list(self.columns), "left_anti")
             rows = self._in_partitions_of(unseen, rows)
         self.replace_partitions(rows)
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. A key must always map to one partition."""
+    def insert_missing(self, rows: DataFrame, key: str) -> None:
+        """Add the rows whose integer key is not stored yet. A key must keep to one partition.
+
+        Files are sorted by the key, and only the partitions and id ranges of `rows` are searched.
+        """
         if self.partitions():
-            stored = self._in_partitions_of(rows, self.read())
-            rows = rows.join(stored.select(*key), list(key), "left_anti")
+            stored = self._in_partitions_of(rows, self.read()).where(_id_ranges(rows, key))
+            rows = rows.join(stored.select(key), key, "left_anti")
         # Rebalancing gives few files per partition, yet splits a partition that is large.
-        self.append(rows.hint("rebalance", *self.partition_by))
+        balanced = rows.hint("rebalance", *self.partition_by)
+        self.append(balanced.sortWithinPartitions(*self.partition_by, key))
 
     def one_file_each(self, rows: DataFrame) -> DataFrame:
         """Arrange rows of small partitions so that each is one file, all written in parallel."""
@@ -108,46 +114,11 @@ class PartitionedTable:
         return writer.option("header", True).partitionBy(*self.partition_by)
 
 
-@dataclass(frozen=True)
-class SnapshotTable:
-    """A table built up load by load, where one load may change rows anywhere in it.
-
-    Each load writes a new Parquet snapshot and then a small record that points to it. Readers
-    follow the newest record, so a load that stops halfway has no effect, and one that has a
-    record is not applied again. Loads must run one at a time. Only the newest snapshot is ever
-    read; expiring the older ones is left to the storage's retention rules.
-    """
-
-    spark: SparkSession
-    path: str
-    columns: Columns
-
-    def read(self) -> DataFrame:
-        """The rows after the last complete load; none before the first."""
-        loads = self._records.names()
-        if not loads:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        snapshot = self._records.read_text(loads[-1])
-        return self.spark.read.schema(ddl(self.columns)).parquet(f"{self.path}/{snapshot}")
-
-    def applied_loads(self) -> list[str]:
-        """The ids of all complete loads, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in self._records.names()]
-
-    def apply(self, load_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Replace the rows by `merge(rows)`. Returns False if this load was applied before."""
-        applied = self.applied_loads()
-        if load_id in applied:
-            return False
-        merged = merge(self.read())
-        require_columns(self.path, merged.schema, self.columns)
-        number = f"{len(applied):08d}"
-        snapshot = f"snapshot-{number}-{uuid.uuid4().hex[:8]}"
-        merged.selectExpr(*self.columns).write.parquet(f"{self.path}/{snapshot}")
-        self._records.add_text(f"{number}-{quote(load_id, safe='')}", snapshot)
-        return True
-
-    @property
-    def _records(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_loads")
+def _id_ranges(rows: DataFrame, key: str) -> str:
+    """A condition of a few tight ranges that holds for every `key` of the rows."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return "false"
+    stretch = F.shiftright(key, ((high - low) // _ID_RANGES).bit_length())
+    ranges = rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return " OR ".join(f"{key} BETWEEN {first}L AND {last}L" for _, first, last in sorted(ranges))

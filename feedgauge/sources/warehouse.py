@@ -8,18 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from feedgauge.session import scratch_folder
+from feedgauge.sources.deltas import DeltaLog, Merge, MergedTable
 from feedgauge.sources.schemas import Columns
-from feedgauge.sources.tables import PartitionedTable, SnapshotTable
+from feedgauge.sources.tables import PartitionedTable
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The name and shape of an output table."""
+    """The name and shape of an output table. `merge` and `sort_by` apply to tables of deltas."""
 
     name: str
     columns: Columns
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    merge: Merge | None = None
+    sort_by: Sequence[str] = ()
 
 
 class Warehouse:
@@ -43,9 +46,16 @@ class Warehouse:
             self.spark, path, layout.columns, layout.partition_by, layout.file_format
         )
 
-    def snapshot_table(self, layout: Layout) -> SnapshotTable:
-        """A table that is written load by load."""
-        return SnapshotTable(self.spark, f"{self.root}/{layout.name}", layout.columns)
+    def delta_log(self, layout: Layout) -> DeltaLog:
+        """A table that is written in numbered loads."""
+        path = f"{self.root}/{layout.name}"
+        return DeltaLog(
+            self.spark, path, layout.columns, layout.merge, layout.partition_by, layout.sort_by
+        )
+
+    def merged_table(self, layout: Layout) -> MergedTable:
+        """A table that is written in named loads."""
+        return MergedTable(self.delta_log(layout))
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress and state."""

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import ON_CALL
-from feedgauge.functions.times import utc_date
+from feedgauge.functions.times import is_among, utc_date
 from feedgauge.operators.monitoring.alerts import alert_text, slot_verdicts
 from feedgauge.operators.monitoring.bands import HISTORY_SLOTS, IQR_FACTOR
 from feedgauge.operators.monitoring.slots import slot_series
 from feedgauge.sources.outputs import ALERT_OUTBOX, SLOTS
 from feedgauge.sources.warehouse import Output, Warehouse
-from feedgauge.streaming.metrics import live_slots
+from feedgauge.streaming.metrics import slot_events, update_slots
 from feedgauge.streaming.runner import CATCH_UP, Pace, keep_current
+from feedgauge.streaming.state import BatchState
 
 
 def stream_alerts(
@@ -31,19 +35,34 @@ def stream_alerts(
     figures, or turn its `status` from `raised` to `withdrawn`. This stream also maintains the slot
     table, so it takes the place of `stream_slot_metrics` in a warehouse.
     """
-    slots = live_slots(*pace.read_logs(spark, data_dir))
-    warehouse = Warehouse.at(spark, output)
-    outbox = warehouse.table(ALERT_OUTBOX)
+    warehouse, name = Warehouse.at(spark, output), "alerts"
+    slots, outbox = warehouse.table(SLOTS), warehouse.table(ALERT_OUTBOX)
+    # A slot enters the bands of so many later ones, and its arrival has the one before judged.
+    # Every stored date has a slot, so that many dates on either side are always enough.
+    reach = history + history // 2
 
-    def publish(batch: DataFrame, _: int) -> None:
-        series = slot_series(keep_current(warehouse.table(SLOTS), batch))
+    def publish(events: DataFrame, number: int) -> None:
+        touched = update_slots(events, BatchState(warehouse, name, number))
+        stored = [date.fromisoformat(day) for day in slots.partitions()]
+        rejudged = _around(stored, touched, before=1, after=reach)
+        needed = _around(stored, rejudged, before=reach, after=1)
+        series = slot_series(slots.read().where(is_among(F.col("date"), needed)))
         verdicts = slot_verdicts(series, factor=factor, history=history)
-        alerts = verdicts.where("is_alert AND NOT is_newest")
         labels = {"text": alert_text(mention), "status": F.lit("raised"), "date": utc_date("ts")}
-        raised = alerts.withColumns(labels).select(*outbox.columns)
-        overturned = outbox.read().join(raised, ["metric", "ts"], "left_anti")
+        alerts = verdicts.where("is_alert AND NOT is_newest").withColumns(labels)
+        raised, standing = (
+            rows.select(*outbox.columns).where(is_among(F.col("date"), rejudged))
+            for rows in (alerts, outbox.read())
+        )
+        overturned = standing.join(raised, ["metric", "ts"], "left_anti")
         withdrawn = overturned.withColumn("status", F.lit("withdrawn"))
         keep_current(outbox, raised.unionByName(withdrawn))
 
-    pace.run(slots, publish, warehouse.checkpoint("alerts"), "complete")
+    pace.run(slot_events(*pace.read_logs(spark, data_dir)), publish, warehouse.checkpoint(name))
     return outbox.read().where("status = 'raised'").select("metric", "ts", "value", "low", "up")
+
+
+def _around(dates: Sequence[date], chosen: Collection[date], before: int, after: int) -> set[date]:
+    """The chosen ones of some sorted dates, with so many neighbours on either side."""
+    places = (place for place, day in enumerate(dates) if day in chosen)
+    return {day for place in places for day in dates[max(0, place - before) : place + after + 1]}

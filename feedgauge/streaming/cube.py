@@ -6,40 +6,31 @@ The cube is a sum of per-user counts times profiles, so a micro-batch adds to it
 - its message counts, credited to all profiles known so far;
 - all earlier message counts of users with a new profile, credited to that profile.
 
-Each micro-batch writes only under its own number and reads only earlier ones. If it is repeated
-after a failure, it computes the same increment and overwrites it.
+A batch reads the pairs and totals of the dates that it touches, the profiles of its own users, and
+earlier counts only of users with a new profile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import totals
-from feedgauge.functions.times import is_among, utc_date
+from feedgauge.functions.times import utc_date
 from feedgauge.operators.cube.activity import (
     FEED_MEASURES,
-    MEASURES,
     credited_to_profiles,
     feed_measures,
     message_counts,
 )
 from feedgauge.operators.cube.profiles import PROFILE
-from feedgauge.operators.cube.rollup import CUBE_KEY, dimension_cube
+from feedgauge.operators.cube.rollup import dimension_cube
 from feedgauge.operators.joins import null_safe_join
-from feedgauge.session import concurrently, materialize_measured
-from feedgauge.sources.outputs import (
-    CUBE,
-    CUBE_SO_FAR,
-    MESSAGE_INCREMENTS,
-    SEEN_PAIRS,
-    SEEN_PROFILES,
-)
-from feedgauge.sources.warehouse import Layout, Output, Warehouse
+from feedgauge.session import concurrently, materialize, materialize_measured
+from feedgauge.sources.outputs import CUBE, CUBE_TOTALS, MESSAGE_COUNTS, SEEN_PAIRS, SEEN_PROFILES
+from feedgauge.sources.warehouse import Output, Warehouse
 from feedgauge.streaming.runner import CATCH_UP, Pace
+from feedgauge.streaming.state import BatchState, user_bucket
 
 _PAIR = ["event_date", "user_id", "receiver_id"]
 
@@ -48,78 +39,61 @@ def stream_cube(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the cube table current from both event streams, and return it."""
-    feed, messages = pace.read_logs(spark, data_dir)
+    warehouse, name = Warehouse.at(spark, output), "cube"
+
+    def absorb(events: DataFrame, number: int) -> None:
+        update_cube(events, BatchState(warehouse, name, number))
+
+    pace.run(cube_events(*pace.read_logs(spark, data_dir)), absorb, warehouse.checkpoint(name))
+    return warehouse.table(CUBE).read()
+
+
+def cube_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both logs as one. The cube needs no feed users, so the rows with a user are the messages."""
     sent = messages.withColumns({"event_date": utc_date(), "messages": F.lit(1)})
-    # The cube needs no feed users, so from here on the rows with a user are the messages.
-    events = (
+    return (
         sent.where("user_id IS NOT NULL")
         .select(*_PAIR, *PROFILE, "messages")
         .unionByName(feed_measures(feed).drop("user_id"), allowMissingColumns=True)
     )
-    warehouse = Warehouse.at(spark, output)
-    checkpoint = warehouse.checkpoint("cube")
-    pace.run(events, lambda batch, number: _Batch(warehouse, number).absorb(batch), checkpoint)
-    return warehouse.table(CUBE).read()
 
 
-class _Batch:
-    """The work of one numbered micro-batch."""
-
-    def __init__(self, warehouse: Warehouse, number: int) -> None:
-        self._warehouse = warehouse
-        self._number = number
-
-    def absorb(self, events: DataFrame) -> None:
-        """Record the events' increment, and rewrite the days of the cube that it changes."""
-        summed = events.groupBy(*_PAIR, *PROFILE).agg(*totals([*FEED_MEASURES, "messages"]))
-        summed, touched = materialize_measured(summed, dates=F.collect_set("event_date"))
-        sent = summed.where("user_id IS NOT NULL")
-        counts, fresh = concurrently(
-            events.sparkSession,
-            lambda: self._record(MESSAGE_INCREMENTS, self._new_counts(sent, touched["dates"])),
-            lambda: self._record(SEEN_PROFILES, self._new_profiles(sent)),
-        )
-        activity = (
-            credited_to_profiles(counts, self._earlier(SEEN_PROFILES).unionByName(fresh))
-            .unionByName(credited_to_profiles(self._earlier(MESSAGE_INCREMENTS), fresh))
-            .unionByName(summed.where("user_id IS NULL"), allowMissingColumns=True)
-        )
-        cube = self._record(CUBE_SO_FAR, self._added_to_last_cube(dimension_cube(activity)))
-        table = self._warehouse.table(CUBE)
-        table.replace_partitions(table.one_file_each(cube.where("changed")))
-
-    def _added_to_last_cube(self, increment: DataFrame) -> DataFrame:
-        """The whole cube after this batch, with `changed` set on the days that it touched."""
-        last = self._warehouse.table(CUBE_SO_FAR).read().where(f"batch = {self._number - 1}")
-        return (
-            last.unionByName(increment, allowMissingColumns=True)
-            .repartition("event_date")
-            .groupBy(*CUBE_KEY)
-            .agg(*totals(MEASURES), F.expr("any(batch IS NULL) AS touched"))
-            .selectExpr("*", "any(touched) OVER (PARTITION BY event_date) AS changed")
-        )
-
-    def _new_counts(self, sent: DataFrame, dates: Sequence[date]) -> DataFrame:
-        """Per user and day: the batch's messages, and the partners not seen that day before."""
-        pairs = sent.dropna(subset=_PAIR).select(*_PAIR, "messages")
-        seen = self._earlier(SEEN_PAIRS).where(is_among(F.col("event_date"), dates))
-        unseen = pairs.select(*_PAIR).distinct().join(seen, _PAIR, "left_anti")
-        unseen = self._record(SEEN_PAIRS, unseen.hint("rebalance", "event_date"))
-        gains = pairs.selectExpr("*", "0 AS partners").unionByName(
-            unseen.selectExpr("*", "0 AS messages", "1 AS partners")
-        )
-        return message_counts(gains)
-
-    def _new_profiles(self, sent: DataFrame) -> DataFrame:
-        """The sender profiles first seen in this batch."""
-        profiles = sent.select("user_id", *PROFILE).distinct()
-        return null_safe_join(profiles, self._earlier(SEEN_PROFILES), profiles.columns, "left_anti")
-
-    def _earlier(self, layout: Layout) -> DataFrame:
-        return self._warehouse.table(layout).read().where(f"batch < {self._number}").drop("batch")
-
-    def _record(self, layout: Layout, rows: DataFrame) -> DataFrame:
-        """Store rows under this batch's number, and return them as stored."""
-        table = self._warehouse.table(layout)
-        table.replace_partitions(rows.selectExpr("*", f"{self._number}L AS batch"))
-        return table.read().where(f"batch = {self._number}").drop("batch")
+def update_cube(events: DataFrame, state: BatchState) -> None:
+    """Add a batch of `cube_events`, and rewrite the days of the cube that it changes."""
+    summed, touched = materialize_measured(
+        events.groupBy(*_PAIR, *PROFILE).agg(*totals([*FEED_MEASURES, "messages"])),
+        dates=F.collect_set("event_date"),
+        buckets=F.array_union(*(F.collect_set(user_bucket(end)) for end in _PAIR[1:])),
+    )
+    sent = summed.where("user_id IS NOT NULL")
+    pairs = sent.dropna(subset=_PAIR).select(*_PAIR, "messages")
+    old_pairs = state.earlier(SEEN_PAIRS, event_date=touched["dates"])
+    old_profiles = state.earlier(SEEN_PROFILES, bucket=touched["buckets"])
+    profiles = sent.select(user_bucket(), "user_id", *PROFILE).distinct()
+    profiles = null_safe_join(profiles, old_profiles, profiles.columns, "left_anti")
+    new_pairs, (new_profiles, changers) = concurrently(
+        state.warehouse.spark,
+        lambda: materialize(pairs.select(*_PAIR).distinct().join(old_pairs, _PAIR, "left_anti")),
+        lambda: materialize_measured(profiles, bucket=F.collect_set("bucket")),
+    )
+
+    gains = pairs.selectExpr("*", "0 AS partners").unionByName(
+        new_pairs.selectExpr("*", "0 AS messages", "1 AS partners")
+    )
+    counts = materialize(message_counts(gains).select("*", user_bucket()))
+    activity = (
+        credited_to_profiles(counts, old_profiles.unionByName(new_profiles))
+        .unionByName(credited_to_profiles(state.earlier(MESSAGE_COUNTS, **changers), new_profiles))
+        .unionByName(summed.where("user_id IS NULL"), allowMissingColumns=True)
+    )
+    added, changed = materialize_measured(
+        dimension_cube(activity), event_date=F.collect_set("event_date")
+    )
+    state.commit(
+        (SEEN_PAIRS, new_pairs),
+        (SEEN_PROFILES, new_profiles),
+        (MESSAGE_COUNTS, counts),
+        (CUBE_TOTALS, added),
+        result=CUBE,
+        rows=state.so_far(CUBE_TOTALS, added, **changed),
+    )

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedgauge.functions.measures import ctr, totals
 from feedgauge.operators.experiments.register import Register
+from feedgauge.operators.experiments.users import user_ctr
+from feedgauge.operators.joins import broadcast_within
+from feedgauge.operators.stats.two_sample import tallied_moments, welch_from_moments
+from feedgauge.session import materialize, materialize_measured
+from feedgauge.sources.files import Folder
 from feedgauge.sources.inputs import read_table
-from feedgauge.sources.outputs import EXPERIMENT_TESTS
+from feedgauge.sources.outputs import EXPERIMENT_TESTS, OUTCOME_TALLIES, USER_TOTALS
 from feedgauge.sources.warehouse import Output, Warehouse
-from feedgauge.streaming.runner import CATCH_UP, Pace, keep_current
+from feedgauge.streaming.runner import CATCH_UP, Pace
+from feedgauge.streaming.state import BatchState, user_bucket
+
+_ARM = ["experiment_id", "exp_group"]
 
 
 def stream_experiment_monitor(
@@ -18,17 +26,72 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep every registered experiment's CTR test current, and return the tests.
 
-    The state store holds likes and views per experiment, arm and user. After each micro-batch the
-    tasks that own that state reduce it to arm moments, so the totals are never shuffled or written
-    out. An experiment sees only the events streamed since it was registered.
+    The register is read when the stream starts. If it has changed since the last start, the feed
+    is streamed again from its beginning, so that a new experiment also sees its earlier events.
     """
-    register = Register(read_table(spark, data_dir, "experiments"))
-    study = register.study(pace.read(spark, data_dir, "feed_actions"))
-    warehouse = Warehouse.at(spark, output)
-    table = warehouse.table(EXPERIMENT_TESTS)
+    experiments, seen = materialize_measured(
+        read_table(spark, data_dir, "experiments"), digest=F.expr("bit_xor(xxhash64(*))")
+    )
+    register = Register(experiments)
+    warehouse, name = Warehouse.at(spark, output), "experiment_monitor"
+
+    def absorb(events: DataFrame, number: int) -> None:
+        _update_tests(events, register, BatchState(warehouse, name, number))
+
+    events = register.events(pace.read(spark, data_dir, "feed_actions"))
+    checkpoint = _checkpoint_for(spark, warehouse.checkpoint(name), str(seen["digest"]))
+    pace.run(events.select(*_ARM, "user_id", "action"), absorb, checkpoint)
+    return warehouse.table(EXPERIMENT_TESTS).read().join(experiments, "experiment_id", "left_semi")
+
 
-    def refresh(users: DataFrame, _: int) -> None:
-        keep_current(table, replace(study, units=users).welch("ctr"))
+def _checkpoint_for(spark: SparkSession, folder: str, digest: str) -> str:
+    """The latest checkpoint in a folder if it was made for this register, or else a new one."""
+    registers = Folder(spark, f"{folder}/registers")
+    versions = registers.names()
+    if not versions or registers.read_text(versions[-1]) != digest:
+        versions.append(f"{len(versions):06d}")
+        registers.add_text(versions[-1], digest)
+    return f"{folder}/{versions[-1]}"
+
+
+def _update_tests(events: DataFrame, register: Register, state: BatchState) -> None:
+    """Move each user of the batch from their old outcome to their new one, and retest.
+
+    An arm is a tally of its users by (likes, views). Whole numbers never drift as running moments
+    would, so an arm that does not vary still shows as such.
+    """
+    gains, touched = materialize_measured(
+        user_ctr(events, by=_ARM).select("*", user_bucket()),
+        experiment_id=F.collect_set("experiment_id"),
+        bucket=F.collect_set("bucket"),
+    )
+    user = [*_ARM, "user_id"]
+    earlier = state.earlier(USER_TOTALS, **touched).join(gains, user, "left_semi")
+    earlier = earlier.selectExpr(*user, "likes AS old_likes", "views AS old_views")
+    moves = (
+        gains.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*user)
+        .agg(*totals(["likes", "views", "old_likes", "old_views"]))
+        .selectExpr(
+            *_ARM,
+            """stack(2, old_likes, old_views, -1L, old_likes + likes, old_views + views, 1L)
+               AS (likes, views, users)""",
+        )
+    )
+    moves = materialize(OUTCOME_TALLIES.merge(moves.where("views > 0")))
 
-    pace.run(study.units, refresh, warehouse.checkpoint("experiment_monitor"), "complete")
-    return table.read()
+    retested = register.comparisons
+    if state.number:
+        retested = retested.where(F.col("experiment_id").isin(touched["experiment_id"]))
+    tallies = (
+        state.so_far(OUTCOME_TALLIES, moves, experiment_id=touched["experiment_id"])
+        .join(broadcast_within(retested, register.size), "experiment_id")
+        .withColumn("ctr", ctr())
+    )
+    moments = tallied_moments(tallies, "ctr", "users", by=["experiment_id"], groups=retested)
+    state.commit(
+        (USER_TOTALS, gains),
+        (OUTCOME_TALLIES, moves),
+        result=EXPERIMENT_TESTS,
+        rows=welch_from_moments(moments),
+    )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +14,11 @@ from feedgauge.operators.events import EVENT_COUNTS, attributed, combined_events
 from feedgauge.operators.monitoring.slots import slot_table
 from feedgauge.operators.reports.kpis import kpi_table
 from feedgauge.operators.reports.sketches import user_sketch
-from feedgauge.sources.outputs import DAILY_KPIS, SLOT_USERS, SLOTS
-from feedgauge.sources.warehouse import Output, Warehouse
+from feedgauge.session import materialize, materialize_measured
+from feedgauge.sources.outputs import DAILY_KPIS, SIGHTINGS, SLOT_USERS, SLOTS, TRAFFIC
+from feedgauge.sources.warehouse import Layout, Output, Warehouse
 from feedgauge.streaming.runner import CATCH_UP, Pace, keep_current
+from feedgauge.streaming.state import BatchState
 
 # No check looks back beyond yesterday's midnight, so a slot takes rows until the next day ends.
 SLOT_LATE_DAYS = 1
@@ -26,11 +28,13 @@ def stream_slot_metrics(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the table of quarter-hour metrics current, and return it."""
-    slots = live_slots(*pace.read_logs(spark, data_dir))
-    warehouse = Warehouse.at(spark, output)
-    table, checkpoint = warehouse.table(SLOTS), warehouse.checkpoint("slot_metrics")
-    pace.run(slots, lambda batch, _: keep_current(table, batch), checkpoint, "complete")
-    return table.read()
+    warehouse, name = Warehouse.at(spark, output), "slot_metrics"
+
+    def absorb(events: DataFrame, number: int) -> None:
+        update_slots(events, BatchState(warehouse, name, number))
+
+    pace.run(slot_events(*pace.read_logs(spark, data_dir)), absorb, warehouse.checkpoint(name))
+    return warehouse.table(SLOTS).read()
 
 
 def stream_daily_kpis(
@@ -42,15 +46,18 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Keep the table of daily key figures current, and return it.
 
-    By default a row counts however late it is, so the state keeps every date's users for good.
-    `late_days` closes a date that many days after its end, which bounds the state.
+    By default a row counts however late it is. `late_days` closes a date that many days after its
+    end, so that its figures are final.
     """
-    feed, messages = map(attributed, pace.read_logs(spark, data_dir))
-    kpis = kpi_table(live_traffic(feed, messages, "date", utc_date(), late_days))
-    warehouse = Warehouse.at(spark, output)
-    table, checkpoint = warehouse.table(DAILY_KPIS), warehouse.checkpoint("daily_kpis")
-    pace.run(kpis, lambda batch, _: keep_current(table, batch), checkpoint, "update")
-    return table.read()
+    events = attributed(combined_events(*pace.read_logs(spark, data_dir)))
+    events = _bucketed(events, day_start(utc_date()), late_days)
+    warehouse, name = Warehouse.at(spark, output), "daily_kpis"
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        _add_traffic(batch, BatchState(warehouse, name, number), DAILY_KPIS, kpi_table)
+
+    pace.run(events, absorb, warehouse.checkpoint(name))
+    return warehouse.table(DAILY_KPIS).read()
 
 
 def stream_slot_users_approx(
@@ -72,65 +79,42 @@ def stream_slot_users_approx(
     return table.read().drop("date")
 
 
-def live_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The slot table of two event streams, in which late rows correct their slot."""
-    return slot_table(live_traffic(feed, messages, "ts", slot_start(), SLOT_LATE_DAYS))
+def slot_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The events of both logs that arrived in time to count in their slot."""
+    return _bucketed(combined_events(feed, messages), slot_start(), SLOT_LATE_DAYS)
 
 
-def live_traffic(
-    feed: DataFrame, messages: DataFrame, name: str, bucket: Column, late_days: int | None = None
-) -> DataFrame:
-    """The streaming form of `operators.events.traffic`, with the same exact user counts.
+def update_slots(events: DataFrame, state: BatchState) -> list[date]:
+    """Add a batch of `slot_events` to the slot table, and return the dates that it touched."""
+    return _add_traffic(events, state, SLOTS, slot_table)
 
-    Users are counted at their first sighting in a bucket, so the state has one small key per user
-    and no set that grows with the audience. With `late_days`, rows that arrive more than that many
-    days after the end of their date are left out, and the keys of closed dates expire.
-    """
-    logs, memory = [log.withColumn(name, bucket) for log in (feed, messages)], None
-    if late_days is not None:
-        in_time = F.col("arrived_at") < day_start(utc_date(), days_later=1 + late_days)
-        # The date itself, its late days, and one more for early clocks and files out of order.
-        logs, memory = [log.where(in_time) for log in logs], f"{late_days + 2} days"
-    return (
-        _first_sightings(*logs, name, memory)
-        .selectExpr(name, "int(in_feed) AS users_feed", "int(NOT in_feed) AS users_msg")
-        .unionByName(combined_events(*logs).select(name, *EVENT_COUNTS), allowMissingColumns=True)
-        .groupBy(name)
-        .agg(*totals(["users_feed", "users_msg", *EVENT_COUNTS]))
-    )
 
-
-def _first_sightings(
-    feed: DataFrame, messages: DataFrame, bucket: str, memory: str | None
-) -> DataFrame:
-    """One row per bucket, log and user. With `memory`, it is forgotten that long after arriving.
-
-    Each log's files must then come in arrival order to within that time. Watermarks follow
-    `arrived_at`, as one client with a wrong clock could push `event_time` years ahead. Each log has
-    its own, so that one whose delivery stalls is not overtaken by the other.
-    """
-
-    def sightings(log: DataFrame, in_feed: bool) -> DataFrame:
-        seen = _thinned(attributed(log), bucket).withColumn("in_feed", F.lit(in_feed))
-        return seen.withWatermark("arrived_at", memory) if memory else seen
-
-    both = sightings(feed, True).unionByName(sightings(messages, False))
-    key = [bucket, "in_feed", "user_id"]
-    return both.dropDuplicatesWithinWatermark(key) if memory else both.dropDuplicates(key)
+def _bucketed(events: DataFrame, start: Column, late_days: int | None) -> DataFrame:
+    """Combined events with `ts`, the start of their time bucket, unless they arrived too late."""
+    if late_days is not None:
+        events = events.where(F.col("arrived_at") < day_start(utc_date(), days_later=1 + late_days))
+    return events.select(start.alias("ts"), "log_name", "user_id", *EVENT_COUNTS)
 
 
-def _thinned(events: DataFrame, bucket: str) -> DataFrame:
-    """Keep one row per bucket and user of each Arrow batch, with the latest `arrived_at`.
+def _add_traffic(
+    events: DataFrame, state: BatchState, result: Layout, present: Callable[[DataFrame], DataFrame]
+) -> list[date]:
+    """The incremental form of `operators.events.traffic`. Returns the dates that it touched.
 
-    Streaming deduplication has no map-side step, so a hot account's rows would meet in one task.
+    A user counts at their first sighting in a bucket and log. Sightings are never forgotten, so the
+    counts are exact for any order and batching; a batch reads only those of its own dates.
     """
-    key = [bucket, "user_id"]
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(key, use_threads=False)
-            latest = groups.aggregate([("arrived_at", "max")]).select([*key, "arrived_at_max"])
-            yield from latest.rename_columns(batch.schema.names).to_batches()
-
-    narrow = events.select(*key, "arrived_at")
-    return narrow.mapInArrow(thin, narrow.schema)
+    per_user = events.groupBy("ts", "log_name", "user_id").agg(*totals(EVENT_COUNTS))
+    per_user = per_user.withColumn("date", utc_date("ts"))
+    per_user, touched = materialize_measured(per_user, date=F.collect_set("date"))
+    key = list(SIGHTINGS.columns)
+    sighted = per_user.where("user_id IS NOT NULL").select(*key)
+    unseen = materialize(sighted.join(state.earlier(SIGHTINGS, **touched), key, "left_anti"))
+    newcomers = unseen.selectExpr(
+        "date", "ts", "int(log_name = 'feed') AS users_feed", "1 - users_feed AS users_msg"
+    )
+    gains = per_user.unionByName(newcomers, allowMissingColumns=True)
+    gains = materialize(TRAFFIC.merge(gains.select(*TRAFFIC.columns)))
+    current = present(state.so_far(TRAFFIC, gains, **touched))
+    state.commit((SIGHTINGS, unseen), (TRAFFIC, gains), result=result, rows=current)
+    return touched["date"]

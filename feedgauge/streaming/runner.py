@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.session import materialize, on_one_machine
-from feedgauge.sources.inputs import stream_table
+from feedgauge.sources.files import Folder
+from feedgauge.sources.inputs import check_landed_files, stream_table
+from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.tables import PartitionedTable
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
-# Used unless the session says otherwise.
-_STREAM_DEFAULTS = {
-    # Per-user state lives off the heap, and a micro-batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result waits for a watermark, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Larger Arrow batches drop more repeats before the shuffle.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "200000",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -54,13 +46,31 @@ class Pace:
         checkpoint: str,
         output_mode: str = "append",
     ) -> None:
-        """Hand each micro-batch and its number to `sink`. After a failure the last one repeats."""
+        """Hand each micro-batch and its number to `sink`. After a failure the last one repeats.
+
+        A file that lacks or mistypes a column stops the stream with `SchemaError` before its
+        batch is read.
+        """
+        spark, refusals = stream.sparkSession, []
+
+        def check_and_sink(batch: DataFrame, number: int) -> None:
+            try:
+                check_landed_files(spark, list(_files_of_batch(spark, checkpoint, number)))
+            except SchemaError as error:
+                refusals.append(error)
+                raise
+            sink(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).trigger(**trigger)
-        with _stream_defaults(stream.sparkSession):
-            query = writer.start(checkpointLocation=checkpoint)
+        writer = stream.writeStream.foreachBatch(check_and_sink).outputMode(output_mode)
+        with _fitting_partitions(spark):
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if refusals:
+                raise refusals[0] from None
+            raise
         finally:
             query.stop()
 
@@ -78,18 +88,34 @@ def keep_current(table: PartitionedTable, rows: DataFrame) -> DataFrame:
     return result
 
 
+def _files_of_batch(spark: SparkSession, checkpoint: str, number: int) -> Iterator[str]:
+    """The URIs of a micro-batch's files, which Spark notes in the checkpoint before it runs.
+
+    Its rows cannot tell: those of a file that lacks a column may all have been filtered out.
+    """
+
+    def positions(batch: int) -> dict[int, int]:
+        lines = (Folder(spark, f"{checkpoint}/offsets").read_text(str(batch)) or "").splitlines()
+        offsets = enumerate(lines[2:])
+        return {source: json.loads(at)["logOffset"] for source, at in offsets if "logOffset" in at}
+
+    before = positions(number - 1)
+    for source, last in positions(number).items():
+        log = Folder(spark, f"{checkpoint}/sources/{source}")
+        for entry in range(before.get(source, -1) + 1, last + 1):
+            listing = log.read_text(str(entry)) or log.read_text(f"{entry}.compact")
+            files = map(json.loads, listing.splitlines()[1:])
+            yield from (file["path"] for file in files if file["batchId"] == entry)
+
+
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a stream starts; it keeps its own copy of them."""
-    settings = dict(_STREAM_DEFAULTS)
-    if on_one_machine(spark):
-        # Each partition opens a state store, and Spark's default of 200 swamps a few cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
+    """Spare a stream on one machine Spark's default of 200 partitions, which it would keep."""
+    unset = on_one_machine(spark) and spark.conf.get(_PARTITIONS, None) is None
+    if unset:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        if unset:
+            spark.conf.unset(_PARTITIONS)

@@ -1,31 +1,38 @@
 """Streams end with the batch result, however they are fed, stopped and restarted."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge.functions.times import SLOT
 from feedgauge.jobs import jobs_sql
 from feedgauge.plans import reports_sql
-from feedgauge.sources.outputs import ALERT_OUTBOX
+from feedgauge.sources.outputs import ALERT_OUTBOX, CUBE, SLOTS
+from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.streaming import streams_sql
 from feedgauge.streaming.alerts import stream_alerts
-from feedgauge.streaming.cube import stream_cube
+from feedgauge.streaming.cube import cube_events, stream_cube, update_cube
 from feedgauge.streaming.experiments import stream_experiment_monitor
 from feedgauge.streaming.ingest import stream_export_ingest
 from feedgauge.streaming.metrics import (
+    slot_events,
     stream_daily_kpis,
     stream_slot_metrics,
     stream_slot_users_approx,
 )
 from feedgauge.streaming.runner import Pace
+from feedgauge.streaming.state import BatchState
 from tests.compare import assert_same, records, run_sql, tuples
-from tests.failures import crash_after
+from tests.failures import Crash, crash_after, data_files
 from tests.tables import awkward_rows, event, message
 
 GROWING = ("feed_actions", "message_actions", "export_lines")
@@ -36,20 +43,10 @@ def shuffled_deliveries(rows):
     return [{name: shuffled[name][part::3] for name in GROWING} for part in range(3)]
 
 
-def deliveries_by_arrival(rows):
-    def part_of(row):
-        return sum(str(row["arrived_at"]) >= cut for cut in ("2022-09-22", "2022-10-02 01:00"))
-
-    return [
-        {name: [row for row in rows[name] if part_of(row) == part] for name in GROWING[:2]}
-        for part in range(3)
-    ]
-
-
-def run_with_a_crash(spark, tables, output, stream, deliver, writes):
+def run_with_a_crash(spark, tables, output, stream, writes):
     """Stream three deliveries. The second crashes after some writes, and the third resumes."""
     rows = awkward_rows(events=2000)
-    first, second, third = deliver(rows)
+    first, second, third = shuffled_deliveries(rows)
     data_dir = tables.land(**first, experiments=rows["experiments"])
     stream(spark, data_dir, output)
     tables.land(**second)
@@ -60,26 +57,24 @@ def run_with_a_crash(spark, tables, output, stream, deliver, writes):
 
 
 @pytest.mark.parametrize(
-    ("stream", "deliver", "writes", "sql"),
+    ("stream", "writes", "sql"),
     [
-        (stream_slot_metrics, deliveries_by_arrival, 1, streams_sql.LIVE_SLOTS),
-        (stream_alerts, deliveries_by_arrival, 1, streams_sql.STANDING_ALERTS),
-        (stream_daily_kpis, shuffled_deliveries, 1, reports_sql.APP_KPIS),
-        (stream_experiment_monitor, shuffled_deliveries, 1, streams_sql.EXPERIMENT_TESTS),
-        (stream_export_ingest, shuffled_deliveries, 2, streams_sql.STORED_LINE_COUNTS),
-        (stream_cube, shuffled_deliveries, 4, jobs_sql.CUBE_HISTORY),
+        (stream_slot_metrics, 1, streams_sql.LIVE_SLOTS),
+        (stream_alerts, 4, streams_sql.STANDING_ALERTS),
+        (stream_daily_kpis, 1, reports_sql.APP_KPIS),
+        (stream_experiment_monitor, 1, streams_sql.EXPERIMENT_TESTS),
+        (stream_export_ingest, 2, streams_sql.STORED_LINE_COUNTS),
+        (stream_cube, 4, jobs_sql.CUBE_HISTORY),
     ],
     ids=["slots", "alerts", "daily", "experiments", "ingest", "cube"],
 )
-def test_nothing_is_lost_or_counted_twice(spark, tables, output, stream, deliver, writes, sql):
-    result, data_dir = run_with_a_crash(spark, tables, output, stream, deliver, writes)
+def test_nothing_is_lost_or_counted_twice(spark, tables, output, stream, writes, sql):
+    result, data_dir = run_with_a_crash(spark, tables, output, stream, writes)
     assert_same(result, run_sql(sql, data_dir))
 
 
 def test_estimated_slot_users_hold_across_a_crash(spark, tables, output):
-    result, data_dir = run_with_a_crash(
-        spark, tables, output, stream_slot_users_approx, shuffled_deliveries, writes=1
-    )
+    result, data_dir = run_with_a_crash(spark, tables, output, stream_slot_users_approx, writes=1)
     exact = " UNION ALL ".join(
         f"""SELECT '{log}' AS log_name, time_bucket(INTERVAL 15 MINUTES, event_time) AS ts,
                    count(*) AS n_rows, count(DISTINCT user_id) AS users
@@ -153,3 +148,109 @@ def test_a_wrong_client_clock_does_not_make_later_rows_late(spark, tables, outpu
         data_dir = tables.land(feed_actions=[event(user, now)])
     slots = stream_slot_metrics(spark, data_dir, output, Pace(files_per_batch=1))
     assert tuples(slots, "ts", "users_feed", "views") == [(now, 2, 3)]
+
+
+def test_a_user_with_a_fast_clock_is_not_counted_again_weeks_later(spark, tables, output):
+    tables.land(message_actions=[message(1, 2, "2022-09-30")])
+    early = event(1, "2022-09-30", arrived_at=datetime(2022, 9, 12))
+    for row in (early, event(2, "2022-09-20"), event(2, "2022-09-21"), event(1, "2022-09-30")):
+        data_dir = tables.land(feed_actions=[row])
+    slots = stream_slot_metrics(spark, data_dir, output, Pace(files_per_batch=1))
+    assert tuples(slots, "ts", "users_feed", "views") == [(datetime(2022, 9, 30), 1, 2)]
+
+
+def test_the_sample_dealt_row_by_row_gives_the_same_slots_and_alerts(spark, sample_dir, tmp_path):
+    for log in GROWING[:2]:
+        rows, folder = pq.read_table(f"{sample_dir}/{log}.parquet"), tmp_path / f"{log}.parquet"
+        folder.mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], folder / f"part-{part}.parquet")
+    warehouse = Warehouse(spark, str(tmp_path / "output"))
+    alerts = stream_alerts(spark, str(tmp_path), warehouse, Pace(files_per_batch=1))
+    assert_same(alerts, run_sql(streams_sql.STANDING_ALERTS, sample_dir))
+    assert_same(warehouse.table(SLOTS).read(), run_sql(streams_sql.LIVE_SLOTS, sample_dir))
+
+
+def test_a_late_slot_revises_alerts_across_sparse_dates_and_leaves_the_rest(spark, tables, output):
+    days = [datetime(2022, 1, 1) + timedelta(days=3 * number) for number in range(40)]
+    data_dir = tables.land(
+        feed_actions=[event(1, day) for n, day in enumerate(days) for _ in range(1 + (n % 9 == 8))],
+        message_actions=[message(1, 2, day) for day in days],
+    )
+    before = stream_alerts(spark, data_dir, output).count()
+    slot_files = data_files(f"{output}/slots.parquet")
+    tables.land(feed_actions=[event(1, day) for day in days[19:21] for _ in range(30)])
+    standing = stream_alerts(spark, data_dir, output)
+    assert_same(standing, run_sql(streams_sql.STANDING_ALERTS, data_dir))
+    assert before == 4 and (days[26],) not in tuples(standing, "ts")
+    assert len(slot_files - data_files(f"{output}/slots.parquet")) == 2
+
+
+def test_each_log_is_scanned_once_and_without_python(spark, awkward_dir, capsys):
+    slot_events(*Pace().read_logs(spark, awkward_dir)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("StreamingRelation") == 2 and not re.search("Python|Arrow|Watermark", plan)
+
+
+def test_a_cube_batch_reads_little_and_survives_a_crash_after_any_write(spark, tables, output):
+    warehouse, days = Warehouse(spark, output), [datetime(2022, 9, day) for day in (1, 2, 3)]
+    earlier, read = BatchState.earlier, {}
+
+    def absorb(number, feed, messages):
+        events = cube_events(tables.feed(feed), tables.messages(messages))
+        update_cube(events, BatchState(warehouse, "cube", number))
+
+    def recorded(state, layout, **among):
+        read[layout.name] = records(earlier(state, layout, **among))
+        return earlier(state, layout, **among)
+
+    feed = [event(1, datetime(2022, 9, day)) for day in range(1, 9)]
+    messages = [message(user, user + 1, day) for user in range(300) for day in days[:2]]
+    absorb(0, feed, messages)
+    for number in range(1, 6):
+        # Every batch brings a new profile, which also changes the two earlier days.
+        batch = [event(number, days[2])], [message(number, 0, days[2], age=number)]
+        feed, messages = feed + batch[0], messages + batch[1]
+        with pytest.raises(Crash), crash_after(writes=number), one_write_at_a_time():
+            absorb(number, *batch)
+        with patch.object(BatchState, "earlier", recorded):
+            absorb(number, *batch)
+    assert {row["event_date"].day for row in read["pairs"]} == {3}
+    assert {row["event_date"].day for row in read["totals"]} == {1, 2, 3}
+    # The buckets of the last batch's sender and receiver, and of the sender alone.
+    assert len({row["bucket"] for row in read["profiles"]}) == 2
+    assert len({row["bucket"] for row in read["message_counts"]}) == 1
+    data_dir = tables.land(feed_actions=feed, message_actions=messages)
+    assert_same(warehouse.table(CUBE).read(), run_sql(jobs_sql.CUBE_HISTORY, data_dir))
+
+
+def one_write_at_a_time():
+    """Make a batch's writes follow each other, so that a crash prevents the later ones."""
+    return patch("feedgauge.streaming.state.concurrently", lambda _, *steps: [s() for s in steps])
+
+
+def test_an_experiment_registered_later_sees_its_earlier_events(spark, tables, output):
+    entry = {"control_group": 1, "treatment_group": 2, "start_date": date(2022, 9, 1)}
+    views = [event(user, "2022-09-22", exp_group=1 + user % 2) for user in range(6)] * 3
+    data_dir = tables.land(feed_actions=views, experiments=[{**entry, "experiment_id": 1}])
+    # Likes come in two deliveries; the arms vary in between, but not in the end.
+    for users in (views[:3], views[3:6]):
+        tables.land(feed_actions=[{**view, "action": "like"} for view in users])
+        tests = stream_experiment_monitor(spark, data_dir, output)
+    constant = (3, 3, pytest.approx(1 / 3), pytest.approx(1 / 3), None, None, None)
+    assert tuples(tests) == [(1, *constant)]
+    tables.land(experiments=[{**entry, "experiment_id": 2}])
+    tests = stream_experiment_monitor(spark, data_dir, output)
+    assert tuples(tests) == [(1, *constant), (2, *constant)]
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_before_any_write(spark, tables, output):
+    data_dir = tables.land(
+        feed_actions=[event(1, "2022-10-01")], message_actions=[message(1, 2, "2022-10-01")]
+    )
+    stream_daily_kpis(spark, data_dir, output)
+    written, folder = data_files(output), Path(data_dir, "feed_actions.parquet")
+    pq.write_table(pq.read_table(folder).drop_columns("user_id"), folder / "part-1 bad.parquet")
+    with pytest.raises(SchemaError, match="part-1 bad.parquet: user_id is missing"):
+        stream_daily_kpis(spark, data_dir, output)
+    assert data_files(output) == written
