@@ -6,7 +6,7 @@ Each scans the feed once and works from the materialized per-user table after th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,16 @@ from feedgauge.operators.experiments.resampling import (
     false_positive_rate,
     subsample_tests,
 )
-from feedgauge.operators.experiments.study import SMOOTHING, Pair, Study
-from feedgauge.operators.experiments.users import BUCKETS, arm_summary, bucket_ctr
-from feedgauge.operators.reshape import by_metric, for_each
-from feedgauge.operators.stats.histograms import estimated_auto_bins, histogram
-from feedgauge.operators.stats.two_sample import mann_whitney, welch_ttest
+from feedgauge.operators.experiments.study import SMOOTHING, Pair, Study, experiment_events
+from feedgauge.operators.experiments.summaries import (
+    ab_summary,
+    ctr_and_linearized_likes,
+    ctr_variants,
+    linearization_comparison,
+)
+from feedgauge.operators.experiments.users import BUCKETS, arm_summary, user_ctr
+from feedgauge.operators.reshape import by_metric
+from feedgauge.operators.stats.histograms import histogram
 from feedgauge.periods import Period
 from feedgauge.session import concurrently, materialize
 from feedgauge.sources.inputs import read_feed
@@ -36,6 +41,7 @@ from feedgauge.sources.warehouse import Layout, Output, Warehouse
 HISTOGRAM_BINS = {"p_value": 100, "smoothed_ctr": 50, "bootstrap_ctr": 50, "bucket_ctr": 20}
 # Metrics whose arms are binned each on its own range; the others share their edges.
 SEPARATE_RANGES = ("smoothed_ctr", "bootstrap_ctr")
+_SERIES = ("control", "treatment", "metric")
 
 
 def aa_test_job(
@@ -52,12 +58,18 @@ def aa_test_job(
 
     Stores histograms of CTR and of the subsample p-values, which should be flat.
     """
-    study = Study.of_feed(read_feed(spark, data_dir), period, [pair]).materialized()
-    tests = materialize(subsample_tests(study.units, pair, size, replicates, seed))
-    values = [by_metric(study.units, ["exp_group"], ["ctr"]), by_metric(tests, [], ["p_value"])]
-    _Analysis(spark, output, "aa", period, [pair]).store_histograms(_of_pair(values, pair))
+    users = _users(spark, data_dir, period, [pair])
+    tests, ctr_bins = concurrently(
+        spark,
+        lambda: materialize(subsample_tests(users, pair, size, replicates, seed)),
+        lambda: _automatic_bins(_of_pair(by_metric(users, ["exp_group"], ["ctr"]), pair)),
+    )
+    p_values = _of_pair(by_metric(tests, [], ["p_value"]), pair)
+    p_value_bins = _fixed_bins(p_values.withColumn("exp_group", F.lit(None).cast("int")))
+    _Analysis(spark, output, "aa", period, [pair]).store(HISTOGRAMS, ctr_bins, p_value_bins)
 
-    whole = study.welch("ctr").selectExpr("n_control AS n_a", "n_treatment AS n_b", "t", "p_value")
+    whole = Study.of_units(users, [pair]).welch("ctr")
+    whole = whole.selectExpr("n_control AS n_a", "n_treatment AS n_b", "t", "p_value")
     halves = whole.unionByName(false_positive_rate(tests), allowMissingColumns=True)
     return halves.selectExpr(*(f"max({name}) AS {name}" for name in halves.columns))
 
@@ -77,29 +89,35 @@ def ab_test_job(
 
     Stores the arm sizes, the bootstrap replicates, and histograms of all these measures.
     """
-    study = Study.of_feed(read_feed(spark, data_dir), period, [pair]).with_ratio_metrics(alpha)
-    users = study.materialized().units
+    users = _users(spark, data_dir, period, [pair])
     analysis = _Analysis(spark, output, "ab", period, [pair])
-    differences = bootstrap_differences(users, [pair], replicates, seed)
-    bootstrap, bucketed, _ = concurrently(
-        spark,
-        lambda: materialize(differences.where(f"replicate != {OBSERVED}")),
-        lambda: materialize(bucket_ctr(users, buckets)),
-        lambda: analysis.store(ARM_SIZES, arm_summary(users)),
-    )
-    values = by_metric(users, ["exp_group"], ["ctr", "smoothed_ctr"]).unionByName(
-        by_metric(bucketed, ["exp_group"], ["bucket_ctr"])
-    )
-    resampled = bootstrap.selectExpr(
-        """stack(3, control, 'bootstrap_ctr', ctr_control,
-                    treatment, 'bootstrap_ctr', ctr_treatment,
-                    NULL, 'bootstrap_diff', diff) AS (exp_group, metric, value)"""
-    )
+
+    def store_distributions() -> None:
+        differences = bootstrap_differences(users, [pair], replicates, seed)
+        bootstrap, measured = concurrently(
+            spark,
+            lambda: materialize(differences.where(f"replicate != {OBSERVED}")),
+            lambda: materialize(ctr_variants(Study.of_units(users, [pair]), alpha, buckets)),
+        )
+        resampled = bootstrap.selectExpr(
+            """stack(3, control, 'bootstrap_ctr', ctr_control,
+                        treatment, 'bootstrap_ctr', ctr_treatment,
+                        NULL, 'bootstrap_diff', diff) AS (exp_group, metric, value)"""
+        )
+        values = measured.unionByName(_of_pair(resampled, pair))
+        *histograms, _ = concurrently(
+            spark,
+            partial(_automatic_bins, values),
+            partial(_fixed_bins, values),
+            partial(analysis.store, BOOTSTRAP_REPLICATES, bootstrap),
+        )
+        analysis.store(HISTOGRAMS, *histograms)
+
     tests, *_ = concurrently(
         spark,
-        lambda: _five_tests(values, study.comparisons, pair),
-        lambda: analysis.store(BOOTSTRAP_REPLICATES, bootstrap),
-        lambda: analysis.store_histograms(_of_pair([values, resampled], pair)),
+        lambda: materialize(ab_summary(users, *pair, alpha, buckets)),
+        lambda: analysis.store(ARM_SIZES, arm_summary(users)),
+        store_distributions,
     )
     return tests
 
@@ -115,13 +133,15 @@ def linearized_likes_job(
 
     Stores histograms of both metrics.
     """
-    users = Study.of_feed(read_feed(spark, data_dir), period, pairs).with_ratio_metrics()
-    study = users.materialized().per_metric(["ctr", "linearized_likes"], keep=["control_ctr"])
-    _Analysis(spark, output, "linearized", period, pairs).store_histograms(study.units)
-    tests = study.welch(also=[F.expr("max(control_ctr) AS control_ctr")])
-    return tests.select(
-        *study.keys, "control_ctr", "n_control", "n_treatment", "t", "dof", "p_value"
+    users = _users(spark, data_dir, period, pairs)
+    analysis = _Analysis(spark, output, "linearized", period, pairs)
+    values = ctr_and_linearized_likes(Study.of_units(users, pairs)).units
+    tests, _ = concurrently(
+        spark,
+        lambda: materialize(linearization_comparison(users, pairs)),
+        lambda: analysis.store(HISTOGRAMS, _automatic_bins(values)),
     )
+    return tests
 
 
 class _Analysis:
@@ -133,43 +153,40 @@ class _Analysis:
         self._warehouse = Warehouse.at(spark, output)
         self._name = "_".join([kind, str(period), *(f"{a}v{b}" for a, b in pairs)])
 
-    def store(self, layout: Layout, rows: DataFrame) -> None:
-        named = rows.withColumn("analysis", F.lit(self._name))
+    def store(self, layout: Layout, *parts: DataFrame) -> None:
+        named = reduce(DataFrame.unionByName, parts).withColumn("analysis", F.lit(self._name))
         self._warehouse.table(layout).replace_partitions(named)
 
-    def store_histograms(self, values: DataFrame) -> None:
-        listed = ", ".join(f"'{metric}', {count}" for metric, count in HISTOGRAM_BINS.items())
-        own_range = F.when(F.col("metric").isin(*SEPARATE_RANGES), F.col("exp_group"))
-        counts = histogram(
-            values.withColumn("range_of", own_range),
-            "value",
-            F.coalesce(F.expr(f"map({listed})[metric]"), estimated_auto_bins()),
-            by=["control", "treatment", "metric", "range_of"],
-            split=["exp_group"],
-        )
-        self.store(HISTOGRAMS, counts)
+
+def _users(spark: SparkSession, data_dir: str, period: Period, pairs: Sequence[Pair]) -> DataFrame:
+    feed = read_feed(spark, data_dir, period)
+    return materialize(user_ctr(experiment_events(feed, period, pairs)))
 
 
-def _of_pair(parts: Sequence[DataFrame], pair: Pair) -> DataFrame:
-    """Stack long-form values and label them with their pair of arms."""
-    values = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+def _of_pair(values: DataFrame, pair: Pair) -> DataFrame:
+    """Label long-form values with their pair of arms."""
     return values.withColumns({"control": F.lit(pair[0]), "treatment": F.lit(pair[1])})
 
 
-def _five_tests(values: DataFrame, comparison: DataFrame, pair: Pair) -> DataFrame:
-    suites = (
-        ("welch", welch_ttest, "t", ["ctr", "smoothed_ctr", "bucket_ctr"]),
-        ("mann_whitney", mann_whitney, "u", ["ctr", "bucket_ctr"]),
+def _automatic_bins(values: DataFrame) -> DataFrame:
+    """Histograms of the metrics without `HISTOGRAM_BINS`.
+
+    Only filled bins are listed, since one outlier can make the rule ask for millions.
+    """
+    chosen = values.where(~F.col("metric").isin(*HISTOGRAM_BINS))
+    return histogram(chosen, "value", by=_SERIES, split=["exp_group"])
+
+
+def _fixed_bins(values: DataFrame) -> DataFrame:
+    """Histograms of the metrics with `HISTOGRAM_BINS`, empty bins included."""
+    listed = ", ".join(f"'{metric}', {count}" for metric, count in HISTOGRAM_BINS.items())
+    own_range = F.when(F.col("metric").isin(*SEPARATE_RANGES), F.col("exp_group"))
+    counts = histogram(
+        values.where(F.col("metric").isin(*HISTOGRAM_BINS)).withColumn("range_of", own_range),
+        "value",
+        F.expr(f"map({listed})[metric]"),
+        by=[*_SERIES, "range_of"],
+        split=["exp_group"],
+        keep_empty=True,
     )
-    results = []
-    for name, test, statistic, metrics in suites:
-        tested = test(
-            values.where(F.col("metric").isin(metrics)),
-            "value",
-            *pair,
-            by=["metric"],
-            groups=for_each(comparison, "metric", metrics),
-        )
-        labels = ("metric", f"'{name}' AS test", "n_control", "n_treatment")
-        results.append(tested.selectExpr(*labels, f"{statistic} AS statistic", "p_value"))
-    return reduce(DataFrame.unionByName, results)
+    return counts.drop("range_of")

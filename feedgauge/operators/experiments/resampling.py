@@ -30,6 +30,7 @@ OBSERVED = 0
 """The replicate number of the data as it is, with every weight 1."""
 
 _DRAWS_PER_BATCH = 100_000
+_CELLS_PER_ARM = 1024
 
 Draw = Callable[[np.random.Generator, int], np.ndarray]
 """Given a generator and a cell's number of users: their total weight in every replicate."""
@@ -61,17 +62,38 @@ def subsample_tests(
     replicates times size, not their product.
     """
     eligible = users.where(F.col("exp_group").isin(list(pair)) & F.col(value).isNotNull())
-    placed = numbered(eligible.select("exp_group", "user_id", value), ["exp_group", "user_id"])
-    sizes = dict(placed.groupBy("exp_group").count().collect())
-    spans = [(sum(sizes[a] for a in sizes if a < arm), sizes.get(arm, 0)) for arm in pair]
-    population = broadcast_within(placed.select("position", value), sum(sizes.values()))
+    arms = sorted(set(pair))
+    population, measured = materialize_measured(
+        number_in_cells(eligible, arms).select("ticket", "is_last", value),
+        lasts=F.expr("collect_list(if(is_last, ticket, NULL))"),
+    )
+    sizes = np.zeros(len(arms) * _CELLS_PER_ARM, np.int64)
+    ranks, cells = np.divmod(np.array(measured["lasts"], np.int64), len(sizes))
+    sizes[cells] = ranks + 1
+    population = broadcast_within(population.drop("is_last"), int(sizes.sum()))
 
     numbers = users.sparkSession.range(1, replicates + 1).selectExpr("int(id) AS replicate")
-    samples = _draw_positions(numbers, spans, size, seed).join(population, "position")
-    undrawn = None if sizes else numbers
+    drawn = _draw_tickets(numbers, sizes, [arms.index(arm) for arm in pair], size, seed)
+    samples = drawn.join(population, "ticket")
+    undrawn = None if sizes.any() else numbers
     return welch_ttest(samples, value, 0, 1, by=["replicate"], group="side", groups=undrawn)
 
 
+def number_in_cells(users: DataFrame, arms: Sequence[int]) -> DataFrame:
+    """Add a `ticket` that holds a user's hash cell and rank in it, and mark each cell's last.
+
+    Uniform draws need no order across an arm, so this takes one shuffle and no sampling.
+    """
+    arm = f"(array_position(array({', '.join(map(str, arms))}), exp_group) - 1)"
+    cell = f"{arm} * {_CELLS_PER_ARM} + pmod(xxhash64(user_id), {_CELLS_PER_ARM}) AS cell"
+    in_order = "OVER (PARTITION BY cell ORDER BY user_id)"
+    return users.selectExpr("*", cell).selectExpr(
+        *users.columns,
+        f"(row_number() {in_order} - 1L) * {len(arms) * _CELLS_PER_ARM} + cell AS ticket",
+        f"lead(cell) {in_order} IS NULL AS is_last",
+    )
+
+
 def false_positive_rate(tests: DataFrame, alpha: float = 0.05) -> DataFrame:
     """The share of A/A tests that come out significant. A sound split gives about `alpha`."""
     return tests.selectExpr(
@@ -166,10 +188,13 @@ def rerandomization_test(
     )
 
 
-def _draw_positions(
-    numbers: DataFrame, spans: Sequence[tuple[int, int]], size: int, seed: int
+def _draw_tickets(
+    numbers: DataFrame, cell_sizes: np.ndarray, arms: Sequence[int], size: int, seed: int
 ) -> DataFrame:
-    """For every replicate and `side`, `size` different positions from its (first, count) span."""
+    """For every replicate and `side`, `size` different tickets from the cells of its arm."""
+    starts = np.cumsum(cell_sizes) - cell_sizes
+    arm_sizes = cell_sizes.reshape(-1, _CELLS_PER_ARM).sum(axis=1)
+    spans = [(int(starts[arm * _CELLS_PER_ARM]), int(arm_sizes[arm])) for arm in arms]
     takes = [min(size, count) for _, count in spans]
     sides = np.repeat(np.arange(len(spans), dtype=np.int8), takes)
     per_batch = max(1, _DRAWS_PER_BATCH // max(1, len(sides)))
@@ -180,19 +205,21 @@ def _draw_positions(
                 replicates = batch["replicate"].slice(start, per_batch).to_numpy()
                 generators = (np.random.default_rng([seed % 2**64, int(r)]) for r in replicates)
                 positions = [
-                    first + generator.choice(count, take, replace=False, shuffle=False)
+                    first + np.sort(generator.choice(count, take, replace=False, shuffle=False))
                     for generator in generators
                     for (first, count), take in zip(spans, takes)
                 ]
+                drawn = np.concatenate(positions)
+                cells = np.searchsorted(starts, drawn, "right") - 1
                 yield pa.record_batch(
                     {
                         "replicate": np.repeat(replicates, len(sides)),
                         "side": np.tile(sides, len(replicates)),
-                        "position": np.concatenate(positions),
+                        "ticket": (drawn - starts[cells]) * len(starts) + cells,
                     }
                 )
 
-    return numbers.mapInArrow(draw, "replicate int, side tinyint, position bigint")
+    return numbers.mapInArrow(draw, "replicate int, side tinyint, ticket bigint")
 
 
 def _replicate_sums(cells: DataFrame, values: Sequence[str], draw: Draw, seed: int) -> DataFrame:

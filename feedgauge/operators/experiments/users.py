@@ -37,10 +37,12 @@ def arm_summary(users: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFra
     )
 
 
-def bucket_ctr(users: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def bucket_ctr(
+    users: DataFrame, buckets: int = BUCKETS, by: Sequence[str] = ("exp_group",)
+) -> DataFrame:
     """Pool each arm's users into stable hash buckets, whose CTRs are close to normal."""
     bucket = hash_bucket("user_id", buckets).alias("bucket")
-    return users.groupBy("exp_group", bucket).agg(
+    return users.groupBy(*by, bucket).agg(
         F.expr("count(*) AS users"), *totals(["likes", "views"]), pooled_ctr().alias("bucket_ctr")
     )
 

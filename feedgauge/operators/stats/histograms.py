@@ -33,8 +33,8 @@ def histogram(
     constant group has one bin.
 
     `bins` is a number, `"auto"` for the finer of Sturges' and the Freedman-Diaconis rule on exact
-    quartiles, or an expression per `by` group, such as `estimated_auto_bins()`. Unless it is
-    `"auto"`, `rows` is read twice and should be materialized.
+    quartiles, or an expression per `by` group. Unless it is `"auto"`, `rows` is read twice and
+    should be materialized. Bins without values are listed only with `keep_empty`.
     """
     if isinstance(bins, int) and bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
@@ -70,12 +70,6 @@ def histogram(
     )
 
 
-def estimated_auto_bins() -> Column:
-    """The `"auto"` rule on estimated quartiles: close enough for a chart, and it needs no sort."""
-    quartiles = F.percentile_approx("value", [0.25, 0.75])
-    return _auto_bins(quartiles[1] - quartiles[0])
-
-
 def _auto_bins(iqr: Column) -> Column:
     # The bit length of n - 1 is log2(n) rounded up, free of floating-point error.
     sturges = F.expr("length(bin(sum(n) - 1)) + 1")
