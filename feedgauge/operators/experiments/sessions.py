@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.measures import likes_and_views, totals
 from feedgauge.functions.times import slot_start
 from feedgauge.operators.events import attributed
 
@@ -14,12 +15,11 @@ SESSION_GAP = timedelta(minutes=30)
 SESSION_METRICS = ("sessions", "minutes", "events_per_session")
 
 
-def user_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """`SESSION_METRICS` of each user in each arm. A pause of `gap` or more ends a session.
+def feed_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per session of a user in an arm. A pause longer than `gap` ends a session.
 
-    `minutes` sums the sessions' lengths from first to last event. Events are never sorted: no
-    session can end inside a slot as wide as the gap, so each slot's first and last time are enough,
-    and even an account that never pauses has only one row per slot.
+    Events are never sorted: no session can end inside a slot as wide as the gap, so each slot's
+    first and last time are enough, and even an account that never pauses has one row per slot.
     """
     slots = (
         attributed(feed)
@@ -27,17 +27,34 @@ def user_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .agg(
             F.expr("min(unix_micros(event_time)) AS opens"),
             F.expr("max(unix_micros(event_time)) AS closes"),
-            F.expr("count(*) AS events"),
+            F.expr("count(*) AS n_rows"),
+            *likes_and_views(),
+        )
+    )
+    in_order = "OVER (PARTITION BY exp_group, user_id ORDER BY opens)"
+    after_pause = f"opens - lag(closes) {in_order} > {gap // timedelta(microseconds=1)}"
+    return (
+        slots.selectExpr("*", f"{after_pause} AS after_pause")
+        .selectExpr("*", f"count(if(after_pause, 1, NULL)) {in_order} AS visit")
+        .groupBy("exp_group", "user_id", "visit")
+        .agg(
+            F.expr("timestamp_micros(min(opens)) AS session_start"),
+            F.expr("timestamp_micros(max(closes)) AS session_end"),
+            F.expr("(max(closes) - min(opens)) / 1e6 AS seconds"),
+            *totals(["n_rows", "likes", "views"]),
         )
+        .drop("visit")
     )
-    pause = "opens - lag(closes) OVER (PARTITION BY exp_group, user_id ORDER BY opens)"
-    bridged = f"if({pause} < {gap // timedelta(microseconds=1)}, {pause}, NULL) AS bridged"
+
+
+def user_sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """`SESSION_METRICS` of each user in each arm. `minutes` sums the sessions' lengths."""
     return (
-        slots.selectExpr("*", bridged)
+        feed_sessions(feed, gap)
         .groupBy("exp_group", "user_id")
         .agg(
-            F.expr("count_if(bridged IS NULL) AS sessions"),
-            F.expr("sum(closes - opens + coalesce(bridged, 0)) / 60e6 AS minutes"),
-            F.expr("sum(events) / count_if(bridged IS NULL) AS events_per_session"),
+            F.expr("count(*) AS sessions"),
+            F.expr("sum(unix_micros(session_end) - unix_micros(session_start)) / 60e6 AS minutes"),
+            F.expr("avg(n_rows) AS events_per_session"),
         )
     )

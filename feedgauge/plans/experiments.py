@@ -251,6 +251,11 @@ def messenger_guardrail_test(
     return tests.select("metric", *_SIZES, *_MEANS, *_WELCH)
 
 
+def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit to the feed, with its length and activity."""
+    return sessions.feed_sessions(read_feed(spark, data_dir))
+
+
 def session_guardrail_test(
     spark: SparkSession, data_dir: str, period: Period = AB_WEEK, pairs: Sequence[Pair] = AB_PAIRS
 ) -> DataFrame:

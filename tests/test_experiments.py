@@ -6,11 +6,15 @@ import numpy as np
 import pytest
 
 from feedgauge.defaults import AB_WEEK
+from feedgauge.jobs import jobs_sql
+from feedgauge.operators.events import during
 from feedgauge.operators.experiments import effects, health
 from feedgauge.operators.experiments.sessions import user_sessions
 from feedgauge.operators.experiments.study import Study
+from feedgauge.operators.experiments.summaries import ab_summary, linearization_comparison
 from feedgauge.operators.experiments.users import user_ctr
-from tests.compare import only, tuples
+from feedgauge.sources.inputs import read_feed
+from tests.compare import assert_same, only, run_sql, tuples
 from tests.tables import event, message
 
 
@@ -85,12 +89,31 @@ def test_messages_count_from_the_instant_of_exposure(tables):
     assert tuples(units) == [(1, 1, 3, 1, 2), (1, 2, 0, 0, 0)]
 
 
-def test_a_pause_of_half_an_hour_ends_a_session(tables):
-    times = ["10:20", "10:20", "10:49:59", "11:10", "11:40", "23:59"]
+def test_only_a_pause_of_over_half_an_hour_ends_a_session(tables):
+    times = ["10:20", "10:20", "10:50", "11:10", "11:40:00.000001", "23:59"]
     found = user_sessions(tables.feed([event(1, f"2022-09-22 {time}") for time in times]))
     assert tuples(found) == [(1, 1, 3, 50.0, 2.0)]
 
 
+def test_a_planted_effect_is_seen_to_fade_with_the_days_since_exposure(tables):
+    draws, feed, lift = np.random.default_rng(24), [], [0.24, 0.12, 0.06, 0]
+    for user in range(800):
+        for offset, gain in enumerate(lift):
+            row = event(user, f"2022-09-{21 + user % 3 + offset}", exp_group=1 + user % 2)
+            likes = draws.binomial(10, 0.2 + gain * (user % 2))
+            feed += [row] * 10 + [{**row, "action": "like"}] * likes
+    found = effects.pooled_ctr_test(Study.by_exposure_age(tables.feed(feed), AB_WEEK, [(1, 2)]))
+    changes = [diff for _, diff in tuples(found, "day_offset", "diff")]
+    assert changes[:4] == pytest.approx(lift, abs=0.03) and changes[4:] == [None] * 3
+
+
+def test_the_summaries_work_on_any_table_of_users(spark, awkward_dir):
+    users = user_ctr(during(read_feed(spark, awkward_dir), AB_WEEK)).drop("ctr")
+    assert_same(ab_summary(users, 1, 2), run_sql(jobs_sql.AB_TESTS, awkward_dir))
+    compared = linearization_comparison(users, [(0, 3), (1, 2)])
+    assert_same(compared, run_sql(jobs_sql.LINEARIZATION_TESTS, awkward_dir))
+
+
 def test_looking_daily_fools_the_plain_test_but_not_the_sequential_one(spark):
     """200 experiments without an effect, each gaining 30 users per arm on each of 12 days."""
     keys = ["experiment", "0 AS control", "1 AS treatment"]

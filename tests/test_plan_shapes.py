@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.cli import commands
+from feedgauge.operators.experiments.resampling import number_in_cells
 from feedgauge.operators.joins import BROADCAST_ROWS, broadcast_within, hot_keys, salted_join
 from feedgauge.plans.experiments import user_ctr
 from feedgauge.sources.inputs import read_feed
@@ -26,6 +27,7 @@ ONE_PASS = [
     "rolling_active_users",
     "cube_with_registry_profiles",
     "user_activity",
+    "feed_sessions",
 ]
 
 
@@ -71,3 +73,10 @@ def test_salting_spreads_identical_rows_of_a_hot_key(spark, like_a_cluster, how)
     assert_same(joined, facts.join(lookup, "key", how))
     loads = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert max(loads) < 0.25 * sum(loads)
+
+
+def test_users_are_numbered_for_subsampling_in_one_exchange(spark, like_a_cluster, capsys):
+    users = spark.range(0, 5000, numPartitions=4).selectExpr("id AS user_id", "id % 2 AS exp_group")
+    numbered = number_in_cells(users, [0, 1])
+    assert final_plan(numbered, capsys).count("Exchange") == 1
+    assert numbered.select("ticket").distinct().count() == 5000
