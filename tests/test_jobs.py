@@ -1,24 +1,30 @@
 """What the jobs write, and that reruns and retries leave the same."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import CHECK_TIME
 from feedgauge.jobs import experiments, jobs_sql, schedule
 from feedgauge.jobs.alerts import anomaly_alert_job
+from feedgauge.jobs.assignment import arm_assignment_job
+from feedgauge.jobs.decisions import experiment_decision_job
+from feedgauge.jobs.event_store import event_store_job
 from feedgauge.jobs.ingest import export_ingest
 from feedgauge.jobs.reports import app_report_job, feed_report_job
+from feedgauge.operators.experiments.assignment import STRATUM
+from feedgauge.plans.experiments import linearized_likes
 from feedgauge.plans.reports import feed_kpis_history
 from feedgauge.session import concurrently
 from feedgauge.sources import outputs
 from feedgauge.sources.warehouse import Warehouse
-from tests.compare import assert_same, only, run_sql, tuples
-from tests.failures import Crash, crash_after
+from tests.compare import assert_same, only, records, run_sql, tuples
+from tests.failures import Crash, crash_after, data_files
 from tests.tables import event, message
 
 SCHEDULED_TABLES = (
@@ -115,9 +121,10 @@ def test_a_later_check_of_the_same_slot_publishes_no_second_alert(spark, tables,
 
 
 def histograms(spark, output):
-    """Per metric: the values counted, and the number of bins."""
-    per_metric = stored(spark, output, outputs.HISTOGRAMS).groupBy("metric")
-    return {name: rest for name, *rest in tuples(per_metric.agg(F.sum("n"), F.max("bins")))}
+    """Per metric: the values counted, and the fewest rows stored for one of its series."""
+    series = stored(spark, output, outputs.HISTOGRAMS).groupBy("metric", "exp_group")
+    per_metric = series.agg(F.sum("n").alias("n"), F.count("*").alias("rows")).groupBy("metric")
+    return {name: rest for name, *rest in tuples(per_metric.agg(F.sum("n"), F.min("rows")))}
 
 
 def test_the_split_check_stores_its_histograms(spark, sample_dir, output):
@@ -144,6 +151,60 @@ def test_the_experiment_analysis_stores_sizes_replicates_and_histograms(spark, s
     }
 
 
+def test_the_linearization_stores_exact_histograms_per_pair_and_arm(spark, sample_dir, output):
+    tests = records(experiments.linearized_likes_job(spark, sample_dir, output))
+    series = stored(spark, output, outputs.HISTOGRAMS).groupBy("control", "metric", "exp_group")
+    users = linearized_likes(spark, sample_dir).toArrow().to_pandas()
+    users["ctr"] = users.likes / users.views.where(users.views > 0)
+
+    def bins(test):
+        values = users[users.control == test["control"]][test["metric"]].dropna()
+        return max(len(np.histogram_bin_edges(values, rule)) for rule in ("fd", "sturges")) - 1
+
+    assert tuples(series.agg(F.sum("n"), F.max("bins"))) == [
+        (test["control"], test["metric"], test[side], test[f"n_{side}"], bins(test))
+        for test in tests
+        for side in ("control", "treatment")
+    ]
+
+
+def test_decisions_are_published_once_with_the_tests_behind_them(spark, sample_dir, output):
+    with pytest.raises(Crash), crash_after(writes=3):
+        experiment_decision_job(spark, sample_dir, output)
+    decisions = records(experiment_decision_job(spark, sample_dir, output, date(2022, 10, 2)))
+    decided = [row for row in decisions if row["decision"] not in ("no_data", "running")]
+    published = tuples(stored(spark, output, outputs.OUTBOX), "metric")
+    assert published and published == sorted((str(row["experiment_id"]),) for row in decided)
+    assert stored(spark, output, outputs.EXPERIMENT_SUMMARIES).count() == 5 * len(decisions)
+    assert stored(spark, output, outputs.LINEARIZATION_TESTS).count() == 2 * len(decisions)
+
+
+def test_a_new_split_balances_every_stratum_and_is_repeatable(spark, sample_dir, output):
+    split = arm_assignment_job(spark, sample_dir, output).toArrow()
+    assert_same(split.drop_columns("exp_group"), run_sql(jobs_sql.USER_STRATA, sample_dir))
+    strata = split.to_pandas().groupby([*STRATUM, "exp_group"], dropna=False)
+    sizes = strata.size().unstack(fill_value=0)
+    assert (sizes.max(axis=1) - sizes.min(axis=1)).max() == 1
+    assert np.ptp(sizes.sum()) <= 5 * len(sizes) ** 0.5
+    assert_same(arm_assignment_job(spark, sample_dir, output), split)
+    other = records(arm_assignment_job(spark, sample_dir, output, seed=7))
+    assert 0.2 < np.mean([new == old for new, old in zip(other, records(split))]) < 0.3
+
+
+def test_event_loads_count_once_however_they_stop_repeat_or_overlap(spark, awkward_dir, output):
+    cuts = [datetime(2022, 9, 21), datetime(2022, 10, 1, 1), datetime(2022, 10, 3), datetime.max]
+    load = partial(event_store_job, spark, awkward_dir, output)
+    for writes, until in enumerate(cuts[:3], 1):
+        with pytest.raises(Crash), crash_after(writes):
+            load(until)
+    load(cuts[2])
+    early = f"{output}/events/feed_actions.parquet/event_date=2022-09-14"
+    untouched = data_files(early)
+    assert_same(load(cuts[3], since=cuts[1]), run_sql(jobs_sql.STORED_EVENTS, awkward_dir))
+    assert untouched and data_files(early) == untouched
+    assert feed_kpis_history(spark, f"{output}/events").count() > 0
+
+
 def test_ingest_survives_a_crash_and_adds_no_line_twice(spark, awkward_dir, output):
     with pytest.raises(Crash), crash_after(writes=1):
         export_ingest(spark, awkward_dir, output)

@@ -5,17 +5,23 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.jobs import jobs_sql
-from feedgauge.jobs.database import publish_profile_counts
+from feedgauge.jobs.database import cube_database_job, publish_profile_counts
+from feedgauge.jobs.reports import feed_report_job
+from feedgauge.periods import Period
 from feedgauge.plans.reports import report_week
 from feedgauge.session import materialize, shared_folder
 from feedgauge.sources.database import Database
+from feedgauge.sources.deltas import DeltaLog, MergedTable, summing
 from feedgauge.sources.inputs import read_table, stream_table
 from feedgauge.sources.schemas import SchemaError
-from feedgauge.sources.tables import PartitionedTable, SnapshotTable
+from feedgauge.sources.tables import PartitionedTable
 from feedgauge.streaming.metrics import stream_daily_kpis
 from tests.compare import assert_same, run_sql, tuples
 from tests.failures import Crash, data_files
@@ -43,6 +49,27 @@ def test_missing_and_mistyped_columns_are_named(spark, tables, output, read):
         read(spark, output, "feed_actions")
 
 
+@pytest.mark.parametrize("action", [None, pa.array([1])], ids=["missing", "mistyped"])
+def test_a_fault_in_any_file_stops_a_job_before_it_writes(spark, tables, output, action):
+    data_dir = tables.land(feed_actions=[event(1, "2022-10-01")])
+    folder = Path(data_dir, "feed_actions.parquet")
+    faulty = pq.read_table(folder).drop_columns("action")
+    faulty = faulty if action is None else faulty.append_column("action", action)
+    pq.write_table(faulty, folder / "part-1.parquet")
+    with pytest.raises(SchemaError, match="part-1.parquet: action is"):
+        feed_report_job(spark, data_dir, output)
+    assert not Path(output).exists()
+
+
+def test_files_of_other_dates_are_not_checked(spark, tables, output):
+    feed, folder = tables.feed([event(1, "2022-09-26")]), f"{output}/feed_actions.parquet"
+    feed.write.parquet(f"{folder}/event_date={MONDAY}")
+    feed.drop("os").write.parquet(f"{folder}/event_date={TUESDAY}")
+    assert read_table(spark, output, "feed_actions", Period.day(MONDAY)).count() == 1
+    with pytest.raises(SchemaError, match="os is missing"):
+        read_table(spark, output, "feed_actions")
+
+
 def test_inputs_may_come_from_the_catalog(spark, tables, output):
     spark.sql("CREATE DATABASE app")
     tables.feed([event(1, "2022-09-26")]).write.saveAsTable("app.feed_actions")
@@ -76,7 +103,7 @@ def test_the_leftovers_of_a_killed_append_are_not_published(table, output, rows)
     # What a finished task leaves behind when its job dies before committing.
     leftover = f"{output}/_temporary/0/task_202210010000_0001_m_000000"
     rows((MONDAY, "a")).write.partitionBy("event_date").parquet(leftover)
-    table.insert_missing(rows((MONDAY, "a")), ["name"])
+    table.append(rows((MONDAY, "a")))
     assert tuples(table.read()) == [(MONDAY, "a")]
 
 
@@ -96,18 +123,48 @@ def test_a_registered_table_answers_sql(spark, table, rows):
 
 
 def test_a_load_counts_once_and_only_when_complete(spark, output, rows):
-    table = SnapshotTable(spark, output, COLUMNS)
-
-    def add(name):
-        return lambda stored: stored.unionByName(rows((MONDAY, name)))
-
-    assert table.apply("12:00/a", add("a")) and not table.apply("12:00/a", add("a"))
+    table = MergedTable(DeltaLog(spark, output, COLUMNS, DataFrame.distinct))
+    first, second = rows((MONDAY, "a")), rows((MONDAY, "b"))
+    assert table.apply("12:00/a", first) and not table.apply("12:00/a", second)
+    files = data_files(output)
     with patch("feedgauge.sources.files.Folder.add_text", side_effect=Crash), pytest.raises(Crash):
-        table.apply("b", add("b"))
+        table.apply("b", rows((MONDAY, "lost")))
     assert tuples(table.read(), "name") == [("a",)]
-    assert table.apply("b", add("b"))
+    assert table.apply("b", second)
     assert tuples(table.read(), "name") == [("a",), ("b",)]
     assert table.applied_loads() == ["12:00/a", "b"]
+    assert files < data_files(output)
+
+
+def test_loads_are_compacted_and_superseded_files_expire(spark, output):
+    log = DeltaLog(spark, output, {"key": "int", "n": "bigint"}, summing("n"), sort_by=["key"])
+    for load in range(22):
+        log.write(load, spark.range(1).selectExpr(f"{load % 2} AS key", "1L AS n"))
+        if load == 0:
+            first_files = data_files(output)
+    assert len(data_files(output)) == 7 and not first_files & data_files(output)
+    assert len(log.read(22).inputFiles()) == 4
+    assert tuples(log.merge(log.read(22))) == [(0, 11), (1, 11)]
+    assert tuples(log.merge(log.read(21))) == [(0, 11), (1, 10)]
+
+
+def test_only_the_id_ranges_of_new_rows_are_searched(spark, output):
+    table = PartitionedTable(spark, output, {"id": "bigint", "status": "string"}, ["status"])
+    table.insert_missing(spark.range(10_000).withColumn("status", F.lit("bad")), "id")
+    again = spark.range(10_002).where("id = 7 OR id > 9997").withColumn("status", F.lit("bad"))
+    with patch.object(type(again), "join", autospec=True, side_effect=type(again).join) as join:
+        table.insert_missing(again, "id")
+    searched = join.call_args.args[1]
+    assert tuples(searched) == [(7,), (9998,), (9999,)] and table.read().count() == 10_002
+    assert "GreaterThanOrEqual(id,7)" in searched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cube_days_are_added_to_a_database_table_once(spark, awkward_dir):
+    database = Database.embedded(spark)
+    for day in (date(2022, 10, 1), date(2022, 9, 21), date(2022, 10, 1)):
+        loaded = cube_database_job(spark, awkward_dir, database, day=day)
+    days = f"FROM ({jobs_sql.CUBE_HISTORY}) WHERE event_date IN ('2022-09-21', '2022-10-01')"
+    assert_same(loaded, run_sql(days, awkward_dir))
 
 
 def test_awkward_text_comes_back_from_the_database_unaltered_and_once(spark, awkward_dir):
