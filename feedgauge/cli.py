@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,9 @@ _OPTION_TYPES = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All commands by name."""
-    modules = [
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The commands of some modules by name; by default, of all plans, jobs and streams."""
+    modules = modules or [
         import_module(f"{package.__name__}.{found.name}")
         for package in (jobs, streaming, plans)
         for found in iter_modules(package.__path__)
@@ -72,11 +73,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """The parser for all commands. It rejects malformed values before Spark starts."""
     parser = argparse.ArgumentParser(prog="feedgauge")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         about = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
@@ -90,9 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one command. Errors propagate, so a scheduler sees a failure in the exit code."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     function, save, show = (options.pop(name) for name in ("function", "save", "show"))
     result = function(SparkSession.getActiveSession() or build_session(), **options)
     if save:
