@@ -42,6 +42,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DIGITS = re.compile(r"[0-9]+")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 Shape = tuple[str, tuple["Shape", ...]]
 """A node's label and the distinct shapes of its children, so that lists of any length agree."""
@@ -100,7 +101,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if raw and self._open[-1][1]:
-            self._run.append(unescape(raw))
+            self._run.append(_decode(raw))
             self._linked += len(self._run[-1]) if self._open_tags["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -153,6 +154,11 @@ class _Builder:
             self._run, self._linked = [], 0
 
 
+def _decode(raw: str) -> str:
+    """Decode character references. Eight digits are beyond Unicode; `int` refuses thousands."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 def _describe(attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}

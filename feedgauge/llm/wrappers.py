@@ -5,7 +5,8 @@ The pages of a host are aligned one by one with a growing template, by simple tr
 in its slot is template, and text that varies is content. The article is the region where the
 host's pages have most of their content, so that a short article is still told from a long teaser.
 
-Menus, adverts and comments often vary too. They are known by their element, names or links.
+Menus, adverts and comments often vary too. They are known by their element, names or links, or as
+records that repeat within a page.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ from feedgauge.llm.words import map_text, or_empty
 COHORT_PAGES = 48
 CONSTANT_SHARE = 0.8
 MENU_LINK_SHARE = 0.7
+RECORD_WEIGHT = 0.25
+"""How much the text of repeated records, such as comments and teasers, counts as content."""
 
 # Elements that hold running text, that are menus if full of links, and that surround an article;
 # and words in the classes, ids and roles of such surroundings.
@@ -65,12 +68,14 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (host, _), cohort in groupby(rows, itemgetter(0, 1)):
-            _, _, ids, urls, packed = zip(*cohort)
-            sources = [decompress(source).decode(errors="replace") for source in packed]
-            texts = main_texts(sources) if host else [main_texts([one])[0] for one in sources]
-            columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts)]
-            yield pa.record_batch(columns, ["page_id", "url", "text"])
+        for (host, _), members in groupby(rows, itemgetter(0, 1)):
+            # Only repeats of one row, which no hash parts, can swell a cohort this much.
+            while cohort := list(islice(members, 4 * cohort_pages)):
+                _, _, ids, urls, packed = zip(*cohort)
+                sources = [decompress(source).decode(errors="replace") for source in packed]
+                texts = main_texts(sources) if host else [main_texts([one])[0] for one in sources]
+                columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts)]
+                yield pa.record_batch(columns, ["page_id", "url", "text"])
 
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host")
     hosted = pages.select(host, "page_id", "url", "html")
@@ -103,6 +108,8 @@ class Slot:
         self.texts: Counter[str] = Counter()
         self.content = 0.0
         """The sum, over the pages, of the share of their content that lies here."""
+        self.rotates = False
+        """Whether nearly all its texts recur on other pages, as notices do that take turns."""
 
 
 def match(slot: Slot, shape: Shape) -> tuple[int, Alignment]:
@@ -142,7 +149,7 @@ class Wrapper:
 
     def __init__(self, roots: Sequence[Node]) -> None:
         self._slots: dict[Node, Slot] = {}
-        self._content: dict[Node, int] = {}
+        self._content: dict[Node, float] = {}
         template, alignments = Slot(roots[0].shape[0]), {}
         for root in roots:
             if root.shape not in alignments:
@@ -153,6 +160,9 @@ class Wrapper:
             for slot, text in {(self._slots[node], node.text) for node in root.walk()}:
                 slot.texts[text] += 1
                 slot.pages += not text
+        for slot in set(self._slots.values()):
+            recurring = sum(pages for pages in slot.texts.values() if pages > 1)
+            slot.rotates = recurring >= max(1, CONSTANT_SHARE * slot.texts.total())
         for root in roots:
             self._prune(root, self._slots[root].pages, _length(root), in_article=False)
             for node in root.walk():
@@ -160,29 +170,48 @@ class Wrapper:
 
     def article(self, node: Node) -> list[str]:
         """The blocks of the article, found by descending to where the host's content lies."""
-        regions = [child for child in node.children if _is_region(child)]
-        if node.tag == "article" or not regions:
-            return _blocks(node)
-        whole = self._slots[node].content
-        marked = [region for region in regions if _holds(region, "article", "main")]
-        titled = [region for region in marked or regions if _holds(region, "h1")]
-        leading = [region for region in titled if self._slots[region].content >= whole / 5]
-        best = max(
-            leading or marked or regions,
-            key=lambda region: (self._slots[region].content, self._content[region]),
-        )
-        if not (leading or marked):
-            sections = sum(region.shape[0] == best.shape[0] for region in regions)
-            if sections > 1 or self._slots[best].content < whole / 2:
-                return _blocks(node)
-        blocks, untitled = [], not _holds(best, "h1")
+        main = None if node.tag == "article" else self._main_region(node)
+        if main is None:
+            return [block for child in self._running_text(node) for block in _blocks(child)]
+        blocks, marked, untitled = [], _holds(main, "article", "main"), not _holds(main, "h1")
         for child in node.children:
-            if child is best:
+            if child is main:
                 blocks += self.article(child)
             elif not (marked or _is_region(child)) or (untitled and _holds(child, "h1")):
                 blocks += _blocks(child)
         return blocks
 
+    def _main_region(self, node: Node) -> Node | None:
+        """The child that holds the article by its headline, its element or its share of content."""
+        regions, whole = list(filter(_is_region, node.children)), self._slots[node].content
+        marked = [region for region in regions if _holds(region, "article", "main")]
+        titled = [
+            region
+            for region in regions
+            if _holds(region, "h1") and self._slots[region].content >= whole / 5
+        ]
+        best = max(
+            titled or marked or regions,
+            key=lambda region: (self._slots[region].content, self._content[region]),
+            default=None,
+        )
+        if best is None or titled or marked:
+            return best
+        is_one_of_a_kind = sum(_are_alike(region, best) for region in regions) == 1
+        return best if is_one_of_a_kind and self._slots[best].content >= whole / 2 else None
+
+    def _running_text(self, node: Node) -> list[Node]:
+        """A node's children; if these are mostly prose, without boxes of bare text or records."""
+        prose = sum(self._content[child] for child in node.children if not _is_region(child))
+        return [
+            child
+            for child in node.children
+            if 2 * prose < self._content[node]
+            or not _is_region(child)
+            or (_holds(child, *PROSE - {TEXT}) and 2 * self._content[child] > _length(child))
+            or _holds(child, "h1")
+        ]
+
     def _place(self, node: Node, slot: Slot, alignment: Alignment) -> None:
         self._slots[node] = slot
         for child in node.children:
@@ -201,23 +230,36 @@ class Wrapper:
         kept, total = [], 0
         for child in node.children:
             if child.tag == TEXT:
-                self._content[child] = len(child.text) - child.linked
-                length = len(child.text) * (self._slots[child].texts[child.text] < constant)
+                self._content[child], slot = len(child.text) - child.linked, self._slots[child]
+                rotating = slot.rotates and node.tag not in PROSE
+                length = 0 if rotating or slot.texts[child.text] >= constant else len(child.text)
             elif _surrounds(child, page_length, in_article):
                 length = 0
             else:
                 length = self._prune(child, pages, page_length, in_article)
-                linked = length - self._content[child] >= MENU_LINK_SHARE * length
-                if linked and child.tag in MENUS and not _holds(child, "h1"):
-                    length = 0
-            if length:
+            if length and not _is_menu(child, length):
                 kept.append(child)
                 total += length
         node.children = kept
-        self._content[node] = sum(self._content[child] for child in kept)
+        records = Counter(one.shape for one in kept if one.tag == "div" and len(one.shape[1]) > 1)
+        self._content[node] = sum(
+            self._content[one] * (RECORD_WEIGHT if records[one.shape] > 1 else 1) for one in kept
+        )
         return total
 
 
+def _is_menu(node: Node, length: int) -> bool:
+    if node.tag not in MENUS or _holds(node, "h1"):
+        return False
+    return sum(inner.linked for inner in node.walk()) >= MENU_LINK_SHARE * length
+
+
+def _are_alike(first: Node, second: Node) -> bool:
+    """Whether two regions are parts of one series. A bare `div` says nothing without its shape."""
+    bare = first.tag in ("div", "td") and not first.names
+    return first.shape == second.shape if bare else first.shape[0] == second.shape[0]
+
+
 def _surrounds(node: Node, page_length: int, in_article: bool) -> bool:
     """Whether an element is marked as surroundings and does not wrap the article after all."""
     by_element = node.tag in SURROUNDINGS and not (in_article and node.tag == "header")

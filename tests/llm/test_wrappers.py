@@ -25,6 +25,11 @@ LAYOUTS = {
     "title apart": """<div class="page has-sidebar"><div class="top"><h1>{title}</h1></div>
         <div class="story">{paragraphs}<div class="box"><h4>See also</h4>{menu}</div></div>
         <div class="sidebar">{comment}</div></div>""",
+    "long thread": """<div class=a><h2>{title}</h2><div class=q>{teaser}</div>{paragraphs}</div>
+        <div class=b>{thread}</div>""",
+    "thread inside": """<div><div>{menu}</div><div><h2>{title}</h2>{paragraphs}<div>{reply}{reply}
+        </div></div><div><h3>More</h3>{teaser}</div></div>""",
+    "bare text": """<div class=a><h1>{title}</h1>{lines}<div class=b>{offer}</div></div>""",
     "one form": """<form id="all"><div>{menu}</div><div id="n7"><h1>{title}</h1>{paragraphs}</div>
         <div>Imprint and terms of this site</div></form>""",
 }
@@ -41,6 +46,10 @@ def page(draws, layout, paragraphs=None):
         menu=f"<ul>{''.join(links)}</ul>",
         teaser=prose(draws, 15),
         comment=prose(draws, 60),
+        lines="".join(f"<div>{block}</div>" for block in blocks),
+        offer=draws.choice(["Buy this.", "Buy that.", "Buy both."]),
+        reply=f"<div><b>{prose(draws, 2)}</b><p>{prose(draws, 20)}</div>",
+        thread="".join(f"<div><b>{name}</b><p>{prose(draws, 50)}</div>" for name in "ABCDEFGH"),
     )
     head = f"<head><title>{title}</title><script>s = '</p><p>no';</script></head>"
     return f"<!DOCTYPE html><html>{head}<body>{body}", "\n".join([title, *blocks])
@@ -86,10 +95,11 @@ def test_copies_of_an_article_do_not_make_it_template():
         ("1 < 2 <!-- <p>x --> <style>p>a{}</style>> 0<hr>z", "1 < 2 > 0\nz"),
         ("<p>a<span hidden>b</span><svg><text>c</text></svg><i class=ad>d</i>e</div>", "ae"),
         ("<ul><li>a<li>b<ol><li>c</ol></ul><p>cut off <a href='", "a\nb\nc\ncut off"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav><script>never closed", ""),
     ],
-    ids=["references", "stray signs", "hidden", "unclosed", "deep", "no article"],
+    ids=["references", "stray signs", "hidden", "unclosed", "long numbers", "deep", "no article"],
 )
 def test_markup_is_read_as_browsers_do(source, text):
     assert main_texts([source]) == [text]
