@@ -199,6 +199,7 @@ def _sample(examples: DataFrame, count: int, size: int) -> np.ndarray:
     # Thinning first keeps each task from sending `size` rows of its own.
     thinned = examples.where(F.col("draw") <= (1.1 * size + 100) / count)
     if thinned.isEmpty():
+        # Repeats of a row share one draw, so few distinct rows may all lie above the cut.
         thinned = examples
     lowest = thinned.orderBy("draw").limit(size).select("features").toArrow()
     return pc.list_flatten(lowest["features"]).to_numpy().reshape(-1, FEATURES).astype(np.float64)

@@ -92,6 +92,15 @@ def assign_shards(
     )
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the result of `assign_shards` to a new folder, as Parquet under `shard=<number>`.
+
+    A shard's files, in the order of their names, hold its rows in the order of their slots.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _coordinates(docs: DataFrame, dimensions: Sequence[Column | str]) -> list[Column]:
     """A finite number or null for each dimension."""
     coordinates = []

@@ -2,6 +2,7 @@
 
 import html
 import re
+import runpy
 from hashlib import sha256
 from zlib import crc32
 
@@ -41,6 +42,12 @@ def test_result_equals_its_sql(spark, sample_dir, query, sql):
     assert_same(query(spark, sample_dir).select(*expected.column_names), expected)
 
 
+def test_a_report_runs_from_the_command_line(spark, sample_dir, output, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "exact_copies", sample_dir, "--save", output])
+    runpy.run_module("feedgauge.llm", run_name="__main__")
+    assert_same(spark.read.parquet(output), run_sql(queries_sql.EXACT_COPIES, sample_dir))
+
+
 def test_page_texts_are_the_articles(report):
     for page in report(queries.page_texts, "pages", "page_id").itertuples():
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.html, re.S)[1])

@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.llm.sharding import assign_shards, stored_size
+from feedgauge.llm.sharding import assign_shards, stored_size, write_shards
 from tests.llm.corpora import prose
 
 
@@ -50,6 +51,15 @@ def test_copies_stay_together_unless_they_would_break_the_balance(corpus):
     assert frame.set_index("doc_id").sort_index().equals(again.set_index("doc_id").sort_index())
 
 
+def test_written_shards_hold_their_rows_in_slot_order(corpus, output, like_a_cluster):
+    texts = [f"text {number}" for number in range(100, 200)]
+    write_shards(assign_shards(corpus(texts), ["doc_id"], shards=2), output)
+    for shard in range(2):
+        rows = pq.read_table(f"{output}/shard={shard}")
+        assert rows["slot"].to_pylist() == list(range(50))
+        assert sorted(rows["text"].to_pylist()) == texts[50 * shard : 50 * shard + 50]
+
+
 def test_odd_rows_and_an_empty_table(odd, corpus):
     unruly = F.expr("CASE doc_id WHEN 1 THEN double('nan') WHEN 2 THEN double('-inf') END")
     frame = placed(odd, ["lang", "doc_id", unruly], shards=3)
