@@ -231,7 +231,7 @@ class Wrapper:
         for child in node.children:
             if child.tag == TEXT:
                 self._content[child], slot = len(child.text) - child.linked, self._slots[child]
-                rotating = slot.rotates and node.tag not in PROSE
+                rotating = slot.rotates and node.tag == "div"
                 length = 0 if rotating or slot.texts[child.text] >= constant else len(child.text)
             elif _surrounds(child, page_length, in_article):
                 length = 0

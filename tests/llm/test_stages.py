@@ -7,17 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from feedgauge.llm import stages
 from tests.llm.corpora import documents, edited, junk, odd_documents, prose
 
-STAGES = [
-    ("quality", stages.filter_quality),
-    ("copies", stages.deduplicate),
-    ("leaks", stages.decontaminate),
-    ("mix", stages.mix),
-    ("shards", stages.shard),
-]
-
 
 def run_all(spark, folder, docs, good, items):
     """The result of every stage."""
@@ -25,7 +18,7 @@ def run_all(spark, folder, docs, good, items):
     benchmark = {"item_id": range(len(items)), "text": items}
     for name, table in (("documents", docs), ("labels", labels), ("benchmark", benchmark)):
         pq.write_table(pa.table(table), folder / f"{name}.parquet")
-    stages.run_stages(spark, str(folder), STAGES, str(folder / "results"))
+    corpus_pipeline.run(spark, str(folder), str(folder / "results"))
     return [pq.read_table(result) for result in sorted((folder / "results").iterdir())]
 
 
