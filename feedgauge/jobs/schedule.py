@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.defaults import ON_CALL
 from feedgauge.jobs.alerts import anomaly_alert_job
 from feedgauge.jobs.cube import daily_cube_job
+from feedgauge.jobs.profiles import sender_profiles_job
 from feedgauge.jobs.reports import app_report_job, feed_report_job
 from feedgauge.periods import clock_time, yesterday
+from feedgauge.sources.outputs import SENDER_PROFILES
 from feedgauge.sources.warehouse import Output, Warehouse
 
 RECURRING_JOBS = ("daily_cube_job", "feed_report_job", "app_report_job", "anomaly_alert_job")
@@ -44,7 +46,8 @@ def run_scheduled(
 
     Daily jobs work on the day before the clock time. The real clock is never read, and every write
     replaces the job's own partitions, so a retry leaves what an undisturbed run would have.
-    `mention` goes to the alerts and `profile_table` to the cube.
+    `mention` goes to the alerts and `profile_table` to the cube. If that is `sender_profiles`, the
+    table is first brought up to the clock time, which spares the cube a scan of all messages.
     """
     if job not in RECURRING_JOBS:
         raise ValueError(f"unknown job {job!r}; choose from {', '.join(RECURRING_JOBS)}")
@@ -60,6 +63,8 @@ def run_scheduled(
     failures = 0
     while True:
         try:
+            if job == "daily_cube_job" and profile_table == SENDER_PROFILES.name:
+                sender_profiles_job(spark, data_dir, warehouse, clock)
             return run(spark, data_dir, warehouse)
         except Exception as error:
             failures += 1

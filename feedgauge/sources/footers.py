@@ -20,7 +20,7 @@ from feedgauge.sources.schemas import Columns, require_columns
 def require_in_every_file(spark: SparkSession, files: Sequence[str], declared: Columns) -> None:
     """Raise `SchemaError`, naming a file, unless all files at these URIs have the columns.
 
-    Executors read the footers, and no rows. The driver looks at one file per distinct layout.
+    Executors read the footers, and no rows. Then one file per distinct layout is checked.
     """
     for file in map(unquote, _one_per_layout(spark, files) if len(files) > 1 else files):
         require_columns(file, spark.read.parquet(file).schema, declared)

@@ -13,6 +13,7 @@ from feedgauge.defaults import CHECK_TIME
 from feedgauge.jobs import experiments, jobs_sql, schedule
 from feedgauge.jobs.alerts import anomaly_alert_job
 from feedgauge.jobs.assignment import arm_assignment_job
+from feedgauge.jobs.cube import cube_of_days
 from feedgauge.jobs.decisions import experiment_decision_job
 from feedgauge.jobs.event_store import event_store_job
 from feedgauge.jobs.ingest import export_ingest
@@ -22,6 +23,7 @@ from feedgauge.plans.experiments import linearized_likes
 from feedgauge.plans.reports import feed_kpis_history
 from feedgauge.session import concurrently
 from feedgauge.sources import outputs
+from feedgauge.sources.inputs import read_logs
 from feedgauge.sources.warehouse import Warehouse
 from tests.compare import assert_same, only, records, run_sql, tuples
 from tests.failures import Crash, crash_after, data_files
@@ -120,6 +122,16 @@ def test_a_later_check_of_the_same_slot_publishes_no_second_alert(spark, tables,
     assert "@night-shift" in alert["text"]
 
 
+def test_the_scheduled_cube_can_keep_and_use_the_sender_profiles(spark, awkward_dir, output):
+    clock, table = "2022-10-02 23:59", outputs.SENDER_PROFILES
+    cube = schedule.run_scheduled(
+        spark, awkward_dir, output, "daily_cube_job", clock, profile_table=table.name, retries=0
+    )
+    kept = Warehouse(spark, output).merged_table(table).read()
+    assert_same(cube, cube_of_days(*read_logs(spark, awkward_dir), [date(2022, 10, 1)], kept))
+    assert cube.where("messages_sent > 0").count() > 0
+
+
 def histograms(spark, output):
     """Per metric: the values counted, and the fewest rows stored for one of its series."""
     series = stored(spark, output, outputs.HISTOGRAMS).groupBy("metric", "exp_group")

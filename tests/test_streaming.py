@@ -220,6 +220,7 @@ def test_a_cube_batch_reads_little_and_survives_a_crash_after_any_write(spark, t
     # The buckets of the last batch's sender and receiver, and of the sender alone.
     assert len({row["bucket"] for row in read["profiles"]}) == 2
     assert len({row["bucket"] for row in read["message_counts"]}) == 1
+    assert len(data_files(f"{output}/state/cube/message_counts")) == 4
     data_dir = tables.land(feed_actions=feed, message_actions=messages)
     assert_same(warehouse.table(CUBE).read(), run_sql(jobs_sql.CUBE_HISTORY, data_dir))
 
