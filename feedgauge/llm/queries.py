@@ -62,10 +62,12 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     The `law` says what is balanced. Another number of shards moves all cuts, so there is no
     `grown_shard` that a document would keep or move to.
     """
-    return stages.shard(spark, read_corpus(spark, data_dir), data_dir).select(
+    digests = {"size": stored_size(), "text_crc32": F.crc32(or_empty("text"))}
+    docs = read_corpus(spark, data_dir).withColumns(digests)
+    return stages.shard(spark, docs, data_dir).select(
         "doc_id",
-        stored_size().alias("size"),
-        F.crc32(or_empty("text")).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

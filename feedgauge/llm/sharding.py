@@ -75,21 +75,18 @@ def assign_shards(
     buckets = math.ceil(4 * shuffle_partitions(docs.sparkSession) / shards)
     places, _ = shuffled_running_sum(items, "rows", ["item"], ["shard"], buckets)
     heavy = points.where("parts > 1").select("group", "parts").distinct()
-    return (
-        docs.select(F.struct("*"), group, member)
-        .toDF("row", "group", "member")
+    # Under names of their own the columns cannot clash, and Spark still prunes the unused ones.
+    carried = {name: f"column{position}" for position, name in enumerate(docs.columns)}
+    placed = (
+        docs.select("*", group, member)
+        .toDF(*carried.values(), "group", "member")
         .join(broadcast_within(heavy, heavy_groups), "group", "left")
-        .selectExpr("row", "member", "if(parts > 1, member, group) AS item")
+        .withColumn("item", F.expr("if(parts > 1, member, group)"))
         .join(places.select("item", "shard", "before"), "item")
         .withColumn("number", F.row_number().over(Window.partitionBy("item").orderBy("member")))
-        .select(
-            F.col("row")
-            .withField("shard", F.col("shard"))
-            .withField("slot", F.expr("before + number - 1"))
-            .alias("row")
-        )
-        .select("row.*")
     )
+    result = {**carried, "shard": "shard", "slot": "before + number - 1"}
+    return placed.selectExpr(*result.values()).toDF(*result)
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
