@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from feedgauge.llm.steps import store, store_measured, with_parts
+from feedgauge.llm.steps import store, store_counted, store_measured, with_parts
 from feedgauge.llm.words import or_empty
 from feedgauge.operators.joins import broadcast_within
-from feedgauge.operators.ordering import running_sum, shuffled_running_sum
+from feedgauge.operators.ordering import shuffled_running_sum
 from feedgauge.session import shuffle_partitions
 
 TARGET_BYTES = 256 << 20
@@ -121,12 +121,36 @@ def _split(items: DataFrame, axes: int, shards: int) -> DataFrame:
     )
     along = items.join(broadcast_within(store(widest), shards), "shard")
     along = along.withColumn("along", F.element_at("point", F.col("axis")))
-    ranked = running_sum(along, "bytes", ["along", "group", "item"], by=["shard"])
     lower = "(leaves div 2)"
-    upper = f"before + bytes / 2 >= total / leaves * {lower}"
-    return ranked.withColumns(
-        {
-            "shard": F.expr(f"int(if({upper}, shard + {lower}, shard))"),
-            "leaves": F.expr(f"int(if({upper}, leaves - {lower}, {lower}))"),
-        }
-    ).select(*items.columns)
+    halves = {
+        "shard": F.expr(f"int(if(upper, shard + {lower}, shard))"),
+        "leaves": F.expr(f"int(if(upper, leaves - {lower}, {lower}))"),
+    }
+    return _cut(along, f"total / leaves * {lower}").withColumns(halves).select(*items.columns)
+
+
+def _cut(items: DataFrame, median: str) -> DataFrame:
+    """Add `upper`: whether an item's middle lies beyond the `median` of its node's `total` bytes.
+
+    Items are dealt into sorted ranges, whose sums place all ranges but one of each node on a side.
+    Only the items of that one are sorted.
+    """
+    order = ["along", "group", "item"]
+    ranged = items.repartitionByRange("shard", *order).withColumn("range", F.spark_partition_id())
+    ranged = store(ranged)
+    sums = ranged.groupBy("shard", "leaves", "range").agg(F.sum("bytes").alias("own"))
+    sums, count = store_counted(
+        sums.selectExpr(
+            "*",
+            "sum(own) OVER (PARTITION BY shard) AS total",
+            "sum(own) OVER (PARTITION BY shard ORDER BY range) - own AS before",
+        ).selectExpr("shard", "range", "own", f"{median} - before AS room")
+    )
+    placed = ranged.join(broadcast_within(sums, count), ["shard", "range"])
+    holds_median = F.expr("room > 0 AND room < own")
+    so_far = F.sum("bytes").over(Window.partitionBy("shard", "range").orderBy(*order))
+    return (
+        placed.where(holds_median)
+        .withColumn("upper", so_far - F.col("bytes") / 2 >= F.col("room"))
+        .unionByName(placed.where(~holds_median).withColumn("upper", F.col("room") <= 0))
+    )
