@@ -4,9 +4,9 @@
 2. Nodes that share a band, directly or through others, form a group of candidates.
 3. Each group is confirmed in one task. A group too large for that is dealt into overlapping
    parts, which connects a large class in one linear pass.
-4. Where a band of such a group still holds several classes, their members are put in bounded
-   blocks, and two blocks meet if they share such a band. No candidate is lost, and members of one
-   large class are not compared again.
+4. The strays that this leaves outside the largest class are put in bounded blocks. Each meets
+   the blocks with which it shares a band, so no candidate is lost. Only this step is not linear:
+   it costs the strays' blocks times the group's, and nothing where there are no strays.
 
 Tasks emit a spanning forest of the links they find, never the pairs.
 """
@@ -27,6 +27,7 @@ from feedgauge.llm.min_max_hash import Resemblance
 from feedgauge.llm.steps import store, with_parts
 from feedgauge.llm.words import map_text, or_empty, sliced
 from feedgauge.operators.graph.components import component_stars
+from feedgauge.operators.joins import broadcast_within
 
 BLOCK_SHINGLES = 1_200_000
 _SKETCH = "n_shingles bigint, digest binary, bands array<bigint>"
@@ -85,15 +86,14 @@ def _classify(docs: DataFrame, resemblance: Resemblance, block_shingles: int) ->
     postings = store(postings.join(store(crowded.where("n > 1").drop("n")), "band"))
 
     proposed = postings.selectExpr("node AS child", "first AS parent").repartition("child")
-    groups = component_stars(proposed)[0].selectExpr("stack(2, child, parent) AS node", "parent")
+    shared = postings.groupBy("node").agg(F.collect_list("band").alias("bands"))
+    grouped = _with_class(shared, component_stars(proposed)[0]).withColumnRenamed("class", "group")
     candidates = store(
-        nodes.join(groups.distinct(), "node")
+        grouped.join(nodes.select("node", "key", "n_shingles"), "node")
         .join(_by_key(docs, or_empty("text")), "key")
-        .selectExpr(
-            "node", "parent AS group", f"n_shingles + {_NODE_SHINGLES} AS load", "value AS text"
-        )
+        .selectExpr(*grouped.columns, f"n_shingles + {_NODE_SHINGLES} AS load", "value AS text")
     )
-    stars = _confirmed_stars(candidates, postings, resemblance, block_shingles)
+    stars = _confirmed_stars(candidates, resemblance, block_shingles)
 
     classed = store(_with_class(nodes.select("node", "digest", "key"), stars))
     keepers = store(classed.groupBy("class").agg(least_key.alias("keeper")))
@@ -117,7 +117,7 @@ def _sketch(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _confirmed_stars(
-    candidates: DataFrame, postings: DataFrame, resemblance: Resemblance, block_shingles: int
+    candidates: DataFrame, resemblance: Resemblance, block_shingles: int
 ) -> DataFrame:
     """A link from every node that has a near copy to the smallest node of its class."""
     part_shingles = block_shingles // _PARTS_PER_BLOCK
@@ -131,32 +131,38 @@ def _confirmed_stars(
     stars, _ = component_stars(store(_confirm(tiles, resemblance)))
     if not large_groups:
         return stars
-    split = dealt.where("parts > 1")
-    classed = store(_with_class(split.select("node", "group", "load"), stars))
-    tiles = _remaining_tiles(classed, postings, block_shingles).join(split, "node")
+    split = store(_with_class(dealt.where("parts > 1"), stars))
+    tiles = _remaining_tiles(_in_blocks(split, large_groups, block_shingles))
     return component_stars(stars.unionByName(store(_confirm(tiles, resemblance))))[0]
 
 
-def _remaining_tiles(classed: DataFrame, postings: DataFrame, block_shingles: int) -> DataFrame:
+def _in_blocks(nodes: DataFrame, groups: int, block_shingles: int) -> DataFrame:
+    """Add a bounded `block`. A `stray` is outside its group's largest class, and is kept apart."""
+    classes = nodes.groupBy("group", "class").agg(F.sum("load").alias("load"))
+    layouts = classes.groupBy("group").agg(
+        F.expr("max(struct(load, class)).class AS main"),
+        F.expr(f"ceil(max(load) / {block_shingles}) AS main_blocks"),
+        F.expr(f"ceil((sum(load) - max(load)) / {block_shingles}) AS stray_blocks"),
+    )
+    number = "pmod(xxhash64(node), if(stray, stray_blocks, main_blocks))"
+    return nodes.join(broadcast_within(store(layouts), groups), "group").selectExpr(
+        *nodes.columns, "class != main AS stray", f"xxhash64(group, stray, {number}) AS block"
+    )
+
+
+def _remaining_tiles(nodes: DataFrame) -> DataFrame:
     """Tiles of one or two blocks, in which any two nodes of one band and two classes meet."""
-    extremes = [F.expr("min(class) AS least"), F.expr("max(class) AS most")]
-    postings = postings.join(classed.select("node", "class"), "node")
-    mixed = store(postings.groupBy("band").agg(*extremes).where("least < most").select("band"))
-    postings = store(postings.join(mixed, "band").select("band", "node"))
-
-    # A large class gets blocks of its own. All other nodes share those of their group.
-    nodes = store(classed.join(postings.select("node").distinct(), "node"))
-    nodes, _ = with_parts(nodes, "class", F.col("load"), block_shingles)
-    nodes = nodes.withColumn("family", F.expr("if(parts > 1, class, -1 - group)"))
-    nodes, _ = with_parts(nodes, "family", F.col("load"), block_shingles)
-    block = "xxhash64(family, pmod(xxhash64(node), parts)) AS block"
-    nodes = nodes.selectExpr("node", "class", block)
-
-    present = store(postings.join(nodes, "node").groupBy("band", "block").agg(*extremes))
+    present = store(
+        nodes.selectExpr("explode(bands) AS band", "block", "stray", "class")
+        .groupBy("band", "block", "stray")
+        .agg(F.expr("min(class) AS least"), F.expr("max(class) AS most"))
+    )
     meetings = (
-        present.alias("a")
+        present.where("stray")
+        .alias("a")
         .join(present.alias("b"), "band")
-        .where("a.block <= b.block AND least(a.least, b.least) < greatest(a.most, b.most)")
+        .where("least(a.least, b.least) < greatest(a.most, b.most)")
+        .where("a.block <= b.block OR NOT b.stray")
         .selectExpr("array_distinct(array(a.block, b.block)) AS blocks")
         .distinct()
         .selectExpr("xxhash64(blocks) AS tile", "explode(blocks) AS block")
