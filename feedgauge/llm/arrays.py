@@ -1,8 +1,9 @@
-"""NumPy helpers for hashes and for runs of consecutive positions."""
+"""NumPy helpers for hashes, sorting and runs of consecutive positions."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(
@@ -53,3 +54,25 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]
+
+
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and the position that each came from.
+
+    Where the positions fit into spare bits, a plain sort carries them several times faster.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)) >> (63 - bits):
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    packed = values << bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and each value's position among them. Only those are sorted."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, positions = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, positions[encoded.indices.to_numpy()]

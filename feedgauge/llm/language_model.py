@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.arrays import look_up, run_starts, scramble
+from feedgauge.llm.arrays import factorize, look_up, run_starts, scramble, sort_with_order
 from feedgauge.llm.parcels import (
     PARCELS,
     Inbox,
@@ -41,11 +41,11 @@ from feedgauge.llm.parcels import (
 )
 from feedgauge.llm.seating import draw_tables
 from feedgauge.llm.steps import store, store_measured
-from feedgauge.llm.words import LOWER_CASE, sliced, split_words
+from feedgauge.llm.words import LOWER_CASE, Words, sliced, split_words
 
 BLOCK_TOKENS = 1_500_000
 SHORT_CODES = 1 << 22
-"""A word with more than one in so many tokens travels as its rank, not as its fingerprint."""
+"""Up to so many of the most frequent words travel as their rank, not as their fingerprint."""
 
 _END = 0
 _MASS_UNITS, _SCORE_UNITS = 2**10, 2**20
@@ -167,6 +167,11 @@ def score_texts(
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _fingerprints(words: Words) -> np.ndarray:
+    """Hashes that lie above all ranks, and leave a bit free for a word's role."""
+    return (words.hashes() >> 3).view(np.int64) | 1 << 61
+
+
 def _text_blocks(
     batches: Iterator[pa.RecordBatch], block_tokens: int
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -174,8 +179,7 @@ def _text_blocks(
     documents, tokens = [], []
     for rows in sliced(batches):
         words = split_words(rows["text"], LOWER_CASE)
-        fingerprints = (words.hashes() >> 3).view(np.int64) | 1 << 61
-        tokens.append(np.insert(fingerprints, words.offsets[1:], _END))
+        tokens.append(np.insert(_fingerprints(words), words.offsets[1:], _END))
         documents.append(rows.drop_columns("text").append_column("n_tokens", words.counts() + 1))
         if sum(map(len, tokens)) >= block_tokens:
             block = pa.Table.from_batches(documents), np.concatenate(tokens)
@@ -185,25 +189,29 @@ def _text_blocks(
         yield pa.Table.from_batches(documents), np.concatenate(tokens)
 
 
-def _frequent_words(texts: DataFrame, block_tokens: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """Fewer than `SHORT_CODES` sorted fingerprints, their rough counts, and the number of tokens.
 
     They only serve to compress and balance the shuffles. The model counts every word by itself.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens in _text_blocks(batches, block_tokens):
-            words, uses = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"word": words[uses > 1], "uses": uses[uses > 1]})
-            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "uses": [(uses == 1).sum()]})
-
-    counted = texts.mapInArrow(count, "word bigint, uses bigint")
+        for rows in sliced(batches):
+            words = split_words(rows["text"], LOWER_CASE)
+            uses = np.bincount(words.codes)
+            repeated = _fingerprints(split_words(words.vocabulary.filter(uses > 1)))
+            yield pa.record_batch({"word": repeated, "uses": uses[uses > 1]})
+            yield pa.record_batch({"word": [_END, None], "uses": [len(rows), (uses == 1).sum()]})
+
+    counted = texts.select("text").mapInArrow(count, "word bigint, uses bigint")
     counted = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
     counted, measured = store_measured(counted, tokens=F.sum("uses"))
-    tokens = measured["tokens"] or 0
-    frequent = counted.where(f"word IS NOT NULL AND uses > {tokens // SHORT_CODES}").toArrow()
-    frequent = frequent.sort_by("word")
-    return frequent["word"].to_numpy(), frequent["uses"].to_numpy(), tokens
+    counted = counted.where("word IS NOT NULL").withColumn("octave", F.floor(F.log2("uses")))
+    octaves = sorted(counted.groupBy("octave").count().collect(), reverse=True)
+    fitting = sum(np.cumsum([words for _, words in octaves]) < SHORT_CODES)
+    frequent = counted.where(F.col("octave").isin([octave for octave, _ in octaves[:fitting]]))
+    frequent = frequent.select("word", "uses").toArrow().sort_by("word")
+    return frequent["word"].to_numpy(), frequent["uses"].to_numpy(), measured["tokens"] or 0
 
 
 def _count_pairs(texts: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
@@ -211,7 +219,7 @@ def _count_pairs(texts: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
 
     A pair goes to the block of its dish. The pairs of a frequent dish are spread by their context.
     """
-    frequent, counts, tokens = _frequent_words(texts, block_tokens)
+    frequent, counts, tokens = _frequent_words(texts)
     pair_blocks = max(1, math.ceil(tokens / block_tokens))
     ranks = np.argsort(np.argsort(-counts, kind="stable")) + 1
     shared = texts.sparkSession.sparkContext.broadcast(
@@ -219,7 +227,7 @@ def _count_pairs(texts: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
     )
 
     def send(block: int, documents: pa.Table, tokens: np.ndarray) -> Iterator[Parcel]:
-        codes, dishes = np.unique(tokens, return_inverse=True)
+        codes, dishes = factorize(tokens)
         scrambled, spread = scramble(codes.view(np.uint64)) >> 1, np.ones(len(codes), np.uint64)
         known, entry = look_up(shared.value[0], codes)
         codes[known], spread[known] = shared.value[1][entry], shared.value[2][entry]
@@ -228,16 +236,15 @@ def _count_pairs(texts: DataFrame, block_tokens: int) -> tuple[DataFrame, int]:
         dishes = np.argsort(by_code)[dishes]
 
         # The end mark before a text is its first context, and the block closes with one.
-        pairs = dishes * len(codes) + np.roll(dishes, 1)
-        order = np.argsort(pairs)
-        starts = run_starts(pairs[order])
+        pairs, order = sort_with_order(dishes * len(codes) + np.roll(dishes, 1))
+        starts = run_starts(pairs)
         uses = np.diff(starts, append=len(order))
-        dishes, contexts = np.divmod(pairs[order[starts]], len(codes))
+        dishes, contexts = np.divmod(pairs[starts], len(codes))
         homes = (scrambled[dishes] + scrambled[contexts] % spread[dishes]) % pair_blocks
 
         ids, held_out = documents["doc_id"], documents["held_out"].to_numpy()
         users = np.repeat(np.arange(len(ids), dtype=np.int32), documents["n_tokens"])[order]
-        trained = np.add.reduceat(~held_out[users], starts)
+        trained = np.diff(np.cumsum(~held_out[users])[starts + uses - 1], prepend=0)
         yield from deal("pairs", homes, [codes[dishes], codes[contexts], trained])
         yield Parcel("uses", block, [uses[dealing_order(homes)]])
         yield Parcel("users", block, [users[dealing_order(np.repeat(homes, uses))]])
@@ -265,14 +272,15 @@ class _Pairs(NamedTuple):
     @classmethod
     def merged(cls, inbox: Inbox) -> _Pairs:
         entries = inbox.read("pairs", 3)
-        dish_codes, dishes = np.unique(entries[0], return_inverse=True)
-        context_codes, contexts = np.unique(entries[1], return_inverse=True)
-        pairs, received = np.unique(dishes * len(context_codes) + contexts, return_inverse=True)
-        dishes, contexts = np.divmod(pairs, len(context_codes))
+        (dish_codes, dishes), (context_codes, contexts) = map(factorize, entries[:2])
+        pairs, order = sort_with_order(dishes * len(context_codes) + contexts)
+        is_new, received = np.diff(pairs, prepend=-1) > 0, np.empty_like(order)
+        received[order] = np.cumsum(is_new) - 1
+        dishes, contexts = np.divmod(pairs[is_new], len(context_codes))
         return cls(
             np.concatenate([2 * dish_codes + 1, 2 * context_codes]),
             np.stack([dishes, contexts + len(dish_codes)]),
-            _sum_by(received, entries[2], len(pairs)),
+            _sum_by(received, entries[2], len(dishes)),
             received,
         )
 

@@ -24,6 +24,7 @@ from feedgauge.llm.steps import store_measured
 
 PARCELS = "kind string, recipient bigint, sender bigint, payload binary, totals array<bigint>"
 MOST_TOTALS = 4
+_LARGE = 2**24 - 1
 _TYPES = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
 
 
@@ -116,22 +117,22 @@ def deliver(
 
 
 def _pack(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress each byte position of each column on its own, so small numbers take little room."""
-    stream = compressor.compressobj(8 * len(columns) * len(columns[0]))
-    pieces = [len(columns[0]).to_bytes(8)]
-    for column in columns:
-        for plane in column.astype("<i8").view(np.uint8).reshape(-1, 8).T:
-            pieces.append(stream.compress(plane.tobytes()))
-            pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    """Compress each of a column's three low bytes on its own. Larger numbers follow in full."""
+    values = np.array(columns, "<i8").view("<u8")
+    low = np.minimum(values, _LARGE).astype(np.uint32)
+    parts = [(column >> bits).astype(np.uint8).tobytes() for column in low for bits in (0, 8, 16)]
+    parts.append(values[values >= _LARGE].tobytes())
+    stream, pieces = compressor.compressobj(sum(map(len, parts))), [values.shape[1].to_bytes(8)]
+    for part in parts:
+        pieces += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*pieces, stream.flush()])
 
 
 def _unpack(payload: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(payload[8:]), np.uint8)
-    values = np.zeros((columns, _length(payload)), np.int64)
-    for position, plane in enumerate(planes.reshape(columns, 8, values.shape[1]).swapaxes(0, 1)):
-        if plane.any():
-            values |= plane.astype(np.int64) << 8 * position
+    data, length = zstandard.decompress(payload[8:]), _length(payload)
+    low = np.frombuffer(data, np.uint8, 3 * columns * length).reshape(columns, 3, length)
+    values = sum(low[:, byte].astype(np.int64) << 8 * byte for byte in range(3))
+    values[values == _LARGE] = np.frombuffer(data[low.size :], "<i8")
     return values
 
 

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedgauge.llm.arrays import sort_with_order
 from feedgauge.llm.parcels import Inbox, Parcel, as_rows
 from feedgauge.llm.steps import in_blocks, spilled, with_parts
 from feedgauge.llm.words import ALPHANUMERIC, LOWER_CASE, SLICE_BYTES, sliced, split_words
@@ -44,6 +45,12 @@ def test_parcels_carry_any_integers_unchanged(values):
     assert np.array_equal(Inbox(as_rows(0, [Parcel("any", 1, columns)])).read("any", 2), columns)
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**58, 2**63 - 1)))
+def test_sorting_is_stable_with_and_without_spare_bits(values):
+    ordered, order = sort_with_order(np.array(values, np.int64))
+    assert list(zip(ordered, order)) == sorted(zip(values, range(len(values))))
+
+
 def test_only_large_groups_get_several_parts(spark):
     rows = spark.range(130).selectExpr("if(id < 100, -1, id) AS key")
     dealt, large = with_parts(rows, "key", F.lit(1), 30)
