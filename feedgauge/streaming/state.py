@@ -20,7 +20,7 @@ Listed = Collection[int | date]
 
 def user_bucket(user: str = "user_id") -> Column:
     """The `bucket` by which per-user state is sorted, so that a batch reads only its users' own."""
-    return F.pmod(F.hash(user), F.lit(USER_BUCKETS)).alias("bucket")
+    return F.expr(f"if({user} IS NULL, NULL, pmod(hash({user}), {USER_BUCKETS}))").alias("bucket")
 
 
 @dataclass(frozen=True)
