@@ -23,6 +23,14 @@ def user_sketch() -> Column:
     return F.hll_sketch_agg("user_id", HLL_PRECISION)
 
 
+def merge_counted_sketches(rows: DataFrame) -> DataFrame:
+    """Add up `n_rows` and unite each `sketch`, with all other columns as the key."""
+    key = [name for name in rows.columns if name not in ("n_rows", "sketch")]
+    return rows.groupBy(*key).agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
 def daily_user_sketches(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One `sketch` of the feed's users per date and segment."""
     days = attributed(feed).groupBy(utc_date().alias("date"), *dimensions)

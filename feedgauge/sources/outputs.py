@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from feedgauge.operators.cube.profiles import current_profiles, merge_sender_profiles
 from feedgauge.operators.events import EVENT_COUNTS
+from feedgauge.operators.reports.sketches import merge_counted_sketches
 from feedgauge.sources.deltas import summing
 from feedgauge.sources.schemas import INPUT_TABLES, PROFILE, Columns
 from feedgauge.sources.warehouse import Layout
@@ -178,6 +179,12 @@ SIGHTINGS = Layout(
 TRAFFIC = Layout(
     "traffic", {**_TIME_BUCKET, **_TRAFFIC_COUNTS}, ["date"], merge=summing(*_TRAFFIC_COUNTS)
 )
+SLOT_SKETCHES = Layout(
+    "sketches",
+    {**_TIME_BUCKET, "log_name": "string", "n_rows": "bigint", "sketch": "binary"},
+    ["date"],
+    merge=merge_counted_sketches,
+)
 SEEN_PAIRS = Layout(
     "pairs", {**_EVENT_DATE, **_all("bigint", "user_id", "receiver_id")}, ["event_date"]
 )

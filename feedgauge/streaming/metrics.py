@@ -15,9 +15,16 @@ from feedgauge.operators.monitoring.slots import slot_table
 from feedgauge.operators.reports.kpis import kpi_table
 from feedgauge.operators.reports.sketches import user_sketch
 from feedgauge.session import materialize, materialize_measured
-from feedgauge.sources.outputs import DAILY_KPIS, SIGHTINGS, SLOT_USERS, SLOTS, TRAFFIC
+from feedgauge.sources.outputs import (
+    DAILY_KPIS,
+    SIGHTINGS,
+    SLOT_SKETCHES,
+    SLOT_USERS,
+    SLOTS,
+    TRAFFIC,
+)
 from feedgauge.sources.warehouse import Layout, Output, Warehouse
-from feedgauge.streaming.runner import CATCH_UP, Pace, keep_current
+from feedgauge.streaming.runner import CATCH_UP, Pace
 from feedgauge.streaming.state import BatchState
 
 # No check looks back beyond yesterday's midnight, so a slot takes rows until the next day ends.
@@ -65,18 +72,18 @@ def stream_slot_users_approx(
 ) -> DataFrame:
     """Keep each log's rows and estimated users per slot current, and return them.
 
-    The state is one sketch per slot and log, whatever the size of the audience.
+    The state is one sketch per slot and log, whatever the size of the audience. A batch reads and
+    rewrites only the dates that it touches.
     """
-    slots = (
-        attributed(combined_events(*pace.read_logs(spark, data_dir)))
-        .groupBy("log_name", slot_start().alias("ts"))
-        .agg(F.expr("count(*) AS n_rows"), F.hll_sketch_estimate(user_sketch()).alias("users"))
-        .withColumn("date", utc_date("ts"))
-    )
-    warehouse = Warehouse.at(spark, output)
-    table, checkpoint = warehouse.table(SLOT_USERS), warehouse.checkpoint("slot_users")
-    pace.run(slots, lambda batch, _: keep_current(table, batch), checkpoint, "complete")
-    return table.read().drop("date")
+    events = attributed(combined_events(*pace.read_logs(spark, data_dir)))
+    warehouse, name = Warehouse.at(spark, output), "slot_sketches"
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        _add_sketches(batch, BatchState(warehouse, name, number))
+
+    slotted = events.select(slot_start().alias("ts"), "log_name", "user_id")
+    pace.run(slotted, absorb, warehouse.checkpoint(name))
+    return warehouse.table(SLOT_USERS).read().drop("date")
 
 
 def slot_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -118,3 +125,15 @@ def _add_traffic(
     current = present(state.so_far(TRAFFIC, gains, **touched))
     state.commit((SIGHTINGS, unseen), (TRAFFIC, gains), result=result, rows=current)
     return touched["date"]
+
+
+def _add_sketches(events: DataFrame, state: BatchState) -> None:
+    """Merge a batch into the sketches of its slots, and estimate the users of its dates anew."""
+    added = events.groupBy("ts", "log_name").agg(
+        F.expr("count(*) AS n_rows"), user_sketch().alias("sketch")
+    )
+    added = added.withColumn("date", utc_date("ts"))
+    added, touched = materialize_measured(added, date=F.collect_set("date"))
+    merged = state.so_far(SLOT_SKETCHES, added, **touched)
+    current = merged.withColumn("users", F.hll_sketch_estimate("sketch"))
+    state.commit((SLOT_SKETCHES, added), result=SLOT_USERS, rows=current)

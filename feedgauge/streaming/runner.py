@@ -40,11 +40,7 @@ class Pace:
         return feed, self.read(spark, data_dir, "message_actions")
 
     def run(
-        self,
-        stream: DataFrame,
-        sink: Callable[[DataFrame, int], object],
-        checkpoint: str,
-        output_mode: str = "append",
+        self, stream: DataFrame, sink: Callable[[DataFrame, int], object], checkpoint: str
     ) -> None:
         """Hand each micro-batch and its number to `sink`. After a failure the last one repeats.
 
@@ -62,7 +58,7 @@ class Pace:
             sink(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(check_and_sink).outputMode(output_mode)
+        writer = stream.writeStream.foreachBatch(check_and_sink)
         with _fitting_partitions(spark):
             query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:

@@ -86,6 +86,26 @@ def test_estimated_slot_users_hold_across_a_crash(spark, tables, output):
     assert found.users.tolist() == pytest.approx(expected.users.tolist(), rel=0.03, abs=1)
 
 
+def test_a_batch_of_estimates_reads_and_rewrites_only_its_own_dates(spark, tables, output):
+    days, earlier, read = [datetime(2022, 9, day) for day in range(1, 7)], BatchState.earlier, set()
+
+    def recorded(state, layout, **among):
+        read.update(tuples(earlier(state, layout, **among), "date"))
+        return earlier(state, layout, **among)
+
+    data_dir = tables.land(feed_actions=[event(1, day) for day in days], message_actions=[])
+    stream_slot_users_approx(spark, data_dir, output)
+    written = data_files(f"{output}/slot_users.parquet")
+    for user in (1, 2, 3, 2):
+        tables.land(feed_actions=[event(user, days[0])])
+    with patch.object(BatchState, "earlier", recorded):
+        slots = stream_slot_users_approx(spark, data_dir, output, Pace(files_per_batch=1))
+    untouched = [(day, 1, 1) for day in days[1:]]
+    assert tuples(slots, "ts", "n_rows", "users") == [(days[0], 5, 3), *untouched]
+    assert read == {(days[0].date(),)}
+    assert len(written - data_files(f"{output}/slot_users.parquet")) == 1
+
+
 def test_late_rows_correct_an_alert_and_then_withdraw_it(spark, tables, output):
     times = [datetime(2022, 10, 2) + slot * SLOT for slot in range(10)]
     delayed = event(1, times[8], arrived_at=times[9])
