@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +20,13 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.arrays import window_hashes
 from feedgauge.llm.identifiers import all_spans
-from feedgauge.llm.steps import in_blocks, store, store_measured
+from feedgauge.llm.sieve import SIEVE_BYTES, Sieve
+from feedgauge.llm.steps import store, store_counted, store_measured
 from feedgauge.llm.words import ALPHANUMERIC, map_text, sliced, split_words
 
 DISCOVERED = "identifier"
 """The kind of the spans that no format proves."""
 
-PHRASE_BYTES = 64 << 20
 _SETTLED = 1e-3
 _CONTEXT_WORDS, _CONTEXT_CHARACTERS = 2, 80
 _MENTION = {
@@ -67,12 +66,16 @@ class Findings(NamedTuple):
     """The reliable patterns: `side`, `phrase` and `confidence`."""
 
 
-def find_personal_data(docs: DataFrame, trust: Trust = Trust()) -> Findings:
+def find_personal_data(
+    docs: DataFrame, trust: Trust = Trust(), sieve_bytes: int = SIEVE_BYTES
+) -> Findings:
     """Find the proven spans of every row, and every mention of a discovered value in any row.
 
     Spans count code points. Null and empty texts have none. Rows are handled one by one, so ids may
     be null or repeated; copies of a text add no evidence, because a pattern counts each value once.
     Other columns are ignored, and an empty table gives no rows.
+
+    Texts are scanned at most twice and never shuffled. `sieve_bytes` bounds memory, not the result.
     """
     rows = store(
         docs.select(
@@ -82,7 +85,7 @@ def find_personal_data(docs: DataFrame, trust: Trust = Trust()) -> Findings:
         )
     )
     mentions = rows.selectExpr("row", "inline(mentions)")
-    patterns, values = _spread_trust(_pattern_graph(docs, mentions, trust), trust)
+    patterns, values = _spread_trust(_pattern_graph(docs, mentions, trust, sieve_bytes), trust)
     span = f"struct('{DISCOVERED}' AS kind, start, end, credibility AS confidence)"
     discovered = (
         mentions.where("kind IS NULL")
@@ -118,7 +121,9 @@ def _mentions(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct(_MENTION)))
 
 
-def _pattern_graph(docs: DataFrame, mentions: DataFrame, trust: Trust) -> DataFrame:
+def _pattern_graph(
+    docs: DataFrame, mentions: DataFrame, trust: Trust, sieve_bytes: int
+) -> DataFrame:
     """The edges `side`, `phrase`, `value`, `seed` of all supported and specific patterns."""
     edges = store(
         mentions.unpivot(["kind", "value"], ["before", "after"], "side", "phrase")
@@ -126,37 +131,38 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, trust: Trust) -> DataFr
         .groupBy("side", "phrase", "value")
         .agg(F.expr("count(kind) > 0 AS seed"), F.expr("count(*) AS mentions"))
     )
-    supported = store(
+    supported, count = store_counted(
         edges.groupBy("side", "phrase")
         .agg(F.expr("count(*) AS support"), F.expr("sum(mentions) AS filled"))
         .where(F.col("support") >= trust.support)
+        .withColumn("key", map_text(F.col("phrase"), _phrase_keys, "bigint"))
     )
-    blocks = in_blocks(supported.select("phrase"), F.octet_length("phrase"), PHRASE_BYTES)
-    counts = [store(_occurrences(docs, block["phrase"].combine_chunks())) for block in blocks]
-    if not counts:
+    if not count:
         return edges.where(F.lit(False))
-    specific = supported.join(reduce(DataFrame.unionByName, counts), "phrase").where(
+    occurrences = _occurrences(docs, Sieve(supported, count, sieve_bytes))
+    specific = supported.join(occurrences, "key").where(
         F.col("filled") >= trust.specificity * F.col("occurrences")
     )
-    return store(edges.join(specific, ["side", "phrase"], "left_semi"))
+    return store(edges.join(store(specific), ["side", "phrase"], "left_semi"))
+
 
+def _phrase_keys(texts: pa.Array) -> pa.Array:
+    """A hash of the phrase at every place of the texts, in their order."""
+    words = split_words(texts, ALPHANUMERIC)
+    keys, owners = window_hashes(words.hashes(), _CONTEXT_WORDS), words.rows()
+    return pa.array(keys[owners[: len(keys)] == owners[_CONTEXT_WORDS - 1 :]].view(np.int64))
 
-def _occurrences(docs: DataFrame, phrases: pa.Array) -> DataFrame:
-    """How often each `phrase` stands anywhere in the corpus."""
-    hashes = window_hashes(split_words(phrases).hashes(), _CONTEXT_WORDS)[::_CONTEXT_WORDS]
-    wanted = pa.array(hashes)
+
+def _occurrences(docs: DataFrame, wanted: Sieve) -> DataFrame:
+    """How often the phrase of each wanted `key` stands anywhere in the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(phrases), np.int64)
         for rows in sliced(batches):
-            words = split_words(rows["text"], ALPHANUMERIC)
-            found, owners = window_hashes(words.hashes(), _CONTEXT_WORDS), words.rows()
-            found = found[owners[: len(found)] == owners[_CONTEXT_WORDS - 1 :]]
-            np.add.at(totals, pc.index_in(found, wanted).drop_null().to_numpy(), 1)
-        yield pa.record_batch({"phrase": phrases, "occurrences": totals}).filter(totals > 0)
-
-    partial = docs.select("text").mapInArrow(count, "phrase string, occurrences bigint")
-    return partial.groupBy("phrase").agg(F.sum("occurrences").alias("occurrences"))
+            keys = wanted.sift(_phrase_keys(rows["text"]).to_numpy())
+            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "occurrences"])
+
+    partial = docs.select("text").mapInArrow(count, "key bigint, occurrences bigint")
+    return partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def _spread_trust(edges: DataFrame, trust: Trust) -> tuple[DataFrame, DataFrame]:

@@ -3,11 +3,13 @@
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedgauge.llm.identifiers import all_spans, proven_spans
 from feedgauge.llm.personal_data import DISCOVERED, find_personal_data
+from feedgauge.llm.sieve import SIEVE_BYTES
 from tests.compare import records, tuples
 from tests.llm.corpora import prose
 
@@ -49,7 +51,8 @@ def test_very_long_tokens_take_no_quadratic_time():
     assert {kind for kind, _, _ in all_spans(text)} >= {"email", "ip"}
 
 
-def test_trust_spreads_from_seeds_through_patterns_to_unseen_values(corpus):
+@pytest.mark.parametrize("sieve_bytes", [SIEVE_BYTES, 8], ids=["roomy sieve", "crowded sieve"])
+def test_trust_spreads_from_seeds_through_patterns_to_unseen_values(corpus, sieve_bytes):
     draws = random.Random(19)
     seeds = [f"user{number}@mail.example" for number in range(40)]
     handles = [f"night_owl{number}" for number in range(8)]
@@ -62,7 +65,7 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_values(corpus):
     decoys += [f"order number {value}" for value in [*seeds[:3], *range(100_000, 100_020)]]
     texts = [f"{prose(draws, 9)} {line} {prose(draws, 9)}" for line in lines + decoys]
 
-    documents, patterns = find_personal_data(corpus(texts))
+    documents, patterns = find_personal_data(corpus(texts), sieve_bytes=sieve_bytes)
     discovered = [
         texts[row["doc_id"]][span["start"] : span["end"]]
         for row in documents.toArrow().to_pylist()
