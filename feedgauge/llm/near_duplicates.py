@@ -13,7 +13,7 @@ Tasks emit a spanning forest of the links they find, never the pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.min_max_hash import Resemblance
-from feedgauge.llm.steps import store, with_parts
+from feedgauge.llm.steps import store, store_counted, with_parts
 from feedgauge.llm.words import map_text, or_empty, sliced
 from feedgauge.operators.graph.components import component_stars
-from feedgauge.operators.joins import broadcast_within
+from feedgauge.operators.joins import broadcast_within, salted_join
 
 BLOCK_SHINGLES = 1_200_000
 _SKETCH = "n_shingles bigint, digest binary, bands array<bigint>"
@@ -61,6 +61,21 @@ def drop_near_duplicates(
     return _by_key(docs, F.struct("*")).join(store(keepers), "key", "left_semi").select("value.*")
 
 
+def merge_classes(stars: DataFrame, hubs: Sequence[int], bridges: DataFrame) -> DataFrame:
+    """The stars after adding `bridges`, which link centres of `stars` or nodes outside them.
+
+    Only the bridges are searched for components. The members then follow their centre in one join,
+    which spreads those of the `hubs` over all tasks.
+    """
+    bridges, count = store_counted(bridges)
+    if not count:
+        return stars
+    merged, _ = component_stars(bridges)
+    centres = broadcast_within(merged.toDF("parent", "centre"), count)
+    moved = salted_join(stars, centres, "parent", hubs, "left")
+    return moved.selectExpr("child", "coalesce(centre, parent) AS parent").unionByName(merged)
+
+
 def _key() -> Column:
     """Tells rows apart even if their ids are null or repeated."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
@@ -128,12 +143,12 @@ def _confirmed_stars(
     tiles = dealt.withColumn("part", F.expr(parts)).selectExpr(
         "xxhash64(group, part) AS tile", "node AS class", "text"
     )
-    stars, _ = component_stars(store(_confirm(tiles, resemblance)))
+    stars, hubs = component_stars(store(_confirm(tiles, resemblance)))
     if not large_groups:
         return stars
     split = store(_with_class(dealt.where("parts > 1"), stars))
     tiles = _remaining_tiles(_in_blocks(split, large_groups, block_shingles))
-    return component_stars(stars.unionByName(store(_confirm(tiles, resemblance))))[0]
+    return merge_classes(stars, hubs, _confirm(tiles, resemblance))
 
 
 def _in_blocks(nodes: DataFrame, groups: int, block_shingles: int) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from feedgauge.llm.min_max_hash import Resemblance
-from feedgauge.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from feedgauge.llm.near_duplicates import drop_near_duplicates, merge_classes, near_duplicates
 from tests.compare import tuples
 from tests.llm.corpora import VOCABULARY, edited, prose, words_of
 
@@ -61,6 +61,16 @@ def test_classes_equal_those_of_all_pairs(corpus, block_shingles):
     assert tuples(near_duplicates(corpus(texts), CLOSE, block_shingles)) == expected
 
 
+def test_members_follow_their_centre_along_a_chain_of_bridges(tables, like_a_cluster):
+    stars, bridges = (
+        tables.frame("child bigint, parent bigint", links)
+        for links in ([(11, 1), (13, 3), (14, 3), (15, 5), (17, 7)], [(5, 4), (4, 3), (3, 1)])
+    )
+    expected = [*((child, 1) for child in (3, 4, 5, 11, 13, 14, 15)), (17, 7)]
+    assert tuples(merge_classes(stars, [3], bridges)) == expected
+    assert tuples(merge_classes(stars, [3], bridges.limit(0))) == tuples(stars)
+
+
 def test_the_threshold_itself_links(corpus):
     texts = [VOCABULARY[:22], VOCABULARY[:19], VOCABULARY[100:121], VOCABULARY[100:118]]
     found = near_duplicates(corpus([" ".join(words) for words in texts]), CLOSE)
