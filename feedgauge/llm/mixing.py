@@ -37,7 +37,8 @@ Weigh = Callable[[Sequence[str | None]], Sequence[float]]
 class Recipe:
     """The size of a mix as a `share` of all words, and its layout.
 
-    No source is used more than `max_epochs` times; the excess goes to the others by weight.
+    No source is used more than `max_epochs` times; the excess goes to the others by weight. Each
+    shard is shuffled by a task of its own; beyond `most_tasks`, a task takes several in turn.
     """
 
     share: float = 1.0
@@ -45,13 +46,14 @@ class Recipe:
     shard_words: int = 1 << 22
     blocks_per_shard: int = 128
     seed: int = 42
+    most_tasks: int = 1 << 17
 
 
 class Mix(NamedTuple):
     """The drawn documents, and what was wanted of each source."""
 
     draws: DataFrame
-    """`shard`, `epoch` and the whole input `row`: one partition per shard, in shuffled order."""
+    """`shard`, `epoch` and the whole input `row`: a shard's rows lie together, shuffled."""
     sources: DataFrame
     """`source`, `source_size` and `target`, in words; at most `MOST_SOURCES` rows."""
 
@@ -101,8 +103,8 @@ def mix_sources(docs: DataFrame, size: Column, weigh: Weigh, recipe: Recipe = Re
         .where("size > 0 AND middle < target")
         .withColumn("block", F.expr(f"floor(middle) div {block_words}"))
         .join(blocks, ["number", "block"])
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions(F.xxhash64("draw", "epoch"))
+        .repartitionById(min(shards, recipe.most_tasks), "shard")
+        .sortWithinPartitions("shard", F.xxhash64("draw", "epoch"))
     )
     return Mix(draws.select("shard", "epoch", "row"), sources.drop("number"))
 

@@ -66,6 +66,20 @@ def test_sources_meet_their_targets_in_even_and_shuffled_shards(corpus):
     assert mixed(docs.repartition(3))[0].equals(frame)
 
 
+def test_shards_are_the_same_when_they_share_tasks(corpus):
+    docs = corpus([f"text {number}" for number in range(300)], source=list("abc") * 100)
+
+    def mixed(most_tasks):
+        recipe = Recipe(shard_words=60, most_tasks=most_tasks)
+        draws = mix_sources(docs, F.lit(2), rotating_weights, recipe).draws
+        return draws.selectExpr("shard", "row.doc_id", "spark_partition_id() AS task").toPandas()
+
+    apart, sharing = mixed(10), mixed(3)
+    assert (apart.task.nunique(), sharing.task.nunique()) == (10, 3)
+    assert (sharing.shard != sharing.shard.shift()).sum() == 10
+    assert sharing.sort_values("shard", kind="stable").doc_id.tolist() == apart.doc_id.tolist()
+
+
 def test_odd_rows_and_an_empty_table(odd, corpus):
     size = word_count(F.col("text"))
     draws, sources = mix_sources(odd, size, rotating_weights, Recipe(share=3))
