@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.steps import spilled, store, with_parts
+from feedgauge.llm.groups import with_parts
+from feedgauge.llm.steps import spilled, store
 from feedgauge.llm.words import or_empty
 from feedgauge.session import shuffle_partitions
 

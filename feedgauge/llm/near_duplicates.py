@@ -8,7 +8,8 @@
    the blocks with which it shares a band, so no candidate is lost. Only this step is not linear:
    it costs the strays' blocks times the group's, and nothing where there are no strays.
 
-Tasks emit a spanning forest of the links they find, never the pairs.
+Tasks emit a spanning forest of the links they find, never the pairs. A hot band, class or group of
+copies is counted before it is joined, and dealt over as many tasks as its size needs.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.llm.groups import Groups, attach, with_parts
 from feedgauge.llm.min_max_hash import Resemblance
-from feedgauge.llm.steps import store, store_counted, with_parts
+from feedgauge.llm.steps import store, store_counted
 from feedgauge.llm.words import map_text, or_empty, sliced
 from feedgauge.operators.graph.components import component_stars
 from feedgauge.operators.joins import broadcast_within, salted_join
@@ -91,14 +93,10 @@ def _classify(docs: DataFrame, resemblance: Resemblance, block_shingles: int) ->
     """Per row: its `key`, `n_shingles`, and the key of the `keeper` of its class."""
     sketches = store(_sketch(docs, resemblance).withColumn("node", F.monotonically_increasing_id()))
     least_key = F.expr("min(struct(key.doc_id IS NULL, key)).key")
-    nodes = store(
-        sketches.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles")
-        .agg(F.expr("min(node) AS node"), least_key.alias("key"), F.expr("first(bands) AS bands"))
-    )
-    postings = nodes.selectExpr("node", "explode(bands) AS band")
-    crowded = postings.groupBy("band").agg(F.expr("min(node) AS first"), F.expr("count(*) AS n"))
-    postings = store(postings.join(store(crowded.where("n > 1").drop("n")), "band"))
+    one_node = F.expr("min(node) AS node"), least_key.alias("key"), F.expr("first(bands) AS bands")
+    copies = Groups(sketches.groupBy("digest", "n_shingles").agg(*one_node, _members()), "digest")
+    nodes = copies.table
+    postings = _shared_bands(nodes)
 
     proposed = postings.selectExpr("node AS child", "first AS parent").repartition("child")
     shared = postings.groupBy("node").agg(F.collect_list("band").alias("bands"))
@@ -111,13 +109,25 @@ def _classify(docs: DataFrame, resemblance: Resemblance, block_shingles: int) ->
     stars = _confirmed_stars(candidates, resemblance, block_shingles)
 
     classed = store(_with_class(nodes.select("node", "digest", "key"), stars))
-    keepers = store(classed.groupBy("class").agg(least_key.alias("keeper")))
-    by_digest = classed.join(keepers, "class").select("digest", "keeper")
-    return sketches.join(by_digest, "digest", "left").selectExpr(
-        "key", "n_shingles", "coalesce(keeper, key) AS keeper"
+    classes = Groups(classed.groupBy("class").agg(least_key.alias("keeper"), _members()), "class")
+    by_digest = classes.join(classed, classes.table).select("digest", "keeper")
+    return copies.join(sketches, by_digest).selectExpr(
+        "key", "n_shingles", "if(n_shingles > 0, keeper, key) AS keeper"
     )
 
 
+def _members() -> Column:
+    return F.count("*").alias("members")
+
+
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """Each `node` with every `band` that it does not have alone, and that band's `first` node."""
+    postings = nodes.where("n_shingles > 0").selectExpr("node", "explode(bands) AS band")
+    holders = postings.groupBy("band").agg(F.expr("min(node) AS first"), _members())
+    bands = Groups(holders.where("members > 1"), "band")
+    return store(bands.join(postings, bands.table.drop("members")))
+
+
 def _sketch(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     def sketch(texts: pa.Array) -> pa.Array:
         sets = resemblance.shingle_sets(texts)
@@ -160,7 +170,7 @@ def _in_blocks(nodes: DataFrame, groups: int, block_shingles: int) -> DataFrame:
         F.expr(f"ceil((sum(load) - max(load)) / {block_shingles}) AS stray_blocks"),
     )
     number = "pmod(xxhash64(node), if(stray, stray_blocks, main_blocks))"
-    return nodes.join(broadcast_within(store(layouts), groups), "group").selectExpr(
+    return attach(nodes, store(layouts), "group", groups).selectExpr(
         *nodes.columns, "class != main AS stray", f"xxhash64(group, stray, {number}) AS block"
     )
 

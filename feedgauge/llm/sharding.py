@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from feedgauge.llm.steps import store, store_counted, store_measured, with_parts
+from feedgauge.llm.groups import attach, with_parts
+from feedgauge.llm.steps import store, store_counted, store_measured
 from feedgauge.llm.words import or_empty
 from feedgauge.operators.joins import broadcast_within
 from feedgauge.operators.ordering import shuffled_running_sum
@@ -77,10 +78,9 @@ def assign_shards(
     heavy = points.where("parts > 1").select("group", "parts").distinct()
     # Under names of their own the columns cannot clash, and Spark still prunes the unused ones.
     carried = {name: f"column{position}" for position, name in enumerate(docs.columns)}
+    rows = docs.select("*", group, member).toDF(*carried.values(), "group", "member")
     placed = (
-        docs.select("*", group, member)
-        .toDF(*carried.values(), "group", "member")
-        .join(broadcast_within(heavy, heavy_groups), "group", "left")
+        attach(rows, heavy, "group", heavy_groups)
         .withColumn("item", F.expr("if(parts > 1, member, group)"))
         .join(places.select("item", "shard", "before"), "item")
         .withColumn("number", F.row_number().over(Window.partitionBy("item").orderBy("member")))

@@ -1,4 +1,4 @@
-"""Keeping intermediate results, and cutting tables and groups into parts of bounded size."""
+"""Keeping intermediate results, and fetching tables in blocks of bounded size."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.operators.joins import broadcast_within
 from feedgauge.session import materialize, materialize_measured, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,18 +47,6 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
-def with_parts(rows: DataFrame, key: str, load: Column, capacity: int) -> tuple[DataFrame, int]:
-    """Add `parts`: into how many a row's group must be dealt for each to hold about `capacity`.
-
-    Also returns how many groups need more than one. Only those are joined to the rows, and there
-    are fewer of them than the total load has capacities. `key` must not be null.
-    """
-    needs = rows.groupBy(key).agg(F.ceil(F.sum(load) / capacity).alias("parts"))
-    large, count = store_counted(needs.where("parts > 1"))
-    joined = rows.drop("parts").join(broadcast_within(large, count), key, "left")
-    return joined.fillna({"parts": 1}), count
-
-
 def in_blocks(rows: DataFrame, load: Column, capacity: int) -> Iterator[pa.Table]:
     """Fetch distinct rows one block of about `capacity` at a time; nothing if there are none."""
     rows, measured = store_measured(rows.distinct(), load=F.sum(load))

@@ -22,8 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.llm.groups import with_parts
 from feedgauge.llm.html_tree import PARAGRAPHS, TEXT, Node, Shape, parse
-from feedgauge.llm.steps import with_parts
 from feedgauge.llm.words import map_text, or_empty
 
 COHORT_PAGES = 48

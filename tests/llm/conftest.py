@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.llm import groups
 from tests.llm.corpora import documents, odd_documents
 
 
@@ -20,3 +21,10 @@ def corpus(spark: SparkSession) -> Callable[..., DataFrame]:
 def odd(spark: SparkSession) -> DataFrame:
     """The `odd_documents`."""
     return spark.createDataFrame(odd_documents())
+
+
+@pytest.fixture
+def at_scale(like_a_cluster: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a few rows take the paths of a large corpus: shuffled lookups and split hot groups."""
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 2)

@@ -61,6 +61,17 @@ def test_classes_equal_those_of_all_pairs(corpus, block_shingles):
     assert tuples(near_duplicates(corpus(texts), CLOSE, block_shingles)) == expected
 
 
+def test_hot_copies_classes_and_blanks_keep_their_answer_when_split(corpus, at_scale):
+    draws = random.Random(6)
+    original = prose(draws, 200)
+    texts = [prose(draws, 40)] * 100 + [edited(draws, original, 1) for _ in range(80)]
+    texts += [edited(draws, original, 9) for _ in range(5)] + [prose(draws, 30) for _ in range(35)]
+    draws.shuffle(texts)
+    blanks = [(doc_id, 0, doc_id) for doc_id in range(len(texts), len(texts) + 60)]
+    found = near_duplicates(corpus(texts + [None, " "] * 30), CLOSE, block_shingles=60_000)
+    assert tuples(found) == by_all_pairs(texts, 3, 85) + blanks
+
+
 def test_members_follow_their_centre_along_a_chain_of_bridges(tables, like_a_cluster):
     stars, bridges = (
         tables.frame("child bigint, parent bigint", links)
