@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.arrays import window_hashes
+from feedgauge.llm.groups import Groups
 from feedgauge.llm.identifiers import all_spans
 from feedgauge.llm.sieve import SIEVE_BYTES, Sieve
-from feedgauge.llm.steps import store, store_counted, store_measured
+from feedgauge.llm.steps import store, store_measured
 from feedgauge.llm.words import ALPHANUMERIC, map_text, sliced, split_words
 
 DISCOVERED = "identifier"
@@ -66,6 +67,14 @@ class Findings(NamedTuple):
     """The reliable patterns: `side`, `phrase` and `confidence`."""
 
 
+class _Graph(NamedTuple):
+    """The edges `side`, `phrase`, `value`, `seed`, and how to join on either end of them."""
+
+    edges: DataFrame
+    by_pattern: Groups
+    by_value: Groups
+
+
 def find_personal_data(
     docs: DataFrame, trust: Trust = Trust(), sieve_bytes: int = SIEVE_BYTES
 ) -> Findings:
@@ -76,6 +85,7 @@ def find_personal_data(
     Other columns are ignored, and an empty table gives no rows.
 
     Texts are scanned at most twice and never shuffled. `sieve_bytes` bounds memory, not the result.
+    A value or pattern that much of the corpus shares is dealt over many tasks in every join.
     """
     rows = store(
         docs.select(
@@ -85,11 +95,11 @@ def find_personal_data(
         )
     )
     mentions = rows.selectExpr("row", "inline(mentions)")
-    patterns, values = _spread_trust(_pattern_graph(docs, mentions, trust, sieve_bytes), trust)
+    graph = _pattern_graph(docs, mentions, trust, sieve_bytes)
+    patterns, values = _spread_trust(graph, trust)
     span = f"struct('{DISCOVERED}' AS kind, start, end, credibility AS confidence)"
     discovered = (
-        mentions.where("kind IS NULL")
-        .join(values, "value")
+        graph.by_value.join(mentions.where("kind IS NULL"), values)
         .groupBy("row")
         .agg(F.expr(f"array_sort(collect_list({span})) AS discovered"))
     )
@@ -121,29 +131,28 @@ def _mentions(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct(_MENTION)))
 
 
-def _pattern_graph(
-    docs: DataFrame, mentions: DataFrame, trust: Trust, sieve_bytes: int
-) -> DataFrame:
-    """The edges `side`, `phrase`, `value`, `seed` of all supported and specific patterns."""
+def _pattern_graph(docs: DataFrame, mentions: DataFrame, trust: Trust, sieve_bytes: int) -> _Graph:
+    """All supported and specific patterns, linked to the values that fill them."""
     edges = store(
         mentions.unpivot(["kind", "value"], ["before", "after"], "side", "phrase")
         .where("phrase IS NOT NULL")
         .groupBy("side", "phrase", "value")
         .agg(F.expr("count(kind) > 0 AS seed"), F.expr("count(*) AS mentions"))
     )
-    supported, count = store_counted(
+    supported = (
         edges.groupBy("side", "phrase")
-        .agg(F.expr("count(*) AS support"), F.expr("sum(mentions) AS filled"))
-        .where(F.col("support") >= trust.support)
+        .agg(F.expr("count(*) AS members"), F.expr("sum(mentions) AS filled"))
+        .where(F.col("members") >= trust.support)
         .withColumn("key", map_text(F.col("phrase"), _phrase_keys, "bigint"))
     )
-    if not count:
-        return edges.where(F.lit(False))
-    occurrences = _occurrences(docs, Sieve(supported, count, sieve_bytes))
-    specific = supported.join(occurrences, "key").where(
+    by_pattern, by_value = Groups(supported, "side", "phrase"), Groups.large_in(mentions, "value")
+    if not by_pattern.count:
+        return _Graph(edges.where(F.lit(False)), by_pattern, by_value)
+    occurrences = _occurrences(docs, Sieve(by_pattern.table, by_pattern.count, sieve_bytes))
+    specific = by_pattern.table.join(occurrences, "key").where(
         F.col("filled") >= trust.specificity * F.col("occurrences")
     )
-    return store(edges.join(store(specific), ["side", "phrase"], "left_semi"))
+    return _Graph(store(by_pattern.join(edges, store(specific), "left_semi")), by_pattern, by_value)
 
 
 def _phrase_keys(texts: pa.Array) -> pa.Array:
@@ -165,19 +174,19 @@ def _occurrences(docs: DataFrame, wanted: Sieve) -> DataFrame:
     return partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _spread_trust(edges: DataFrame, trust: Trust) -> tuple[DataFrame, DataFrame]:
+def _spread_trust(graph: _Graph, trust: Trust) -> tuple[DataFrame, DataFrame]:
     """The reliable patterns, and the `credibility` of every unproven `value` that fills one.
 
     Scores only rise. They have settled when a pass finds no new value and hardly raises the rest.
     """
+    edges, by_pattern, by_value = graph
     scored, known = edges.withColumn("credibility", F.lit(0.0)), {"count": 0, "sum": 0.0}
     while True:
         confidence = "sum(if(seed, 1, coalesce(credibility, 0))) / (count(*) + 1) AS confidence"
         patterns = scored.groupBy("side", "phrase").agg(F.expr(confidence))
         patterns = store(patterns.where(F.col("confidence") >= trust.confidence))
         values, found = store_measured(
-            edges.where("NOT seed")
-            .join(patterns, ["side", "phrase"])
+            by_pattern.join(edges.where("NOT seed"), patterns)
             .groupBy("value")
             .agg(F.expr("-expm1(sum(log1p(-confidence))) AS credibility")),
             count=F.count("*"),
@@ -185,4 +194,4 @@ def _spread_trust(edges: DataFrame, trust: Trust) -> tuple[DataFrame, DataFrame]
         )
         if found["count"] == known["count"] and found["sum"] <= (1 + _SETTLED) * known["sum"]:
             return patterns, values
-        scored, known = edges.join(values, "value", "left"), found
+        scored, known = by_value.join(edges, values, "left"), found

@@ -76,6 +76,13 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_values(corpus, siev
     assert tuples(patterns, "side", "phrase") == [("before", "me under"), ("before", "nickname is")]
 
 
+def test_a_hot_value_and_a_hot_pattern_lose_no_mention_when_split(corpus, at_scale):
+    values = [f"user{number}@mail.example" for number in range(200)] + ["night_owl1"] * 100
+    found = find_personal_data(corpus([f"reach me under {value}" for value in values]))
+    expected = [(row, ["email" if row < 200 else DISCOVERED]) for row in range(300)]
+    assert tuples(found.documents, "doc_id", "spans.kind") == expected
+
+
 def test_spans_count_code_points_to_the_end_of_a_long_text(corpus):
     text = "🙂 " * 200_000 + "10.0.0.1, me@mail.example"
     spans = find_personal_data(corpus([text])).documents.selectExpr("inline(spans)")
