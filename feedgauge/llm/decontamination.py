@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.arrays import look_up, runs, sorted_set, window_hashes
-from feedgauge.llm.steps import in_blocks, store
-from feedgauge.llm.words import ALPHANUMERIC, Words, map_text, split_words
+from feedgauge.llm.groups import attach
+from feedgauge.llm.steps import in_blocks, store_counted
+from feedgauge.llm.words import ALPHANUMERIC, Words, map_text, or_empty, split_words
 
 BENCHMARK_BYTES = 16 << 20
 LEAKS = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
@@ -65,8 +67,9 @@ def find_leaks(
     shingle must occur whole. Null and blank texts neither leak nor are found. Repeated items count
     once, ids may be null or repeated, other columns are ignored, and either table may be empty.
 
-    Documents are never shuffled. They are scanned once per `benchmark_bytes` of benchmark text,
-    which bounds the index that each task holds.
+    Documents are scanned once per `benchmark_bytes` of benchmark text, which bounds the index that
+    each task holds. Only leaks are stored between scans, and rows are shuffled only if those are
+    too many to broadcast.
     """
     scanned = _scan(docs, F.col("doc_id"), benchmark, matching, benchmark_bytes)
     return scanned.selectExpr("carried AS doc_id", "array_sort(leaks) AS leaks")
@@ -86,14 +89,24 @@ def drop_contaminated(
 def _scan(
     docs: DataFrame, carried: Column, benchmark: DataFrame, matching: Matching, benchmark_bytes: int
 ) -> DataFrame:
-    rows = docs.select(carried.alias("carried"), "text", F.array().cast(LEAKS).alias("leaks"))
+    """`carried` and `leaks`. The last block of the benchmark is searched as the rows are read."""
     items = benchmark.select("item_id", "text").where("text != ''")
+    digest = F.unhex(F.sha2(or_empty("text"), 256)).alias("digest")
+    leaks, scans = F.array().cast(LEAKS), []
     for number, block in enumerate(in_blocks(items, F.octet_length("text"), benchmark_bytes)):
         if number:
-            rows = store(rows)
-        found = map_text(F.col("text"), BenchmarkIndex(block, matching).leaks, LEAKS)
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
-    return rows
+            found = docs.select(digest, F.explode(leaks).alias("leak"))
+            scans.append(store_counted(found.distinct()))
+        leaks = map_text(F.col("text"), BenchmarkIndex(block, matching).leaks, LEAKS)
+    rows = docs.select(carried.alias("carried"), digest, leaks.alias("leaks"))
+    if not scans:
+        return rows.drop("digest")
+    stored, counts = zip(*scans)
+    by_text = reduce(DataFrame.unionByName, stored).groupBy("digest")
+    earlier = by_text.agg(F.collect_list("leak").alias("earlier"))
+    return attach(rows, earlier, "digest", sum(counts)).selectExpr(
+        "carried", "concat(leaks, coalesce(earlier, array())) AS leaks"
+    )
 
 
 class HammingIndex:

@@ -82,6 +82,19 @@ def test_case_and_punctuation_hide_nothing_in_any_block_of_the_benchmark(corpus,
     assert tuples(found, "doc_id", "leaks.item_id") == [*((n, [n]) for n in range(6)), (6, [])]
 
 
+def test_leaks_of_earlier_blocks_reach_every_copy_without_a_broadcast(corpus, tables, at_scale):
+    draws = random.Random(16)
+    items = [prose(draws, 25) for _ in range(6)]
+    texts = [" ".join(items)] * 40 + [prose(draws, 50)] * 40 + [None, items[2]]
+    docs = corpus(texts).selectExpr("*", "map('kept', doc_id) AS digest")
+    benchmark = tables.frame("item_id bigint, text string", list(enumerate(items)))
+    found = find_leaks(docs, benchmark, benchmark_bytes=300)
+    expected = [list(range(6))] * 40 + [[]] * 41 + [[2]]
+    assert tuples(found, "doc_id", "leaks.item_id") == list(enumerate(expected))
+    clean = drop_contaminated(docs, benchmark, benchmark_bytes=300)
+    assert tuples(clean, "digest.kept") == [(doc_id,) for doc_id in range(40, 81)]
+
+
 def test_odd_rows_and_empty_tables(odd, tables):
     items = [(None, "Text without an ID"), (1, None), (2, ""), (3, "?!"), (3, "under the same id")]
     benchmark = tables.frame("item_id bigint, text string", items)
