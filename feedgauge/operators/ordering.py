@@ -1,19 +1,24 @@
 """Running aggregates over groups too large for one task.
 
 A window function sorts each group in a single task. Here the rows are cut into sorted ranges
-instead. Each range runs its own window, and a summary of at most two rows per range carries a
-group's state from one range to the next.
+instead. Each range runs its own window, and a small summary of the ranges carries a group's state
+from one to the next.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import broadcast_within, null_safe_join
-from feedgauge.session import materialize_measured
+from feedgauge.session import materialize_measured, shuffle_partitions
+
+MOST_RANGES = 1024
+RANGE_ROWS = 100_000
+"""Numbers are not cut into ranges of fewer rows than about this."""
 
 _RANGE = "_range"
 
@@ -44,6 +49,28 @@ def running_sum(
     return summed.select(*rows.columns, "before", "total")
 
 
+def ascending_sum(rows: DataFrame, value: str, number: str, by: Sequence[str] = ()) -> DataFrame:
+    """`running_sum` along a numeric column with few ties within a group, in a single shuffle.
+
+    The ranges are cut at quantiles that are sketched while the rows are stored. The error of the
+    sketch affects only their balance.
+    """
+    ranges = min(shuffle_partitions(rows.sparkSession), MOST_RANGES)
+    shares = ", ".join(f"{position / ranges}D" for position in range(ranges))
+    sketch = F.expr(f"approx_percentile(double({number}), array({shares}), {8 * ranges})")
+    stored, seen = materialize_measured(rows, n=F.count("*"), quantiles=sketch)
+    stride = math.ceil(RANGE_ROWS * ranges / max(seen["n"], 1))
+    cuts = list(seen["quantiles"] or [])[stride::stride]
+    tagged = stored.withColumn(_RANGE, _cuts_reached(number, cuts))
+    summed = tagged.withColumns(_sums(value, Window.partitionBy(_RANGE, *by).orderBy(number)))
+    if cuts:
+        parts, count = _range_sums(tagged, value, by)
+        carried = parts.selectExpr(_RANGE, *by, "before AS _earlier", "total AS _whole")
+        joined = null_safe_join(summed, broadcast_within(carried, count), [_RANGE, *by])
+        summed = joined.selectExpr(*rows.columns, "before + _earlier AS before", "_whole AS total")
+    return summed.select(*rows.columns, "before", "total")
+
+
 def running_min(
     rows: DataFrame, value: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,10 +107,8 @@ def shuffled_running_sum(
     They are read twice and must be the same both times.
     """
     tagged = rows.withColumn(_RANGE, hash_range(F.col(order[0]), buckets))
-    parts = tagged.groupBy(_RANGE, *by).agg(F.sum(value).alias("part"))
-    parts = parts.withColumns(_sums("part", Window.partitionBy(*by).orderBy(_RANGE)))
-    parts, measured = materialize_measured(parts, n=F.count("*"))
-    earlier = broadcast_within(parts.selectExpr(_RANGE, *by, "before AS _earlier"), measured["n"])
+    parts, count = _range_sums(tagged, value, by)
+    earlier = broadcast_within(parts.selectExpr(_RANGE, *by, "before AS _earlier"), count)
     inside = _sums(value, Window.partitionBy(_RANGE, *by).orderBy(*order))["before"]
     summed = null_safe_join(tagged.withColumn("before", inside), earlier, [_RANGE, *by])
     return (
@@ -97,6 +122,23 @@ def hash_range(hashed: Column, ranges: int) -> Column:
     return F.shiftright((F.shiftright(hashed, 32) + 2**31) * ranges, 32).cast("int")
 
 
+def _cuts_reached(number: str, cuts: Sequence[float]) -> Column:
+    """How many of the cuts a number reaches, by binary search. Null reaches none and NaN all."""
+    ordered = sorted({cut for cut in cuts if not math.isnan(cut)})
+    listed = ", ".join(f"'{cut!r}'" for cut in ordered)
+    steps = ", ".join(str(1 << bit) for bit in range(len(ordered).bit_length(), -1, -1))
+    reaches = f"double({number}) >= get(cast(array({listed}) AS array<double>), _low + _step - 1)"
+    return F.expr(f"aggregate(array({steps}), 0, (_low, _step) -> _low + if({reaches}, _step, 0))")
+
+
+def _range_sums(tagged: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Per range and group, the sum `before` it and the group's `total`; stored and counted."""
+    parts = tagged.groupBy(_RANGE, *by).agg(F.sum(value).alias("part"))
+    parts = parts.withColumns(_sums("part", Window.partitionBy(*by).orderBy(_RANGE)))
+    parts, measured = materialize_measured(parts, n=F.count("*"))
+    return parts, measured["n"]
+
+
 def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Tag rows with their range. Boundaries are sampled, so they are fixed by materializing."""
     tagged = rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())

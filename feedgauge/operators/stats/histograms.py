@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.joins import broadcast_within, null_safe_join
-from feedgauge.operators.ordering import running_sum
+from feedgauge.operators.ordering import ascending_sum
 from feedgauge.operators.stats.quantiles import interpolated_quantile, value_counts, with_values
 from feedgauge.session import materialize_measured
 
@@ -39,7 +39,7 @@ def histogram(
     if isinstance(bins, int) and bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
     if isinstance(bins, str):
-        counts = running_sum(value_counts(rows, value, [*by, *split]), "n", ["value"], by)
+        counts = ascending_sum(value_counts(rows, value, [*by, *split]), "n", "value", by)
         wanted = _auto_bins(interpolated_quantile(0.75) - interpolated_quantile(0.25))
     else:
         counts = with_values(rows, value).selectExpr(*by, *split, f"{value} AS value", "1 AS n")

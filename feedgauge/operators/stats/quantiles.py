@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.ordering import running_sum
+from feedgauge.operators.ordering import ascending_sum
 
 
 def with_values(rows: DataFrame, value: str) -> DataFrame:
@@ -25,7 +25,7 @@ def percentiles(
     rows: DataFrame, value: str, percents: Iterable[int], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and `pct`, the k-th smallest `value`, where k is pct * n / 100 rounded up."""
-    ranked = running_sum(value_counts(rows, value, by), "n", ["value"], by)
+    ranked = ascending_sum(value_counts(rows, value, by), "n", "value", by)
     wanted = f"array({', '.join(str(int(pct)) for pct in percents)})"
     held_here = "pct -> greatest((pct * total + 99) div 100, 1) BETWEEN before + 1 AND before + n"
     return ranked.selectExpr(*by, f"explode(filter({wanted}, {held_here})) AS pct", "value")

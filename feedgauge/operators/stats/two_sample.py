@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.distributions import normal_p_value, student_p_value
-from feedgauge.operators.ordering import running_sum
+from feedgauge.operators.ordering import ascending_sum
 
 SIDES = ("control", "treatment")
 
@@ -120,7 +120,7 @@ def mann_whitney(
         .agg(F.expr("count(x_control) AS a"), F.expr("count(x_treatment) AS b"))
     )
     testable = "sum(a) > 0 AND sum(b) > 0 AND count(x) > 1"
-    sums = running_sum(tally, "b", ["x"], by).groupBy(*by).agg(
+    sums = ascending_sum(tally, "b", "x", by).groupBy(*by).agg(
         F.expr("coalesce(sum(a), 0) AS n_control"),
         F.expr("coalesce(sum(b), 0) AS n_treatment"),
         F.expr(f"if({testable}, sum(a * (before + b / 2)), NULL) AS u"),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedgauge import build_session
+from feedgauge.operators import ordering
 from tests.tables import Tables, awkward_rows
 
 # These keep small data in many partitions and shuffle its joins, as happens to large data.
@@ -48,8 +49,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def like_a_cluster(configure: Callable[[str, object], None]) -> None:
-    """Apply `LIKE_A_CLUSTER` for one test."""
+def like_a_cluster(
+    configure: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch
+) -> None:
+    """Apply `LIKE_A_CLUSTER` for one test, and cut even a few numbers into several ranges."""
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 1)
     for key, value in LIKE_A_CLUSTER.items():
         configure(key, value)
 

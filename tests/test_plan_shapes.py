@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.cli import commands
 from feedgauge.operators.experiments.resampling import number_in_cells
 from feedgauge.operators.joins import BROADCAST_ROWS, broadcast_within, hot_keys, salted_join
+from feedgauge.operators.ordering import ascending_sum
 from feedgauge.plans.experiments import user_ctr
 from feedgauge.sources.inputs import read_feed
 from tests.compare import assert_same, tuples
@@ -80,3 +81,11 @@ def test_users_are_numbered_for_subsampling_in_one_exchange(spark, like_a_cluste
     numbered = number_in_cells(users, [0, 1])
     assert final_plan(numbered, capsys).count("Exchange") == 1
     assert numbered.select("ticket").distinct().count() == 5000
+
+
+def test_one_large_group_is_ranked_in_one_exchange_by_several_tasks(spark, like_a_cluster, capsys):
+    values = spark.range(0, 5000, numPartitions=4).selectExpr("id", "exp(id / 99) AS x", "1 AS n")
+    ranked = ascending_sum(values, "n", "x")
+    assert len(re.findall(r"\bExchange", final_plan(ranked, capsys))) == 1
+    assert ranked.where("before != id OR total != 5000").isEmpty()
+    assert max(n for _, n in tuples(ranked.groupBy(F.spark_partition_id()).count())) < 3000

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedgauge.operators.ordering import running_min, running_sum
+from feedgauge.operators.ordering import ascending_sum, running_min, running_sum
 from feedgauge.operators.stats.categorical import independence_test
 from feedgauge.operators.stats.histograms import histogram
 from feedgauge.operators.stats.multiplicity import benjamini_hochberg
@@ -74,6 +74,22 @@ def test_running_aggregates_carry_over_between_ranges(tables):
         assert [row[3] for row in minima if row[0] == g] == list(accumulate(xs, min))
 
 
+@pytest.mark.parametrize(
+    ("kind", "ascending"),
+    [
+        ("double", [None, -np.inf, -1e300, -5e-324, 0.0, 0.1, 0.1 + 0.2, 1e22, np.inf, np.nan]),
+        ("bigint", [None, -(2**63), 0, *range(2**63 - 7, 2**63)]),
+        ("double", [None]),
+        ("double", []),
+    ],
+)
+def test_sums_along_extreme_numbers_carry_over_between_ranges(tables, kind, ascending):
+    rows = [(g, i, number) for g in (None, "a") for i, number in enumerate(ascending)]
+    table = tables.frame(f"g string, i bigint, number {kind}", rows)
+    found = tuples(ascending_sum(table, "i", "number", ["g"]), "g", "i", "before", "total")
+    assert found == [(g, i, sum(range(i)), sum(range(len(ascending)))) for g, i, _ in rows]
+
+
 def test_percentiles_are_exact_order_statistics(tables):
     values = np.random.default_rng(2).geometric(0.05, 777).astype(float)
     found = tuples(percentiles(two_arms(tables, [*values, None], []), "x", range(101)))
