@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.arrays import sort_with_order
 from feedgauge.llm.parcels import Inbox, Parcel, as_rows
-from feedgauge.llm.steps import in_blocks, spilled, with_parts
+from feedgauge.llm.groups import with_parts
+from feedgauge.llm.steps import in_blocks, spilled
 from feedgauge.llm.words import ALPHANUMERIC, LOWER_CASE, SLICE_BYTES, sliced, split_words
 from tests.compare import tuples
 from tests.llm.corpora import words_of
