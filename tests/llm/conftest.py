@@ -28,3 +28,9 @@ def at_scale(like_a_cluster: None, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths of a large corpus: shuffled lookups and split hot groups."""
     monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 2)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def arrow_loaded() -> None:
+    """Arrow imports pandas on first use, which must not count against a test's deadline."""
+    documents(["warm"])
