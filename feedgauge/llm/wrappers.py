@@ -7,23 +7,28 @@ host's pages have most of their content, so that a short article is still told f
 
 Menus, adverts and comments often vary too. They are known by their element, names or links, or as
 records that repeat within a page.
+
+A large host is aligned in cohorts, but its texts are counted over all its pages. They are counted
+by place: a node's path in its own page, which is the same in whatever cohort the page lies.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.groups import with_parts
+from feedgauge.llm.groups import Groups, with_parts
 from feedgauge.llm.html_tree import PARAGRAPHS, TEXT, Node, Shape, parse
+from feedgauge.llm.steps import spilled, store
 from feedgauge.llm.words import map_text, or_empty
 
 COHORT_PAGES = 48
@@ -48,12 +53,21 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)
 Alignment = dict[Shape, tuple["Slot", "Alignment"]]
 """For the shapes of a node's children: the slot of each, and the alignment below it."""
 
+HostCounts = Mapping[tuple[int, int], tuple[int, int]]
+"""By place and text hash: how often a host has that, and how often with a text that recurs.
+
+The hash `_ANY_TEXT` stands for the place as a whole. What occurs only once is not listed.
+"""
+_ANY_TEXT = 0
+_EVIDENCE = "struct<identity: bigint, places: array<bigint>, texts: array<bigint>>"
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Per row of `pages`: `page_id`, `url` and the article's `text`, one line per block.
 
-    A host is dealt by hash into cohorts of about `cohort_pages`, and each induces the template
-    for its own pages. So every page is evidence, and no host is too large for a task.
+    A host is dealt by hash into cohorts of about `cohort_pages`, and each aligns its own pages,
+    so no host is too large for a task. Texts are counted over the whole host, so a layout loses its
+    template even if no two of its pages share a cohort. Hosts of several cohorts are parsed twice.
 
     Null, empty or textless `html` gives the empty text. A page without a host, or alone on it, is
     judged by its structure only. Copies of an article are one piece of evidence, so repeated rows
@@ -69,35 +83,110 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         decompress = zstandard.ZstdDecompressor().decompress
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (host, _), members in groupby(rows, itemgetter(0, 1)):
+            first = next(members)
+            counts = {(place, text): tuple(sums) for place, text, *sums in first[-1] or ()}
+            members = members if counts else chain([first], members)
             # Only repeats of one row, which no hash parts, can swell a cohort this much.
             while cohort := list(islice(members, 4 * cohort_pages)):
-                _, _, ids, urls, packed = zip(*cohort)
+                _, _, ids, urls, packed, _ = zip(*cohort)
                 sources = [decompress(source).decode(errors="replace") for source in packed]
-                texts = main_texts(sources) if host else [main_texts([one])[0] for one in sources]
+                peers = [sources] if host else [[source] for source in sources]
+                texts = [text for some in peers for text in main_texts(some, counts)]
                 columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts)]
                 yield pa.record_batch(columns, ["page_id", "url", "text"])
 
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1)).alias("host")
     hosted = pages.select(host, "page_id", "url", "html")
-    hosted, _ = with_parts(hosted, "host", F.lit(1), cohort_pages)
+    hosted, large_hosts = with_parts(hosted, "host", F.lit(1), cohort_pages)
     cohorts = hosted.select(
         "host",
         F.pmod(F.xxhash64("page_id", "url", "html"), "parts").alias("cohort"),
         F.col("page_id").cast("long").alias("page_id"),
         "url",
-        map_text(F.col("html"), compress, "binary").alias("html"),
+        "html",
+        "parts",
     )
-    ordered = cohorts.repartition("host", "cohort").sortWithinPartitions(*cohorts.columns)
+    rows = cohorts.drop("parts").withColumn("html", map_text(F.col("html"), compress, "binary"))
+    rows = rows.withColumn("counts", F.lit(None).cast("array<array<bigint>>"))
+    if large_hosts:
+        counted = _host_counts(cohorts.where("parts > 1 AND host != ''"))
+        rows = rows.unionByName(counted, allowMissingColumns=True)
+    # A cohort's row of counts comes before its pages.
+    order = ["host", "cohort", F.isnull("counts"), "page_id", "url", "html"]
+    ordered = rows.repartition("host", "cohort").sortWithinPartitions(*order)
     return ordered.mapInArrow(extract, "page_id bigint, url string, text string")
 
 
-def main_texts(sources: Sequence[str]) -> list[str]:
-    """The article of each of these pages of one host."""
+def main_texts(sources: Sequence[str], counts: HostCounts | None = None) -> list[str]:
+    """The article of each of these pages of one host. If it has more pages, give its `counts`."""
     roots = {source: parse(source, SURROUNDING_NAMES) for source in dict.fromkeys(sources)}
-    wrapper = Wrapper(list(roots.values()))
+    wrapper = Wrapper(list(roots.values()), counts)
     return ["\n".join(wrapper.article(roots[source])) for source in sources]
 
 
+def _host_counts(pages: DataFrame) -> DataFrame:
+    """Per `host` and `cohort`, the `counts`: those of the `HostCounts` that its pages ask for."""
+    keys, marks = ["host", "place", "text"], "inline(arrays_zip(places, texts)) AS (place, text)"
+    parsed = pages.withColumn("evidence", map_text(F.col("html"), _evidence, _EVIDENCE))
+    with spilled(parsed.select("host", "cohort", "page_id", "url", "evidence.*")) as evidence:
+        texts = (
+            evidence.groupBy("host", "identity")
+            .agg(F.expr("max(struct(page_id, url, places, texts)) AS last_copy"))
+            .select("host", "last_copy.*")
+            .selectExpr("host", marks)
+            .groupBy(*keys)
+            .agg(F.expr("count(*) AS pages"))
+        )
+        and_any = F.explode(F.array_distinct(F.array("text", F.lit(_ANY_TEXT))))
+        sums = (
+            texts.withColumn("text", and_any)
+            .where(f"pages > 1 OR text = {_ANY_TEXT}")
+            .groupBy(*keys)
+            .agg(F.expr("sum(pages) AS members"), F.expr("sum(if(pages > 1, pages, 0)) AS again"))
+        )
+        shared = Groups(sums.where("members > 1"), *keys)
+        asked = evidence.selectExpr("host", "cohort", marks).withColumn("text", and_any).distinct()
+        return store(
+            shared.join(asked, shared.table)
+            .groupBy("host", "cohort")
+            .agg(F.expr("collect_list(array(place, text, members, again)) AS counts"))
+        )
+
+
+def _evidence(sources: pa.Array) -> pa.Array:
+    """For each page, the hash of its identity and its distinct pairs of a place and a text hash."""
+    rows = []
+    for source in sources.cast(pa.large_binary()).to_pylist():
+        root = parse(source.decode(errors="replace"), SURROUNDING_NAMES)
+        marks = {(place, _hash(node.text)) for node, place in _places(root)}
+        rows.append((_hash("\n".join(_identity(root))), *zip(*sorted(marks))))
+    hashes = pa.list_(pa.int64())
+    return pa.array(rows, pa.struct({"identity": pa.int64(), "places": hashes, "texts": hashes}))
+
+
+def _places(root: Node) -> list[tuple[Node, int]]:
+    """Each node with the hash of its path. Shapes of one label are told apart as "2nd of 3"."""
+    placed = [(root, 0)]
+    for node, place in placed:
+        if node.children:
+            below = dict(zip(node.shape[1], _steps(place, next(zip(*node.shape[1])))))
+            placed += [(child, below[child.shape]) for child in node.children]
+    return placed
+
+
+def _steps(place: int, labels: Sequence[str]) -> list[int]:
+    """The places of a node's distinct shapes of children, given their labels."""
+    seen, ranks = {}, []
+    for label in labels:
+        seen[label] = seen.get(label, 0) + 1
+        ranks.append(seen[label])
+    return [_hash(f"{rank}/{seen[label]} {label}", place) for rank, label in zip(ranks, labels)]
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1 if text else _ANY_TEXT
+
+
 class Slot:
     """A node of the template, with what the pages that fill it have there."""
 
@@ -108,6 +197,8 @@ class Slot:
         self.texts: Counter[str] = Counter()
         self.content = 0.0
         """The sum, over the pages, of the share of their content that lies here."""
+        self.around = 0.0
+        """The same sum for its parent, but only over the pages that have content here."""
         self.rotates = False
         """Whether nearly all its texts recur on other pages, as notices do that take turns."""
 
@@ -147,7 +238,7 @@ def _graft(slot: Slot, shape: Shape, alignment: Alignment) -> Alignment:
 class Wrapper:
     """The template of some pages, and which of their nodes are content."""
 
-    def __init__(self, roots: Sequence[Node]) -> None:
+    def __init__(self, roots: Sequence[Node], counts: HostCounts | None = None) -> None:
         self._slots: dict[Node, Slot] = {}
         self._content: dict[Node, float] = {}
         template, alignments = Slot(roots[0].shape[0]), {}
@@ -156,17 +247,14 @@ class Wrapper:
                 _, matched = match(template, root.shape)
                 alignments[root.shape] = _graft(template, root.shape, matched)
             self._place(root, template, alignments[root.shape])
-        for root in {_identity(root): root for root in roots}.values():
-            for slot, text in {(self._slots[node], node.text) for node in root.walk()}:
-                slot.texts[text] += 1
-                slot.pages += not text
-        for slot in set(self._slots.values()):
-            recurring = sum(pages for pages in slot.texts.values() if pages > 1)
-            slot.rotates = recurring >= max(1, CONSTANT_SHARE * slot.texts.total())
+        self._count(roots, counts or {})
         for root in roots:
             self._prune(root, self._slots[root].pages, _length(root), in_article=False)
             for node in root.walk():
-                self._slots[node].content += self._content[node] / max(1, self._content[root])
+                share = self._content[node] / max(1, self._content[root])
+                self._slots[node].content += share
+                for slot in {self._slots[child] for child in node.children}:
+                    slot.around += share
 
     def article(self, node: Node) -> list[str]:
         """The blocks of the article, found by descending to where the host's content lies."""
@@ -183,13 +271,9 @@ class Wrapper:
 
     def _main_region(self, node: Node) -> Node | None:
         """The child that holds the article by its headline, its element or its share of content."""
-        regions, whole = list(filter(_is_region, node.children)), self._slots[node].content
+        regions = list(filter(_is_region, node.children))
         marked = [region for region in regions if _holds(region, "article", "main")]
-        titled = [
-            region
-            for region in regions
-            if _holds(region, "h1") and self._slots[region].content >= whole / 5
-        ]
+        titled = [one for one in regions if _holds(one, "h1") and self._has_share(one, 1 / 5)]
         best = max(
             titled or marked or regions,
             key=lambda region: (self._slots[region].content, self._content[region]),
@@ -198,7 +282,11 @@ class Wrapper:
         if best is None or titled or marked:
             return best
         is_one_of_a_kind = sum(_are_alike(region, best) for region in regions) == 1
-        return best if is_one_of_a_kind and self._slots[best].content >= whole / 2 else None
+        return best if is_one_of_a_kind and self._has_share(best, 1 / 2) else None
+
+    def _has_share(self, region: Node, share: float) -> bool:
+        """Whether a region has this much of its parent's content. Other layouts have no say."""
+        return self._slots[region].content >= share * self._slots[region].around
 
     def _running_text(self, node: Node) -> list[Node]:
         """A node's children; if these are mostly prose, without boxes of bare text or records."""
@@ -217,6 +305,40 @@ class Wrapper:
         for child in node.children:
             self._place(child, *alignment[child.shape])
 
+    def _count(self, roots: Sequence[Node], counts: HostCounts) -> None:
+        """Give each slot the sum of the host's counts for the places that were matched to it.
+
+        Where the matching parts one place among several slots, its counts fit none of them, and
+        these pages count for themselves.
+        """
+        marks, last_copies = set(), {}
+        for root in roots:
+            own = {(self._slots[node], place, node.text) for node, place in _places(root)}
+            last_copies[_identity(root)] = own
+            marks |= own
+        here = Counter(chain.from_iterable(last_copies.values()))
+        filled = {(slot, place) for slot, place, _ in marks}
+        slots_at = Counter(place for _, place in filled)
+        total, recurring, host_wide, unlisted = Counter(), Counter(), set(), []
+        for slot, place in filled:
+            if slots_at[place] == 1 and (sums := counts.get((place, _ANY_TEXT))):
+                host_wide.add(place)
+                total[slot] += sums[0]
+                recurring[slot] += sums[1]
+        for slot, place, text in marks:
+            if place in host_wide and (sums := counts.get((place, _hash(text)))):
+                slot.texts[text] += sums[0]
+            else:
+                pages = here[slot, place, text]
+                slot.texts[text] += pages
+                total[slot] += 0 if place in host_wide else pages
+                unlisted.append((slot, text, pages))
+        for slot, text, pages in unlisted:
+            recurring[slot] += pages if slot.texts[text] > 1 else 0
+        for slot in total:
+            slot.pages = slot.texts[""]
+            slot.rotates = recurring[slot] >= max(1, CONSTANT_SHARE * total[slot])
+
     def _prune(self, node: Node, pages: int, page_length: int, in_article: bool) -> int:
         """Remove template, surroundings and menus below a node; return the length of what stays.
 

@@ -128,3 +128,35 @@ def test_hosts_of_any_size_and_odd_rows(spark):
     expected = tuples(pages, "page_id", "url", "text")
     assert tuples(extract_main_text(pages, cohort_pages=24)) == expected
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def wrong_pages(spark, hosts, cohort_pages):
+    """The urls of the pages that do not give their article."""
+    rows = [
+        (number, f"https://{host}.example/{number}", source, article)
+        for host, pages in hosts.items()
+        for number, (source, article) in enumerate(pages)
+    ]
+    table = pa.table(list(map(list, zip(*rows))), ["page_id", "url", "html", "text"])
+    found = tuples(extract_main_text(spark.createDataFrame(table), cohort_pages), "url", "text")
+    assert len(found) == len(rows)
+    return sorted(url for url, _ in {(url, text) for _, url, _, text in rows} - set(found))
+
+
+def test_rare_layouts_of_a_large_host_lose_their_template(spark, at_scale):
+    draws = random.Random(13)
+    layouts = ["semantic"] * 600 + ["unnamed"] * 8 + ["bare text"] * 12
+    pages = [page(draws, layout) for layout in layouts]
+    assert wrong_pages(spark, {"large": pages}, cohort_pages=48) == []
+
+
+def test_copies_chance_and_other_hosts_make_no_template_across_cohorts(spark):
+    draws = random.Random(14)
+    copied = [page(draws, "semantic")] * 30 + [page(draws, "unnamed") for _ in range(30)]
+    # Here half of the articles end in the line that is template on the other host.
+    line, mixed = "Tell your friends!", []
+    for number in range(60):
+        source, article = page(draws, "unnamed")
+        ending = line if number % 2 else prose(draws, 9)
+        mixed.append((source.replace(line, ending), f"{article}\n{ending}"))
+    assert wrong_pages(spark, {"copied": copied, "mixed": mixed}, cohort_pages=4) == []
