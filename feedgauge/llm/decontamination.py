@@ -66,6 +66,7 @@ def find_leaks(
     equally good windows the first counts. Case and punctuation are ignored. An item shorter than a
     shingle must occur whole. Null and blank texts neither leak nor are found. Repeated items count
     once, ids may be null or repeated, other columns are ignored, and either table may be empty.
+    A document with fewer words than an item is compared with it as one window.
 
     Documents are scanned once per `benchmark_bytes` of benchmark text, which bounds the index that
     each task holds. Only leaks are stored between scans, and rows are shuffled only if those are
@@ -166,17 +167,21 @@ class BenchmarkIndex:
         for size, starts, windows in self._windows(words):
             members, index, _ = self._by_size[size]
             rows = np.searchsorted(words.offsets, starts, "right") - 1
+            n_words = windows.shape[1] + self._width(size) - 1
             for window, member in index.near(self._simhash(windows)):
                 row, item = rows[window], members[member]
                 similarity = self._similarity(windows[window], self._shingles[item])
                 so_far = best[row][item][-1] if item in best[row] else 0
                 if similarity >= self._matching.threshold and similarity > so_far:
                     first_word = int(starts[window] - words.offsets[row])
-                    best[row][item] = self._ids[item], first_word, size, similarity
+                    best[row][item] = self._ids[item], first_word, n_words, similarity
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
     def _windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """By size: the starts and shingles of all windows with enough known weight to match."""
+        """By item size: the starts and shingles of all windows with enough known weight to match.
+
+        A window has the size of the item, or is the whole of a shorter text.
+        """
         hashes = words.hashes()
         for width in {self._width(size) for size in self._by_size}:
             shingles = window_hashes(hashes, width)
@@ -186,14 +191,18 @@ class BenchmarkIndex:
                 hits, span = likely[found[self._used_sizes[use] == size]], size - width + 1
                 new = np.minimum(np.diff(hits, prepend=-1), span)
                 starts = runs(hits - new + 1, new)
+                rows = np.searchsorted(words.offsets, starts, "right") - 1
+                spans = np.minimum(span, words.offsets[rows + 1] - starts - width + 1)
                 running = np.append(0, np.cumsum(self._weigh(shingles[hits])))
-                known = np.diff(running[np.searchsorted(hits, [starts, starts + span])], axis=0)[0]
-                ends = words.offsets[np.searchsorted(words.offsets, starts, "right")]
+                known = np.diff(running[np.searchsorted(hits, [starts, starts + spans])], axis=0)[0]
                 enough = known / self._by_size[size][2] >= self._matching.threshold
-                starts = starts[enough & (starts + size <= ends)]
+                wanted = enough & ((spans == span) | (starts == words.offsets[rows]))
+                starts, spans = starts[wanted], spans[wanted]
                 step = 1 + _SHINGLES_AT_ONCE // max(span, 64)
-                for some in (starts[first : first + step] for first in range(0, len(starts), step)):
-                    yield size, some, shingles[np.add.outer(some, np.arange(span))]
+                for length in sorted_set(spans).tolist():
+                    alike = starts[spans == length]
+                    for some in np.split(alike, range(step, len(alike), step)):
+                        yield size, some, shingles[np.add.outer(some, np.arange(length))]
 
     def _width(self, size: int) -> int:
         return max(1, min(self._matching.width, size))
@@ -220,8 +229,9 @@ class BenchmarkIndex:
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         """The weighted Jaccard similarity of two bags of shingles."""
-        shingles, position = np.unique(np.stack([window, item]), return_inverse=True)
-        counts = [np.bincount(bag, minlength=len(shingles)) for bag in position.reshape(2, -1)]
+        shingles, position = np.unique(np.concatenate([window, item]), return_inverse=True)
+        bags = position[: len(window)], position[len(window) :]
+        counts = [np.bincount(bag, minlength=len(shingles)) for bag in bags]
         weights = self._weigh(shingles)
         return float(np.minimum(*counts) @ weights / (np.maximum(*counts) @ weights))
 

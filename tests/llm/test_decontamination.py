@@ -35,7 +35,7 @@ def by_every_window(texts, items, threshold):
     best = {}
     for row, text in enumerate(texts):
         for number, item in enumerate(items):
-            for start in range(len(text) - len(item) + 1):
+            for start in range(max(1, len(text) - len(item) + 1)):
                 window, wanted = bag(text[start : start + len(item)]), bag(item)
                 similarity = weight(window & wanted) / weight(window | wanted)
                 if similarity >= threshold and similarity > best.get((row, number), (0, 0))[1]:
@@ -62,6 +62,9 @@ def test_leaks_equal_those_of_every_window(matching):
     texts = [f"{prose(draws, n % 4)} {one} {prose(draws, n % 5)}" for n, one in enumerate(planted)]
     # An item that only two neighbouring texts would hold together.
     texts += [items[5][:150], items[5][150:], prose(draws, 200)]
+    # Texts with fewer words than their item.
+    cuts = slice(-1), slice(1, None), slice(2, -3), slice(20), slice(4)
+    texts += [" ".join(item.split()[cut]) for item in items for cut in cuts]
     index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), matching)
     found = {
         (row, leak["item_id"]): (leak["first_word"], leak["similarity"])
@@ -72,6 +75,23 @@ def test_leaks_equal_those_of_every_window(matching):
     assert any(similarity < 1 for _, similarity in found.values())
 
 
+def numbered(stem, count):
+    """Words that no other stem gives."""
+    return [f"{stem}w{number}" for number in range(count)]
+
+
+def leaks_in(texts, items):
+    table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    return BenchmarkIndex(table, Matching()).leaks(pa.array(map(" ".join, texts))).to_pylist()
+
+
+def test_a_text_shorter_than_an_item_is_one_window():
+    item = numbered("a", 40)
+    leak = {"item_id": 0, "first_word": 0, "n_words": 39, "similarity": 35 / 36}
+    texts = [item[:-1], item[-1:], [], item[1:], item[:32], item[32:]]
+    assert leaks_in(texts, [item]) == [[leak], [], [], [leak], [], []]
+
+
 def test_case_and_punctuation_hide_nothing_in_any_block_of_the_benchmark(corpus, tables):
     draws = random.Random(15)
     items = [f"Große Frage: {prose(draws, 25)}" for _ in range(6)]
