@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,14 @@ class Matching:
             raise ValueError("need a positive width, a threshold in (0, 1] and 4 to 64 blocks")
 
 
+class Rarity(NamedTuple):
+    """A benchmark's number of `items`, the sorted `shingles` that several hold, and how many do."""
+
+    items: int
+    shingles: np.ndarray
+    holders: np.ndarray
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -70,7 +79,8 @@ def find_leaks(
 
     Documents are scanned once per `benchmark_bytes` of benchmark text, which bounds the index that
     each task holds. Only leaks are stored between scans, and rows are shuffled only if those are
-    too many to broadcast.
+    too many to broadcast. Results do not depend on `benchmark_bytes`: every scan has the weights of
+    the whole benchmark, at 16 more bytes for each shingle that several items share.
     """
     scanned = _scan(docs, F.col("doc_id"), benchmark, matching, benchmark_bytes)
     return scanned.selectExpr("carried AS doc_id", "array_sort(leaks) AS leaks")
@@ -91,14 +101,16 @@ def _scan(
     docs: DataFrame, carried: Column, benchmark: DataFrame, matching: Matching, benchmark_bytes: int
 ) -> DataFrame:
     """`carried` and `leaks`. The last block of the benchmark is searched as the rows are read."""
-    items = benchmark.select("item_id", "text").where("text != ''")
+    items, count = store_counted(benchmark.select("item_id", "text").where("text != ''").distinct())
     digest = F.unhex(F.sha2(or_empty("text"), 256)).alias("digest")
-    leaks, scans = F.array().cast(LEAKS), []
+    leaks, scans, rarity = F.array().cast(LEAKS), [], None
     for number, block in enumerate(in_blocks(items, F.octet_length("text"), benchmark_bytes)):
         if number:
             found = docs.select(digest, F.explode(leaks).alias("leak"))
             scans.append(store_counted(found.distinct()))
-        leaks = map_text(F.col("text"), BenchmarkIndex(block, matching).leaks, LEAKS)
+        elif block.num_rows < count:
+            rarity = _rarity(items, count, matching.width)
+        leaks = map_text(F.col("text"), BenchmarkIndex(block, matching, rarity).leaks, LEAKS)
     rows = docs.select(carried.alias("carried"), digest, leaks.alias("leaks"))
     if not scans:
         return rows.drop("digest")
@@ -110,6 +122,21 @@ def _scan(
     )
 
 
+def _rarity(items: DataFrame, count: int, width: int) -> Rarity:
+    """Count the holders of every shingle among all `count` items."""
+
+    def distinct_shingles(texts: pa.Array) -> pa.Array:
+        sets = [sorted_set(bag).view(np.int64) for bag in _shingles(_plain_words(texts), width)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    shingle = F.explode(map_text(F.col("text"), distinct_shingles, "array<bigint>"))
+    counted = items.select(shingle.alias("shingle")).groupBy("shingle").count()
+    shared = counted.where(F.col("count") > 1).toArrow()
+    shingles = shared["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return Rarity(count, shingles[order], shared["count"].to_numpy()[order])
+
+
 class HammingIndex:
     """Finds all stored 64-bit fingerprints within `radius` bits of others."""
 
@@ -133,25 +160,26 @@ class HammingIndex:
 
 
 class BenchmarkIndex:
-    """A bounded block of benchmark items, with one `HammingIndex` per item size in words."""
+    """A bounded block of benchmark items, with one `HammingIndex` per item size in words.
+
+    A block that is not the whole benchmark needs the `rarity` of the whole.
+    """
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
+    def __init__(self, items: pa.Table, matching: Matching, rarity: Rarity | None = None) -> None:
         self._matching, self._ids = matching, items["item_id"].to_pylist()
         words = _plain_words(items["text"].combine_chunks())
-        hashes, sizes = words.hashes(), words.counts()
-        self._shingles = [
-            window_hashes(hashes[start:end], self._width(end - start))
-            for start, end in pairwise(words.offsets.tolist())
-        ]
+        self._shingles, sizes = _shingles(words, matching.width), words.counts()
         sets = [sorted_set(shingles) for shingles in self._shingles]
         listed = np.concatenate([np.empty(0, np.uint64), *sets])
-        self._known, positions, holders = np.unique(listed, return_inverse=True, return_counts=True)
-        self._weights = self._weight(holders)
+        known, positions, holders = np.unique(listed, return_inverse=True, return_counts=True)
+        rarity = rarity or Rarity(len(self._ids), known[holders > 1], holders[holders > 1])
+        self._items, self._shared = rarity.items, rarity.shingles
+        self._weights = self._weight(rarity.holders)
         self._maybe_known = np.zeros(1 << (8 * len(listed)).bit_length() + 1, bool)
-        self._maybe_known[self._known & len(self._maybe_known) - 1] = True
+        self._maybe_known[known & len(self._maybe_known) - 1] = True
         # Which sizes of item each known shingle occurs in.
         uses = sorted_set(positions << 32 | np.repeat(sizes, [len(members) for members in sets]))
-        self._used_shingles, self._used_sizes = self._known[uses >> 32], uses & 2**32 - 1
+        self._used_shingles, self._used_sizes = known[uses >> 32], uses & 2**32 - 1
 
         self._by_size = {}
         for size in sorted_set(sizes[sizes > 0]).tolist():
@@ -209,12 +237,14 @@ class BenchmarkIndex:
 
     def _weight(self, holders: np.ndarray | int) -> np.ndarray:
         """Inverse item frequency, in whole numbers so that sums are exact."""
-        return np.ceil(16 * np.log1p(len(self._ids) / holders)).astype(np.int64)
+        return np.ceil(16 * np.log1p(self._items / holders)).astype(np.int64)
 
     def _weigh(self, shingles: np.ndarray) -> np.ndarray:
         """A shingle that no item has weighs as much as one that a single item has."""
-        position = np.searchsorted(self._known, shingles).clip(max=len(self._known) - 1)
-        return np.where(self._known[position] == shingles, self._weights[position], self._weight(1))
+        if not len(self._shared):
+            return np.full(shingles.shape, self._weight(1))
+        entry = np.searchsorted(self._shared, shingles).clip(max=len(self._shared) - 1)
+        return np.where(self._shared[entry] == shingles, self._weights[entry], self._weight(1))
 
     def _simhash(self, windows: np.ndarray) -> np.ndarray:
         """For each row of shingles, the bits that are set in more than half of its weight."""
@@ -236,6 +266,15 @@ class BenchmarkIndex:
         return float(np.minimum(*counts) @ weights / (np.maximum(*counts) @ weights))
 
 
+def _shingles(items: Words, width: int) -> list[np.ndarray]:
+    """The shingles of each item in order. An item of fewer than `width` words is one shingle."""
+    hashes = items.hashes()
+    return [
+        window_hashes(hashes[start:end], max(1, min(width, end - start)))
+        for start, end in pairwise(items.offsets.tolist())
+    ]
+
+
 def _plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in any script, without case."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")

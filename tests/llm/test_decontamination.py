@@ -115,6 +115,26 @@ def test_leaks_of_earlier_blocks_reach_every_copy_without_a_broadcast(corpus, ta
     assert tuples(clean, "digest.kept") == [(doc_id,) for doc_id in range(40, 81)]
 
 
+def test_edited_leaks_score_the_same_in_any_number_of_blocks(corpus, tables):
+    items = [numbered(f"shared{n % 3}", 30) + numbered(f"own{n}", 40) for n in range(9)]
+    items += [numbered(f"pair{n // 2}", 8) + numbered(f"end{n}", 4) for n in range(4)]
+    texts = [item[:50] + ["changed"] + item[51:] for item in items[:9]]
+    # These end in shingles that only other items share.
+    texts += [item[:-6] + numbered(f"pair{n % 2}", 6) for n, item in enumerate(items[:9])]
+    texts, items = ([" ".join(words) for words in some] for some in (texts, items))
+    expected = by_every_window(texts, items, Matching().threshold)
+    assert len(expected) == len(texts)
+    benchmark = tables.frame("item_id bigint, text string", list(enumerate(items)) * 2)
+    for benchmark_bytes in (1 << 20, 4000, 1000):
+        rows = find_leaks(corpus(texts), benchmark, benchmark_bytes=benchmark_bytes).collect()
+        found = {
+            (row.doc_id, leak.item_id): (leak.first_word, leak.similarity)
+            for row in rows
+            for leak in row.leaks
+        }
+        assert found == expected
+
+
 def test_odd_rows_and_empty_tables(odd, tables):
     items = [(None, "Text without an ID"), (1, None), (2, ""), (3, "?!"), (3, "under the same id")]
     benchmark = tables.frame("item_id bigint, text string", items)
