@@ -42,12 +42,12 @@ class Matching:
 
     The weighted similarity of their `width`-word shingles must reach `threshold`, and their 64-bit
     fingerprints lie within `radius`. At a similarity of 0.8 they differ in 10 bits on average and
-    in more than 17 about once in 150 times; a lower threshold needs a larger radius.
+    in more than 23 about once in 100,000 times; a lower threshold needs a larger radius.
     """
 
     width: int = 5
     threshold: float = 0.8
-    radius: int = 17
+    radius: int = 23
     blocks: int = 6
 
     def __post_init__(self) -> None:

@@ -43,7 +43,7 @@ def by_every_window(texts, items, threshold):
     return best
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (17, 6), (22, 9)])
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (17, 6), (22, 9), (23, 6)])
 def test_every_fingerprint_within_the_radius_is_found(radius, blocks):
     draws = random.Random(13)
     stored = np.random.default_rng(13).integers(2**64, size=300, dtype=np.uint64)
@@ -92,6 +92,12 @@ def test_a_text_shorter_than_an_item_is_one_window():
     assert leaks_in(texts, [item]) == [[leak], [], [], [leak], [], []]
 
 
+def test_the_radius_keeps_leaks_at_the_threshold():
+    items = [numbered(f"item{n}", 49) for n in range(1000)]
+    found = leaks_in([item[:24] + ["changed"] + item[25:] for item in items], items)
+    assert sum(leak["similarity"] == 0.8 for leaks in found for leak in leaks) == len(items)
+
+
 def test_case_and_punctuation_hide_nothing_in_any_block_of_the_benchmark(corpus, tables):
     draws = random.Random(15)
     items = [f"Große Frage: {prose(draws, 25)}" for _ in range(6)]
