@@ -43,9 +43,9 @@ def assign_shards(
     values are laid out by hash. Null and NaN come first.
 
     Equal texts stay together, at the least coordinates among them, and shards differ from even by
-    about the largest such group. Only a group above half a shard or half of `target_bytes` may be
-    cut, between ids. A hash breaks ties. A null text is empty; repeated rows and null ids get slots
-    like any other. Existing `shard` and `slot` columns are replaced. An empty table stays empty.
+    about the largest such group. Only a group above half a shard may be cut, between ids. A hash
+    breaks ties. A null text is empty; repeated rows and null ids get slots like any other. Existing
+    `shard` and `slot` columns are replaced. An empty table stays empty.
     """
     if not dimensions or target_bytes < 1 or (shards is not None and shards < 1):
         raise ValueError("need a dimension, and positive target_bytes and shards")
@@ -62,7 +62,7 @@ def assign_shards(
     shards = shards or math.ceil(total / target_bytes)
 
     # An item is what no cut divides: a group of equal texts, or one id of a heavy group.
-    heaviest = max(1, min(total // shards, target_bytes) // 2)
+    heaviest = max(1, total // shards // 2)
     points, heavy_groups = with_parts(points, "group", F.col("bytes"), heaviest)
     items = points.groupBy("group", F.expr("if(parts > 1, member, group) AS item")).agg(
         F.expr("sum(bytes) AS bytes"),

@@ -67,3 +67,11 @@ def test_odd_rows_and_an_empty_table(odd, corpus):
     assert placed(corpus([]), ["lang"]).empty
     with pytest.raises(ValueError):
         assign_shards(odd, ["lang"], shards=0)
+
+
+def test_a_number_of_shards_alone_decides_which_equal_texts_stay_together(corpus):
+    # The copies are two fifths of a shard, and lie all along the dimension.
+    texts = ["the same" if n % 5 == 0 else f"text {n:03}" for n in range(200)]
+    frame = placed(corpus(texts), ["doc_id"], target_bytes=100, shards=2)
+    assert frame.shard.nunique() == 2
+    assert frame[frame.text == "the same"].shard.nunique() == 1
