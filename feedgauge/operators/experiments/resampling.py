@@ -74,7 +74,8 @@ def subsample_tests(
 
     numbers = users.sparkSession.range(1, replicates + 1).selectExpr("int(id) AS replicate")
     drawn = _draw_tickets(numbers, sizes, [arms.index(arm) for arm in pair], size, seed)
-    samples = drawn.join(population, "ticket")
+    # Spark takes the draws to be as small as the replicate numbers, and would broadcast them.
+    samples = drawn.hint("merge").join(population, "ticket")
     undrawn = None if sizes.any() else numbers
     return welch_ttest(samples, value, 0, 1, by=["replicate"], group="side", groups=undrawn)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.cli import commands
-from feedgauge.operators.experiments.resampling import number_in_cells
+from feedgauge.operators.experiments.resampling import number_in_cells, subsample_tests
 from feedgauge.operators.joins import BROADCAST_ROWS, broadcast_within, hot_keys, salted_join
 from feedgauge.operators.ordering import ascending_sum
 from feedgauge.plans.experiments import user_ctr
@@ -83,6 +83,14 @@ def test_users_are_numbered_for_subsampling_in_one_exchange(spark, like_a_cluste
     assert numbered.select("ticket").distinct().count() == 5000
 
 
+@pytest.mark.parametrize(("bound", "join"), [(40, "BroadcastHash.*BuildRight"), (39, "SortMerge")])
+def test_subsample_draws_are_never_broadcast(tables, monkeypatch, capsys, bound, join):
+    monkeypatch.setattr("feedgauge.operators.joins.BROADCAST_ROWS", bound)
+    users = tables.users([(arm, likes, 20) for arm in (1, 2) for likes in range(20)])
+    plan = final_plan(subsample_tests(users, (1, 2), size=5, replicates=10), capsys)
+    assert re.search(join, plan) and "BuildLeft" not in plan
+
+
 def test_one_large_group_is_ranked_in_one_exchange_by_several_tasks(spark, like_a_cluster, capsys):
     values = spark.range(0, 5000, numPartitions=4).selectExpr("id", "exp(id / 99) AS x", "1 AS n")
     ranked = ascending_sum(values, "n", "x")
