@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.operators.graph.contacts import both_ends, conversations
 from feedgauge.operators.joins import frequent_keys, salted_join
 from feedgauge.operators.ordering import running_sum
-from feedgauge.session import materialize, materialize_measured
+from feedgauge.session import materialize, materialize_measured, without_size_estimate
 
 
 def cluster_split(
@@ -69,7 +69,7 @@ def _contact_groups(users: DataFrame, messages: DataFrame, max_size: int) -> Dat
         )
         if not ends["count"]:
             return members
-        hubs = ends["low"] + ends["high"]
+        edges, hubs = without_size_estimate(edges), ends["low"] + ends["high"]
         merges = materialize(_merges(edges, hubs, max_size))
         moved = members.join(merges, "node", "left")
         members = materialize(moved.selectExpr("user_id", "coalesce(merged, node) AS node"))

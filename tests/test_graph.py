@@ -96,6 +96,20 @@ def test_merging_goes_on_for_as_many_passes_as_it_takes(tables):
     assert split.selectExpr("user_id div 64", "cluster_id").distinct().count() == 4
 
 
+def test_the_estimated_size_of_the_graph_does_not_grow_from_pass_to_pass(tables):
+    rows = [
+        message(user - 1, user, None)
+        for user in range(16)
+        if user % 8
+        for _ in range(4 - (user & -user).bit_length())
+    ]
+    with patch.object(clusters, "_merges", wraps=clusters._merges) as passes:
+        cluster_split(tables.messages(rows), arms=[0], cluster_size=16)
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan() for call in passes.call_args_list]
+    first, second, third = (plan.stats().sizeInBytes() for plan in plans)
+    assert first >= second >= third
+
+
 def test_an_empty_log_has_no_components_or_clusters(tables):
     assert contact_components(tables.messages([])).count() == 0
     assert cluster_split(tables.messages([]), arms=[0, 1]).count() == 0
