@@ -9,17 +9,18 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.times import is_among, utc_date
-from feedgauge.operators.deliveries import delivered_events, delivery_summary, merge_deliveries
+from feedgauge.functions.times import is_among
+from feedgauge.operators.deliveries import delivered_events, delivery_summary, judged
 from feedgauge.periods import clock_time
-from feedgauge.session import concurrently, materialize
+from feedgauge.session import concurrently, small_scans
 from feedgauge.sources.files import Folder
 from feedgauge.sources.inputs import read_logs
-from feedgauge.sources.outputs import EVENT_STORE
+from feedgauge.sources.outputs import EVENT_COMPRESSION, EVENT_STORE
 from feedgauge.sources.warehouse import Output, Warehouse
 
 _TABLE = "if(status = 'ok', log_name, 'quarantine')"
@@ -49,14 +50,11 @@ def event_store_job(
             f"arrived_at >= timestamp_micros({start}) AND arrived_at < timestamp_micros({end})"
             for start, end in gaps
         )
-        events = delivered_events(*(log.where(arrived) for log in logs))
-        events = materialize(events.withColumn("event_date", utc_date()))
-        touched = events.selectExpr(_TABLE, "event_date").distinct().collect()
-        for name in EVENT_STORE:
-            dates = [day for table, day in touched if table == name]
-            stored = _read(warehouse, name).where(_dated(dates))
-            events = events.unionByName(stored, allowMissingColumns=True)
-        journal.stage(span, merge_deliveries(events))
+        feed, messages = (log.where(arrived) for log in logs)
+        touched = _in_partitions_of(judged(feed, messages))
+        events = delivered_events(feed, messages, stored_events(warehouse).where(touched))
+        # A live source may gain rows meanwhile. They must not replace a date that was not read.
+        journal.stage(span, events.where(touched))
         journal.finish_staged_load()
     return delivery_summary(stored_events(warehouse))
 
@@ -81,10 +79,9 @@ class _Journal:
         return [tuple(map(int, name.split("_"))) for name in self._published.names()]
 
     def stage(self, span: Span, events: DataFrame) -> None:
-        routed = events.selectExpr("*", f"{_TABLE} AS target")
-        by_date = routed.hint("rebalance", "target", "event_date")
-        writer = by_date.sortWithinPartitions("target", "event_date").write.format("parquet")
-        writer.mode("overwrite").save(self._staging)
+        writer = events.selectExpr("*", f"{_TABLE} AS target").write.format("parquet")
+        with small_scans(self._warehouse.spark):
+            writer.option("compression", EVENT_COMPRESSION).mode("overwrite").save(self._staging)
         self._staged.add_text(f"{span[0]}_{span[1]}", "")
 
     def finish_staged_load(self) -> None:
@@ -96,7 +93,8 @@ class _Journal:
                 partial(table.replace_partitions, staged.where(F.col("target") == name))
                 for name, table in tables.items()
             )
-            concurrently(spark, *writes)
+            with small_scans(spark):
+                concurrently(spark, *writes)
             self._published.add_text(load, "")
 
 
@@ -106,6 +104,13 @@ def _read(warehouse: Warehouse, name: str) -> DataFrame:
     return rows.withColumns(implied)
 
 
+def _in_partitions_of(rows: DataFrame) -> Column:
+    """Whether an event belongs to a table and date that one of the rows belongs to."""
+    touched = rows.selectExpr(_TABLE, "event_date").distinct().collect()
+    dates = {name: [day for table, day in touched if table == name] for name in EVENT_STORE}
+    return reduce(or_, ((F.expr(_TABLE) == name) & _dated(dates[name]) for name in EVENT_STORE))
+
+
 def _dated(dates: list[date | None]) -> Column:
     """Whether `event_date` is one of the dates, among which may be null."""
     day = F.col("event_date")

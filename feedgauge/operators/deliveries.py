@@ -5,26 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.times import utc_date
 
-def delivered_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The events of both logs, with `log_name`, `status`, first `arrived_at` and `deliveries`."""
+ROWS_PER_TASK = 500_000
+"""About so many rows are merged by one task, which then needs no disk for them."""
 
-    def judged(log: DataFrame, name: str, usable: str) -> DataFrame:
+
+def judged(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of both logs as one table, with `log_name`, `status` and `event_date`."""
+
+    def with_status(log: DataFrame, name: str, usable: str) -> DataFrame:
         status = f"""CASE WHEN event_time IS NULL THEN 'no_time' WHEN user_id IS NULL THEN 'no_user'
                           WHEN {usable} THEN 'ok' ELSE 'unusable' END AS status"""
-        return log.selectExpr("*", f"'{name}' AS log_name", status, "1L AS deliveries")
+        return log.selectExpr("*", f"'{name}' AS log_name", status)
 
-    rows = judged(feed, "feed", "action IN ('view', 'like')").unionByName(
-        judged(messages, "message", "receiver_id IS NOT NULL"), allowMissingColumns=True
+    rows = with_status(feed, "feed", "action IN ('view', 'like')").unionByName(
+        with_status(messages, "message", "receiver_id IS NOT NULL"), allowMissingColumns=True
     )
-    return merge_deliveries(rows)
+    return rows.withColumn("event_date", utc_date())
+
+
+def delivered_events(
+    feed: DataFrame, messages: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """The `judged` events of both logs, with their first `arrived_at` and their `deliveries`.
+
+    `known` events, from earlier deliveries, are merged in. Each log is shuffled once, with only its
+    own columns.
+    """
+
+    def merged(log: DataFrame, name: str) -> DataFrame:
+        rows = log.drop("event_date").selectExpr("*", "1L AS deliveries")
+        if known is not None:
+            rows = rows.union(known.where(F.col("log_name") == name).select(*rows.columns))
+        return merge_deliveries(rows)
+
+    return judged(merged(feed, "feed"), merged(messages, "message"))
 
 
 def merge_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event, from rows that each stand for some of its deliveries."""
-    same = [name for name in events.columns if name not in ("arrived_at", "deliveries")]
-    return events.groupBy(*same).agg(
-        F.expr("min(arrived_at) AS arrived_at"), F.expr("sum(deliveries) AS deliveries")
+    """One row per event, with its `event_date`, from rows that stand for some of its deliveries.
+
+    Tasks take equal ranges of date, user and time, so a busy day or account is split among them.
+    Each gives its events in the order of time.
+    """
+    leading = ["event_date", "user_id", "event_time"]
+    rest = [name for name in events.columns if name not in (*leading, "arrived_at", "deliveries")]
+    tasks = events.count() // ROWS_PER_TASK + 1
+    return (
+        events.withColumn("event_date", utc_date())
+        # The shuffle compresses better with the times side by side, and the user by their profile.
+        .select("deliveries", "event_date", "arrived_at", "event_time", "user_id", *rest)
+        .repartitionByRange(tasks, *leading, *rest)
+        .groupBy(*leading, *rest)
+        .agg(F.expr("min(arrived_at) AS arrived_at"), F.expr("sum(deliveries) AS deliveries"))
+        .sortWithinPartitions("event_time")
     )
 
 

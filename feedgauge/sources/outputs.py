@@ -55,8 +55,11 @@ QUARANTINE = Layout("quarantine", {**INPUT_TABLES["export_lines"], "status": "st
 # The event store. Its two logs can serve as input too, with `<output>/events` as the folder.
 _DELIVERED = {"deliveries": "bigint", **_EVENT_DATE}
 _EITHER_LOG = {**INPUT_TABLES["feed_actions"], **INPUT_TABLES["message_actions"]}
+EVENT_COMPRESSION = "zstd"
 EVENT_STORE = {
-    name: Layout(f"events/{table}", {**columns, **_DELIVERED}, ["event_date"])
+    name: Layout(
+        f"events/{table}", {**columns, **_DELIVERED}, ["event_date"], compression=EVENT_COMPRESSION
+    )
     for name, table, columns in (
         ("feed", "feed_actions", INPUT_TABLES["feed_actions"]),
         ("message", "message_actions", INPUT_TABLES["message_actions"]),

@@ -28,6 +28,7 @@ class PartitionedTable:
     columns: Columns
     partition_by: Sequence[str]
     file_format: str = "parquet"
+    compression: str | None = None
 
     def create(self) -> None:
         """Create the table if it is absent; otherwise check that it has these columns."""
@@ -111,6 +112,8 @@ class PartitionedTable:
         require_columns(self.path, rows.schema, self.columns)
         self.create()
         writer = rows.selectExpr(*self.columns).write.format(self.file_format)
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         return writer.option("header", True).partitionBy(*self.partition_by)
 
 

@@ -15,7 +15,10 @@ from feedgauge.sources.tables import PartitionedTable
 
 @dataclass(frozen=True)
 class Layout:
-    """The name and shape of an output table. `merge` and `sort_by` apply to tables of deltas."""
+    """The name and shape of an output table.
+
+    `merge` and `sort_by` apply to tables of deltas, `compression` to the others.
+    """
 
     name: str
     columns: Columns
@@ -23,6 +26,7 @@ class Layout:
     file_format: str = "parquet"
     merge: Merge | None = None
     sort_by: Sequence[str] = ()
+    compression: str | None = None
 
 
 class Warehouse:
@@ -43,7 +47,12 @@ class Warehouse:
         """A table that is written partition by partition."""
         path = f"{self.root}/{layout.name}.{layout.file_format}"
         return PartitionedTable(
-            self.spark, path, layout.columns, layout.partition_by, layout.file_format
+            self.spark,
+            path,
+            layout.columns,
+            layout.partition_by,
+            layout.file_format,
+            layout.compression,
         )
 
     def delta_log(self, layout: Layout) -> DeltaLog:

@@ -4,9 +4,11 @@ import csv
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedgauge.defaults import CHECK_TIME
@@ -18,7 +20,9 @@ from feedgauge.jobs.decisions import experiment_decision_job
 from feedgauge.jobs.event_store import event_store_job
 from feedgauge.jobs.ingest import export_ingest
 from feedgauge.jobs.reports import app_report_job, feed_report_job
+from feedgauge.operators import deliveries
 from feedgauge.operators.experiments.assignment import STRATUM
+from feedgauge.periods import clock_time
 from feedgauge.plans.experiments import linearized_likes
 from feedgauge.plans.reports import feed_kpis_history
 from feedgauge.session import concurrently
@@ -217,6 +221,48 @@ def test_event_loads_count_once_however_they_stop_repeat_or_overlap(spark, awkwa
     assert feed_kpis_history(spark, f"{output}/events").count() > 0
 
 
+def test_an_event_load_shuffles_each_log_once_and_keeps_no_copy(spark, tables, output, capsys):
+    early, late = "2022-10-01 08:00", {"arrived_at": clock_time("2022-10-03")}
+    folder = tables.land(
+        feed_actions=[event(1, early), event(1, early, **late), event(None, early, **late)],
+        message_actions=[message(1, None, early), message(1, 2, early, **late)],
+    )
+    event_store_job(spark, folder, output, datetime(2022, 10, 2))
+    stopping = patch.object(DataFrameWriter, "save", autospec=True, side_effect=Crash)
+    with pytest.raises(Crash), stopping as save:
+        event_store_job(spark, folder, output, datetime.max)
+    save.call_args.args[0]._df.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.partition("Union")[2].count("Exchange") == 2
+    assert "ExistingRDD" not in plan
+    summary = event_store_job(spark, folder, output, datetime.max)
+    assert_same(summary, run_sql(jobs_sql.STORED_EVENTS, folder))
+
+
+def test_deliveries_of_one_busy_account_are_merged_in_tasks_of_bounded_size(tables, monkeypatch):
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 200)
+    times = [datetime(2022, 10, 1, 8, *divmod(second, 60)) for second in range(950)]
+    feed = tables.feed([event(7, time) for time in times] * 2)
+    events = deliveries.delivered_events(feed, tables.messages([]))
+    placed = tuples(events.select(F.spark_partition_id(), "deliveries"))
+    assert [count for _, count in placed] == [2] * 950
+    assert np.bincount([task for task, _ in placed]).max() <= 120
+
+
+def test_an_event_load_writes_from_small_scans_and_restores_the_setting(spark, tables, output):
+    setting, save, seen = "spark.sql.files.maxPartitionBytes", DataFrameWriter.save, []
+    before = spark.conf.get(setting)
+
+    def note_and_save(writer, path):
+        seen.append(spark.conf.get(setting))
+        save(writer, path)
+
+    folder = tables.land(feed_actions=[event(1, "2022-10-01")], message_actions=[])
+    with patch.object(DataFrameWriter, "save", note_and_save):
+        event_store_job(spark, folder, output, datetime.max)
+    assert seen == ["16m"] * 4 and spark.conf.get(setting) == before
+
+
 def test_ingest_survives_a_crash_and_adds_no_line_twice(spark, awkward_dir, output):
     with pytest.raises(Crash), crash_after(writes=1):
         export_ingest(spark, awkward_dir, output)
